@@ -1,0 +1,235 @@
+"""The command line. It exits with 0 on success, 1 if the job fails and 2 on wrong arguments."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import SparkSession
+
+from linemill.named_queries import named_queries
+from linemill.plans.carts.jobs import export_carts
+from linemill.plans.files.jobs import archive_folder, sort_by_offset
+from linemill.plans.orders.rankings import write_top_orders
+from linemill.plans.ratings.warehouse import load_json
+from linemill.plans.scores.records import register_scores
+from linemill.plans.searches.jobs import clean_log, count_searches
+from linemill.plans.staff.jobs import sort_staff
+from linemill.plans.words.jobs import count_words, route_words
+from linemill.session import build_session
+from linemill.sources.cell_table import CellTable
+from linemill.sources.columnar import store
+from linemill.sources.jdbc import jdbc_scan
+from linemill.sources.raw_layer import land_sources
+from linemill.sources.tables import CELL_SCHEMA, LINE_SCHEMA
+from linemill.sources.text import compact_files, text_scan
+from linemill.streaming import jobs as streams
+from linemill.streaming.runner import arriving_parquet, arriving_text
+
+_STREAM_JOBS = {
+    "clean-search-log": streams.clean_searches,
+    "word-count": streams.count_words,
+    "hourly-searches": streams.count_hourly_searches,
+    "search-sessions": streams.track_sessions,
+    "top-orders": streams.track_top_orders,
+    "ingest-ratings": streams.ingest_ratings,
+    "cell-puts": streams.apply_cell_puts,
+}
+_PARQUET_ONLY_STREAMS = {"top-orders": LINE_SCHEMA, "cell-puts": CELL_SCHEMA}
+
+_log = logging.getLogger("linemill")
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    arguments = vars(_parser().parse_args(argv))
+    command, job = arguments.pop("command"), arguments.pop("run")
+    if job is _list_queries:
+        _list_queries()
+        return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    _log.setLevel(logging.INFO)
+    try:
+        job(build_session(f"linemill {command}", arguments.pop("conf", None)), **arguments)
+    except Exception:
+        _log.exception("%s failed", command)
+        return 1
+    return 0
+
+
+def _clean_log(spark: SparkSession, source: str, target: str) -> None:
+    """Copy the search lines that have all six fields, and print the counters as JSON."""
+    print(json.dumps(clean_log(spark, source, target)))
+
+
+def _load_ratings(spark: SparkSession, source: str, **options) -> None:
+    """Take a folder of JSON ratings through to one year's partition of a bucketed table."""
+    load_json(text_scan(spark, source), **options)
+
+
+def _import_table(spark: SparkSession, target: str, **connection) -> None:
+    """Copy a database table to a new Parquet folder, reading it as parallel ranges."""
+    store(jdbc_scan(spark, **connection), target)
+
+
+def _create_cells(spark: SparkSession, table: str, families: Mapping[str, int]) -> None:
+    """Create an empty wide-column table."""
+    CellTable.create(spark, table, families)
+
+
+def _put_cells(spark: SparkSession, source: str, table: str) -> None:
+    """Apply a Parquet folder of puts to a wide-column table, setting the invalid ones aside."""
+    cells = CellTable(spark, table)
+    cells.put(spark.read.schema(CELL_SCHEMA).parquet(source))
+    _log.info("%d distinct puts have been rejected so far", cells.rejected().count())
+
+
+def _stream(
+    spark: SparkSession,
+    job: str,
+    source: str,
+    target: str,
+    parquet: bool = False,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> None:
+    """Bring a streaming job's target up to date with the files that have arrived."""
+    if parquet or job in _PARQUET_ONLY_STREAMS:
+        schema = _PARQUET_ONLY_STREAMS.get(job, LINE_SCHEMA)
+        arriving = arriving_parquet(spark, source, schema, files_per_batch)
+    else:
+        arriving = arriving_text(spark, source, files_per_batch)
+    _STREAM_JOBS[job](arriving, target, every)
+
+
+def _query(spark: SparkSession, name: str, data_dir: str, target: str) -> None:
+    """Run a named query over a folder of input tables, and store its result as Parquet."""
+    store(named_queries()[name].run(spark, data_dir), target)
+
+
+def _list_queries() -> None:
+    """List the named queries."""
+    for name, query in named_queries().items():
+        print(f"{name}: {_summary(query.run)}")
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+class _Pairs(argparse.Action):
+    """Gathers NAME=VALUE arguments in a dict, converting each value with ``const``."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        pairs = dict(getattr(namespace, self.dest, {}))
+        for pair in values if isinstance(values, list) else [values]:
+            try:
+                name, value = pair.split("=", 1)
+                pairs[name] = self.const(value)
+            except ValueError:
+                raise argparse.ArgumentError(self, f"{pair!r} is not {self.metavar}") from None
+        setattr(namespace, self.dest, pairs)
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
+def _parser() -> argparse.ArgumentParser:
+    # An option that is not given is not passed on, so each default lives only in its job.
+    parser = argparse.ArgumentParser(prog="linemill", argument_default=argparse.SUPPRESS)
+    parser.add_argument("--conf", action=_Pairs, const=str, metavar="KEY=VALUE", help="for Spark")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, job: Callable, *positionals: str) -> Callable:
+        summary = _summary(job)
+        sub = commands.add_parser(
+            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+        )
+        sub.set_defaults(run=job)
+        for positional in positionals:
+            sub.add_argument(positional)
+        return sub.add_argument
+
+    _add_text_commands(command)
+    _add_table_commands(command)
+
+    argument = command("stream", _stream)
+    argument("job", choices=_STREAM_JOBS)
+    argument("source")
+    argument("target")
+    argument("--parquet", action="store_true", help="line tables arrive instead of text files")
+    argument("--files-per-batch", type=_positive)
+    argument("--every", metavar="INTERVAL", help="keep running, e.g. every '5 minutes'")
+
+    argument = command("query", _query)
+    argument("name", choices=named_queries(), metavar="name")
+    argument("data_dir")
+    argument("target")
+
+    command("list", _list_queries)
+    return parser
+
+
+def _add_text_commands(command: Callable) -> None:
+    argument = command("word-count", count_words, "source", "target")
+    argument("--separator")
+    argument("--shards", type=_positive)
+
+    argument = command("routed-word-count", route_words, "source", "target")
+    argument("--route", dest="routes", action=_Pairs, const=int, metavar="WORD=SHARD")
+    argument("--default-shard", type=int, help="for unlisted words, which otherwise fail the job")
+
+    command("clean-search-log", _clean_log, "source", "target")
+
+    argument = command("searches-per-user", count_searches, "source", "target")
+    argument("--shards", type=_positive)
+    argument("--strict", action="store_true", help="fail on a line without a user field")
+
+    argument = command("salary-sort", sort_staff, "source", "target")
+    argument("--keep-ties", action="store_true", help="keep all people of equal salary and age")
+    argument("--strict", action="store_true", help="fail on a short line or a bad number")
+
+    argument = command("top-orders", write_top_orders, "source", "target")
+    argument("-n", type=_positive, help="orders to keep for each user and month")
+    argument("--shards", type=_positive)
+    argument("--strict", action="store_true", help="fail on a bad price or quantity")
+
+    command("offset-sort", sort_by_offset, "source", "target")
+
+    argument = command("compact-files", compact_files, "source", "target")
+    argument("--min-files", type=_positive)
+    argument("--file-bytes", type=_positive)
+
+
+def _add_table_commands(command: Callable) -> None:
+    argument = command("archive", archive_folder, "source", "target")
+    argument("--first-id", type=int)
+
+    argument = command("raw-ingest", land_sources, "raw_layer")
+    argument("sources", nargs="+", action=_Pairs, const=str, metavar="NAME=FOLDER")
+
+    argument = command("load-ratings", _load_ratings, "source", "database", "export")
+    argument("--year", help="the partition to append to")
+    argument("--stamp-unit", choices=["ms", "s"])
+    argument("--buckets", type=_positive)
+
+    command("register-scores", register_scores, "table", "location")
+
+    argument = command("import-table", _import_table, "url", "table", "split_column", "target")
+    argument("--ranges", type=_positive)
+    argument("--bounds", type=int, nargs=2, metavar=("LOW", "HIGH"))
+    argument("--option", dest="options", action=_Pairs, const=str, metavar="KEY=VALUE")
+
+    argument = command("create-cells", _create_cells, "table")
+    argument("families", nargs="+", action=_Pairs, const=int, metavar="FAMILY=VERSIONS")
+
+    command("put-cells", _put_cells, "source", "table")
+
+    argument = command("export-cells", export_carts, "table", "target")
+    argument("--strict", action="store_true", help="fail on a row that lacks either column")

@@ -35,10 +35,9 @@ def decode_utf8(value: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    # Translating is slow, and most text has nothing to translate.
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def url_host(url: Column) -> Column:

@@ -100,7 +100,7 @@ def frequent_sets(
 
 
 def _basket_items(rows: DataFrame, basket: Sequence[str], item: str) -> Materialized:
-    items = rows.select(*basket, item).dropna(subset=item).distinct()
+    items = rows.select(*basket, item).where(F.isnotnull(item)).distinct()
     return materialize(items.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")))
 
 

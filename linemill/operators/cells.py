@@ -203,7 +203,7 @@ def cells_load(
     writes = keyed.select(
         *(F.col(f"_{name}").alias(name) for name in ("row_key", "ts", "seq")), cells
     )
-    return distinct_versions(writes.dropna(subset="value")).select(*WRITE)
+    return distinct_versions(writes.where(F.isnotnull("value"))).select(*WRITE)
 
 
 def cells_change_feed(writes: DataFrame) -> DataFrame:

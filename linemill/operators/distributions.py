@@ -15,7 +15,7 @@ from linemill.scratch import materialize
 
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values with the rows ``at_or_below``, and its ``n`` and ``mean``."""
-    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     totals = Scan(
         [value],
         at_or_below=running_sum("_rows"),

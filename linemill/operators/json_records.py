@@ -1,60 +1,77 @@
-"""Picking values out of JSON lines. Each line is parsed once, however many values are wanted."""
+"""Picking values out of JSON lines. The input is any DataFrame with a ``line`` column."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linemill.operators.records import compute_once
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PLAIN_CHARACTERS = r'[^"\\\x00-\x1f]'
 
+# Spark's JSON functions also accept single quotes, and control characters inside strings.
+_STANDARD_QUOTING = rf"""\A(?:[^"']++|"(?:{_PLAIN_CHARACTERS}++|\\.)*+")*+\z"""
 
-def json_extract(lines: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+
+def json_extract(
+    lines: DataFrame, paths: Mapping[str, str], usual_keys: Sequence[str] = ()
+) -> DataFrame:
     """Add a text column for each path, such as ``$.uid``, ``$.client.os`` or ``$.tags[0]``.
 
     Keys match by exact case. Strings come unquoted and other values as JSON. A missing path or a
     JSON null gives null, and so does any path of a line that is not one complete JSON object.
+
+    ``usual_keys`` only affects speed. A line that has just these keys, in this order, with plain
+    strings and no spaces between, is cut at its quotes, which is far cheaper than parsing it.
     """
-    steps = {name: _first_key_and_rest(path) for name, path in paths.items()}
-    nested = {key for key, rest in steps.values() if rest}
-    types = {key: T.VariantType() if key in nested else T.StringType() for key, _ in steps.values()}
-    # Spark resolves names without regard to case, so the parsed keys are renamed by position.
-    slots = {key: f"slot_{i}" for i, key in enumerate(types)}
-    by_key = T.StructType([T.StructField(key, kind) for key, kind in types.items()])
-    by_slot = T.StructType([T.StructField(slots[key], kind) for key, kind in types.items()])
+    line = F.col("line")
+    first_keys = {name: _first_key(path) for name, path in paths.items()}
+    slots = {key: f"_slot_{i}" for i, key in enumerate(dict.fromkeys(first_keys.values()))}
 
-    # The parser ignores whatever follows a first complete value. Inside a list it has to read on,
-    # and reaches the closing null as the second element only if the line was exactly one value.
-    wrapped = F.concat(F.lit("["), F.col("line"), F.lit(",null]"))
-    values = F.from_json(wrapped, T.ArrayType(by_key), _STANDARD_JSON).cast(T.ArrayType(by_slot))
-    complete = (F.array_size("_values") == 2) & F.isnull(F.get("_values", 1))
-    record = F.when(complete, F.get("_values", 0))
+    members = ",".join(f'"{re.escape(key)}":"{_PLAIN_CHARACTERS}*+"' for key in usual_keys)
+    pieces = F.when(line.rlike(rf"\A\{{{members}\}}\z"), F.split(line, '"'))
+    unusual = F.when(F.isnull("_pieces") & is_json_object(line), line)
+    top_level = F.json_tuple(unusual, *slots).alias(*slots.values())
+    parsed = compute_once(lines, {"_pieces": pieces}).select("*", top_level)
 
-    def value_at(key: str, rest: str) -> Column:
-        value = record[slots[key]]
-        return F.try_variant_get(value, "$" + rest, "string") if key in nested else value
+    def value_at(path: str, key: str) -> Column:
+        if path != f"$.{key}":
+            return F.when(F.isnotnull(slots[key]), _nested_value(line, path))
+        if key in usual_keys:
+            return F.coalesce(F.get("_pieces", 4 * list(usual_keys).index(key) + 3), slots[key])
+        return F.col(slots[key])
 
-    columns = {name: value_at(key, rest) for name, (key, rest) in steps.items()}
-    return compute_once(lines, {"_values": values}).withColumns(columns).drop("_values")
+    values = (value_at(paths[name], key).alias(name) for name, key in first_keys.items())
+    return parsed.select(*lines.columns, *values)
 
 
-def string_or_number(text: Column, key: str) -> Column:
-    """The text extracted for a top-level key of ``line``; null if it was a boolean, list or object.
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one complete JSON object."""
+    # The parser ignores whatever follows a first complete value, but inside a list it must read on.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+    return text.rlike(r"(?s)\A\s*\{.*\}\s*\z") & text.rlike(_STANDARD_QUOTING) & is_one_value
 
-    Only text that looks like one of those is checked, by a second look at the line.
-    """
-    doubtful = text.isin("true", "false") | F.left(text, F.lit(1)).isin("[", "{")
-    value = F.from_json("line", T.StructType([T.StructField(key, T.VariantType())]))[key]
-    return F.when(~doubtful | (F.schema_of_variant(value) == "STRING"), text)
+
+def string_or_number(text: Column, key: str) -> Column:
+    """The text extracted for a key of ``line``; null if it was a boolean, a list or an object."""
+    could_be_other = text.isin("true", "false") | text.startswith("[") | text.startswith("{")
+    is_unquoted = F.col("line").rlike(rf'"{re.escape(key)}"\s*:\s*[tf\[{{]')
+    return F.when(~(could_be_other & is_unquoted), text)
 
 
-def _first_key_and_rest(path: str) -> tuple[str, str]:
-    match = re.fullmatch(r"\$\.([^.\[]+)(.*)", path)
+def _first_key(path: str) -> str:
+    match = re.match(r"\$\.([^.\[]+)", path)
     if match is None:
         raise ValueError(f"a path must begin with '$.' and a key: {path!r}")
-    return match[1], match[2]
+    return match[1]
+
+
+def _nested_value(document: Column, path: str) -> Column:
+    # get_json_object gives the text "null" for a null inside a list, and joins the values of a
+    # repeated key. A variant does neither, but cannot be built from a line with a repeated key.
+    variant = F.try_parse_json(document)
+    exact = F.try_variant_get(variant, path, "string")
+    return F.coalesce(exact, F.when(F.isnull(variant), F.get_json_object(document, path)))

@@ -20,7 +20,7 @@ from linemill.scratch import materialize
 # The grid spans the leading factors and grows with the users, up to 8 ** 4 cells.
 _GRID_FACTORS = 4
 _MAX_GRID_SIDE = 8
-_USERS_PER_CELL = 32
+_USERS_PER_CELL = 256
 
 # The step, in rating points, to which an item's best possible score is rounded for joining.
 _SCORE_STEP = 0.125

@@ -50,7 +50,7 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     would split or parse each line several times. It cannot do that through a generator.
     """
     record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.select("*", F.inline(F.array(record))) if columns else rows
 
 
 def has_field_count(n_fields: int = 6, separator: str = "\t") -> Column:
@@ -92,18 +92,18 @@ def inspect_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     The problem is null for a well-formed line.
     """
+    parsers = {name: parse for name, parse in layout.fields.items() if parse is not as_text}
     split = compute_once(lines, {"fields": split_fields(F.col("line"), layout.separator)})
-    typed = compute_once(
-        split, {name: parse(layout.written(name)) for name, parse in layout.fields.items()}
-    )
+    typed = compute_once(split, {n: parse(layout.written(n)) for n, parse in parsers.items()})
+
     found, wanted = F.array_size("fields"), len(layout.fields)
     problem = F.when(F.isnull("line"), NULL_LINE).when(found < wanted, SHORT_LINE)
     if not layout.allow_extra_fields:
         problem = problem.when(found > wanted, LONG_LINE)
-    for name, parse in layout.fields.items():
-        if parse is not as_text:
-            problem = problem.when(F.isnull(name), name)
-    return typed.withColumn("problem", problem)
+    for name in parsers:
+        problem = problem.when(F.isnull(name), name)
+    values = (n if n in parsers else layout.written(n).alias(n) for n in layout.fields)
+    return typed.select(*split.columns, *values, problem.alias("problem"))
 
 
 def parse_delimited(lines: DataFrame, layout: Layout, fail_on: Collection[str] = ()) -> DataFrame:
@@ -113,12 +113,12 @@ def parse_delimited(lines: DataFrame, layout: Layout, fail_on: Collection[str] =
     """
     inspected = inspect_lines(lines, layout)
     well_formed = F.isnull("problem")
-    if fail_on:
-        error = F.raise_error(F.format_string("malformed record (%s): %s", "problem", "line"))
-        verdict = F.when(F.col("problem").isin(*fail_on), error).otherwise(well_formed)
-        # Computed up front, so that no later filter can drop a bad line before it is noticed.
-        inspected, well_formed = compute_once(inspected, {"_verdict": verdict}), F.col("_verdict")
-    return inspected.where(well_formed).drop("problem", "_verdict")
+    if not fail_on:
+        return inspected.where(well_formed).drop("problem")
+    # Whole rows pass through a generator, so that no later filter can drop a bad line unnoticed.
+    error = F.raise_error(F.format_string("malformed record (%s): %s", "problem", "line"))
+    row = F.when(well_formed, F.array(F.struct("*"))).when(F.col("problem").isin(*fail_on), error)
+    return inspected.select(F.inline(row)).drop("problem")
 
 
 def _line_counters() -> list[Column]:

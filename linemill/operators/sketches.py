@@ -42,7 +42,7 @@ def trailing_distinct(sketches: DataFrame, day: str, days: int) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg(F.when(same_day, F.col("sketch")))).alias("on_day"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("in_period"),
         )
-        .dropna(subset="n_events")
+        .where(F.isnotnull("n_events"))
     )
 
 
@@ -67,13 +67,13 @@ def frequent_items(rows: DataFrame, item: str, share: float, tolerance: float) -
             F.count("*").alias("n"),
         )
     )
-    merged = partial.agg(
+    # Grouped, so that no input gives no row; a sketch that has seen nothing cannot be combined.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n").alias("n_total"),
     )
     return (
-        merged.where("n_total > 0")
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "n_total")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "n_total")
         .toDF(item, "n_estimate", "n_total")
         .where(F.col("n_estimate") >= F.col("n_total") * threshold)
     )

@@ -18,7 +18,7 @@ from linemill.session import shuffle_tasks
 
 # A table is thought of as cut into equal slices, and a key is hot if it fills more than one. The
 # number of slices therefore bounds the number of hot keys, and the sample that finds them.
-SLICES_PER_TASK = 2
+SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
 
@@ -99,14 +99,16 @@ def lookup_join(
 
 
 def bucketed_join(
-    rows: DataFrame, lookup: DataFrame, key: str, buckets: int, max_bucket_rows: int = 20_000_000
+    rows: DataFrame, lookup: DataFrame, key: str, buckets: int, small_bucket_rows: int = 500_000
 ) -> DataFrame:
     """Join scans of two tables that have the same number of buckets by ``key``.
 
-    Spark can then join bucket with bucket and shuffle nothing, but each bucket is one task. If the
-    fullest bucket is too much for one task, the buckets are ignored and hot keys are split instead.
+    Spark can then join bucket with bucket and shuffle nothing, but each bucket is one task. That is
+    done if every bucket is small or close to a task's fair share. If there are too few buckets for
+    the data, or one is hot, they are ignored in favour of ``lookup_join``.
     """
     sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
-    if sizes.where(F.col("count") > max_bucket_rows).isEmpty():
+    fullest, total = (n or 0 for n in sizes.agg(F.max("count"), F.sum("count")).first())
+    if fullest <= max(small_bucket_rows, 2 * total / shuffle_tasks(rows.sparkSession)):
         return rows.join(lookup.hint("merge"), key)
     return lookup_join(rows, lookup, [key])

@@ -11,15 +11,3 @@ WHERE line IS NOT NULL
 COMPACT_FILES = "SELECT line FROM tag_lines WHERE line IS NOT NULL"
 
 SEQUENCE_FILE_IO = "SELECT line_id, line FROM text_lines WHERE line IS NOT NULL"
-
-# The checksum of a manifest is left out, since DuckDB has no CRC-32.
-MANIFEST_SIZES = """
-SELECT source, file_name, count(*) AS n_lines, CAST(sum(strlen(line)) AS BIGINT) AS n_bytes
-FROM (
-    SELECT 'order_log' AS source, file_name, line FROM order_log
-    UNION ALL SELECT 'search_log', file_name, line FROM search_log
-    UNION ALL SELECT 'rating_json', file_name, line FROM rating_json
-)
-WHERE line IS NOT NULL
-GROUP BY source, file_name
-"""

@@ -53,7 +53,7 @@ def without_repeats(orders: DataFrame) -> DataFrame:
 
 def rejected_orders(lines: DataFrame) -> DataFrame:
     """The lines that ``typed_orders`` leaves out, unchanged, with the first ``reason``."""
-    rejected = inspect_lines(lines, ORDER_LAYOUT).dropna(subset="problem")
+    rejected = inspect_lines(lines, ORDER_LAYOUT).where(F.isnotnull("problem"))
     named = rejected.replace(_REASONS, subset="problem")
     return named.select(*lines.columns, F.col("problem").alias("reason"))
 

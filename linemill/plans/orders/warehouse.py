@@ -26,19 +26,18 @@ GROUP BY product_id
 
 
 def build_layers(lines: DataFrame, database: str) -> DataFrame:
-    """Build the source, detail and report layers in ``database``, and return the report.
-
-    Each layer is computed from the stored one below and replaced whole, so a run can be repeated.
-    """
-    catalog.create_database(lines.sparkSession, database)
-    source = catalog.save_table(lines, f"{database}.order_source")
-    detail = catalog.save_table(without_repeats(typed_orders(source)), f"{database}.order_detail")
-    return catalog.save_table(daily_sales(detail), f"{database}.daily_sales")
+    """Build the source, cleaned detail and daily report layers, and return the report."""
+    layers = {
+        "order_source": lambda raw: raw,
+        "order_detail": lambda source: without_repeats(typed_orders(source)),
+        "daily_sales": daily_sales,
+    }
+    return catalog.layered_tables(lines, database, layers)
 
 
 def load_by_month(orders: DataFrame, table: str) -> None:
     """Make ``table`` hold the orders, in a partition for each ``month``."""
-    catalog.save_table(_with_month(orders), table, ["month"])
+    catalog.save_table(_with_month(orders), table, catalog.Storage(partition_by=["month"]))
 
 
 def restate_latest_months(orders: DataFrame, table: str, months: int = 3) -> list[str]:

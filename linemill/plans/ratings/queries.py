@@ -10,7 +10,7 @@ from linemill.operators.user_code import scalar_udf
 from linemill.plans.ratings import records, tastes, warehouse
 from linemill.scratch import new_folder
 from linemill.sources import text
-from linemill.sources.archive import file_batches, restore_lines
+from linemill.sources.archive import file_batches
 from linemill.sources.catalog import scratch_database
 from linemill.sources.columnar import store
 from linemill.sources.tables import read_table
@@ -52,13 +52,13 @@ def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_tag": "$.tags[0]",
         "lower_stamp": "$.timestamp",
     }
-    lines = _lines(spark, data_dir).dropna(subset="line")
-    return json_extract(lines, paths).select("line_id", *paths)
+    lines = _lines(spark, data_dir).where("line IS NOT NULL")
+    return json_extract(lines, paths, records.USUAL_KEYS).select("line_id", *paths)
 
 
 def ratings_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values of every line, read by a Python function that is called from SQL."""
-    scalar_udf(spark, "json_field", records.json_field, "string")
+    scalar_udf(spark, "json_field", records.json_field_reader(), "string")
     return spark.sql(_CALL_JSON_FIELD, ratings=_lines(spark, data_dir))
 
 
@@ -72,9 +72,8 @@ def export_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_json_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the JSON lines and take them through every stage into a bucketed table."""
-    work = new_folder(spark, "rating-load")
-    landed = restore_lines(_lines(spark, data_dir), f"{work}/json")
-    return warehouse.load_json(spark, landed, scratch_database(spark, "movies"), f"{work}/export")
+    database, export = scratch_database(spark, "movies"), f"{new_folder(spark, 'ratings')}/export"
+    return warehouse.load_json(_lines(spark, data_dir), database, export)
 
 
 def dynamic_partition_insert(spark: SparkSession, data_dir: str) -> DataFrame:

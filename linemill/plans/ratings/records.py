@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from linemill.operators.ordering import Descending
 from linemill.operators.ranking import dedup_by_key
 from linemill.operators.records import compute_once
 
+USUAL_KEYS = ("movie", "rate", "timeStamp", "uid")
 LOWEST_RATE, HIGHEST_RATE = 1, 5
 
 RATING = ["uid", "movie", "rate", "time_stamp"]
 LATEST_FIRST = [Descending("time_stamp"), Descending("line_id")]
 
+_PARSED_LINES_KEPT = 50_000
+
 
 def inspect_ratings(lines: DataFrame) -> DataFrame:
     """Add to every line its typed values, null where unreadable, and whether it ``is_valid``.
@@ -27,7 +31,7 @@ def inspect_ratings(lines: DataFrame) -> DataFrame:
     """
     paths = {"_movie": "$.movie", "_rate": "$.rate", "_stamp": "$.timeStamp", "_uid": "$.uid"}
     typed = compute_once(
-        json_extract(lines, paths),
+        json_extract(lines, paths, USUAL_KEYS),
         {
             "movie": to_int(F.col("_movie")),
             "rate": to_int(F.col("_rate")),
@@ -42,7 +46,7 @@ def inspect_ratings(lines: DataFrame) -> DataFrame:
 
 def typed_ratings(lines: DataFrame, stamp_unit: str = "ms") -> DataFrame:
     """A row for every non-null line, with ``rated_at`` from a stamp in ``"ms"`` or ``"s"``."""
-    typed = inspect_ratings(lines.dropna(subset="line")).drop("line", "is_valid")
+    typed = inspect_ratings(lines.where("line IS NOT NULL")).drop("line", "is_valid")
     return typed.withColumn("rated_at", epoch_to_timestamp(F.col("time_stamp"), stamp_unit))
 
 
@@ -56,11 +60,31 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return dedup_by_key(ratings.select(*RATING, "line_id"), ["uid", "movie"], LATEST_FIRST)
 
 
-def json_field(line: str | None, key: str) -> str | None:
-    """A scalar function for SQL: the text of a top-level string or integer, otherwise None."""
+def json_field_reader() -> Callable[[str | None, str], str | None]:
+    """A scalar function for SQL: the text of a line's top-level string or integer, otherwise None.
+
+    SQL asks for one key at a time, over a whole batch of lines, so recent lines are kept parsed.
+    """
+    recent: dict[str | None, dict] = {}
+
+    def json_field(line: str | None, key: str) -> str | None:
+        if line not in recent:
+            if len(recent) >= _PARSED_LINES_KEPT:
+                recent.clear()
+            recent[line] = _json_object(line)
+        value = recent[line].get(key)
+        if not isinstance(value, str):
+            return None
+        # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
+        return value if value.isascii() else value.encode(errors="replace").decode()
+
+    return json_field
+
+
+def _json_object(line: str | None) -> dict:
     try:
-        record = json.loads(line)
+        # Integers stay digits, and int refuses the non-standard constants such as NaN.
+        record = json.loads(line, parse_int=str, parse_constant=int)
     except (TypeError, ValueError, RecursionError):
-        return None
-    value = record.get(key) if isinstance(record, dict) else None
-    return str(value) if type(value) in (str, int) else None
+        return {}
+    return record if isinstance(record, dict) else {}

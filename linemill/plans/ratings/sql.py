@@ -48,10 +48,14 @@ WHERE line IS NOT NULL
 
 RATINGS_SQL_FUNCTION = f"SELECT line_id, {_texts(_STRING_OR_INTEGER)} FROM ({_DOCUMENTS})"
 
+_EXPORTED = ", ".join(
+    rf"coalesce(CAST({column} AS VARCHAR), '\N')" for column in ("movie", "rate", "rated_at", "uid")
+)
+
+# Nothing is escaped, so a line end inside a uid ends a line of the folder.
 EXPORT_DIRECTORY = rf"""
-SELECT concat_ws(',', coalesce(CAST(movie AS VARCHAR), '\N'), coalesce(CAST(rate AS VARCHAR), '\N'),
-                 coalesce(CAST(rated_at AS VARCHAR), '\N'), coalesce(uid, '\N')) AS line
-FROM ({PARSE_RATINGS})
+SELECT unnest(regexp_split_to_array(record || chr(10), '\r\n?|\n')[:-2]) AS line
+FROM (SELECT concat_ws(',', {_EXPORTED}) AS record FROM ({PARSE_RATINGS}))
 """
 
 RATINGS_JSON_TO_WAREHOUSE = f"""

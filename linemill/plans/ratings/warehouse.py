@@ -13,9 +13,8 @@ from linemill.functions.times import to_time, year_label
 from linemill.operators.records import Layout
 from linemill.operators.skew import bucketed_join
 from linemill.plans.ratings.records import current_ratings, typed_ratings, valid_ratings
-from linemill.session import session_settings
-from linemill.sources import catalog
-from linemill.sources.catalog import Buckets
+from linemill.sources import catalog, filesystem
+from linemill.sources.archive import restore_lines
 from linemill.sources.merge_table import MergeTable
 from linemill.sources.text import export_directory, read_export
 
@@ -23,6 +22,8 @@ USER_BUCKETS = 3
 
 _SEPARATOR = ","
 _SCHEMA = "movie int, rate int, rated_at timestamp_ntz, uid string"
+_YEARLY_SCHEMA = f"{_SCHEMA}, year string"
+
 EXPORT_LAYOUT = Layout(
     {
         "movie": to_int,
@@ -35,34 +36,39 @@ EXPORT_LAYOUT = Layout(
 
 
 def load_json(
-    spark: SparkSession,
-    source: str,
+    lines: DataFrame,
     database: str,
     export: str,
     year: str = "1970",
     stamp_unit: str = "ms",
     buckets: int = USER_BUCKETS,
 ) -> DataFrame:
-    """Take a folder of JSON ratings through to one year's partition of a bucketed table.
+    """Take JSON ratings through to one year's partition of a bucketed table, and return that table.
+
+    The lines land unchanged in a new folder of the database, under the external table
+    ``ratings_json``. Their values replace the comma-delimited table ``ratings_typed``, which
+    replaces the text folder ``export``, which is appended to the table ``ratings``.
 
-    The stages are the external table ``ratings_json`` over the folder, the comma-delimited table
-    ``ratings_typed``, its text ``export``, and the table ``ratings``, which is returned. Each run
-    replaces the middle two and appends to the last. In the delimited stages a uid's commas, quotes,
-    backslashes and line ends are escaped, so every value arrives unchanged.
+    In the delimited stages a uid's commas, quotes, backslashes and line ends are escaped, so every
+    value arrives unchanged.
     """
+    spark = lines.sparkSession
     raw, typed, final = (f"{database}.{t}" for t in ("ratings_json", "ratings_typed", "ratings"))
+    filesystem.require_not_input(lines, export)
     catalog.create_database(spark, database)
-    catalog.create_table(spark, raw, "line string", file_format="text", location=source)
 
-    options = catalog.delimited_text(_SEPARATOR)
-    catalog.create_table(spark, typed, _SCHEMA, file_format="csv", options=options)
+    landing = f"{catalog.database_folder(spark, database)}/landing/{catalog.unique_name('json')}"
+    restore_lines(lines, landing)
+    catalog.external_table(spark, raw, "line string", landing, catalog.TEXT_LINES, relocate=True)
+
+    catalog.managed_table(spark, typed, _SCHEMA, catalog.delimited_text(_SEPARATOR, quote='"'))
     ratings = typed_ratings(spark.table(raw), stamp_unit).select(*EXPORT_LAYOUT.fields)
     escaped = ratings.withColumn("uid", escape_field(F.col("uid"), _SEPARATOR))
     catalog.insert_overwrite(escaped, typed)
 
     export_directory(spark.table(typed), export, _SEPARATOR)
 
-    _create_yearly_table(spark, final, buckets)
+    catalog.managed_table(spark, final, _YEARLY_SCHEMA, _yearly_storage(buckets))
     catalog.load_partition(read_export(spark, export, EXPORT_LAYOUT), final, {"year": year})
     return spark.table(final)
 
@@ -74,10 +80,11 @@ def insert_by_year(
 
     Stamps are read as seconds. A rating without a usable one goes to the null partition.
     """
-    _create_yearly_table(lines.sparkSession, table, buckets, location)
+    spark = lines.sparkSession
+    catalog.external_table(spark, table, _YEARLY_SCHEMA, location, _yearly_storage(buckets))
     ratings = typed_ratings(lines, "s").select(*EXPORT_LAYOUT.fields, year_label(F.col("rated_at")))
     catalog.dynamic_partition_insert(ratings, table)
-    return lines.sparkSession.table(table)
+    return spark.table(table)
 
 
 def current_ratings_table(spark: SparkSession, path: str) -> MergeTable:
@@ -94,28 +101,16 @@ def upsert_batches(table: MergeTable, batches: Iterable[DataFrame]) -> None:
 
 def relative_ratings(ratings: DataFrame, database: str, buckets: int = USER_BUCKETS) -> DataFrame:
     """Store ratings and user profiles in matching buckets, and set each rating against its user."""
-    spark, by_user = ratings.sparkSession, Buckets("uid", buckets)
     ratings = ratings.select("line_id", "uid", "movie", "rate")
-    stored = catalog.save_table(ratings, f"{database}.user_ratings", buckets=by_user)
+    stored = catalog.bucketed_table(ratings, f"{database}.user_ratings", "uid", buckets)
     means = stored.groupBy("uid").agg(
         F.count("*").alias("user_ratings"), F.avg("rate").alias("user_mean")
     )
-    # Read by bucket, the aggregate would run in as few tasks as there are buckets.
-    with session_settings(spark, {"spark.sql.sources.bucketing.enabled": "false"}):
-        profiles = catalog.save_table(means, f"{database}.user_profiles", buckets=by_user)
+    profiles = catalog.bucketed_table(means, f"{database}.user_profiles", "uid", buckets)
     deviation = (F.col("rate") - F.col("user_mean")).alias("deviation")
     joined = bucketed_join(stored, profiles, "uid", buckets)
     return joined.select(*ratings.columns, "user_ratings", "user_mean", deviation)
 
 
-def _create_yearly_table(
-    spark: SparkSession, table: str, buckets: int, location: str | None = None
-) -> None:
-    catalog.create_table(
-        spark,
-        table,
-        f"{_SCHEMA}, year string",
-        partition_by=["year"],
-        buckets=Buckets("uid", buckets),
-        location=location,
-    )
+def _yearly_storage(buckets: int) -> catalog.Storage:
+    return catalog.Storage(partition_by=["year"], buckets=catalog.Buckets("uid", buckets))

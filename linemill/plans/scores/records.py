@@ -30,15 +30,9 @@ def declare_score_table(spark: SparkSession, table: str, location: str) -> None:
 
     The score is declared as text, since the files also hold marks such as ``absent``.
     """
-    catalog.create_table(
-        spark,
-        table,
-        "student_id string, course_id string, score string, exam_month string",
-        file_format="csv",
-        options={**catalog.delimited_text(SCORE_LAYOUT.separator), "quote": ""},
-        partition_by=["exam_month"],
-        location=location,
-    )
+    schema = "student_id string, course_id string, score string, exam_month string"
+    storage = catalog.delimited_text(SCORE_LAYOUT.separator, partition_by=["exam_month"])
+    catalog.external_table(spark, table, schema, location, storage)
 
 
 def register_scores(spark: SparkSession, table: str, location: str) -> DataFrame:

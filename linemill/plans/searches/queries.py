@@ -44,7 +44,7 @@ def malformed_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without resent lines: each text once, with its copies and its first id."""
-    return distinct_rows(_lines(spark, data_dir).dropna(subset="line"), ["line"], "line_id")
+    return distinct_rows(_lines(spark, data_dir).where("line IS NOT NULL"), ["line"], "line_id")
 
 
 def shard_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def restore_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ())
 
     This needs no shuffle, and suits every job that does not care which file a line is in.
     """
-    text_sink(lines.dropna(subset="line"), folder, ["line"], folders=subfolders)
+    text_sink(lines.where("line IS NOT NULL"), folder, ["line"], folders=subfolders)
     return folder
 
 
@@ -60,7 +60,7 @@ def restore_files(lines: DataFrame, folder: str) -> str:
     """
     order = [_RESTORED, "line_id"]
     arranged = (
-        lines.dropna(subset="line")
+        lines.where("line IS NOT NULL")
         .withColumn(_RESTORED, F.concat(F.lit("x"), F.hex("file_name")))
         .repartitionByRange(shuffle_tasks(lines.sparkSession), *order)
         .sortWithinPartitions(*order)

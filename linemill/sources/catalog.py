@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,36 @@ class Buckets(NamedTuple):
     """Files hash-assigned by ``key``, so that equal keys have the same bucket number."""
 
     key: str
-    count: int
+    number: int
 
 
-def delimited_text(separator: str) -> dict[str, str]:
-    """Options for a ``csv`` table that trims nothing and keeps null and empty text apart."""
-    return {
+@dataclass(frozen=True)
+class Storage:
+    """How a table's rows lie in files. Partition columns are part of the table's schema."""
+
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+    buckets: Buckets | None = None
+
+
+PARQUET = Storage()
+TEXT_LINES = Storage("text")
+
+
+def delimited_text(separator: str, quote: str = "", partition_by: Sequence[str] = ()) -> Storage:
+    """Delimited text that is not trimmed, and in which a null is written ``\\N``.
+
+    An empty field also reads as null. To store empty text, a table needs a ``quote`` character.
+    """
+    options = {
         "sep": separator,
+        "quote": quote,
         "nullValue": NULL_MARKER,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
+    return Storage("csv", options, partition_by)
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -41,6 +61,11 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(name)} {_location(spark, location)}")
 
 
+def database_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a database."""
+    return spark.catalog.getDatabase(name).locationUri
+
+
 def unique_name(label: str) -> str:
     """A name for a view or database that cannot clash with one of the session's owner."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
@@ -53,33 +78,30 @@ def scratch_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def create_table(
+def managed_table(spark: SparkSession, table: str, schema: str, storage: Storage = PARQUET) -> None:
+    """Create a table, if it is absent, whose files belong to the catalog."""
+    spark.sql(_create_statement(table, schema, storage))
+
+
+def external_table(
     spark: SparkSession,
     table: str,
     schema: str,
-    *,
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-    partition_by: Sequence[str] = (),
-    buckets: Buckets | None = None,
-    location: str | None = None,
+    location: str,
+    storage: Storage = PARQUET,
+    relocate: bool = False,
 ) -> None:
-    """Declare a table if it is absent. ``schema`` includes the partition columns.
+    """Declare a table, if it is absent, over the files at ``location``. Dropping it keeps them.
 
-    With a ``location`` the table is external: it reads the files that are there, and dropping it
-    keeps them. Without one it is managed by the catalog.
+    A table that exists over another folder is an error, or is pointed at this one if ``relocate``.
     """
-    clauses = [f"CREATE TABLE IF NOT EXISTS {_name(table)} ({schema}) USING {_name(file_format)}"]
-    if options:
-        pairs = ", ".join(f"{_text(key)} {_text(value)}" for key, value in options.items())
-        clauses.append(f"OPTIONS ({pairs})")
-    if partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(_name, partition_by))})")
-    if buckets:
-        clauses.append(f"CLUSTERED BY ({_name(buckets.key)}) INTO {buckets.count:d} BUCKETS")
-    spark.sql(" ".join([*clauses, _location(spark, location)]))
-    if location:
-        spark.catalog.refreshTable(table)
+    spark.sql(f"{_create_statement(table, schema, storage)} {_location(spark, location)}")
+    declared = filesystem.qualified(spark, _description(spark, table)["location"])
+    if declared != filesystem.qualified(spark, location):
+        if not relocate:
+            raise ValueError(f"{table} is already declared over {declared}")
+        spark.sql(f"ALTER TABLE {_name(table)} SET {_location(spark, location)}")
+    spark.catalog.refreshTable(table)
 
 
 def insert_overwrite(rows: DataFrame, table: str) -> None:
@@ -103,17 +125,38 @@ def load_partition(rows: DataFrame, table: str, partition: Mapping[str, Any]) ->
     dynamic_partition_insert(fixed.select(*rows.sparkSession.table(table).columns), table)
 
 
-def save_table(
-    rows: DataFrame, table: str, partition_by: Sequence[str] = (), buckets: Buckets | None = None
-) -> DataFrame:
-    """Make a managed Parquet table hold exactly ``rows``, and return a scan of it."""
+def save_table(rows: DataFrame, table: str, storage: Storage = PARQUET) -> DataFrame:
+    """Make a managed table hold exactly ``rows``, and return a scan of it."""
     spark = rows.sparkSession
     schema = ", ".join(f"{_name(column)} {kind}" for column, kind in rows.dtypes)
-    create_table(spark, table, schema, partition_by=partition_by, buckets=buckets)
+    managed_table(spark, table, schema, storage)
     insert_overwrite(rows.select(*spark.table(table).columns), table)
     return spark.table(table).select(*rows.columns)
 
 
+def bucketed_table(
+    rows: DataFrame, table: str, key: str, buckets: int, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """``save_table`` in buckets by ``key``, so that joins on that key need no shuffle."""
+    storage = Storage(partition_by=partition_by, buckets=Buckets(key, buckets))
+    # Rows that come from another bucketed table would be read by just one task for each bucket.
+    with session_settings(rows.sparkSession, {"spark.sql.sources.bucketing.enabled": "false"}):
+        return save_table(rows, table, storage)
+
+
+def layered_tables(
+    rows: DataFrame, database: str, layers: Mapping[str, Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Store each named layer, computed from the stored one before it, and return the last.
+
+    Every layer is replaced whole, so a run can be repeated, also after a stop.
+    """
+    create_database(rows.sparkSession, database)
+    for name, derive in layers.items():
+        rows = save_table(derive(rows), f"{database}.{name}")
+    return rows
+
+
 def repair_partitions(spark: SparkSession, table: str) -> None:
     """Register the partition folders that exist below a table, without touching their files."""
     spark.catalog.recoverPartitions(table)
@@ -125,14 +168,6 @@ def partition_values(spark: SparkSession, table: str) -> list[str]:
     return sorted(row.partition.split("=", 1)[1] for row in listed)
 
 
-def table_layout(spark: SparkSession, table: str) -> tuple[list[str], Buckets | None]:
-    """A table's partition columns, and its buckets if it is bucketed by one column."""
-    described = json.loads(spark.sql(f"DESCRIBE EXTENDED {_name(table)} AS JSON").first()[0])
-    keys = described.get("bucket_columns", [])
-    buckets = Buckets(keys[0], described["num_buckets"]) if len(keys) == 1 else None
-    return described.get("partition_columns", []), buckets
-
-
 def parameterized_query(spark: SparkSession, sql: str, **parameters: Any) -> DataFrame:
     """Run SQL with ``:name`` markers. Values are bound, never pasted in, so they are only data.
 
@@ -150,13 +185,31 @@ def _arranged(rows: DataFrame, table: str) -> DataFrame:
     spark = rows.sparkSession
     target = spark.table(table).schema
     typed = rows.toDF(*target.names).select(*(F.col(f.name).cast(f.dataType) for f in target))
-    files_by, buckets = table_layout(spark, table)
-    if buckets:
-        typed = typed.withColumn("_bucket", F.pmod(F.hash(buckets.key), F.lit(buckets.count)))
+    described = _description(spark, table)
+    files_by = described.get("partition_columns", [])
+    if keys := described.get("bucket_columns"):
+        typed = typed.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(described["num_buckets"])))
         files_by.append("_bucket")
     return typed.hint("rebalance", *files_by).drop("_bucket") if files_by else typed
 
 
+def _description(spark: SparkSession, table: str) -> dict[str, Any]:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {_name(table)} AS JSON").collect()[0][0])
+
+
+def _create_statement(table: str, schema: str, storage: Storage) -> str:
+    clauses = [f"CREATE TABLE IF NOT EXISTS {_name(table)} ({schema})"]
+    clauses.append(f"USING {_name(storage.file_format)}")
+    if storage.options:
+        pairs = ", ".join(f"{_text(key)} {_text(value)}" for key, value in storage.options.items())
+        clauses.append(f"OPTIONS ({pairs})")
+    if storage.partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(map(_name, storage.partition_by))})")
+    if buckets := storage.buckets:
+        clauses.append(f"CLUSTERED BY ({_name(buckets.key)}) INTO {buckets.number:d} BUCKETS")
+    return " ".join(clauses)
+
+
 def _name(dotted: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in dotted.split("."))
 

@@ -78,15 +78,10 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def write_mode(rows: DataFrame, path: str, replace: bool) -> str:
-    """The save mode for writing ``rows`` to ``path``, once it is clear that no input is lost."""
-    spark = rows.sparkSession
-    if not replace:
-        require_absent(spark, path)
-        return "errorifexists"
-    if exists(spark, path):
-        prefix = qualified(spark, path).rstrip("/") + "/"
+def require_not_input(rows: DataFrame, path: str) -> None:
+    """Fail if ``rows`` are read from below ``path``, so that replacing it would destroy them."""
+    if exists(rows.sparkSession, path):
+        prefix = qualified(rows.sparkSession, path).rstrip("/") + "/"
         inputs = (unquote(uri).replace(":///", ":/", 1) + "/" for uri in rows.inputFiles())
         if any(file.startswith(prefix) for file in inputs):
             raise ValueError(f"{path} holds the job's own input and cannot be replaced")
-    return "overwrite"

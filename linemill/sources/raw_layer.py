@@ -15,15 +15,20 @@ from linemill.streaming.runner import arriving_text, file_sink, run_streams
 _SCHEMA = "source string, file_name string, line string"
 
 
-def raw_ingest(spark: SparkSession, sources: Mapping[str, str], raw_layer: str) -> DataFrame:
-    """Land the text files of each named source folder, and return the layer's manifest.
+def land_sources(spark: SparkSession, sources: Mapping[str, str], raw_layer: str) -> None:
+    """Land the text files of each named source folder, unchanged, in the raw layer.
 
     Each source is read as a file stream that stops when it has caught up. A rerun therefore opens
     only the files that are new, and finishes a stopped load without landing anything twice.
     """
-    if not sources:
-        raise ValueError("there must be at least one source")
+    if not all(name.isidentifier() and not name.startswith("_") for name in sources):
+        raise ValueError("a source name is a letter followed by letters, digits and underscores")
     run_streams(*(_landing(spark, name, folder, raw_layer) for name, folder in sources.items()))
+
+
+def raw_ingest(spark: SparkSession, sources: Mapping[str, str], raw_layer: str) -> DataFrame:
+    """Land the sources, and return the manifest of all that the raw layer then holds."""
+    land_sources(spark, sources, raw_layer)
     return manifest(read_raw_layer(spark, raw_layer))
 
 

@@ -68,12 +68,15 @@ def text_sink(
     a subfolder ``column=value`` for each value, and the order holds within each. An existing
     ``path`` is an error unless ``replace`` is set. ``_SUCCESS`` is written last.
     """
-    mode = filesystem.write_mode(rows, path, replace)
+    if replace:
+        filesystem.require_not_input(rows, path)
+    else:
+        filesystem.require_absent(rows.sparkSession, path)
     if order:
         rows = rows.orderBy(*sort_columns([*folders, *order]))
     lines = rows.select(*folders, format_record(fields, separator).alias("_line"))
-    writer = lines.write.mode(mode).option("partitionOverwriteMode", "static")
-    writer.partitionBy(*folders).text(path)
+    writer = lines.write.mode("overwrite" if replace else "errorifexists").partitionBy(*folders)
+    writer.option("partitionOverwriteMode", "static").text(path)
 
 
 def sorted_shards(

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from linemill.operators.skew import MIN_SLICE_ROWS_SETTING
 from linemill.session import build_session, session_settings
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +48,18 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles spread over all their tasks, so that outputs have many files."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd-tables"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty-tables"), {})
+
+
+@pytest.fixture(params=["sample tables", "odd tables"])
+def data_dir(request: pytest.FixtureRequest, data_root: Path, odd_dir: Path) -> Path:
+    return data_root / "sf0.01" if request.param == "sample tables" else odd_dir

@@ -12,3 +12,18 @@ QUERIES = {name: query for name, query in named_queries().items() if query.sql}
 def test_on_sample_tables(spark, data_root, name):
     data_dir = data_root / "sf0.01"
     assert_matches_sql(QUERIES[name].run(spark, str(data_dir)), data_dir, QUERIES[name].sql)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_odd_rows_and_hot_keys(spark, odd_dir, as_if_large, name):
+    assert_matches_sql(QUERIES[name].run(spark, str(odd_dir)), odd_dir, QUERIES[name].sql)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_on_empty_tables(spark, empty_dir, name):
+    query = named_queries()[name]
+    result = query.run(spark, str(empty_dir))
+    if query.sql:
+        assert_matches_sql(result, empty_dir, query.sql)
+    else:
+        assert result.collect() == []
