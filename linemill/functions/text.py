@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,3 +54,9 @@ def before_last(text: Column, separator: str) -> Column:
 def after_last(text: Column, separator: str) -> Column:
     """The text after the last ``separator``."""
     return F.substring_index(text, separator, -1)
+
+
+def look_up(text: Column, numbers: Mapping[str, int]) -> Column:
+    """The integer that a small dictionary has for ``text``; null if it has none."""
+    table = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+    return F.try_element_at(table.cast("map<string, int>"), text)

@@ -49,7 +49,8 @@ def group_values(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     Equal values travel as one (value, count) pair and are written out only in the result, so a
     hot key costs its distinct values. Its list must still fit in one row, as the result demands.
     """
-    tallies = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    present = rows.where(F.isnotnull(value))
+    tallies = present.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     run = F.struct(F.col(value).alias("value"), F.col("_copies").cast("int").alias("copies"))
     runs = F.sort_array(F.collect_list(run))
     values = F.flatten(F.transform(runs, lambda r: F.array_repeat(r["value"], r["copies"])))

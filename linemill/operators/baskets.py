@@ -52,7 +52,7 @@ def item_pairs(
         profile = profiles.renamed(f"item_{side}", f"n_{side}", f"wide_{side}")
         pairs = lookup_join(pairs, profile, [f"item_{side}"])
     n_both = F.col("n_narrow") + F.size(F.array_intersect("wide_a", "wide_b"))
-    lift = F.col("n_both").cast("double") * sizes.count / (F.col("n_a").cast("double") * F.col("n_b"))
+    lift = F.col("n_both") * float(sizes.count) / (F.col("n_a").cast("double") * F.col("n_b"))
     return (
         pairs.select("item_a", "item_b", n_both.alias("n_both"), "n_a", "n_b")
         .where(F.col("n_both") >= min_baskets)
@@ -137,7 +137,8 @@ def _wide_baskets(sizes: Materialized) -> Materialized | None:
     while (sizes.measures["widest"] or 0) > limit:
         above = sizes.rows.where(F.col("count") > limit)
         if above.count() <= limit:
-            return materialize(above.select("basket", F.monotonically_increasing_id().alias("wide_id")))
+            wide_id = F.monotonically_increasing_id().alias("wide_id")
+            return materialize(above.select("basket", wide_id))
         limit *= 2
     return None
 

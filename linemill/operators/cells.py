@@ -16,16 +16,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.formats import format_record
-from linemill.functions.text import decode_utf8
+from linemill.functions.text import decode_utf8, look_up
 from linemill.operators import windows
 from linemill.operators.ordering import Descending
 from linemill.operators.ranking import dedup_by_key, top_n_per_group
 from linemill.operators.records import Parser, cast_fields
-from linemill.operators.skew import lookup_join
+from linemill.operators.skew import SaltedRows, lookup_join
 from linemill.operators.windows import Scan, over_groups
 from linemill.scratch import materialize
 
@@ -34,6 +34,7 @@ VERSION = [*CELL, "ts"]
 WRITE = [*VERSION, "seq", "value"]
 
 MAX_FAMILIES = 1_000
+_FEW_VERSIONS = 1_000
 
 Families = Mapping[str, int]
 
@@ -89,12 +90,31 @@ def kept_versions(
     Rewrites of a version are removed first, in a shuffle that ``ts`` spreads evenly. The ranking
     can then cut every cell down inside each task.
     """
-    limits = F.map_from_arrays(F.lit(list(families)), F.lit(list(families.values())))
-    limit = F.try_element_at(limits.cast("map<string, int>"), F.col("family"))
     versions = distinct_versions(writes.where(F.col("family").isin(*families)), precedence)
+    return newest_versions(versions, families)
+
+
+def newest_versions(versions: DataFrame, families: Families) -> DataFrame:
+    """``kept_versions`` for writes that are already one for each version."""
     most = max(families.values(), default=1)
     ranked = top_n_per_group(versions, CELL, [Descending("ts")], most, "version")
-    return ranked.where(F.col("version") <= limit)
+    return ranked.where(F.col("version") <= look_up(F.col("family"), families))
+
+
+def merge_kept_versions(
+    tables: DataFrame, families: Families, precedence: Sequence[str]
+) -> DataFrame:
+    """``kept_versions`` for the rows of a few tables that each hold only their kept versions.
+
+    Unless a family keeps very many, no cell can be hot in those, and one shuffle is enough.
+    """
+    if any(limit > _FEW_VERSIONS for limit in families.values()):
+        return kept_versions(tables, families, precedence)
+    newest_first = Window.partitionBy(*CELL).orderBy(*map(F.desc, ["ts", *precedence]))
+    is_first = ~F.col("ts").eqNullSafe(F.lag("ts").over(newest_first))
+    versions = tables.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+    ranked = versions.withColumn("version", F.row_number().over(newest_first))
+    return ranked.where(F.col("version") <= look_up(F.col("family"), families))
 
 
 def cells_retain(writes: DataFrame, families: Families) -> DataFrame:
@@ -118,18 +138,19 @@ def cells_get(writes: DataFrame, requests: DataFrame, families: Families) -> Dat
         F.coalesce("versions", F.lit(1)).alias("_versions"),
     ).where(F.isnotnull("row_key") & (F.col("_versions") >= 1))
 
-    row_keys = materialize(wanted.select("row_key").distinct())
+    def offered(table: DataFrame) -> DataFrame:
+        selectors = F.explode(F.array(one_qualifier, any_qualifier))
+        return kept_versions(table, families).drop("seq").withColumn("_selector", selectors)
+
+    row_keys, keys = materialize(wanted.select("row_key").distinct()), ["row_key", "_selector"]
     if row_keys.fits_broadcast:
-        writes = writes.join(F.broadcast(row_keys.rows), "row_key", "left_semi")
-    selectors = F.explode(F.array(one_qualifier, any_qualifier))
-    offered = kept_versions(writes, families).drop("seq").withColumn("_selector", selectors)
-
-    return (
-        lookup_join(wanted, offered, ["row_key", "_selector"])
-        .where(F.isnull("_family") | (F.col("_family") == F.col("family")))
-        .where(F.col("version") <= F.col("_versions"))
-        .select("get_id", *CELL, "version", "ts", "value")
-    )
+        asked_for = writes.join(F.broadcast(row_keys.rows), "row_key", "left_semi")
+        matched = lookup_join(wanted, offered(asked_for), keys)
+    else:
+        matched = SaltedRows(wanted, keys).join(offered(writes))
+    in_family = F.isnull("_family") | (F.col("_family") == F.col("family"))
+    answers = matched.where(in_family & (F.col("version") <= F.col("_versions")))
+    return answers.select("get_id", *CELL, "version", "ts", "value")
 
 
 def cells_as_of(writes: DataFrame, moment: int) -> DataFrame:
@@ -142,6 +163,26 @@ def cells_copy(writes: DataFrame, columns: Iterable[str]) -> DataFrame:
     return newest_writes(writes.where(in_columns(columns)))
 
 
+def decode_cells(writes: DataFrame) -> DataFrame:
+    """Replace each ``value`` with its ``text``, which ``is_exact`` unless it was invalid UTF-8."""
+    is_exact = F.is_valid_utf8(F.col("value").cast("string"))
+    decoded = writes.withColumns({"text": decode_utf8(F.col("value")), "is_exact": is_exact})
+    return decoded.drop("value")
+
+
+def column_usage(writes: DataFrame, families: Families) -> DataFrame:
+    """Each column's writes and value bytes, and how many of them compaction would keep."""
+
+    def usage(table: DataFrame, prefix: str) -> DataFrame:
+        return table.groupBy("family", "qualifier").agg(
+            F.count("*").alias(f"{prefix}_writes"), F.sum("size").alias(f"{prefix}_bytes")
+        )
+
+    sized = writes.select(*VERSION, "seq", F.octet_length("value").alias("size"))
+    kept = usage(kept_versions(sized, families), "kept")
+    return usage(sized, "stored").join(kept, ["family", "qualifier"], "left").fillna(0)
+
+
 def cells_latest(writes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row for each ``row_key``, with the current text of each column under its given name."""
 

@@ -29,7 +29,7 @@ def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> Data
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """Each group's ``n`` and ``mean``, and for each named share p its value at place ceil(p * n)."""
+    """Each group's ``n`` and ``mean``, and its value at place ceil(p * n) for each share p."""
 
     def at(share: float) -> Column:
         reached = F.col("at_or_below") >= F.col("n") * Decimal(str(share))

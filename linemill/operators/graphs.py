@@ -1,17 +1,18 @@
-"""Graph algorithms over a table of edges from ``src`` to ``dst``, whose nodes are strings."""
+"""Graph algorithms over a table of edges from ``src`` to ``dst``."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.operators.skew import SaltedRows, lookup_join, slice_rows
+from linemill.operators.skew import SLICES_PER_TASK, SaltedRows, lookup_join, slice_rows
 from linemill.scratch import Materialized, materialize
 from linemill.session import ship_code_with_tasks
 
@@ -20,31 +21,31 @@ _BATCHES_PER_CHUNK = 100
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
-# The extra node of PageRank. Real nodes get a prefix, so that none can have this name.
-_POOL = ""
+# The id of PageRank's extra node. Real nodes are numbered from 0.
+_POOL = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has an edge, with a ``component`` label shared by all it is connected to.
+    """Each text ``node`` that has an edge, with a ``component`` shared by all it is connected to.
 
     The graph is contracted until no edge is left. Every task finds the connected pieces of its own
     share of the edges; each piece becomes one node, and pieces that share a node get an edge. A hub
-    is spread over many tasks like any other node. Each contraction shrinks the graph by a large
-    factor, so long chains need only a few more of them.
+    is spread over many tasks and comes out of each only once. Every contraction shrinks the graph
+    by a large factor, so long chains need only a few more of them.
     """
+    pieces_of_node = Window.partitionBy("node").orderBy("root_priority", "root")
+    leader, nth = F.first("root").over(pieces_of_node), F.row_number().over(pieces_of_node)
+
     remaining = materialize(edges.select("src", "dst").dropna().distinct())
     contractions = []
-    while True:
-        pieces = materialize(_local_pieces(remaining, seed=len(contractions)))
-        leader = F.min_by("root", F.struct("root_priority", "root")).alias("leader")
-        leaders = materialize(pieces.rows.groupBy("node").agg(leader))
-        contractions.append(leaders)
-        linked = lookup_join(pieces, leaders, ["node"]).where("root != leader")
-        remaining = materialize(linked.select("leader", "root").toDF("src", "dst").distinct())
-        if not remaining.count:
-            break
-
-    labels = contractions.pop().rows
+    while remaining.count or not contractions:
+        pieces = _local_pieces(remaining, seed=len(contractions))
+        members = materialize(pieces.withColumns({"leader": leader, "nth": nth}))
+        contractions.append(members.rows.where("nth = 1").select("node", "leader"))
+        overlaps = members.rows.where("root != leader").select("leader", "root")
+        remaining = materialize(overlaps.toDF("src", "dst").distinct())
+
+    labels = contractions.pop()
     for leaders in reversed(contractions):
         joined = lookup_join(leaders, labels.toDF("leader", "later"), ["leader"], "left")
         labels = joined.select("node", F.coalesce("later", "leader"))
@@ -62,50 +63,53 @@ def pagerank(
     What is spread evenly is held by one extra node, the pool, whose edges are the average of all
     nodes' edges. A step is then just a join and a sum, with no total to fetch in between.
     """
-    members = materialize(nodes.select("node").distinct())
+    weighted = materialize(edges)
+    outgoing = weighted.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total"))
+    distinct = nodes.select("node").distinct().join(outgoing, "node", "left")
+    members = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
     if not members.count:
-        return members.rows.withColumn("score", F.lit(0.0))
-    links = SaltedRows(_links_with_pool(members, edges), ["src"])
-    is_pool = F.col("src") == _POOL
-
-    scores = nodes.sparkSession.range(1).select(F.lit(_POOL).alias("src"), F.lit(1.0).alias("score"))
-    for step in range(1, iterations + 1):
-        received = F.sum(F.col("score") * F.col("share")).alias("received")
-        sums = links.join(scores).groupBy(F.col("dst").alias("src")).agg(received)
-        score = damping * F.col("received") + F.when(is_pool, 1 - damping).otherwise(0.0)
-        scores = sums.select("src", score.alias("score"))
-        if step % _ITERATIONS_PER_CHECKPOINT == 0 and step < iterations:
-            scores = materialize(scores).rows
+        return members.rows.select("node", F.lit(0.0).alias("score"))
+
+    links = _links_with_pool(members, weighted)
+    all_in_pool = nodes.sparkSession.sql(f"SELECT {_POOL}L AS id, 1D AS score")
+    spread = partial(_spread, all_in_pool, iterations, damping)
+    # There is one score for each member, so the scores are no larger than the members measured.
+    if members.fits_broadcast:
+        by_receiver = materialize(links.hint("rebalance", "dst")).rows
+        final = spread(lambda scores: by_receiver.join(F.broadcast(scores), "id"))
+    else:
+        with SaltedRows(links, ["id"]).pinned() as by_sender:
+            final = spread(by_sender.join)
 
-    final = materialize(scores, pool=F.sum(F.when(is_pool, F.col("score"))))
     score = F.zeroifnull("score") + final.measures["pool"] / members.count
-    named = members.rows.withColumn("src", _prefixed("node"))
-    return named.join(final.rows, "src", "left").select("node", score.alias("score"))
-
-
-def _prefixed(node: str) -> Column:
-    return F.concat(F.lit("n"), node)
+    return members.rows.join(final.rows, "id", "left").select("node", score.alias("score"))
 
 
-def _links_with_pool(members: Materialized, edges: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each node, and the pool, passes to each other."""
-    weighted = materialize(
-        edges.select(_prefixed("src").alias("src"), _prefixed("dst").alias("dst"), "weight")
-    )
-    totals = materialize(weighted.rows.groupBy("src").agg(F.sum("weight").alias("total")))
-    shares = lookup_join(weighted, totals, ["src"]).select(
-        "src", "dst", (F.col("weight") / F.col("total")).alias("share")
-    )
-    dead_ends = (
-        members.rows.select(_prefixed("node").alias("src"))
-        .join(totals.rows, "src", "left_anti")
-        .select("src", F.lit(_POOL).alias("dst"), F.lit(1.0).alias("share"))
-    )
+def _links_with_pool(members: Materialized, edges: Materialized) -> DataFrame:
+    """The ``share`` of its score that each ``id``, the pool included, passes to each ``dst``."""
+    sent = lookup_join(edges, members.renamed("src", "total", "id"), ["src"])
+    shares = sent.select("id", F.col("dst").alias("node"), F.expr("weight / total AS share"))
+    received = lookup_join(shares, members.renamed("node", "total", "dst"), ["node"])
+    dead_ends = members.rows.where(F.isnull("total")).select("id", F.lit(_POOL), F.lit(1.0))
     # An empty link keeps the pool among the receivers even if no node is a dead end.
-    keep_pool = edges.sparkSession.range(1).select(F.lit(_POOL), F.lit(_POOL), F.lit(0.0))
-    own = shares.union(dead_ends).union(keep_pool)
-    average = own.groupBy("dst").agg((F.sum("share") / members.count).alias("share"))
-    return own.union(average.select(F.lit(_POOL), "dst", "share"))
+    keep_pool = members.rows.sparkSession.sql(f"SELECT {_POOL}, {_POOL}, 0D")
+    own = received.select("id", "dst", "share").union(dead_ends).union(keep_pool)
+    average = own.groupBy("dst").agg(F.sum("share") / members.count)
+    return own.union(average.select(F.lit(_POOL), "*"))
+
+
+def _spread(
+    scores: DataFrame, iterations: int, damping: float, join_links: Callable[[DataFrame], DataFrame]
+) -> Materialized:
+    is_pool = F.col("id") == _POOL
+    received = F.sum(F.col("score") * F.col("share")).alias("received")
+    score = damping * F.col("received") + F.when(is_pool, 1 - damping).otherwise(0.0)
+    for step in range(iterations):
+        if step and step % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores).rows
+        sums = join_links(scores).groupBy(F.col("dst").alias("id")).agg(received)
+        scores = sums.select("id", score.alias("score"))
+    return materialize(scores, pool=F.sum(F.when(is_pool, F.col("score"))))
 
 
 def _local_pieces(edges: Materialized, seed: int) -> DataFrame:
@@ -114,7 +118,7 @@ def _local_pieces(edges: Materialized, seed: int) -> DataFrame:
     All tasks use the same priorities, so overlapping pieces tend to choose the same root.
     """
     ship_code_with_tasks()
-    tasks = max(1, math.ceil(edges.count / slice_rows(edges)))
+    tasks = max(1, math.ceil(edges.count / (SLICES_PER_TASK * slice_rows(edges))))
     arranged = edges.rows.repartitionByRange(tasks, "src", "dst").sortWithinPartitions("src")
     priorities = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_priority") for end in ("src", "dst"))
     return arranged.select("src", "dst", *priorities).mapInArrow(

@@ -16,6 +16,7 @@ from linemill.operators.ordering import Descending
 from linemill.operators.ranking import ordered_groups, top_n_per_group
 from linemill.operators.skew import lookup_join
 from linemill.scratch import materialize
+from linemill.session import shuffle_tasks
 
 # The grid spans the leading factors and grows with the users, up to 8 ** 4 cells.
 _GRID_FACTORS = 4
@@ -27,9 +28,9 @@ _SCORE_STEP = 0.125
 
 
 def recommend(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
-    """Each ``user``'s ``n`` best items outside ``rated``, with their ``place`` and ``predicted``."""
+    """Each ``user``'s ``n`` best items outside ``rated``, with ``place`` and ``predicted``."""
     rated = rated.select("user", "item")
-    users = materialize(_users_in_cells(model, rated)).rows
+    users = materialize(_spread_out(_users_in_cells(model, rated), "user")).rows
     offers = materialize(_offers_by_cell(model, users))
     score = model.score()
 
@@ -51,6 +52,11 @@ def recommend(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
     return best.select("user", "place", "item", model.rating(F.col("score")).alias("predicted"))
 
 
+def _spread_out(rows: DataFrame, key: str) -> DataFrame:
+    """Use all tasks for rows that are about to multiply, however small they are so far."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), key)
+
+
 def _users_in_cells(model: RatingModel, rated: DataFrame) -> DataFrame:
     """Users with ``n_rated`` and their ``cell``; the grid spans two deviations each way."""
     leading = [F.get("user_factors", i) for i in range(min(model.rank, _GRID_FACTORS))]
@@ -79,7 +85,8 @@ def _offers_by_cell(model: RatingModel, users: DataFrame) -> DataFrame:
     )
     step = F.floor((F.col("item_bias") + best_product) / _SCORE_STEP)
     return (
-        model.items.withColumn("cells", all_cells)
+        _spread_out(model.items, "item")
+        .withColumn("cells", all_cells)
         .select(*model.items.columns, F.inline("cells"))
         .withColumns({"typical": model.score("middle"), "step": step})
         .drop(*extents)

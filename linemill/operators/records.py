@@ -121,6 +121,27 @@ def parse_delimited(lines: DataFrame, layout: Layout, fail_on: Collection[str] =
     return inspected.select(F.inline(row)).drop("problem")
 
 
+def profile_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    """For each ``field``, the non-null lines in which it is missing, empty or unreadable.
+
+    A line counts for every field that is at fault, not only for its first problem.
+    """
+
+    def state(name: str) -> Column:
+        length = F.length(layout.written(name)).alias("length")
+        return F.struct(F.lit(name).alias("field"), length, F.isnull(name).alias("no_value"))
+
+    inspected = inspect_lines(lines.where("line IS NOT NULL"), layout)
+    states = inspected.select(F.inline(F.array(*map(state, layout.fields))))
+    return states.groupBy("field").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.isnull("length")).alias("n_missing"),
+        F.count_if(F.col("length") == 0).alias("n_empty"),
+        F.count_if((F.col("length") > 0) & F.col("no_value")).alias("n_unreadable"),
+        F.max("length").alias("max_length"),
+    )
+
+
 def _line_counters() -> list[Column]:
     return [
         F.count("*").alias("total"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.hashing import HashKind, key_hash, shard_number
+from linemill.functions.text import look_up
 from linemill.scratch import materialize
 
 SHARD = "shard"
@@ -37,8 +38,7 @@ def route_by_dictionary(
     rows: DataFrame, key: str, routes: Mapping[str, int], default: int | None = None
 ) -> DataFrame:
     """Add the ``shard`` that ``routes`` names. Other keys go to ``default``, or fail the job."""
-    table = F.map_from_arrays(F.lit(list(routes)), F.lit(list(routes.values())))
-    listed = F.try_element_at(table.cast("map<string, int>"), F.col(key))
+    listed = look_up(F.col(key), routes)
     error = F.raise_error(F.format_string("no shard is listed for the key '%s'", key))
     return rows.withColumn(SHARD, F.coalesce(listed, error if default is None else F.lit(default)))
 

@@ -35,11 +35,12 @@ def trailing_distinct(sketches: DataFrame, day: str, days: int) -> DataFrame:
     """
     spread = sketches.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     same_day = F.col("_age") == 0
+    of_day = F.hll_union_agg(F.when(same_day, F.col("sketch")))
     return (
         spread.groupBy(F.date_add(day, "_age").alias(day))
         .agg(
             F.sum(F.when(same_day, F.col("n_events"))).alias("n_events"),
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(same_day, F.col("sketch")))).alias("on_day"),
+            F.hll_sketch_estimate(of_day).alias("on_day"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("in_period"),
         )
         .where(F.isnotnull("n_events"))

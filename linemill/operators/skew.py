@@ -8,7 +8,8 @@ keys themselves.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,7 @@ class SaltedRows:
         self._keys = list(keys)
         self._hot = hot_keys(table, keys)
         self._rows = table.rows
+        self._join_keys = list(keys) if self._hot is None else [*keys, "_salt"]
         if self._hot is not None:
             # Numbering spreads even exact copies. It is repeatable because the rows are saved.
             numbered = table.rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
@@ -74,11 +76,23 @@ class SaltedRows:
         """An inner or any left join with ``other``, whose hot keys are copied to every salt."""
         if how != "inner" and not how.startswith("left"):
             raise ValueError(f"a {how} join cannot be salted")
-        if self._hot is None:
-            return self._rows.join(other, self._keys, how)
-        salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        copied = self._with_slices(other).withColumn("_salt", salts).drop("_slices")
-        return self._rows.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        if self._hot is not None:
+            salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+            other = self._with_slices(other).withColumn("_salt", salts).drop("_slices")
+        # The hint rules out a broadcast on Spark's own estimate, which can be far too low.
+        return self._rows.join(other.hint("merge"), self._join_keys, how).drop("_salt")
+
+    @contextmanager
+    def pinned(self) -> Iterator[SaltedRows]:
+        """Keep the rows shuffled and sorted for joining, for the length of a ``with`` block."""
+        loose, keys = self._rows, self._join_keys
+        arranged = loose.repartition(shuffle_tasks(loose.sparkSession), *keys)
+        self._rows = arranged.sortWithinPartitions(*keys).persist()
+        try:
+            yield self
+        finally:
+            self._rows.unpersist()
+            self._rows = loose
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         return join_bounded(rows, self._hot, self._keys, "left").fillna({"_slices": 1})

@@ -70,7 +70,7 @@ def scalar_udf(spark: SparkSession, name: str, function: Callable, return_type:
     arrow_type = to_arrow_type(data_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(column.to_pylist() for column in columns)), arrow_type)
+        return pa.array(map(function, *map(_python_values, columns)), arrow_type)
 
     spark.udf.register(name, F.arrow_udf(on_batch, data_type))
 
@@ -83,10 +83,20 @@ def _map_tasks(rows: DataFrame, transform: GroupFunction, schema: T.StructType)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record = namedtuple("Record", names, rename=True)
         records = chain.from_iterable(
-            map(record, *(column.to_pylist() for column in batch.columns)) for batch in batches
+            map(record, *map(_python_values, batch.columns)) for batch in batches
         )
         results = iter(transform(records))
         while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=output)
 
     return rows.mapInArrow(run, schema)
+
+
+def _python_values(column: pa.Array) -> list:
+    """Converts by way of NumPy, which is many times faster, wherever that changes no value."""
+    kind = column.type
+    is_text = pa.types.is_string(kind) or pa.types.is_binary(kind)
+    is_plain = pa.types.is_integer(kind) or pa.types.is_floating(kind) or kind == pa.timestamp("us")
+    if is_text or (is_plain and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()

@@ -69,6 +69,16 @@ def cells_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cells_latest(_store(spark, data_dir), jobs.CART_COLUMNS)
 
 
+def decode_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell's current value as text, marking those that are not valid UTF-8."""
+    return cells.decode_cells(cells.newest_writes(_store(spark, data_dir)))
+
+
+def cells_column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column stores and what compaction would keep, to tell whether it is due."""
+    return cells.column_usage(_store(spark, data_dir), _families(spark, data_dir))
+
+
 def cells_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the order log into a wide-column table keyed by user and product."""
     loaded = jobs.orders_as_cells(read_table(spark, data_dir, "order_log"))

@@ -63,6 +63,22 @@ FROM (SELECT *, {decoded("value")} AS text FROM newest)
 GROUP BY row_key
 """
 
+DECODE_CELLS = f"""
+SELECT {_CELL}, ts, seq, {decoded("value")} AS text, encode(text) = value AS is_exact
+FROM (SELECT * FROM cell_store QUALIFY {_IS_NEWEST})
+"""
+
+CELLS_COLUMN_USAGE = f"""
+SELECT family, qualifier, count(*) FILTER (NOT is_kept) AS stored_writes,
+       CAST(sum(if(is_kept, 0, octet_length(value))) AS BIGINT) AS stored_bytes,
+       count(*) FILTER (is_kept) AS kept_writes,
+       CAST(sum(if(is_kept, octet_length(value), 0)) AS BIGINT) AS kept_bytes
+FROM (
+    SELECT {_WRITE}, false AS is_kept FROM cell_store UNION ALL SELECT *, true FROM ({CELLS_RETAIN})
+)
+GROUP BY family, qualifier
+"""
+
 CELLS_EXPORT = f"""
 SELECT row_key, oid, proid, concat_ws({TAB}, row_key, oid, proid) AS line
 FROM ({CELLS_LATEST})

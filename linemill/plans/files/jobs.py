@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from linemill.sources import filesystem
 from linemill.sources.archive import archive_lines, file_name
 from linemill.sources.columnar import store
 from linemill.sources.text import scan_with_offsets, text_sink
@@ -11,11 +12,13 @@ from linemill.sources.text import scan_with_offsets, text_sink
 
 def sort_by_offset(spark: SparkSession, source: str, target: str) -> None:
     """Write every line as 'byte offset TAB line', in offset order, so that files interleave."""
+    filesystem.require_absent(spark, target)
     lines = scan_with_offsets(spark, source, file_name(spark, source))
     # Many files have a line at the same offset, and all have one at 0; the file spreads those ties.
     text_sink(lines, target, ["byte_offset", "line"], order=["byte_offset", "file"])
 
 
-def archive_folder(spark: SparkSession, source: str, target: str, first_id: int = 1) -> None:
+def archive_folder(spark: SparkSession, source: str, target: str, first_id: int = 1) -> DataFrame:
     """Store a text folder as a line table, the input form of the named queries."""
-    store(archive_lines(spark, source, first_id), target)
+    filesystem.require_absent(spark, target)
+    return store(archive_lines(spark, source, first_id), target)

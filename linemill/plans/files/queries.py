@@ -26,6 +26,13 @@ def offset_sorted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive a folder of text files as a line table, with ids that follow files and lines."""
+    work = new_folder(spark, "archive")
+    source = restore_files(read_table(spark, data_dir, "text_lines"), f"{work}/text")
+    return jobs.archive_folder(spark, source, f"{work}/lines")
+
+
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order, search and rating files in a raw layer, and return its manifest."""
     work = new_folder(spark, "raw-ingest")

@@ -8,6 +8,12 @@ FROM text_lines
 WHERE line IS NOT NULL
 """
 
+ARCHIVE_TEXT_FILES = """
+SELECT row_number() OVER (ORDER BY file_name, line_id) AS line_id, file_name, line
+FROM text_lines
+WHERE line IS NOT NULL
+"""
+
 COMPACT_FILES = "SELECT line FROM tag_lines WHERE line IS NOT NULL"
 
 SEQUENCE_FILE_IO = "SELECT line_id, line FROM text_lines WHERE line IS NOT NULL"

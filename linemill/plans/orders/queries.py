@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators import ranking
+from linemill.operators.records import profile_fields
 from linemill.plans.orders import behaviour, rankings, records, reports, warehouse
 from linemill.scratch import new_folder
 from linemill.sources import columnar
@@ -32,6 +33,11 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(records.rejected_orders(_lines(spark, data_dir)), table)
 
 
+def order_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field of the raw lines is missing, empty or unreadable."""
+    return profile_fields(_lines(spark, data_dir), records.ORDER_LAYOUT)
+
+
 def format_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order as a fixed-format text record for downstream systems."""
     return records.formatted_orders(_lines(spark, data_dir)).select("line_id", "record")

@@ -39,6 +39,21 @@ ORDER_QUARANTINE = f"""
 SELECT line_id, file_name, line, reason FROM ({_INSPECTED}) WHERE reason IS NOT NULL
 """
 
+ORDER_FIELD_PROFILE = f"""
+SELECT field, count(*) AS n_lines, count(*) FILTER (text IS NULL) AS n_missing,
+       count(*) FILTER (text = '') AS n_empty,
+       count(*) FILTER (text <> '' AND no_value) AS n_unreadable,
+       CAST(max(length(text)) AS INTEGER) AS max_length
+FROM (
+    SELECT unnest(string_split('{_FIELDS}', ', ')) AS field, unnest(f[:6]) AS text,
+           unnest([false, order_time IS NULL, false, unit_price IS NULL, purchase_num IS NULL,
+                   false]) AS no_value
+    FROM ({_INSPECTED})
+    WHERE line IS NOT NULL
+)
+GROUP BY field
+"""
+
 FORMAT_ORDERS = f"""
 SELECT line_id,
        concat_ws({TAB}, user_id, year_month, title, CAST(f[4] AS DECIMAL(38, 2)), purchase_num,

@@ -11,7 +11,7 @@ from linemill.plans.ratings import records, tastes, warehouse
 from linemill.scratch import new_folder
 from linemill.sources import text
 from linemill.sources.archive import file_batches
-from linemill.sources.catalog import scratch_database
+from linemill.sources.catalog import bucket_sizes, scratch_database
 from linemill.sources.columnar import store
 from linemill.sources.tables import read_table
 
@@ -37,6 +37,12 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.current_ratings(_valid(spark, data_dir))
 
 
+def _yearly_table(spark: SparkSession, data_dir: str) -> str:
+    table = f"{scratch_database(spark, 'movies')}.ratings_by_year"
+    warehouse.insert_by_year(_lines(spark, data_dir), table, new_folder(spark, "ratings-by-year"))
+    return table
+
+
 def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating line as a typed row, with nulls for whatever cannot be read."""
     typed = records.typed_ratings(_lines(spark, data_dir))
@@ -58,7 +64,7 @@ def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values of every line, read by a Python function that is called from SQL."""
-    scalar_udf(spark, "json_field", records.json_field_reader(), "string")
+    scalar_udf(spark, "json_field", records.JsonField(), "string")
     return spark.sql(_CALL_JSON_FIELD, ratings=_lines(spark, data_dir))
 
 
@@ -78,9 +84,12 @@ def ratings_json_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamic_partition_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert all ratings into an external bucketed table, partitioned by their own years."""
-    table = f"{scratch_database(spark, 'movies')}.ratings_by_year"
-    location = f"{new_folder(spark, 'ratings-by-year')}/table"
-    return warehouse.insert_by_year(_lines(spark, data_dir), table, location)
+    return spark.table(_yearly_table(spark, data_dir))
+
+
+def ratings_bucket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings and users in each year and bucket of the stored table, to see if it is even."""
+    return bucket_sizes(spark, _yearly_table(spark, data_dir))
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ LOWEST_RATE, HIGHEST_RATE = 1, 5
 RATING = ["uid", "movie", "rate", "time_stamp"]
 LATEST_FIRST = [Descending("time_stamp"), Descending("line_id")]
 
-_PARSED_LINES_KEPT = 50_000
-
 
 def inspect_ratings(lines: DataFrame) -> DataFrame:
     """Add to every line its typed values, null where unreadable, and whether it ``is_valid``.
@@ -60,31 +58,20 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return dedup_by_key(ratings.select(*RATING, "line_id"), ["uid", "movie"], LATEST_FIRST)
 
 
-def json_field_reader() -> Callable[[str | None, str], str | None]:
-    """A scalar function for SQL: the text of a line's top-level string or integer, otherwise None.
+class JsonField:
+    """A scalar function for SQL: the text of a line's top-level string or integer, or None."""
 
-    SQL asks for one key at a time, over a whole batch of lines, so recent lines are kept parsed.
-    """
-    recent: dict[str | None, dict] = {}
-
-    def json_field(line: str | None, key: str) -> str | None:
-        if line not in recent:
-            if len(recent) >= _PARSED_LINES_KEPT:
-                recent.clear()
-            recent[line] = _json_object(line)
-        value = recent[line].get(key)
+    @cached_property
+    def _decoder(self) -> json.JSONDecoder:
+        # Integers stay digits, and int refuses the non-standard constants such as NaN.
+        return json.JSONDecoder(parse_int=str, parse_constant=int)
+
+    def __call__(self, line: str | None, key: str) -> str | None:
+        try:
+            value = self._decoder.decode(line)[key]
+        except (KeyError, TypeError, ValueError, RecursionError):
+            return None
         if not isinstance(value, str):
             return None
         # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
         return value if value.isascii() else value.encode(errors="replace").decode()
-
-    return json_field
-
-
-def _json_object(line: str | None) -> dict:
-    try:
-        # Integers stay digits, and int refuses the non-standard constants such as NaN.
-        record = json.loads(line, parse_int=str, parse_constant=int)
-    except (TypeError, ValueError, RecursionError):
-        return {}
-    return record if isinstance(record, dict) else {}

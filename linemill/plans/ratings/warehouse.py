@@ -96,7 +96,7 @@ def current_ratings_table(spark: SparkSession, path: str) -> MergeTable:
 def upsert_batches(table: MergeTable, batches: Iterable[DataFrame]) -> None:
     """Merge batches of rating lines, in any order. Merging one again changes nothing."""
     for lines in batches:
-        table.merge(valid_ratings(lines))
+        table.merge(current_ratings(valid_ratings(lines)))
 
 
 def relative_ratings(ratings: DataFrame, database: str, buckets: int = USER_BUCKETS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -16,6 +17,8 @@ from linemill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORD = 8
+
 
 @dataclass(frozen=True)
 class Materialized:
@@ -75,11 +78,20 @@ def materialize(rows: DataFrame | Materialized, **measures: Column) -> Materiali
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    """About the memory that a row takes: a word for each column plus its variable-length part."""
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            size += 2 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return size
+    """About the memory that a row takes: a word for each value, plus its variable-length part."""
+    variable = (_variable_bytes(rows[i], field.dataType) for i, field in enumerate(rows.schema))
+    words = F.lit(_WORD * (len(rows.columns) + 1)).cast("long")
+    return sum((F.zeroifnull(size) for sizes in variable for size in sizes), words)
+
+
+def _variable_bytes(value: Column, kind: T.DataType) -> Iterator[Column]:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        yield F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        for field in kind:
+            yield F.lit(_WORD)
+            yield from _variable_bytes(value[field.name], field.dataType)
+    elif isinstance(kind, (T.ArrayType, T.MapType)):
+        yield F.greatest(F.size(value), F.lit(0)) * _WORD
+        if not isinstance(getattr(kind, "elementType", None), T.NumericType):
+            yield F.octet_length(value.cast("string"))

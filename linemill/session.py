@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -16,6 +16,7 @@ _DEFAULTS = {
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(
@@ -42,6 +43,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List subfolders with a task for each core, instead of a task for each folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return session_settings(spark, {_LISTING_TASKS: tasks})
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

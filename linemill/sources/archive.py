@@ -16,8 +16,9 @@ from linemill.session import shuffle_tasks
 from linemill.sources import filesystem
 from linemill.sources.text import scan_with_offsets, text_sink
 
-# A restored file is the folder "restored=<hex of its name>". Hex keeps any name a legal one.
+# A restored file is the folder "restored=x<hex of its name>". Hex makes any name a legal one.
 _RESTORED = "restored"
+_RESTORED_START = f"{_RESTORED}=x"
 
 
 def file_name(spark: SparkSession, folder: str) -> Column:
@@ -25,11 +26,10 @@ def file_name(spark: SparkSession, folder: str) -> Column:
 
     The parts written by ``restore_files`` give the name of the file that they restore.
     """
-    depth = filesystem.qualified(spark, folder).rstrip("/").count("/")
-    path = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
-    below = F.substr(path, F.length(F.substring_index(path, "/", depth + 1)) + 2)
-    restored = F.unhex(F.substring_index(F.substring_index(below, "/", 1), "=x", -1))
-    return F.when(below.startswith(f"{_RESTORED}=x"), restored.cast("string")).otherwise(
+    prefix, path = filesystem.uri_path(spark, folder) + "/", "_metadata.file_path"
+    below = F.substr(path, F.locate(prefix, path) + len(prefix))
+    restored = F.unhex(F.substr(F.substring_index(below, "/", 1), F.lit(len(_RESTORED_START) + 1)))
+    return F.when(below.startswith(_RESTORED_START), restored.cast("string")).otherwise(
         F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
     )
 

@@ -168,6 +168,20 @@ def partition_values(spark: SparkSession, table: str) -> list[str]:
     return sorted(row.partition.split("=", 1)[1] for row in listed)
 
 
+def bucket_sizes(spark: SparkSession, table: str) -> DataFrame:
+    """The rows and distinct keys that lie in each partition and ``bucket`` of a bucketed table.
+
+    The bucket is taken from the name of the file, so this shows where the rows really are.
+    """
+    described = _description(spark, table)
+    if "bucket_columns" not in described:
+        raise ValueError(f"{table} has no buckets")
+    bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.[^_]*\z", 1).cast("int")
+    keys = F.count_distinct(F.struct(*described["bucket_columns"])).alias("n_keys")
+    places = [*described.get("partition_columns", []), bucket.alias("bucket")]
+    return spark.table(table).groupBy(*places).agg(F.count("*").alias("n_rows"), keys)
+
+
 def parameterized_query(spark: SparkSession, sql: str, **parameters: Any) -> DataFrame:
     """Run SQL with ``:name`` markers. Values are bound, never pasted in, so they are only data.
 

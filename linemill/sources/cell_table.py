@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators.cells import WRITE, Families, check_puts, in_columns, kept_versions
+from linemill.operators import cells
+from linemill.operators.cells import WRITE, Families
 from linemill.sources import filesystem
 from linemill.sources.columnar import store
 from linemill.sources.merge_table import MergeTable
@@ -43,20 +44,20 @@ class CellTable:
 
     def load(self, writes: DataFrame) -> None:
         """Merge writes that are known to be valid."""
-        self._cells.merge(writes.withColumn("generation", F.lit(self._cells.next_batch())))
+        self._cells.merge(self._as_batch(writes, self._cells.next_batch()))
 
     def put(self, puts: DataFrame) -> None:
         """Merge the valid puts and set the others aside."""
-        accepted, rejected = check_puts(puts, self.families)
-        self._rejected.merge(rejected)
+        accepted, rejected = cells.check_puts(puts, self.families)
+        self._rejected.merge(rejected.distinct())
         self.load(accepted)
 
     def put_stream_batch(self, puts: DataFrame, batch: int) -> None:
         """``put`` for the batch of a stream, which may be repeated after a restart."""
-        accepted, rejected = check_puts(puts, self.families)
-        self._rejected.merge(rejected, self._rejected.reserve_for_stream() + batch)
+        accepted, rejected = cells.check_puts(puts, self.families)
+        self._rejected.merge(rejected.distinct(), self._rejected.reserve_for_stream() + batch)
         first = self._cells.reserve_for_stream()
-        self._cells.merge(accepted.withColumn("generation", F.lit(first)), first + batch)
+        self._cells.merge(self._as_batch(accepted, first), first + batch)
 
     def scan(self) -> DataFrame:
         """Every kept version."""
@@ -65,7 +66,7 @@ class CellTable:
     def newest(self, columns: Sequence[str], versions: int = 1) -> DataFrame:
         """Up to ``versions`` versions of the columns in every row, numbered in ``version``."""
         limits = {family: min(versions, kept) for family, kept in self.families.items()}
-        return kept_versions(self.scan().where(in_columns(columns)), limits)
+        return cells.newest_versions(self.scan().where(cells.in_columns(columns)), limits)
 
     def rejected(self) -> DataFrame:
         """Every distinct put that was refused, with its ``reason``."""
@@ -75,8 +76,12 @@ class CellTable:
         """Rewrite the table without its superseded versions, so that reading is a plain scan."""
         self._cells.compact()
 
-    def _keep(self, writes: DataFrame) -> DataFrame:
-        return kept_versions(writes, self.families, ["generation", "seq"])
+    def _as_batch(self, writes: DataFrame, generation: int) -> DataFrame:
+        kept = cells.kept_versions(writes.select(*WRITE), self.families)
+        return kept.withColumn("generation", F.lit(generation))
+
+    def _keep(self, batches: DataFrame) -> DataFrame:
+        return cells.merge_kept_versions(batches, self.families, ["generation", "seq"])
 
 
 def store_cells(writes: DataFrame, path: str) -> DataFrame:

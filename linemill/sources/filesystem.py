@@ -24,6 +24,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """How ``path`` appears within the URI of a file below it: escaped, and without the scheme."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)

@@ -33,8 +33,9 @@ class _Run(NamedTuple):
 class MergeTable:
     """The result of ``combine`` over all batches merged so far.
 
-    ``combine`` maps rows to rows of the same schema, and must not care how its input was grouped
-    or whether parts were combined before: a sum by key, the newest row by key, a top-n and so on.
+    Each batch is a small table of the same kind, such as word counts. ``combine`` makes one such
+    table from the rows of several, and must not care how they are grouped or ordered: a sum by key,
+    the newest row by key, a top-n and so on.
 
     Nothing is changed in place. Each write goes to a new folder, named for the batches it covers,
     and counts only once Spark has marked it complete. A stopped merge therefore leaves the table as
@@ -63,7 +64,7 @@ class MergeTable:
         if not runs:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self.spark.range(0).select(*nulls)
-        return self._scan(runs) if len(runs) == 1 else self._combined(self._scan(runs))
+        return self._scan(runs) if len(runs) == 1 else self._combined(runs)
 
     def next_batch(self) -> int:
         """The number after that of the last batch merged."""
@@ -122,16 +123,16 @@ class MergeTable:
 
     def _rewrite(self, runs: Sequence[_Run]) -> None:
         if len(runs) > 1:
-            self._write(self._scan(runs), runs[-1].first, runs[0].last)
+            self._write(self._combined(runs), runs[-1].first, runs[0].last)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         folder = f"{self.path}/batches-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
-        self._combined(rows).write.partitionBy(*self._folders).parquet(folder)
+        rows.select(*self._schema.names).write.partitionBy(*self._folders).parquet(folder)
         if not filesystem.exists(self.spark, f"{folder}/{filesystem.SUCCESS_MARKER}"):
             raise RuntimeError("merge tables need success markers, which this session turns off")
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows.select(*self._schema.names)).select(*self._schema.names)
+    def _combined(self, runs: Sequence[_Run]) -> DataFrame:
+        return self._combine(self._scan(runs)).select(*self._schema.names)
 
     def _scan(self, runs: Sequence[_Run]) -> DataFrame:
         scans = (self.spark.read.schema(self._schema).parquet(run.path) for run in runs)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from linemill.session import quick_listing
 from linemill.sources import filesystem
 from linemill.streaming.runner import arriving_text, file_sink, run_streams
 
@@ -23,7 +24,8 @@ def land_sources(spark: SparkSession, sources: Mapping[str, str], raw_layer: str
     """
     if not all(name.isidentifier() and not name.startswith("_") for name in sources):
         raise ValueError("a source name is a letter followed by letters, digits and underscores")
-    run_streams(*(_landing(spark, name, folder, raw_layer) for name, folder in sources.items()))
+    with quick_listing(spark):
+        run_streams(*(_landing(spark, name, folder, raw_layer) for name, folder in sources.items()))
 
 
 def raw_ingest(spark: SparkSession, sources: Mapping[str, str], raw_layer: str) -> DataFrame:

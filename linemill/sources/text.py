@@ -15,6 +15,7 @@ from linemill.operators.ordering import Order, sort_columns
 from linemill.operators.records import Layout, compute_once
 from linemill.operators.sharding import SHARD
 from linemill.operators.windows import Scan, over_groups
+from linemill.session import quick_listing
 from linemill.sources import filesystem
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -26,7 +27,7 @@ def text_scan(spark: SparkSession, path: str, with_ids: bool = False) -> DataFra
     ``with_ids`` adds a ``line_id`` that tells equal lines apart within one job, so that a sort can
     spread them over its tasks.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line")
+    lines = _read_text(spark, path).toDF("line")
     return lines.withColumn("line_id", F.monotonically_increasing_id()) if with_ids else lines
 
 
@@ -36,7 +37,7 @@ def scan_with_offsets(spark: SparkSession, path: str, file: Column | None = None
     Lines end in LF or CRLF. A byte-order mark is not counted. ``file`` defaults to the full path;
     physical files for which it gives one value count as the parts, in name order, of one file.
     """
-    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    raw = _read_text(spark, path, lineSep="\n").select(
         (F.col("_metadata.file_path") if file is None else file).alias("file"),
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -129,11 +130,16 @@ def compact_files(
 ) -> DataFrame:
     """Merge the text files below ``source`` into a new folder and return its lines.
 
-    It writes ``min_files`` files, or more if they would grow past about ``file_bytes``. Neighbouring
-    input splits are read by one task, so nothing is shuffled.
+    It writes ``min_files`` files, or more if they would grow past about ``file_bytes``. Each is
+    written by a task that reads its own share of the small files, so nothing is shuffled.
     """
     if min_files < 1 or file_bytes < 1:
         raise ValueError("min_files and file_bytes must be positive")
     files = max(min_files, math.ceil(filesystem.total_bytes(spark, source) / file_bytes))
     text_sink(text_scan(spark, source).coalesce(files), target, ["line"])
     return text_scan(spark, target)
+
+
+def _read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    with quick_listing(spark):
+        return spark.read.text(path, recursiveFileLookup=True, **options)

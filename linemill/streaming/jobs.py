@@ -23,18 +23,11 @@ from linemill.plans.orders.rankings import top_orders
 from linemill.plans.orders.records import typed_orders
 from linemill.plans.ratings.records import RATING, inspect_ratings
 from linemill.plans.searches.records import SEARCH_LAYOUT, SESSION_GAP_SECONDS, typed_searches
-from linemill.session import session_settings
 from linemill.sources.cell_table import CellTable
 from linemill.sources.merge_table import MergeTable
 from linemill.streaming import tables
 from linemill.streaming.runner import batch_sink, file_sink, read_sink, run_streams
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from linemill.streaming.state import first_arrivals, state_on_disk
 
 _log = logging.getLogger(__name__)
 
@@ -71,12 +64,13 @@ def count_hourly_searches(lines: DataFrame, target: str, every: str | None = Non
 def track_sessions(lines: DataFrame, target: str, every: str | None = None) -> DataFrame:
     """Keep users' search sessions current. A late line may extend one, or join two into one."""
 
-    def spans(batch: DataFrame) -> DataFrame:
+    def in_batch(batch: DataFrame) -> DataFrame:
         searches = typed_searches(batch)
-        found = sessions.event_spans(searches, ["user_id"], "search_time", SESSION_GAP_SECONDS)
+        spans = sessions.event_spans(searches, ["user_id"], "search_time", SESSION_GAP_SECONDS)
+        found = sessions.merge_spans(spans, ["user_id"], SESSION_GAP_SECONDS)
         return found.withColumnRenamed(sessions.EVENTS, "n_searches")
 
-    return _maintain(tables.search_sessions(lines.sparkSession, target), lines, spans, every)
+    return _maintain(tables.search_sessions(lines.sparkSession, target), lines, in_batch, every)
 
 
 def track_top_orders(lines: DataFrame, target: str, every: str | None = None) -> DataFrame:
@@ -85,17 +79,19 @@ def track_top_orders(lines: DataFrame, target: str, every: str | None = None) ->
     return _maintain(table, lines, lambda batch: top_orders(typed_orders(batch)), every)
 
 
-def ingest_ratings(lines: DataFrame, target: str, every: str | None = None) -> DataFrame:
+def ingest_ratings(
+    lines: DataFrame, target: str, every: str | None = None, state_tasks: int | None = None
+) -> DataFrame:
     """Append each distinct valid rating to ``ratings``, by year, and other lines to ``quarantine``.
 
-    A copy may come at any later time, so the ratings seen are remembered for good. They are kept in
-    RocksDB, on disk, where checking a batch does not mean reading the table.
+    A copy may come at any later time, so the ratings seen are remembered for good, on disk and over
+    ``state_tasks`` tasks. Checking a batch then does not mean reading the table.
     """
     inspected = inspect_ratings(lines)
     year = year_label(epoch_to_timestamp(F.col("time_stamp"), "s"))
-    fresh = inspected.where("is_valid").select(*RATING).dropDuplicates().withColumn("year", year)
+    fresh = first_arrivals(inspected.where("is_valid").select(*RATING)).withColumn("year", year)
     invalid = inspected.where("NOT is_valid").select(*lines.columns)
-    with session_settings(lines.sparkSession, _STATE_ON_DISK):
+    with state_on_disk(lines.sparkSession, state_tasks):
         run_streams(
             file_sink(fresh, f"{target}/ratings", "year"),
             file_sink(invalid, f"{target}/quarantine"),

@@ -46,7 +46,8 @@ def stream_top_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and de-duplicate arriving ratings into a table partitioned by year."""
-    return jobs.ingest_ratings(_lines(spark, data_dir, "rating_json"), new_folder(spark, "ratings"))
+    lines, cores = _lines(spark, data_dir, "rating_json"), spark.sparkContext.defaultParallelism
+    return jobs.ingest_ratings(lines, new_folder(spark, "ratings"), state_tasks=cores)
 
 
 def stream_cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from linemill.scratch import new_folder
+from linemill.session import quick_listing
 from linemill.sources.archive import file_name
 
 _PROGRESS = "_progress"
 _POLL_SECONDS = 1
 
 
-def arriving_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_text(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The ``file_name`` and ``line`` of text files, as they appear below ``folder``."""
-    lines = _reader(spark, files_per_batch).text(folder)
+    with quick_listing(spark):
+        lines = _reader(spark, files_per_batch).text(folder)
     return lines.select(file_name(spark, folder).alias("file_name"), F.col("value").alias("line"))
 
 

@@ -150,8 +150,9 @@ class _Maker(random.Random):
         return self.sometimes(ODD_TIMES, moment.isoformat(" ", "milliseconds"))
 
     def record(self, *fields: str) -> str:
-        damaged = [fields[:-1], fields[:2], (*fields[:-1], ""), (*fields, "more"), (*fields, "", "")]
-        return "\t".join(self.sometimes(damaged, fields))
+        shortened = [fields[:-1], fields[:2], (*fields[:-1], "")]
+        lengthened = [(*fields, "more"), (*fields, "", "")]
+        return "\t".join(self.sometimes(shortened + lengthened, fields))
 
     def line_rows(self, make_line, extra: Sequence[str] = ()) -> list[tuple]:
         lines = [make_line() for _ in range(ROWS)]

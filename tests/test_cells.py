@@ -53,7 +53,8 @@ def test_each_family_keeps_its_versions_in_its_own_folders(table, writes):
     table.put(writes(*history))
     kept = [("col1", 4), ("col1", 3), ("col1", 2), ("col2", 4)]
     assert_same_rows(table.scan().select("family", "ts"), kept)
-    assert {file.split("/")[-2] for file in table.scan().inputFiles()} == {"family=col1", "family=col2"}
+    folders = {file.split("/")[-2] for file in table.scan().inputFiles()}
+    assert folders == {"family=col1", "family=col2"}
 
 
 def test_a_later_put_beats_an_earlier_one_whatever_its_seq(table, writes):

@@ -64,8 +64,9 @@ def test_decimals_are_read_strictly(check):
 
 
 def test_fixed_point_rounds_the_written_digits(check):
-    cases = {"1.005": "1.01", "-2.675": "-2.68", "+007": "7.00", "0.004": "0.00", "1234.5": "1234.50"}
-    check(numbers.fixed_point, {**cases, "1" + "0" * 40: "1" + "0" * 40 + ".00"})
+    cases = {"1.005": "1.01", "-2.675": "-2.68", "+007": "7.00", "0.004": "0.00"}
+    large = {"1234.5": "1234.50", "1" + "0" * 40: "1" + "0" * 40 + ".00"}
+    check(numbers.fixed_point, cases | large)
 
 
 def test_millisecond_time_must_be_real_and_exact(check):
@@ -83,7 +84,8 @@ def test_millisecond_time_must_be_real_and_exact(check):
 
 def test_compact_time_must_be_real_and_exact(check):
     bad = ["202403011416", "202403011416000", "20240230000000", "20240301240000", "20240301000060"]
-    check(times.to_compact_time, {"20240310023000": datetime(2024, 3, 10, 2, 30), **dict.fromkeys(bad)})
+    good = {"20240310023000": datetime(2024, 3, 10, 2, 30)}
+    check(times.to_compact_time, {**good, **dict.fromkeys(bad)})
 
 
 def test_epoch_units_and_range(check):
@@ -133,4 +135,5 @@ def test_record_keeps_nulls_spaces_and_empty_fields(spark):
 def test_escaping_is_reversible_and_leaves_plain_text_alone(check):
     values = ["a,b", 'q"', "x\r\ny", "\\N", "\\054", "\\134054", "\\", ""]
     check(lambda x: formats.escape_field(x, ","), {"plain é": "plain é", "a,b": "a\\054b"})
-    check(lambda x: formats.unescape_field(formats.escape_field(x, ","), ","), {v: v for v in values})
+    unchanged = dict(zip(values, values))
+    check(lambda x: formats.unescape_field(formats.escape_field(x, ","), ","), unchanged)

@@ -48,8 +48,9 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, as_if_large):
     chain = [f"c{i}" for i in rng.sample(range(3000), 3000)]
     edges = [*pairwise(chain), *(("", f"spoke{i}") for i in range(2000)), ("self", "self")]
     edges += [(f"r{rng.randrange(900)}", f"r{rng.randrange(900)}") for _ in range(500)] * 2
+    labels = graphs.connected_components(frame(spark, edges, "src string, dst string"))
     members = defaultdict(list)
-    for node, label in tuples(graphs.connected_components(frame(spark, edges, "src string, dst string"))):
+    for node, label in tuples(labels):
         members[label].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, components_of(edges)))
 
@@ -88,14 +89,16 @@ def test_product_scores(spark, data_dir):
     orders = tuples(run_sql(data_dir, in_order))
     steps = Counter((a, b) for (user, a), (same, b) in pairwise(orders) if user == same and a != b)
     expected = pagerank_of({product for _, product in orders}, steps, 20)
-    assert dict(tuples(product_pagerank(spark, str(data_dir)))) == pytest.approx(expected, rel=1e-10)
+    scores = product_pagerank(spark, str(data_dir))
+    assert dict(tuples(scores)) == pytest.approx(expected, rel=1e-10)
 
 
 @pytest.fixture
 def contents():
     """Many small baskets, and three very wide ones that partly overlap."""
     rng = random.Random(6)
-    small = [{int(rng.paretovariate(0.6)) % 400 for _ in range(rng.randrange(1, 7))} for _ in range(400)]
+    sizes = (rng.randrange(1, 7) for _ in range(400))
+    small = [{int(rng.paretovariate(0.6)) % 400 for _ in range(size)} for size in sizes]
     return [*small, set(range(300)), set(range(270, 400)), set(range(280, 600, 3))]
 
 

@@ -1,5 +1,6 @@
 """A merge table applies each batch once and is never seen half-written."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def batch(spark):
-    return lambda *words: frame(spark, [(word, 1) for word in words], "word string, n bigint")
+    return lambda *words: frame(spark, Counter(words).items(), "word string, n bigint")
 
 
 def test_a_new_table_is_empty(table):

@@ -31,6 +31,8 @@ FROM ({ORDERS})
 GROUP BY user_id
 """
 
+PROFILE = "n_orders long, spend double, recency_days int"
+
 
 def error(pairs) -> float:
     return math.sqrt(fmean((predicted - rate) ** 2 for rate, predicted in pairs))
@@ -54,9 +56,9 @@ def test_predictions_beat_movie_means_on_held_out_ratings(spark, data_root):
 
 def test_held_out_rates_do_not_reach_the_saved_model(spark, as_if_large, tmp_path):
     # The first user rates ten times as much as any other, and is trained in several parts.
-    def ratings(latest_rate: int):
+    def ratings(latest: int):
         rows = [
-            (f"u{user}", movie, latest_rate if movie >= 0.8 * n else 1 + (user + movie) % 5, movie, 0)
+            (f"u{user}", movie, latest if movie >= 0.8 * n else 1 + (user + movie) % 5, movie, 0)
             for user, n in enumerate([100] + [10] * 12)
             for movie in range(n)
         ]
@@ -133,18 +135,18 @@ def test_buyer_segments_are_tight(spark, data_root, scale):
 def test_saved_segments_place_new_buyers(spark, tmp_path):
     rng = random.Random(9)
     spends = [-5.0] * 20 + [1000 + rng.random() for _ in range(20)]
-    profiles = frame(spark, [(3, spend, 0) for spend in spends], "n_orders long, spend double, recency_days int")
+    profiles = frame(spark, [(3, spend, 0) for spend in spends], PROFILE)
     path = str(tmp_path / "segments.json")
     behaviour.learn_segments(profiles, path, segments=2)
     newcomers = profiles.withColumn("spend", F.col("spend") * 0.7 + 6)
-    placed = tuples(behaviour.assign_segments(newcomers, path).select(F.col("spend") > 100, "segment"))
-    assert set(placed) == {(False, 0), (True, 1)}
+    placed = behaviour.assign_segments(newcomers, path).select(F.col("spend") > 100, "segment")
+    assert set(tuples(placed)) == {(False, 0), (True, 1)}
 
 
 @pytest.mark.parametrize("buyers", [1, 3])
 def test_fewer_buyers_than_segments(spark, tmp_path, buyers):
     rows = [(n, 1.0, 0) for n in range(buyers)]
-    profiles = frame(spark, rows, "n_orders long, spend double, recency_days int")
+    profiles = frame(spark, rows, PROFILE)
     path = str(tmp_path / "segments.json")
     behaviour.learn_segments(profiles, path)
     segments = behaviour.assign_segments(profiles, path).select("segment")

@@ -10,12 +10,7 @@ from linemill.functions.numbers import to_int
 from linemill.operators import records
 from linemill.operators.json_records import json_extract
 from linemill.plans.orders.records import rejected_orders, typed_orders
-from linemill.plans.ratings.records import (
-    USUAL_KEYS,
-    json_field_reader,
-    typed_ratings,
-    valid_ratings,
-)
+from linemill.plans.ratings.records import USUAL_KEYS, JsonField, typed_ratings, valid_ratings
 from linemill.plans.searches.records import typed_searches
 from linemill.sources.tables import read_table
 from tests.support import assert_same_rows, line_table, plan_of, tuples
@@ -120,7 +115,7 @@ def test_naming_the_usual_keys_changes_no_value(spark, odd_dir):
     ids=range(11),
 )
 def test_json_field_never_fails(line, value):
-    assert json_field_reader()(line, "k") == value
+    assert JsonField()(line, "k") == value
 
 
 def test_lines_are_parsed_once_in_the_jvm_without_a_shuffle(spark, odd_dir):

@@ -41,8 +41,8 @@ def test_daily_and_weekly_searchers(spark, data_dir):
 
 def test_sketches_of_one_day_merge_and_count_the_empty_member(spark):
     first, last, beyond = date(2024, 3, 1), date(2024, 3, 7), date(2024, 3, 8)
-    events = frame(spark, [(first, ""), (first, "a"), (last, "a"), (beyond, "b")], "d date, m string")
-    daily = sketches.daily_sketches(events, "d", "m")
+    events = [(first, ""), (first, "a"), (last, "a"), (beyond, "b")]
+    daily = sketches.daily_sketches(frame(spark, events, "d date, m string"), "d", "m")
     estimates = sketches.trailing_distinct(daily.union(daily), "d", days=7)
     assert_same_rows(estimates, [(first, 4, 2, 2), (last, 2, 1, 2), (beyond, 2, 1, 2)])
 

@@ -88,10 +88,8 @@ def test_a_late_line_joins_two_sessions(spark, deliver, target):
     assert tables.search_sessions(spark, target).read().count() == 3
     assert deliver("search-sessions", [search("20240302000000")]) == 0
     alone = datetime(2024, 3, 2, 1, 0, 1)
-    assert_same_rows(
-        tables.search_sessions(spark, target).read(),
-        [("u", datetime(2024, 3, 1, 23, 30), datetime(2024, 3, 2, 0, 30), 3), ("u", alone, alone, 1)],
-    )
+    joined = ("u", datetime(2024, 3, 1, 23, 30), datetime(2024, 3, 2, 0, 30), 3)
+    assert_same_rows(tables.search_sessions(spark, target).read(), [joined, ("u", alone, alone, 1)])
 
 
 def test_a_late_order_displaces_a_cheaper_one(spark, deliver, target):
@@ -106,7 +104,7 @@ def test_a_late_order_displaces_a_cheaper_one(spark, deliver, target):
 
 def test_a_rating_sent_again_in_another_layout_is_stored_once(spark, deliver, target, tmp_path):
     assert deliver("ingest-ratings", ['{"movie":"1","rate":"5","timeStamp":"0","uid":"7"}']) == 0
-    assert deliver("ingest-ratings", ['{"uid": 7, "timeStamp": 0, "rate": 5, "movie": 1}', "{"]) == 0
+    assert deliver("ingest-ratings", ['{"uid":7, "timeStamp":0, "rate":5, "movie":1}', "{"]) == 0
     assert tuples(spark.read.parquet(f"{target}/ratings")) == [("7", 1, 5, 0, 1970)]
     assert (tmp_path / "target" / "ratings" / "year=1970").is_dir()
     assert tuples(spark.read.parquet(f"{target}/quarantine")) == [("file-1", "{")]

@@ -44,6 +44,6 @@ def test_a_combiner_shrinks_a_hot_group_before_the_shuffle(spark):
 
 
 def test_a_scalar_function_is_called_from_sql(spark):
-    scalar_udf(spark, "times_length", lambda n, text: None if n is None else n * len(text), "bigint")
-    called = spark.sql("SELECT times_length(n, 'abc') FROM VALUES (3000000000000000001), (NULL) t(n)")
+    scalar_udf(spark, "scaled", lambda n, text: None if n is None else n * len(text), "bigint")
+    called = spark.sql("SELECT scaled(n, 'abc') FROM VALUES (3000000000000000001), (NULL) t(n)")
     assert tuples(called) == [(9000000000000000003,), (None,)]

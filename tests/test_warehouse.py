@@ -1,5 +1,6 @@
 """Catalog tables: what lies on disk, and what survives reruns and drops."""
 
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from linemill.cli import main
 from linemill.plans.orders import warehouse as order_tables
 from linemill.plans.orders.records import typed_orders
+from linemill.plans.ratings import queries as rating_queries
 from linemill.plans.ratings import warehouse as rating_tables
 from linemill.plans.scores.records import declare_score_table, register_scores
 from linemill.session import session_settings
@@ -32,7 +34,7 @@ def order(month: int, user: str = "u") -> str:
     return f"{user}\t2023-{month:02d}-01 00:00:00.000\ttitle\t30\t2\tp"
 
 
-def test_external_table_is_empty_until_repaired_and_outlived_by_its_files(spark, database, tmp_path):
+def test_external_table_is_empty_until_repaired_and_leaves_its_files(spark, database, tmp_path):
     files = {"exam_month=0101/a.tsv": "01\t02\t80\n", "exam_month=0102/a.tsv": '"1\t\tabsent\n'}
     location, table = text_folder(tmp_path / "it's here", files), f"{database}.scores"
     declare_score_table(spark, table, location)
@@ -78,9 +80,18 @@ def test_ratings_go_to_their_own_year_and_their_users_bucket(spark, database, tm
     assert len(placed) == 30 and {number for _, number in placed} == {"00000", "00001", "00002"}
 
 
+def test_bucket_sizes_follow_from_the_rows(spark, odd_dir):
+    rows = rating_queries.dynamic_partition_insert(spark, str(odd_dir))
+    users = defaultdict(list)
+    for year, uid, uid_hash in tuples(rows.select("year", "uid", F.hash("uid"))):
+        users[year, uid_hash % 3].append(uid)
+    expected = [(*place, len(uids), len(set(uids))) for place, uids in users.items()]
+    assert_same_rows(rating_queries.ratings_bucket_sizes(spark, str(odd_dir)), expected)
+
+
 def test_overwriting_casts_by_position_and_removes_old_partitions(spark, database):
-    table = f"{database}.numbers"
-    catalog.managed_table(spark, table, "n int, part string", catalog.Storage(partition_by=["part"]))
+    table, storage = f"{database}.numbers", catalog.Storage(partition_by=["part"])
+    catalog.managed_table(spark, table, "n int, part string", storage)
     catalog.load_partition(frame(spark, [(1,)], "n int"), table, {"part": "old"})
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         catalog.insert_overwrite(frame(spark, [("2", 2024)], "a string, b int"), table)
@@ -93,7 +104,8 @@ def test_restating_leaves_the_files_of_other_months_alone(spark, database):
     order_tables.load_by_month(orders, table)
     before = set(spark.table(table).inputFiles())
     for _ in range(2):
-        assert order_tables.restate_latest_months(orders, table) == ["2023-09", "2023-10", "2023-11"]
+        restated = order_tables.restate_latest_months(orders, table)
+        assert restated == ["2023-09", "2023-10", "2023-11"]
         counts = sorted(tuples(spark.table(table).groupBy("month").count()))
         assert [count for _, count in counts] == [2, 2, 1, 1, 1]
     kept = before & set(spark.table(table).inputFiles())
