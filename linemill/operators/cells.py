@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.formats import format_record
-from linemill.functions.text import decode_utf8, look_up
+from linemill.functions.text import decode_utf8, look_up, split_fields
 from linemill.operators import windows
 from linemill.operators.ordering import Descending
 from linemill.operators.ranking import dedup_by_key, top_n_per_group
-from linemill.operators.records import Parser, cast_fields
+from linemill.operators.records import Parser, cast_fields, compute_once
 from linemill.operators.skew import SaltedRows, lookup_join
 from linemill.operators.windows import Scan, over_groups
 from linemill.scratch import materialize
@@ -247,6 +247,18 @@ def cells_load(
     return distinct_versions(writes.where(F.isnotnull("value"))).select(*WRITE)
 
 
+def cells_from_lines(
+    lines: DataFrame, columns: Sequence[str], ts: int, separator: str = "\t"
+) -> DataFrame:
+    """``cells_load`` for delimited lines of a row key and a value for each of ``columns``.
+
+    An empty or missing field writes no cell. Of two lines for a row, the greater ``line_id`` wins.
+    """
+    split = compute_once(lines, {"fields": split_fields(F.col("line"), separator)})
+    values = {c: F.nullif(F.get("fields", i), F.lit("")) for i, c in enumerate(columns, start=1)}
+    return cells_load(split, F.get("fields", 0), F.lit(ts).cast("long"), F.col("line_id"), values)
+
+
 def cells_change_feed(writes: DataFrame) -> DataFrame:
     """Each cell's first version and every one that changed its value, with the value before."""
     versions = distinct_versions(writes).select(*VERSION, F.col("value").alias("new_value"))

@@ -33,7 +33,7 @@ class RatingModel:
     @classmethod
     def train(
         cls,
-        ratings: DataFrame | Materialized,
+        ratings: DataFrame,
         scale: tuple[float, float],
         rank: int = 4,
         regularization: float = 0.1,
@@ -44,8 +44,8 @@ class RatingModel:
 
         Each bias is shrunk as if it had ``prior_ratings`` more ratings that were just as expected.
         """
-        table = materialize(ratings)
-        mean = table.rows.agg(F.avg("rating")).first()[0] if table.count else sum(scale) / 2
+        table = materialize(ratings, mean=F.avg("rating"))
+        mean = table.measures["mean"] if table.count else sum(scale) / 2
         residuals = table.rows.withColumn("rating", F.col("rating") - mean)
         sides = {}
         for side, other in (("item", "user"), ("user", "item")):
@@ -64,12 +64,12 @@ class RatingModel:
         users, items = spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items")
         return cls(users, items, settings["rank"], settings["mean"], tuple(settings["scale"]))
 
-    def save(self, path: str) -> RatingModel:
-        """Write the model to a new folder, and return it as read from there."""
-        users, items = store(self.users, f"{path}/users"), store(self.items, f"{path}/items")
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. It can be loaded only once all of it is there."""
+        store(self.users, f"{path}/users")
+        store(self.items, f"{path}/items")
         settings = {"rank": self.rank, "mean": self.mean, "scale": self.scale}
-        filesystem.write_json(users.sparkSession, f"{path}/model.json", settings)
-        return RatingModel(users, items, **settings)
+        filesystem.write_json(self.users.sparkSession, f"{path}/model.json", settings)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``predicted`` rating. An unknown user or item counts as an average one."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.operators.skew import SLICES_PER_TASK, SaltedRows, lookup_join, slice_rows
-from linemill.scratch import Materialized, materialize
+from linemill.scratch import Materialized, cached, materialize
 from linemill.session import ship_code_with_tasks
 
 # A task connects this many Arrow batches of edges at a time, which bounds its memory.
@@ -58,7 +58,7 @@ def pagerank(
     """Each distinct ``node`` with its ``score`` after exactly ``iterations`` steps.
 
     A node passes its score along its edges in proportion to their ``weight``, or evenly to all
-    nodes if it has none. The scores start equal and sum to 1.
+    nodes if it has none. The scores start equal and sum to 1. Each edge should come only once.
 
     What is spread evenly is held by one extra node, the pool, whose edges are the average of all
     nodes' edges. A step is then just a join and a sum, with no total to fetch in between.
@@ -71,12 +71,13 @@ def pagerank(
         return members.rows.select("node", F.lit(0.0).alias("score"))
 
     links = _links_with_pool(members, weighted)
-    all_in_pool = nodes.sparkSession.sql(f"SELECT {_POOL}L AS id, 1D AS score")
+    all_in_pool = nodes.sparkSession.range(_POOL, _POOL + 1).withColumn("score", F.lit(1.0))
     spread = partial(_spread, all_in_pool, iterations, damping)
-    # There is one score for each member, so the scores are no larger than the members measured.
+    # There is one score for each member, so the scores are no larger than the members measured. A
+    # node then has too few senders to be hot, and links kept by receiver sum up without a shuffle.
     if members.fits_broadcast:
-        by_receiver = materialize(links.hint("rebalance", "dst")).rows
-        final = spread(lambda scores: by_receiver.join(F.broadcast(scores), "id"))
+        with cached(links.repartition(weighted.tasks, "dst")) as by_receiver:
+            final = spread(lambda scores: by_receiver.join(F.broadcast(scores), "id"))
     else:
         with SaltedRows(links, ["id"]).pinned() as by_sender:
             final = spread(by_sender.join)

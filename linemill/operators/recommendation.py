@@ -28,7 +28,10 @@ _SCORE_STEP = 0.125
 
 
 def recommend(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
-    """Each ``user``'s ``n`` best items outside ``rated``, with ``place`` and ``predicted``."""
+    """Each ``user``'s ``n`` best items outside ``rated``, with ``place`` and ``predicted``.
+
+    ``rated`` is read several times, so it should be stored rather than computed.
+    """
     rated = rated.select("user", "item")
     users = materialize(_spread_out(_users_in_cells(model, rated), "user")).rows
     offers = materialize(_offers_by_cell(model, users))

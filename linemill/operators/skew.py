@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.scratch import Materialized, materialize
+from linemill.scratch import Materialized, cached, materialize
 from linemill.session import shuffle_tasks
 
 # A table is thought of as cut into equal slices, and a key is hot if it fills more than one. The
@@ -64,7 +64,7 @@ class SaltedRows:
         table = materialize(rows)
         self._keys = list(keys)
         self._hot = hot_keys(table, keys)
-        self._rows = table.rows
+        self._rows, self._tasks = table.rows, table.tasks
         self._join_keys = list(keys) if self._hot is None else [*keys, "_salt"]
         if self._hot is not None:
             # Numbering spreads even exact copies. It is repeatable because the rows are saved.
@@ -86,13 +86,12 @@ class SaltedRows:
     def pinned(self) -> Iterator[SaltedRows]:
         """Keep the rows shuffled and sorted for joining, for the length of a ``with`` block."""
         loose, keys = self._rows, self._join_keys
-        arranged = loose.repartition(shuffle_tasks(loose.sparkSession), *keys)
-        self._rows = arranged.sortWithinPartitions(*keys).persist()
-        try:
-            yield self
-        finally:
-            self._rows.unpersist()
-            self._rows = loose
+        with cached(loose.repartition(self._tasks, *keys).sortWithinPartitions(*keys)) as arranged:
+            self._rows = arranged
+            try:
+                yield self
+            finally:
+                self._rows = loose
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         return join_bounded(rows, self._hot, self._keys, "left").fillna({"_slices": 1})

@@ -31,101 +31,166 @@ def _families(spark: SparkSession, data_dir: str) -> dict[str, int]:
 
 
 def cells_write_and_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill a table, apply the puts, and read each cart's two newest order numbers."""
+    """Create and fill a table, apply the puts, and read each cart's two newest order numbers.
+
+    A ``row_key`` has the ``ts`` and ``value`` of ``col1:oid`` as ``version`` 1 and, if there is an
+    older one, 2. Invalid puts are set aside in the table, and their number is logged.
+    """
     table = CellTable.create(spark, new_folder(spark, "carts"), _families(spark, data_dir))
     table.load(_store(spark, data_dir))
-    table.put(read_table(spark, data_dir, "cell_puts"))
-    _log.info("%d distinct puts were rejected", table.rejected().count())
+    rejected = table.put(read_table(spark, data_dir, "cell_puts"))
+    _log.info("%d distinct puts were rejected", rejected)
     newest = table.newest([jobs.CART_COLUMNS["oid"]], versions=2)
     return newest.select("row_key", "version", "ts", "value")
 
 
 def cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each cart's newest order number and product as sorted text."""
+    """Export each cart's newest order number and product as sorted text.
+
+    A ``row_key`` that has both comes with ``oid`` and ``proid`` as text and the ``line`` written
+    for it.
+    """
     target = f"{new_folder(spark, 'cart-export')}/lines"
     return jobs.export_carts(spark, table_path(data_dir, "cell_store"), target)
 
 
 def cells_put(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the full version history with the valid puts applied, setting the others aside."""
+    """Store the full version history with the valid puts applied, setting the others aside.
+
+    A put is invalid if it has a null, an empty row key or an undeclared family. A valid one
+    replaces the stored write of its version, or else adds a version. No version limit is applied.
+    """
     puts, families = read_table(spark, data_dir, "cell_puts"), _families(spark, data_dir)
     return jobs.apply_puts(_store(spark, data_dir), puts, families, new_folder(spark, "carts"))
 
 
 def cells_retain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the table anew with only the versions that each family keeps."""
+    """Store the table anew with only the versions that each family keeps.
+
+    Those are each cell's newest by ``ts``. Cells of an undeclared family are dropped.
+    """
     kept = cells.cells_retain(_store(spark, data_dir), _families(spark, data_dir))
     return store_cells(kept, f"{new_folder(spark, 'carts')}/compacted")
 
 
 def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all read requests."""
+    """The answers to all read requests.
+
+    A ``get_id`` has a row for each ``version``, 1 being the newest, of each cell that it asks for.
+    It never gets more versions than the family keeps, and no row if nothing matches.
+    """
     requests = read_table(spark, data_dir, "cell_gets")
     return cells.cells_get(_store(spark, data_dir), requests, _families(spark, data_dir))
 
 
 def cells_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cart as a flat row of its current values."""
+    """Each cart as a flat row of its current values.
+
+    Every ``row_key`` has the ``CART_COLUMNS`` as text, null for a cell that was never written.
+    """
     return cells.cells_latest(_store(spark, data_dir), jobs.CART_COLUMNS)
 
 
 def decode_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell's current value as text, marking those that are not valid UTF-8."""
+    """Every cell's current value as text, marking those that are not valid UTF-8.
+
+    ``text`` has U+FFFD for each invalid sequence, and ``is_exact`` says that there was none.
+    """
     return cells.decode_cells(cells.newest_writes(_store(spark, data_dir)))
 
 
 def cells_column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each column stores and what compaction would keep, to tell whether it is due."""
+    """What each column stores and what compaction would keep, to tell whether it is due.
+
+    Each ``family`` and ``qualifier`` has ``stored_writes``, ``stored_bytes``, ``kept_writes`` and
+    ``kept_bytes``.
+    """
     return cells.column_usage(_store(spark, data_dir), _families(spark, data_dir))
 
 
 def cells_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-load the order log into a wide-column table keyed by user and product."""
+    """Bulk-load the order log into a wide-column table keyed by user and product.
+
+    An order writes its price, quantity and any title just as the line spells them, with the order's
+    time as ``ts`` and its ``line_id`` as ``seq``. A product bought again thus gets further
+    versions.
+    """
     loaded = jobs.orders_as_cells(read_table(spark, data_dir, "order_log"))
     return store_cells(loaded, f"{new_folder(spark, 'order-cells')}/cells")
 
 
 def cells_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy each cart's current order number, status and product into another table."""
+    """Copy each cart's current order number, status and product into another table.
+
+    The copy has one write for each of those cells, with its ``ts``, ``seq`` and bytes as they were.
+    """
     columns = jobs.cart_columns("oid", "status", "proid").values()
     current = cells.cells_copy(_store(spark, data_dir), columns)
     return store_cells(current, f"{new_folder(spark, 'carts')}/copy")
 
 
 def cells_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carts by status, from SQL over a typed view of the table."""
+    """Carts by status, from SQL over a typed view of the table.
+
+    Each current ``status``, or null for carts without one, has ``n_rows`` carts, ``n_products``
+    distinct products and their ``units``. A quantity that is no integer adds nothing.
+    """
     return jobs.carts_by_status(_store(spark, data_dir))
 
 
 def cells_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table as it stood at the start of April 2024."""
+    """The table as it stood at the start of April 2024.
+
+    Each cell has its newest write with a ``ts`` up to that moment, even one that was delivered
+    later or that compaction would drop.
+    """
     return cells.cells_as_of(_store(spark, data_dir), START_OF_APRIL_2024)
 
 
 def cells_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every real change of a cell's value, with the value before it."""
+    """Every real change of a cell's value, with the value before it.
+
+    At ``ts`` the cell went from ``old_value``, which is null for its first version, to
+    ``new_value``. A version that only repeats the bytes before it is left out.
+    """
     return cells.cells_change_feed(_store(spark, data_dir))
 
 
 def cells_orders_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, what lies in carts beside what was sold."""
+    """For each product, what lies in carts beside what was sold.
+
+    Each ``product_id`` has the ``n_carts`` that now hold it, its ``n_orders`` and its ``revenue``.
+    ``found_in`` is carts, orders or both, which shows ids that one side does not know.
+    """
     orders = typed_orders(read_table(spark, data_dir, "order_log"))
     return jobs.reconcile(_store(spark, data_dir), orders)
 
 
 def range_shard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the table in seven regions by row key, and list each key's region and writes."""
+    """Store the table in seven regions by row key, and list each key's region and writes.
+
+    The ``shard`` of a ``row_key`` is the number of ``SPLIT_POINTS`` that it has reached. A replayed
+    write is stored, and counted in ``n_writes``, only once.
+    """
     target = f"{new_folder(spark, 'carts')}/regions"
     stored = jobs.store_in_regions(_store(spark, data_dir), SPLIT_POINTS, target)
     return stored.groupBy("row_key", SHARD).agg(F.count("*").alias("n_writes"))
 
 
 def salt_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A salted key for every write, which spreads each row with 1% of them over sixteen keys."""
+    """A salted key for every write, which spreads each row with 1% of them over sixteen keys.
+
+    A hot ``row_key`` takes its ``salt`` from the hash of ``seq``, and any other gets 0.
+    ``salted_key`` puts the salt in front, as in ``07|key``.
+    """
     writes = _store(spark, data_dir).select("seq", "row_key").distinct()
     return salt_keys(writes, "row_key", by="seq")
 
 
 def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row keys that divide the table into sixteen regions of about equally many rows."""
+    """Row keys that divide the table into sixteen regions of about equally many rows.
+
+    ``split_no`` runs from 1 to 15. Each ``split_key`` is a real key, within 1% of all keys from the
+    exact cut.
+    """
     return split_points(_store(spark, data_dir), "row_key", regions=16)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.sources import filesystem
 from linemill.sources.archive import archive_lines, file_name
 from linemill.sources.columnar import store
+from linemill.sources.sequence_files import read_sequence_files, write_sequence_files
+from linemill.sources.tables import read_lines
 from linemill.sources.text import scan_with_offsets, text_sink
 
 
@@ -22,3 +24,13 @@ def archive_folder(spark: SparkSession, source: str, target: str, first_id: int
     """Store a text folder as a line table, the input form of the named queries."""
     filesystem.require_absent(spark, target)
     return store(archive_lines(spark, source, first_id), target)
+
+
+def pack_lines(spark: SparkSession, source: str, target: str, codec: str = "snappy") -> None:
+    """Write a line table as block-compressed SequenceFiles, each line under its id."""
+    write_sequence_files(read_lines(spark, source), target, "line_id", "line", codec)
+
+
+def unpack_lines(spark: SparkSession, source: str, target: str) -> None:
+    """Write the records of SequenceFiles with integer keys and text values as 'key TAB value'."""
+    text_sink(read_sequence_files(spark, source, "key", "value"), target, ["key", "value"])

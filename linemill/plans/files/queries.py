@@ -9,14 +9,18 @@ from linemill.plans.files import jobs
 from linemill.scratch import new_folder
 from linemill.sources import raw_layer, text
 from linemill.sources.archive import restore_files
-from linemill.sources.sequence_files import read_sequence_files, write_sequence_files
-from linemill.sources.tables import read_table
+from linemill.sources.sequence_files import read_sequence_files
+from linemill.sources.tables import read_table, table_path
 
 RAW_SOURCES = ("order_log", "search_log", "rating_json")
 
 
 def offset_sorted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the text files with its byte offset, as written in offset order."""
+    """Every line of the text files with its byte offset, as written in offset order.
+
+    ``byte_offset`` counts the UTF-8 bytes and line ends before the ``line`` in its own file, so the
+    lines of different files interleave and may share an offset.
+    """
     work = new_folder(spark, "offsets")
     source = restore_files(read_table(spark, data_dir, "text_lines"), f"{work}/text")
     jobs.sort_by_offset(spark, source, f"{work}/sorted")
@@ -27,14 +31,22 @@ def offset_sorted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive a folder of text files as a line table, with ids that follow files and lines."""
+    """Archive a folder of text files as a line table, with ids that follow files and lines.
+
+    ``line_id`` counts from 1 through the files in the order of their ``file_name``.
+    """
     work = new_folder(spark, "archive")
     source = restore_files(read_table(spark, data_dir, "text_lines"), f"{work}/text")
     return jobs.archive_folder(spark, source, f"{work}/lines")
 
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the order, search and rating files in a raw layer, and return its manifest."""
+    """Land the order, search and rating files in a raw layer, and return its manifest.
+
+    For each ``source`` and ``file_name`` the manifest has ``n_lines``, ``n_bytes`` without line
+    ends and a ``checksum``, the sum of the lines' CRC-32. A sender can compute the same to check a
+    delivery.
+    """
     work = new_folder(spark, "raw-ingest")
     sources = {
         name: restore_files(read_table(spark, data_dir, name), f"{work}/{name}")
@@ -44,14 +56,21 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the many small tag files into a few large ones, and return their lines."""
+    """Merge the many small tag files into a few large ones, and return their lines.
+
+    Every ``line`` is kept as often as it came, but not its file or its place. The small files are
+    left as they are.
+    """
     work = new_folder(spark, "compaction")
     source = restore_files(read_table(spark, data_dir, "tag_lines"), f"{work}/small")
     return text.compact_files(spark, source, f"{work}/merged", min_files=4)
 
 
 def sequence_file_io(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack text lines into block-compressed SequenceFiles by id, and read them back."""
+    """Pack text lines into block-compressed SequenceFiles by id, and read them back.
+
+    Every ``line`` that is not null comes back unchanged under its ``line_id``.
+    """
     path = f"{new_folder(spark, 'sequence-files')}/lines"
-    write_sequence_files(read_table(spark, data_dir, "text_lines"), path, "line_id", "line")
+    jobs.pack_lines(spark, table_path(data_dir, "text_lines"), path)
     return read_sequence_files(spark, path, "line_id", "line")

@@ -23,28 +23,49 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed orders as typed rows, with month and total."""
+    """The well-formed orders as typed rows, with month and total.
+
+    ``ORDER_LAYOUT`` names the columns between ``line_id`` and the derived ``year_month`` and
+    ``total_price``. Resent lines stay, here and in the reports, unless a query says that it removes
+    them.
+    """
     return records.typed_orders(_lines(spark, data_dir)).drop("file_name")
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every line that the order jobs reject in a quarantine table, with the reason."""
+    """Store every line that the order jobs reject in a quarantine table, with the reason.
+
+    ``line_id``, ``file_name`` and ``line`` are kept so that the sender can be shown the line. The
+    ``reason`` is the first of null_line, field_count, time, price and quantity that applies.
+    """
     table = f"{scratch_database(spark, 'orders')}.quarantine"
     return save_table(records.rejected_orders(_lines(spark, data_dir)), table)
 
 
 def order_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each field of the raw lines is missing, empty or unreadable."""
+    """How often each field of the raw lines is missing, empty or unreadable.
+
+    Each ``field`` has ``n_missing``, ``n_empty`` and ``n_unreadable`` out of ``n_lines``, and its
+    ``max_length``.
+    """
     return profile_fields(_lines(spark, data_dir), records.ORDER_LAYOUT)
 
 
 def format_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order as a fixed-format text record for downstream systems."""
+    """Each order as a fixed-format text record for downstream systems.
+
+    The ``record`` of a ``line_id`` is user, month, title, price, quantity and product, separated by
+    tabs. The price has two decimals, rounded from its digits as written with halves away from zero.
+    """
     return records.formatted_orders(_lines(spark, data_dir)).select("line_id", "record")
 
 
 def top_orders_per_user_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each user's two dearest orders of every month to shards, and return what those hold."""
+    """Write each user's two dearest orders of every month to shards, and return what those hold.
+
+    The rows are ``user_id``, ``year_month``, ``place`` and ``total_price``. An order is one line of
+    the log: lines are not added up, and two with the same total fill both places.
+    """
     work = new_folder(spark, "top-orders")
     source = restore_lines(_lines(spark, data_dir), f"{work}/orders")
     rankings.write_top_orders(spark, source, f"{work}/top")
@@ -52,29 +73,48 @@ def top_orders_per_user_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's orders of a month, numbered from the dearest to the cheapest."""
+    """Each user's orders of a month, numbered from the dearest to the cheapest.
+
+    Every ``line_id`` comes with its ``user_id``, ``year_month``, ``total_price`` and ``position``.
+    Of equal totals the lower ``line_id`` is first.
+    """
     totals = parse_orders(spark, data_dir).select("line_id", *rankings.USER_MONTH, "total_price")
     return ranking.ordered_groups(totals, rankings.USER_MONTH, rankings.DEAREST_FIRST)
 
 
 def order_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order's rank, neighbours and running spend in its buyer's history."""
+    """Every order's rank, neighbours and running spend in its buyer's history.
+
+    ``total_rank`` and ``total_dense_rank`` count from the buyer's dearest order. ``prev_total``,
+    ``next_total`` and ``running_total`` follow ``order_time``, then ``line_id``.
+    """
     return rankings.purchase_history(parse_orders(spark, data_dir))
 
 
 def reduce_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that set a buyer's new spending record, found by a Python group function."""
+    """The orders that set a buyer's new spending record, found by a Python group function.
+
+    A buyer's first order has ``record_no`` 1. Going by ``order_time``, then ``line_id``, each later
+    one must be strictly dearer than all before it.
+    """
     return rankings.spending_records(parse_orders(spark, data_dir))
 
 
 def shard_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store orders in eight sorted shards by user, so that a user's months stay together."""
+    """Store orders in eight sorted shards by user, so that a user's months stay together.
+
+    Every ``line_id`` comes with its ``user_id``, ``year_month`` and ``total_price``, the user's
+    UTF-16 ``key_hash`` and the ``shard`` that follows from it.
+    """
     path = f"{new_folder(spark, 'orders-by-user')}/shards"
     return rankings.store_by_user(parse_orders(spark, data_dir), path)
 
 
 def convert_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the orders as compressed Parquet and ORC, and return what both copies hold."""
+    """Rewrite the orders as compressed Parquet and ORC, and return what both copies hold.
+
+    Each order comes once for each ``format``, with its ``line_id`` and its six typed fields.
+    """
     orders = parse_orders(spark, data_dir).select("line_id", *records.ORDER_LAYOUT.fields)
     copies = columnar.convert_format(orders, new_folder(spark, "order-formats"))
     labelled = (rows.select(F.lit(name).alias("format"), "*") for name, rows in copies.items())
@@ -82,7 +122,12 @@ def convert_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_restate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load orders by month, restate the latest three without repeats, and total each month."""
+    """Load orders by month, restate the latest three without repeats, and total each month.
+
+    Each ``month`` has ``n_orders``, ``units`` and ``revenue``, and says whether it was
+    ``restated``. The files of the earlier months are not touched, so those still count their resent
+    lines.
+    """
     orders, table = parse_orders(spark, data_dir), f"{scratch_database(spark, 'orders')}.by_month"
     warehouse.load_by_month(orders, table)
     restated = warehouse.restate_latest_months(orders, table)
@@ -92,12 +137,21 @@ def partition_restate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the source, detail and report layers, and return the daily sales report."""
+    """Build the source, detail and report layers, and return the daily sales report.
+
+    The detail layer holds each well-formed order once, however often it was sent. Each
+    ``order_date`` of the report has ``n_orders``, ``n_buyers``, ``n_products``, ``units`` and
+    ``revenue``.
+    """
     return warehouse.build_layers(_lines(spark, data_dir), scratch_database(spark, "orders"))
 
 
 def parameterized_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved product report for 2023, over orders of at least 50 by identified buyers."""
+    """The saved product report for 2023, over orders of at least 50 by identified buyers.
+
+    Each ``product_id`` has ``n_orders``, ``n_buyers`` and ``revenue``. For other periods and
+    limits, call ``warehouse.product_report``.
+    """
     table = unique_name("orders")
     parse_orders(spark, data_dir).createTempView(table)
     start, end = datetime(2023, 1, 1), datetime(2024, 1, 1)
@@ -105,53 +159,93 @@ def parameterized_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten best-selling products."""
+    """Each month's ten best-selling products.
+
+    ``place`` goes by ``units``, and ties to the first ``product_id`` by bytes. Beside ``revenue``
+    and ``n_buyers`` stands the ``title`` under which the product was last sold in that ``month``.
+    """
     return reports.top_products(parse_orders(spark, data_dir))
 
 
 def user_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's monthly spend against the month before and over the last three."""
+    """Each buyer's monthly spend against the month before and over the last three.
+
+    Each ``user_id`` and ``month`` with orders has ``n_orders`` and ``spend``. ``prev_spend``,
+    ``spend_3m`` and ``spend_to_date`` go by the calendar, so a month without orders counts as 0.
+    """
     return reports.monthly_spend(parse_orders(spark, data_dir))
 
 
 def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, buyers and revenue by day, with month, year and grand totals."""
+    """Orders, buyers and revenue by day, with month, year and grand totals.
+
+    ``level`` is day, month, year or all, and ``period`` names which. ``n_orders`` and ``revenue``
+    add up from level to level, while ``n_buyers`` counts each buyer once in each period.
+    """
     return reports.calendar_rollup(parse_orders(spark, data_dir))
 
 
 def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each month's median, 90th and 99th percentile order total."""
+    """Estimates of each month's median, 90th and 99th percentile order total.
+
+    ``p50``, ``p90`` and ``p99`` are totals of real orders, at most a thousandth of the ``month``'s
+    ``n`` orders away from the exact place.
+    """
     return reports.monthly_quantiles(parse_orders(spark, data_dir))
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many buyers of each first-purchase month come back in later months."""
+    """How many buyers of each first-purchase month come back in later months.
+
+    For each ``cohort`` and number of ``months_since``, ``retention`` is the ``n_buyers`` who
+    ordered then over the ``cohort_size``. Months in which none did have no row.
+    """
     return reports.cohort_retention(parse_orders(spark, data_dir))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the periods during which each product's price held as a dimension table."""
+    """Store the periods during which each product's price held as a dimension table.
+
+    A day's price is that of its last order. A ``unit_price`` holds for a ``product_id`` from
+    ``valid_from`` up to the day before ``valid_to``, which is null while it still holds.
+    """
     table = f"{scratch_database(spark, 'orders')}.price_history"
     return save_table(reports.price_history(parse_orders(spark, data_dir)), table)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least two checkouts, with their counts and lift."""
+    """Pairs of products that share at least two checkouts, with their counts and lift.
+
+    ``product_a`` is in ``n_a`` checkouts, ``product_b`` in ``n_b`` and the two in ``n_both``.
+    ``lift`` says how many times more often that is than if they were bought independently.
+    """
     return behaviour.bought_together(parse_orders(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets of products, of any size, that are often bought in one checkout."""
+    """All sets of products, of any size, that are often bought in one checkout.
+
+    Often means in three checkouts or more, and in at least one of every 2,000. A set has its sorted
+    ``products``, their number ``n_products`` and the ``n_baskets`` that hold them all.
+    """
     return behaviour.product_sets(parse_orders(spark, data_dir))
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's weight in the graph of what buyers order next."""
+    """Each product's weight in the graph of what buyers order next.
+
+    The ``score`` of a ``product_id`` is its PageRank after 20 steps with a damping of 0.85. An edge
+    weighs as often as a buyer went from the one product straight to the other. The scores sum to 1.
+    """
     return behaviour.product_scores(parse_orders(spark, data_dir))
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of buyers, by how recently, how often and how much they buy."""
+    """Five segments of buyers, by how recently, how often and how much they buy.
+
+    Each ``user_id`` has ``n_orders``, ``spend``, ``recency_days`` and a ``segment`` from 0, which
+    spends least, to 4. The centres are saved, so new buyers can be placed without learning again.
+    """
     profiles = behaviour.buyer_profiles(parse_orders(spark, data_dir))
     model_path = f"{new_folder(spark, 'segments')}/model.json"
     behaviour.learn_segments(profiles, model_path)

@@ -13,6 +13,7 @@ from linemill.operators.ranking import analytic_functions, top_n_per_group
 from linemill.operators.sharding import SHARD, shard_by_subkey
 from linemill.operators.user_code import reduce_groups
 from linemill.plans.orders.records import typed_orders
+from linemill.scratch import materialize
 from linemill.sources.columnar import store
 from linemill.sources.text import read_shards, sorted_shards, text_scan
 
@@ -59,7 +60,8 @@ def read_top_orders(spark: SparkSession, path: str, n: int = 2) -> DataFrame:
 def store_by_user(orders: DataFrame, path: str, shards: int = USER_SHARDS) -> DataFrame:
     """Store order totals in shards chosen by user, each sorted by user, month and falling total."""
     totals = orders.select("line_id", *USER_MONTH, "total_price")
-    sharded = shard_by_subkey(totals, "user_id", shards)
+    # A sort reads its input twice, the first time to choose its ranges.
+    sharded = materialize(shard_by_subkey(totals, "user_id", shards)).rows
     return store(sharded, path, order=[*USER_MONTH, *DEAREST_FIRST], folders=[SHARD])
 
 

@@ -8,7 +8,7 @@ from linemill.operators import aggregates, sharding
 from linemill.operators.json_records import json_extract
 from linemill.operators.user_code import scalar_udf
 from linemill.plans.ratings import records, tastes, warehouse
-from linemill.scratch import new_folder
+from linemill.scratch import materialize, new_folder
 from linemill.sources import text
 from linemill.sources.archive import file_batches
 from linemill.sources.catalog import bucket_sizes, scratch_database
@@ -44,13 +44,22 @@ def _yearly_table(spark: SparkSession, data_dir: str) -> str:
 
 
 def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating line as a typed row, with nulls for whatever cannot be read."""
+    """Every rating line as a typed row, with nulls for whatever cannot be read.
+
+    ``movie``, ``rate`` and ``time_stamp`` may be quoted or bare integers, and ``rated_at`` reads
+    the stamp as milliseconds. A line that is not one whole JSON object keeps only its ``line_id``.
+    Other queries call a rating valid if it has all three and a ``uid``, and a rate from 1 to 5.
+    """
     typed = records.typed_ratings(_lines(spark, data_dir))
     return typed.select("line_id", "movie", "rate", "time_stamp", "rated_at", "uid")
 
 
 def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-level, nested and list values of the raw lines, picked by path."""
+    """Top-level, nested and list values of the raw lines, picked by path.
+
+    All values are text, and null where a line has none. Keys match by case, so ``lower_stamp``
+    finds the senders that misspell ``timeStamp``.
+    """
     paths = {
         "uid": "$.uid",
         "client_os": "$.client.os",
@@ -63,13 +72,21 @@ def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values of every line, read by a Python function that is called from SQL."""
+    """The raw values of every line, read by a Python function that is called from SQL.
+
+    Every ``line_id``, even that of a lost line, comes with ``movie``, ``rate``, ``time_stamp`` and
+    ``uid`` as text. Only strings and integers count as values.
+    """
     scalar_udf(spark, "json_field", records.JsonField(), "string")
     return spark.sql(_CALL_JSON_FIELD, ratings=_lines(spark, data_dir))
 
 
 def export_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the typed ratings as comma-delimited text, and return the lines of the folder."""
+    """Export the typed ratings as comma-delimited text, and return the lines of the folder.
+
+    A ``line`` is movie, rate, time and user without any quoting, the time with as many decimals as
+    it needs.
+    """
     path = f"{new_folder(spark, 'rating-export')}/export"
     typed = records.typed_ratings(_lines(spark, data_dir))
     text.export_directory(typed.select(*warehouse.EXPORT_LAYOUT.fields), path)
@@ -77,57 +94,100 @@ def export_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_json_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the JSON lines and take them through every stage into a bucketed table."""
+    """Land the JSON lines and take them through every stage into a bucketed table.
+
+    The table has ``movie``, ``rate``, ``rated_at`` and ``uid`` as in ``parse_ratings``. All rows go
+    to the ``year`` 1970, where stamps in seconds fall when they are read as milliseconds.
+    """
     database, export = scratch_database(spark, "movies"), f"{new_folder(spark, 'ratings')}/export"
     return warehouse.load_json(_lines(spark, data_dir), database, export)
 
 
 def dynamic_partition_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert all ratings into an external bucketed table, partitioned by their own years."""
+    """Insert all ratings into an external bucketed table, partitioned by their own years.
+
+    Here ``rated_at`` reads the stamp as seconds. No line is left out: one without a usable stamp
+    has a null ``year``.
+    """
     return spark.table(_yearly_table(spark, data_dir))
 
 
 def ratings_bucket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings and users in each year and bucket of the stored table, to see if it is even."""
+    """The ratings and users in each year and bucket of the stored table, to see if it is even.
+
+    Each ``year`` and ``bucket`` has its ``n_rows`` and its ``n_keys``, the distinct users.
+    """
     return bucket_sizes(spark, _yearly_table(spark, data_dir))
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the rating files, in three batches, into a table of each user's current ratings."""
+    """Merge the rating files, in three batches, into a table of each user's current ratings.
+
+    For each ``uid`` and ``movie``, the ``rate`` with the latest ``time_stamp`` and then the highest
+    ``line_id`` wins, whichever batch brings it.
+    """
     table = warehouse.current_ratings_table(spark, new_folder(spark, "current-ratings"))
     warehouse.upsert_batches(table, file_batches(_lines(spark, data_dir), 3))
     return table.read()
 
 
 def merge_partials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each file's rating totals by movie, and merge those into overall totals and means."""
+    """Store each file's rating totals by movie, and merge those into overall totals and means.
+
+    Each ``movie`` has the ``total``, number ``n`` and ``mean`` of all its valid ratings, put
+    together from ``n_partials`` files without reading a rating again.
+    """
     partials = aggregates.partial_totals(_valid(spark, data_dir), ["file_name", "movie"], "rate")
     stored = store(partials, f"{new_folder(spark, 'rating-totals')}/by-file")
     return aggregates.merge_partials(stored, ["movie"])
 
 
 def bucket_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of whole users: the valid ratings in the first of three hash buckets."""
+    """A repeatable sample of whole users: the valid ratings in the first of three hash buckets.
+
+    The bucket follows from the UTF-16 hash of the ``uid`` alone, so a user stays in or out of the
+    sample as more data comes.
+    """
     sample = sharding.bucket_sample(_valid(spark, data_dir), "uid", bucket=0, buckets=3)
     return sample.select("line_id", *records.RATING)
 
 
 def bucketed_rating_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating relative to its user's mean, from two tables bucketed by user."""
+    """Every rating relative to its user's mean, from two tables bucketed by user.
+
+    A valid rating comes with the number of ``user_ratings`` and the ``user_mean``, itself included,
+    and its ``deviation`` from that mean.
+    """
     return warehouse.relative_ratings(_valid(spark, data_dir), scratch_database(spark, "movies"))
 
 
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count, mean, spread and distribution of each movie's current ratings."""
+    """The count, mean, spread and distribution of each movie's current ratings.
+
+    Only a user's latest rating of a ``movie`` counts towards ``n_ratings``, ``mean_rate``, the
+    sample deviation ``stddev_rate`` and the ``histogram`` of the rates 1 to 5.
+    """
     return tastes.movie_summaries(_current(spark, data_dir))
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest fifth of each user's ratings, predicted by a model of the earlier ones."""
-    predictions, _ = tastes.backtest(_current(spark, data_dir), new_folder(spark, "rating-model"))
+    """The latest fifth of each user's ratings, predicted by a model of the earlier ones.
+
+    Each held-out ``uid`` and ``movie`` has its true ``rate`` beside the ``predicted`` one, which
+    lies between 1 and 5. The model is saved and its error is logged.
+    """
+    model_path = f"{new_folder(spark, 'tastes')}/model"
+    predictions, _ = tastes.backtest(_current(spark, data_dir), model_path)
     return predictions
 
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user, the ten unrated movies with the highest predicted rating."""
-    return tastes.recommend_movies(_current(spark, data_dir), new_folder(spark, "rating-model"))
+    """For each user, the ten unrated movies with the highest predicted rating.
+
+    The rows are ``uid``, ``place``, ``movie`` and ``predicted``. They are exactly those that
+    scoring every movie for every user would give.
+    """
+    ratings = materialize(_current(spark, data_dir).select("uid", "movie", "rate")).rows
+    model_path = f"{new_folder(spark, 'tastes')}/model"
+    tastes.learn_tastes(ratings, model_path)
+    return tastes.recommend_movies(ratings, model_path)

@@ -12,6 +12,7 @@ from linemill.operators.recommendation import recommend
 from linemill.operators.windows import Scan, group_size, over_groups, position
 from linemill.plans.ratings.records import HIGHEST_RATE, LATEST_FIRST, LOWEST_RATE
 from linemill.scratch import materialize
+from linemill.sources import filesystem
 
 _SCALE = (LOWEST_RATE, HIGHEST_RATE)
 _TO_MODEL = {"uid": "user", "movie": "item", "rate": "rating"}
@@ -31,6 +32,24 @@ def movie_summaries(ratings: DataFrame) -> DataFrame:
     )
 
 
+def learn_tastes(ratings: DataFrame, model_path: str) -> None:
+    """Train a model of users' tastes on ``ratings``, and save it in a new folder."""
+    filesystem.require_absent(ratings.sparkSession, model_path)
+    RatingModel.train(_as_model_columns(ratings.select(*_TO_MODEL)), _SCALE).save(model_path)
+
+
+def predict_ratings(pairs: DataFrame, model_path: str) -> DataFrame:
+    """Add to rows of ``uid`` and ``movie`` the rate that a saved model has ``predicted``."""
+    model = RatingModel.load(pairs.sparkSession, model_path)
+    return model.predict(_as_model_columns(pairs)).withColumnsRenamed(_FROM_MODEL)
+
+
+def recommend_movies(ratings: DataFrame, model_path: str, n: int = 10) -> DataFrame:
+    """For each user of a saved model, the best ``n`` movies that are not among ``ratings``."""
+    model = RatingModel.load(ratings.sparkSession, model_path)
+    return recommend(model, _as_model_columns(ratings), n).withColumnsRenamed(_FROM_MODEL)
+
+
 def backtest(
     ratings: DataFrame, model_path: str, one_in: int = 5
 ) -> tuple[DataFrame, float | None]:
@@ -40,21 +59,17 @@ def backtest(
     """
     recency = Scan(LATEST_FIRST, place=position(), n=group_size())
     held_out = (F.col("place") * one_in <= F.col("n")).alias("held_out")
-    marked = over_groups(ratings, ["uid"], recency).select(*_TO_MODEL, held_out)
-    split = materialize(marked.withColumnsRenamed(_TO_MODEL)).rows
+    split = materialize(over_groups(ratings, ["uid"], recency).select(*_TO_MODEL, held_out)).rows
 
-    model = RatingModel.train(split.where("NOT held_out").drop("held_out"), _SCALE).save(model_path)
+    learn_tastes(split.where("NOT held_out"), model_path)
     predictions = materialize(
-        model.predict(split.where("held_out").drop("held_out")),
-        error=F.sqrt(F.avg((F.col("predicted") - F.col("rating")) ** 2)),
+        predict_ratings(split.where("held_out").drop("held_out"), model_path),
+        error=F.sqrt(F.avg((F.col("predicted") - F.col("rate")) ** 2)),
     )
     error = predictions.measures["error"]
     _log.info("root mean squared error on %d held-out ratings: %s", predictions.count, error)
-    return predictions.rows.withColumnsRenamed(_FROM_MODEL), error
+    return predictions.rows, error
 
 
-def recommend_movies(ratings: DataFrame, model_path: str, n: int = 10) -> DataFrame:
-    """Learn from all ratings, save the model, and give each user the best ``n`` unrated movies."""
-    rated = materialize(ratings.select(*_TO_MODEL).withColumnsRenamed(_TO_MODEL))
-    model = RatingModel.train(rated, _SCALE).save(model_path)
-    return recommend(model, rated.rows, n).withColumnsRenamed(_FROM_MODEL)
+def _as_model_columns(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumnsRenamed(_TO_MODEL)

@@ -18,27 +18,47 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the score files in their month folders, and read them through an external table."""
+    """Put the score files in their month folders, and read them through an external table.
+
+    Every line that is not blank gives ``exam_month``, ``student_id``, ``course_id`` and ``score``,
+    with a null for what is missing or unreadable. The other queries use only lines without such a
+    null.
+    """
     lines = read_table(spark, data_dir, "score_lines")
     location = restore_lines(lines, f"{new_folder(spark, 'scores')}/files", ["exam_month"])
     return register_scores(spark, f"{scratch_database(spark, 'school')}.scores", location)
 
 
 def best_score_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each student's best sitting of each course."""
+    """Each student's best sitting of each course.
+
+    For a ``student_id`` and ``course_id`` that is the highest ``score``, with the first
+    ``exam_month`` in which it was reached.
+    """
     return reports.best_sittings(_scores(spark, data_dir))
 
 
 def group_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scores of each student as one ascending list."""
+    """All scores of each student as one ascending list.
+
+    The ``n`` ``scores`` of a ``student_id`` cover every course and sitting, equal ones included.
+    """
     return aggregates.group_values(_scores(spark, data_dir), ["student_id"], "score", "scores")
 
 
 def course_score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every student's rank within each course, by best score."""
+    """Every student's rank within each course, by best score.
+
+    Equal scores share a ``score_rank``. Beside it stand the ``share_at_or_below`` that score among
+    the course's students and the ``course_mean`` of their best scores.
+    """
     return reports.course_ranks(_scores(spark, data_dir))
 
 
 def student_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each student's core courses side by side, and how many of them are missing."""
+    """Each student's core courses side by side, and how many of them are missing.
+
+    ``score_01`` to ``score_03`` are best scores, of which ``n_missing`` are null. ``n_courses`` and
+    ``mean_score`` take in the other courses too.
+    """
     return reports.report_cards(_scores(spark, data_dir))

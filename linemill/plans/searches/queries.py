@@ -22,14 +22,22 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleanse the log into a text folder, and return the lines that it holds."""
+    """Cleanse the log into a text folder, and return the lines that it holds.
+
+    A ``line`` is kept, exactly as it came, if it has six fields once its trailing tabs are ignored.
+    What the fields hold is not looked at. The number of malformed lines is logged.
+    """
     work = new_folder(spark, "clean-searches")
     jobs.clean_log(spark, restore_lines(_lines(spark, data_dir), f"{work}/raw"), f"{work}/clean")
     return text_scan(spark, f"{work}/clean")
 
 
 def searches_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each user's lines into five sorted hash shards, and return what those hold."""
+    """Count each user's lines into five sorted hash shards, and return what those hold.
+
+    ``user_id`` is the second field of any line that has one, however broken the rest is. It comes
+    with its ``n`` lines and the ``shard`` of its UTF-8 hash.
+    """
     work = new_folder(spark, "searches-per-user")
     source = restore_lines(_lines(spark, data_dir), f"{work}/raw")
     jobs.count_searches(spark, source, f"{work}/counts")
@@ -37,43 +45,76 @@ def searches_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleansing counters of each file, which show the collectors that send broken lines."""
+    """The cleansing counters of each file, which show the collectors that send broken lines.
+
+    Each ``file_name`` has its ``total`` lines, divided into ``kept`` and ``malformed`` as
+    ``clean_search_log`` would. Lost lines are malformed.
+    """
     n_fields = len(SEARCH_LAYOUT.fields)
     return records.malformed_count(_lines(spark, data_dir), ["file_name"], n_fields)
 
 
 def distinct_search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log without resent lines: each text once, with its copies and its first id."""
+    """The log without resent lines: each text once, with its copies and its first id.
+
+    The rows are ``line``, ``copies`` and ``first_line_id``. Malformed lines count like any other.
+    """
     return distinct_rows(_lines(spark, data_dir).where("line IS NOT NULL"), ["line"], "line_id")
 
 
 def shard_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly five shards by user divide the log, and the heaviest user of each."""
+    """How unevenly five shards by user divide the log, and the heaviest user of each.
+
+    Each ``shard`` in use has ``n_users``, ``n_lines``, its ``top_user`` with ``top_lines``, and a
+    ``load_ratio`` that is 1 for a fair share of the lines.
+    """
     return reports.shard_loads(_lines(spark, data_dir))
 
 
 def parse_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed searches as typed rows."""
+    """The well-formed searches as typed rows.
+
+    ``SEARCH_LAYOUT`` names the columns that follow ``line_id``. A line needs exactly its six
+    fields, a real time and two integers. Resent lines stay, in this and every report built on it.
+    """
     return typed_searches(_lines(spark, data_dir)).drop("file_name")
 
 
 def search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions, which end after thirty idle minutes."""
+    """Each user's sessions, which end after thirty idle minutes.
+
+    A session has a ``user_id``, ``session_start``, ``session_end``, ``n_searches`` and
+    ``n_queries``, the distinct texts searched for. A pause of just thirty minutes does not end it,
+    nor does midnight.
+    """
     return reports.sessions(parse_searches(spark, data_dir))
 
 
 def top_queries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten queries asked by the most users."""
+    """Each day's ten queries asked by the most users.
+
+    The rows are ``search_date``, ``place``, ``query``, ``n_users`` and ``n_searches``. Outer spaces
+    and ASCII case are ignored, as are blank queries. Ties go to more searches, then to the first by
+    bytes.
+    """
     return reports.top_queries(parse_searches(spark, data_dir))
 
 
 def site_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks, users and result positions for every site."""
+    """Clicks, users and result positions for every site.
+
+    Each ``host`` has ``n_clicks``, ``n_users``, the ``mean_rank`` of the results clicked and a
+    ``top_share``: the part of its clicks that were a first click on a first result.
+    """
     return reports.site_clicks(parse_searches(spark, data_dir))
 
 
 def approx_daily_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's users, and estimate daily and seven-day users from those."""
+    """Store a sketch of each day's users, and estimate daily and seven-day users from those.
+
+    Each ``search_date`` has its exact ``n_searches``. ``users_day`` and ``users_7d``, which takes
+    in the six days before, have a standard error of about 1%.
+    """
     search_date = F.col("search_time").cast("date")
     dated = parse_searches(spark, data_dir).withColumn("search_date", search_date)
     path = f"{new_folder(spark, 'searchers')}/sketches"
@@ -83,5 +124,9 @@ def approx_daily_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_click_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of queries that are linked, through any chain, by clicks on the same pages."""
+    """Clusters of queries that are linked, through any chain, by clicks on the same pages.
+
+    Each non-empty ``query`` comes with its ``cluster``, named after the member that is first by
+    bytes, and that cluster's ``n_queries``.
+    """
     return reports.query_clusters(parse_searches(spark, data_dir))

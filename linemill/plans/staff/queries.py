@@ -11,18 +11,29 @@ from linemill.sources.tables import read_table
 
 
 def salary_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the staff files by salary and age, keeping one person for each pair of the two."""
+    """Sort the staff files by salary and age, keeping one person for each pair of the two.
+
+    ``position`` runs from the highest ``salary`` down, and within one from the lowest ``age`` up.
+    Of people who tie in both, the ``name`` that is first by bytes stays.
+    """
     work = new_folder(spark, "salary-sort")
     source = restore_lines(read_table(spark, data_dir, "salary_lines"), f"{work}/staff")
     return jobs.sort_staff(spark, source, f"{work}/sorted")
 
 
 def salary_full_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort all staff records by salary, age and name, losing none of the ties."""
+    """Sort all staff records by salary, age and name, losing none of the ties.
+
+    ``position`` runs as in ``salary_secondary_sort``. Ties follow ``name``, then ``line_id``.
+    """
     staff = jobs.typed_staff(read_table(spark, data_dir, "salary_lines"))
     return jobs.write_by_salary(staff, f"{new_folder(spark, 'salary-sort')}/sorted", keep_ties=True)
 
 
 def salary_percentiles_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact salary quartiles and the mean salary for every age."""
+    """The exact salary quartiles and the mean salary for every age.
+
+    Each ``age`` has ``n`` people and their ``mean_salary``. ``p25``, ``p50`` and ``p75`` are the
+    lowest salaries that so many percent of them do not exceed.
+    """
     return jobs.salaries_by_age(jobs.typed_staff(read_table(spark, data_dir, "salary_lines")))

@@ -11,6 +11,9 @@ from linemill.operators.aggregates import explode_words, word_count
 from linemill.operators.sharding import hash_shard, route_by_dictionary
 from linemill.operators.skew import lookup_join
 from linemill.scratch import materialize
+from linemill.sources import filesystem
+from linemill.sources.columnar import store
+from linemill.sources.tables import read_lines
 from linemill.sources.text import sorted_shards, text_scan
 
 # The words that have an output shard of their own, unless the caller names others.
@@ -41,6 +44,12 @@ def route_words(
     sorted_shards(routed, target, ["word", "n"], ["word"])
 
 
+def index_words(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Store a line table's word-to-file index, sorted so that a lookup reads little of it."""
+    filesystem.require_absent(spark, target)
+    return store(build_index(read_lines(spark, source)), target, order=["word", "file_name"])
+
+
 def build_index(lines: DataFrame) -> DataFrame:
     """For each word and file: its occurrences, its first line, and in how many files it is."""
     postings = materialize(

@@ -11,13 +11,16 @@ from linemill.operators.sketches import frequent_items
 from linemill.plans.words import jobs
 from linemill.scratch import new_folder
 from linemill.sources.archive import restore_lines
-from linemill.sources.columnar import store
-from linemill.sources.tables import read_table
+from linemill.sources.tables import read_table, table_path
 from linemill.sources.text import read_counts
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the '#'-separated tags into three sorted hash shards, and return what those hold."""
+    """Count the '#'-separated tags into three sorted hash shards, and return what those hold.
+
+    Each ``word`` comes with its count ``n`` and the ``shard`` of its UTF-8 hash. An empty line, and
+    an empty piece anywhere but at the end of a line, count as the empty word.
+    """
     work = new_folder(spark, "word-count")
     source = restore_lines(read_table(spark, data_dir, "tag_lines"), f"{work}/tags")
     jobs.count_words(spark, source, f"{work}/counts")
@@ -25,7 +28,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count words into the shards that a dictionary names, with one more for all other words."""
+    """Count words into the shards that a dictionary names, with one more for all other words.
+
+    Lines are split at spaces only. Each ``word`` comes with its count ``n`` and its ``shard``: 0 to
+    3 for the words of ``DEFAULT_ROUTES`` and 4 for the rest.
+    """
     work = new_folder(spark, "routed-word-count")
     source = restore_lines(read_table(spark, data_dir, "text_lines"), f"{work}/text")
     jobs.route_words(spark, source, f"{work}/counts", default_shard=len(jobs.DEFAULT_ROUTES))
@@ -33,19 +40,31 @@ def routed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split tag lines into numbered words with a Python record function."""
+    """Split tag lines into numbered words with a Python record function.
+
+    The rows are ``line_id``, ``position`` from 1 and ``word``, for the very words that
+    ``word_count`` counts. It shows how to plug in logic that Spark's own functions cannot state.
+    """
     lines = read_table(spark, data_dir, "tag_lines").select("line_id", "line")
     schema = "line_id bigint, position int, word string"
     return user_code.map_records(lines, jobs.numbered_tags, schema)
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a word-to-file index, sorted so that a lookup reads only a small part of it."""
-    index = jobs.build_index(read_table(spark, data_dir, "text_lines"))
-    return store(index, f"{new_folder(spark, 'index')}/words", order=["word", "file_name"])
+    """Store a word-to-file index, sorted so that a lookup reads only a small part of it.
+
+    For each non-empty ``word`` and ``file_name`` it holds how often the word is there (``n``), the
+    ``first_line_id`` with it, and in how many files the word is in all (``n_files``).
+    """
+    target = f"{new_folder(spark, 'index')}/words"
+    return jobs.index_words(spark, table_path(data_dir, "text_lines"), target)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags with at least 0.2% of all occurrences, found without shuffling the vocabulary."""
+    """The tags with at least 0.2% of all occurrences, found without shuffling the vocabulary.
+
+    Such tags would overload a shard. Each ``word`` has an ``n_estimate`` that is off by less than
+    0.1% of the exact ``n_total``. Tags between 0.1% and 0.2% may be listed too.
+    """
     words = explode_words(read_table(spark, data_dir, "tag_lines")).where(F.col("word") != "")
     return frequent_items(words, "word", share=0.002, tolerance=0.001)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -12,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linemill.session import broadcast_limit
+from linemill.session import broadcast_limit, shuffle_tasks
 from linemill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _WORD = 8
+_MIN_TASK_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,12 @@ class Materialized:
         """Whether the measured size is within the session's broadcast threshold."""
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def tasks(self) -> int:
+        """How many of the session's shuffle tasks the rows are worth."""
+        worth = max(math.ceil(self.n_bytes / _MIN_TASK_BYTES), 1)
+        return min(worth, shuffle_tasks(self.rows.sparkSession))
+
     def renamed(self, *columns: str) -> Materialized:
         """The same rows under other column names."""
         return replace(self, rows=self.rows.toDF(*columns))
@@ -46,11 +55,16 @@ def shared_folder(spark: SparkSession) -> str:
     visible to the other machines, so there the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    current, configured = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured:
+        if current is None or not filesystem.is_below(spark, current, configured):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="linemill-"))
+        own = f"file:{tempfile.mkdtemp(prefix='linemill-')}/scratch"
+        filesystem.make_temporary_folder(spark, own)
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -77,6 +91,18 @@ def materialize(rows: DataFrame | Materialized, **measures: Column) -> Materiali
     return Materialized(saved, observed.pop("_count"), observed.pop("_bytes") or 0, observed)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors, partitioned as they are, for the length of a ``with`` block.
+
+    This only saves time: a partition that is lost with its executor is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """About the memory that a row takes: a word for each value, plus its variable-length part."""
     variable = (_variable_bytes(rows[i], field.dataType) for i, field in enumerate(rows.schema))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linemill.operators.ranking import number_rows
 from linemill.session import shuffle_tasks
 from linemill.sources import filesystem
-from linemill.sources.text import scan_with_offsets, text_sink
+from linemill.sources.text import read_text, scan_with_offsets, text_sink
 
 # A restored file is the folder "restored=x<hex of its name>". Hex makes any name a legal one.
 _RESTORED = "restored"
@@ -34,6 +34,12 @@ def file_name(spark: SparkSession, folder: str) -> Column:
     )
 
 
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``line`` of every line below ``folder``."""
+    name = file_name(spark, folder).alias("file_name")
+    return read_text(spark, folder).select(name, F.col("value").alias("line"))
+
+
 def archive_lines(spark: SparkSession, folder: str, first_id: int = 1) -> DataFrame:
     """The files below ``folder`` as a line table, with ids counting up from ``first_id``."""
     lines = scan_with_offsets(spark, folder, file_name(spark, folder))

@@ -19,6 +19,9 @@ from linemill.sources import filesystem
 # For catalog tables Spark honours this only as a session setting, not as a write option.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
+# So many files for each task, or for each partition and bucket, are not yet too small.
+_FEW_FILES = 8
+
 
 class Buckets(NamedTuple):
     """Files hash-assigned by ``key``, so that equal keys have the same bucket number."""
@@ -122,7 +125,8 @@ def dynamic_partition_insert(rows: DataFrame, table: str, overwrite: bool = Fals
 def load_partition(rows: DataFrame, table: str, partition: Mapping[str, Any]) -> None:
     """Append rows that lack the partition columns to one fixed partition."""
     fixed = rows.withColumns({column: F.lit(value) for column, value in partition.items()})
-    dynamic_partition_insert(fixed.select(*rows.sparkSession.table(table).columns), table)
+    complete = fixed.select(*rows.sparkSession.table(table).columns)
+    _arranged(complete, table, one_partition=True).write.insertInto(table)
 
 
 def save_table(rows: DataFrame, table: str, storage: Storage = PARQUET) -> DataFrame:
@@ -182,7 +186,7 @@ def bucket_sizes(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).groupBy(*places).agg(F.count("*").alias("n_rows"), keys)
 
 
-def parameterized_query(spark: SparkSession, sql: str, **parameters: Any) -> DataFrame:
+def parameterized_query(spark: SparkSession, sql: str, /, **parameters: Any) -> DataFrame:
     """Run SQL with ``:name`` markers. Values are bound, never pasted in, so they are only data.
 
     A table name is passed through ``IDENTIFIER(:name)``.
@@ -190,21 +194,25 @@ def parameterized_query(spark: SparkSession, sql: str, **parameters: Any) -> Dat
     return spark.sql(sql, args=parameters)
 
 
-def _arranged(rows: DataFrame, table: str) -> DataFrame:
+def _arranged(rows: DataFrame, table: str, one_partition: bool = False) -> DataFrame:
     """Cast to the table's columns, and gather the rows of each partition and bucket.
 
-    Otherwise every task would write a sliver of every partition. A rebalance, unlike a
-    repartition, still spreads a large partition or bucket over many tasks.
+    Otherwise every task would write a sliver of every partition. Rows that go to only a few files
+    anyway are not shuffled at all. A large partition or bucket is dealt out to several writers,
+    and a rebalance, unlike a repartition, splits it further as it grows.
     """
     spark = rows.sparkSession
     target = spark.table(table).schema
     typed = rows.toDF(*target.names).select(*(F.col(f.name).cast(f.dataType) for f in target))
     described = _description(spark, table)
-    files_by = described.get("partition_columns", [])
+    partitions = [] if one_partition else described.get("partition_columns", [])
+    buckets = described.get("num_buckets", 1)
+    if not partitions and buckets <= _FEW_FILES:
+        return typed
+    files = {"_writer": F.pmod(F.spark_partition_id(), F.lit(_FEW_FILES))}
     if keys := described.get("bucket_columns"):
-        typed = typed.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(described["num_buckets"])))
-        files_by.append("_bucket")
-    return typed.hint("rebalance", *files_by).drop("_bucket") if files_by else typed
+        files["_bucket"] = F.pmod(F.hash(*keys), F.lit(buckets))
+    return typed.withColumns(files).hint("rebalance", *partitions, *files).drop(*files)
 
 
 def _description(spark: SparkSession, table: str) -> dict[str, Any]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators import cells
@@ -46,11 +46,13 @@ class CellTable:
         """Merge writes that are known to be valid."""
         self._cells.merge(self._as_batch(writes, self._cells.next_batch()))
 
-    def put(self, puts: DataFrame) -> None:
-        """Merge the valid puts and set the others aside."""
+    def put(self, puts: DataFrame) -> int:
+        """Merge the valid puts, set the others aside, and return how many distinct ones were."""
         accepted, rejected = cells.check_puts(puts, self.families)
-        self._rejected.merge(rejected.distinct())
+        set_aside = Observation()
+        self._rejected.merge(rejected.distinct().observe(set_aside, F.count("*").alias("n")))
         self.load(accepted)
+        return set_aside.get["n"]
 
     def put_stream_batch(self, puts: DataFrame, batch: int) -> None:
         """``put`` for the batch of a stream, which may be repeated after a restart."""
@@ -59,14 +61,18 @@ class CellTable:
         first = self._cells.reserve_for_stream()
         self._cells.merge(self._as_batch(accepted, first), first + batch)
 
-    def scan(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Every kept version."""
         return self._cells.read().select(*WRITE)
 
+    def get(self, requests: DataFrame) -> DataFrame:
+        """The answers to read requests, as ``cells_get`` describes them."""
+        return cells.cells_get(self.read(), requests, self.families)
+
     def newest(self, columns: Sequence[str], versions: int = 1) -> DataFrame:
         """Up to ``versions`` versions of the columns in every row, numbered in ``version``."""
         limits = {family: min(versions, kept) for family, kept in self.families.items()}
-        return cells.newest_versions(self.scan().where(cells.in_columns(columns)), limits)
+        return cells.newest_versions(self.read().where(cells.in_columns(columns)), limits)
 
     def rejected(self) -> DataFrame:
         """Every distinct put that was refused, with its ``reason``."""
@@ -75,6 +81,11 @@ class CellTable:
     def compact(self) -> None:
         """Rewrite the table without its superseded versions, so that reading is a plain scan."""
         self._cells.compact()
+        self._rejected.compact()
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that may be removed once earlier readers are done."""
+        return self._cells.obsolete_folders() + self._rejected.obsolete_folders()
 
     def _as_batch(self, writes: DataFrame, generation: int) -> DataFrame:
         kept = cells.kept_versions(writes.select(*WRITE), self.families)
@@ -93,5 +104,5 @@ def store_cells(writes: DataFrame, path: str) -> DataFrame:
 def scan_cells(spark: SparkSession, path: str) -> DataFrame:
     """The writes at ``path``, which holds either a ``CellTable`` or plain Parquet."""
     if filesystem.exists(spark, f"{path}/{_FAMILIES_FILE}"):
-        return CellTable(spark, path).scan()
+        return CellTable(spark, path).read()
     return spark.read.schema(CELL_SCHEMA).parquet(path).select(*WRITE)

@@ -24,6 +24,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def is_below(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` lies inside ``folder``, however each of them is written."""
+    return qualified(spark, path).startswith(qualified(spark, folder).rstrip("/") + "/")
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """How ``path`` appears within the URI of a file below it: escaped, and without the scheme."""
     system, location = _resolve(spark, path)
@@ -37,6 +42,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote the folder ``path`` has finished."""
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under ``path``."""
     system, location = _resolve(spark, path)

@@ -16,19 +16,24 @@ from linemill.sources import filesystem
 
 Combine = Callable[[DataFrame], DataFrame]
 
-# Stored rows are rewritten once the newer rows have reached this share of their size.
-REWRITE_SHARE = 0.25
+# Folders are combined once they are together this many times the size of the largest of them. A
+# row is then rewritten only as often as the table grows by this factor.
+GROWTH = 4
 
 _FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-[0-9a-f]+")
 
 
-class _Run(NamedTuple):
-    """A folder with the combined rows of consecutive batches."""
+class _Folder(NamedTuple):
+    """A folder with the combined rows of the batches ``first`` to ``last``."""
 
     first: int
     last: int
     path: str
 
+    @property
+    def precedence(self) -> tuple[int, int]:
+        return self.last, -self.first
+
 
 class MergeTable:
     """The result of ``combine`` over all batches merged so far.
@@ -39,8 +44,9 @@ class MergeTable:
 
     Nothing is changed in place. Each write goes to a new folder, named for the batches it covers,
     and counts only once Spark has marked it complete. A stopped merge therefore leaves the table as
-    it was. A batch that is small next to the table waits in a folder of its own and is combined on
-    reading, so the cost of merging follows the size of the batches and not that of the table.
+    it was. Readers see a batch at once, because reading combines the folders. Folders are rewritten
+    only when several of about the same size have gathered, so the cost of merging follows the size
+    of the batches and not that of the table.
 
     There may be one writer at a time, and any number of readers.
     """
@@ -51,25 +57,25 @@ class MergeTable:
         path: str,
         schema: str,
         combine: Combine,
-        folders: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ):
         self.spark, self.path = spark, path
         self._schema = T.StructType.fromDDL(schema)
-        self._combine, self._folders = combine, list(folders)
+        self._combine, self._partition_by = combine, list(partition_by)
         self._stream_file = f"{path}/_stream.json"
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        runs = self._current_runs()
-        if not runs:
+        folders = self._current_folders()
+        if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self.spark.range(0).select(*nulls)
-        return self._scan(runs) if len(runs) == 1 else self._combined(runs)
+        return self._scan(folders) if len(folders) == 1 else self._combined(folders)
 
     def next_batch(self) -> int:
         """The number after that of the last batch merged."""
-        runs = self._current_runs()
-        return runs[0].last + 1 if runs else 0
+        folders = self._current_folders()
+        return folders[0].last + 1 if folders else 0
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
         """Merge a batch. One whose ``batch`` number has been merged already is ignored."""
@@ -80,11 +86,11 @@ class MergeTable:
         elif batch < self.next_batch():
             return
         self._write(rows, batch, batch)
-        self._rewrite(self._runs_due())
+        self._rewrite(self._folders_due())
 
     def compact(self) -> None:
         """Combine everything now, so that reading is a plain scan."""
-        self._rewrite(self._current_runs())
+        self._rewrite(self._current_folders())
 
     def reserve_for_stream(self) -> int:
         """Hand the table over to a stream, and return the number that its first batch takes."""
@@ -93,47 +99,57 @@ class MergeTable:
         return filesystem.read_json(self.spark, self._stream_file)["first_batch"]
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned folders, which may be removed once earlier readers are done."""
-        current, merged = self._current_runs(), self.next_batch()
-        return [run.path for run in self._all_runs() if run not in current and run.last < merged]
-
-    def _all_runs(self) -> list[_Run]:
+        """Superseded and abandoned folders, which may be removed once earlier readers are done.
+
+        It is safe to ask while a merge runs. Whatever that writes has later batches than the newest
+        complete folder, or reaches further back from the same batch.
+        """
+        listed = self._all_folders()
+        current = self._complete_cover(listed)
+        if not current:
+            return []
+        passed = (folder for folder in listed if folder.precedence <= current[0].precedence)
+        return [folder.path for folder in passed if folder not in current]
+
+    def _all_folders(self) -> list[_Folder]:
         names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-        return [_Run(int(m[1]), int(m[2]), f"{self.path}/{m[0]}") for m in names if m]
+        return [_Folder(int(m[1]), int(m[2]), f"{self.path}/{m[0]}") for m in names if m]
+
+    def _current_folders(self) -> list[_Folder]:
+        return self._complete_cover(self._all_folders())
 
-    def _current_runs(self) -> list[_Run]:
+    def _complete_cover(self, folders: Sequence[_Folder]) -> list[_Folder]:
         """The widest complete folders that cover each batch once, newest first."""
-        current: list[_Run] = []
-        for run in sorted(self._all_runs(), key=lambda run: (-run.last, run.first)):
-            covered = current and run.last >= current[-1].first
-            marker = f"{run.path}/{filesystem.SUCCESS_MARKER}"
-            if not covered and filesystem.exists(self.spark, marker):
-                current.append(run)
-        return current
-
-    def _runs_due(self) -> list[_Run]:
-        due, newer_bytes = [], 0
-        for run in self._current_runs():
-            size = filesystem.total_bytes(self.spark, run.path)
-            if due and newer_bytes < REWRITE_SHARE * size:
-                break
-            due.append(run)
-            newer_bytes += size
-        return due
-
-    def _rewrite(self, runs: Sequence[_Run]) -> None:
-        if len(runs) > 1:
-            self._write(self._combined(runs), runs[-1].first, runs[0].last)
+        cover: list[_Folder] = []
+        for folder in sorted(folders, key=lambda folder: folder.precedence, reverse=True):
+            is_covered = cover and folder.last >= cover[-1].first
+            if not is_covered and filesystem.is_complete(self.spark, folder.path):
+                cover.append(folder)
+        return cover
+
+    def _folders_due(self) -> list[_Folder]:
+        """As many of the newest folders as make up ``GROWTH`` times the largest among them."""
+        folders = self._current_folders()
+        if len(folders) < GROWTH:
+            return []
+        sizes = [filesystem.total_bytes(self.spark, folder.path) for folder in folders]
+        while sizes and sum(sizes) < GROWTH * max(sizes):
+            sizes.pop()
+        return folders[: len(sizes)]
+
+    def _rewrite(self, folders: Sequence[_Folder]) -> None:
+        if len(folders) > 1:
+            self._write(self._combined(folders), folders[-1].first, folders[0].last)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        folder = f"{self.path}/batches-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*self._schema.names).write.partitionBy(*self._folders).parquet(folder)
-        if not filesystem.exists(self.spark, f"{folder}/{filesystem.SUCCESS_MARKER}"):
+        path = f"{self.path}/batches-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*self._schema.names).write.partitionBy(*self._partition_by).parquet(path)
+        if not filesystem.is_complete(self.spark, path):
             raise RuntimeError("merge tables need success markers, which this session turns off")
 
-    def _combined(self, runs: Sequence[_Run]) -> DataFrame:
-        return self._combine(self._scan(runs)).select(*self._schema.names)
+    def _combined(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._combine(self._scan(folders)).select(*self._schema.names)
 
-    def _scan(self, runs: Sequence[_Run]) -> DataFrame:
-        scans = (self.spark.read.schema(self._schema).parquet(run.path) for run in runs)
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        scans = (self.spark.read.schema(self._schema).parquet(folder.path) for folder in folders)
         return reduce(DataFrame.unionByName, scans).select(*self._schema.names)

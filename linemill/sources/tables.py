@@ -11,6 +11,9 @@ LINE_SCHEMA = "line_id bigint, file_name string, line string"
 # A wide-column table has one row for each write.
 CELL_SCHEMA = "row_key string, family string, qualifier string, ts bigint, seq bigint, value binary"
 
+# A request to read a row of such a table. A null family or qualifier stands for any.
+REQUEST_SCHEMA = "get_id bigint, row_key string, family string, qualifier string, versions int"
+
 SCHEMAS = {
     "order_log": LINE_SCHEMA,
     "search_log": LINE_SCHEMA,
@@ -21,7 +24,7 @@ SCHEMAS = {
     "score_lines": f"{LINE_SCHEMA}, exam_month string",
     "cell_store": CELL_SCHEMA,
     "cell_puts": CELL_SCHEMA,
-    "cell_gets": "get_id bigint, row_key string, family string, qualifier string, versions int",
+    "cell_gets": REQUEST_SCHEMA,
     "cell_families": "family string, max_versions int",
 }
 
@@ -31,6 +34,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the line table at ``path``."""
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table. Its declared schema saves a job to infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -21,13 +21,19 @@ from linemill.sources import filesystem
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
+def read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Spark's text reader over all files below ``path``, whatever their subfolders are called."""
+    with quick_listing(spark):
+        return spark.read.text(path, recursiveFileLookup=True, **options)
+
+
 def text_scan(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
     """One ``line`` for each line of a file, or of all files below a folder, without line ends.
 
     ``with_ids`` adds a ``line_id`` that tells equal lines apart within one job, so that a sort can
     spread them over its tasks.
     """
-    lines = _read_text(spark, path).toDF("line")
+    lines = read_text(spark, path).toDF("line")
     return lines.withColumn("line_id", F.monotonically_increasing_id()) if with_ids else lines
 
 
@@ -37,7 +43,7 @@ def scan_with_offsets(spark: SparkSession, path: str, file: Column | None = None
     Lines end in LF or CRLF. A byte-order mark is not counted. ``file`` defaults to the full path;
     physical files for which it gives one value count as the parts, in name order, of one file.
     """
-    raw = _read_text(spark, path, lineSep="\n").select(
+    raw = read_text(spark, path, lineSep="\n").select(
         (F.col("_metadata.file_path") if file is None else file).alias("file"),
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -138,8 +144,3 @@ def compact_files(
     files = max(min_files, math.ceil(filesystem.total_bytes(spark, source) / file_bytes))
     text_sink(text_scan(spark, source).coalesce(files), target, ["line"])
     return text_scan(spark, target)
-
-
-def _read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    with quick_listing(spark):
-        return spark.read.text(path, recursiveFileLookup=True, **options)

@@ -104,7 +104,7 @@ def apply_cell_puts(puts: DataFrame, target: str, every: str | None = None) -> D
     """Apply puts to the existing ``CellTable`` at ``target``, which sets invalid ones aside."""
     table = CellTable(puts.sparkSession, target)
     run_streams(batch_sink(puts, target, table.put_stream_batch), every=every)
-    return table.scan()
+    return table.read()
 
 
 def _maintain(

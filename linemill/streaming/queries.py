@@ -17,41 +17,67 @@ def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_clean_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleanse search-log files as they arrive, delivering each good line exactly once."""
+    """Cleanse search-log files as they arrive, delivering each good line exactly once.
+
+    The lines of ``clean_search_log`` come with their ``line_id``. Malformed ones are stored apart
+    and counted.
+    """
     lines = _lines(spark, data_dir, "search_log")
     return jobs.clean_searches(lines, new_folder(spark, "clean-searches"))
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep tag counts current as files arrive."""
+    """Keep tag counts current as files arrive.
+
+    Once the stream has caught up, each ``word`` has the ``n`` of ``word_count``.
+    """
     return jobs.count_words(_lines(spark, data_dir, "tag_lines"), new_folder(spark, "word-counts"))
 
 
 def stream_hourly_user_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user's searches per hour of event time current, despite late lines."""
+    """Keep each user's searches per hour of event time current, despite late lines.
+
+    The rows are ``user_id``, ``hour_start`` and ``n``. No hour is ever closed, so no line is too
+    late.
+    """
     lines = _lines(spark, data_dir, "search_log")
     return jobs.count_hourly_searches(lines, new_folder(spark, "hourly-searches"))
 
 
 def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep users' sessions current, extending and merging them when late lines arrive."""
+    """Keep users' sessions current, extending and merging them when late lines arrive.
+
+    Once the stream has caught up, they are those of ``search_sessions``, without ``n_queries``.
+    """
     return jobs.track_sessions(_lines(spark, data_dir, "search_log"), new_folder(spark, "sessions"))
 
 
 def stream_top_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user's two dearest orders of every month current as files arrive."""
+    """Keep each user's two dearest orders of every month current as files arrive.
+
+    The rows are those of ``top_orders_per_user_month`` with each order's ``line_id``; of equal
+    totals the lower one is first.
+    """
     lines = _lines(spark, data_dir, "order_log")
     return jobs.track_top_orders(lines, new_folder(spark, "top-orders"))
 
 
 def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and de-duplicate arriving ratings into a table partitioned by year."""
+    """Validate and de-duplicate arriving ratings into a table partitioned by year.
+
+    Each valid ``uid``, ``movie``, ``rate`` and ``time_stamp`` is stored once, under the ``year`` of
+    the stamp read as seconds. All other lines go to a quarantine folder.
+    """
     lines, cores = _lines(spark, data_dir, "rating_json"), spark.sparkContext.defaultParallelism
     return jobs.ingest_ratings(lines, new_folder(spark, "ratings"), state_tasks=cores)
 
 
 def stream_cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply arriving puts to the cart table, within each family's version limit."""
+    """Apply arriving puts to the cart table, within each family's version limit.
+
+    The table ends up as ``cells_put`` and then ``cells_retain`` would leave it, however the puts
+    fall into batches.
+    """
     families = declared_families(read_table(spark, data_dir, "cell_families"))
     table = CellTable.create(spark, new_folder(spark, "carts"), families)
     table.load(read_table(spark, data_dir, "cell_store"))

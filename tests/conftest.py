@@ -11,19 +11,29 @@ from pyspark.sql import SparkSession
 
 from linemill.operators.skew import MIN_SLICE_ROWS_SETTING
 from linemill.session import build_session, session_settings
+from tests.event_log import EventLog
 from tests.odd_tables import odd_tables, write_tables
 
+_FOR_MANY_SMALL_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # A task that fails is tried once more, as it would be on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, which shows any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
+        **EventLog.settings(tmp_path_factory.mktemp("events")),
+        **_FOR_MANY_SMALL_JOBS,
     }
     session = build_session("linemill-tests", settings)
     session.sparkContext.setLogLevel("OFF")

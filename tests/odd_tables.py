@@ -106,10 +106,11 @@ COLUMNS = [("col1", "oid"), ("col1", "status"), ("col2", "proid"), ("col2", "qty
 ODD_COLUMNS = [("col2", "note"), ("col2", "oid"), ("col1", ""), ("col1", "*"), ("col3", "oid")]
 
 
-def write_tables(folder: Path, tables: dict[str, Iterable[Sequence]]) -> Path:
+def write_tables(folder: Path, tables: dict[str, Iterable[Sequence]], **options) -> Path:
     """Write every input table, with no rows unless ``tables`` has some for it."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), table_path(str(folder), name))
+        rows = arrow_table(tables.get(name, []), schema)
+        pq.write_table(rows, table_path(str(folder), name), **options)
     return folder
 
 

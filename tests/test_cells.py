@@ -52,8 +52,8 @@ def test_each_family_keeps_its_versions_in_its_own_folders(table, writes):
     history = [("r", column, ts, "v") for column in ("col1:a", "col2:b") for ts in (4, 1, 3, 2)]
     table.put(writes(*history))
     kept = [("col1", 4), ("col1", 3), ("col1", 2), ("col2", 4)]
-    assert_same_rows(table.scan().select("family", "ts"), kept)
-    folders = {file.split("/")[-2] for file in table.scan().inputFiles()}
+    assert_same_rows(table.read().select("family", "ts"), kept)
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
     assert folders == {"family=col1", "family=col2"}
 
 
@@ -61,7 +61,7 @@ def test_a_later_put_beats_an_earlier_one_whatever_its_seq(table, writes):
     table.load(writes(("r", "col1:a", 1, "loaded"), first_seq=900))
     table.put(writes(("r", "col1:a", 1, "first put"), first_seq=500))
     table.put(writes(("r", "col1:a", 1, "overwritten"), ("r", "col1:a", 1, "last")))
-    assert tuples(table.scan().select("seq", "value")) == [(1, b"last")]
+    assert tuples(table.read().select("seq", "value")) == [(1, b"last")]
 
 
 def test_invalid_puts_are_set_aside_with_their_reason(spark, table, writes, tmp_path):
@@ -74,7 +74,7 @@ def test_invalid_puts_are_set_aside_with_their_reason(spark, table, writes, tmp_
     reasons = [(1, "null_field"), (2, "empty_row_key"), (3, "undeclared_family")]
     table.put(puts)
     assert_same_rows(table.rejected().select("seq", "reason"), reasons)
-    assert table.scan().count() == 1
+    assert table.read().count() == 1
 
     assert jobs.apply_puts(writes(), puts, FAMILIES, str(tmp_path / "history")).count() == 1
     aside = spark.read.parquet(str(tmp_path / "history" / "rejected"))

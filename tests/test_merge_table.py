@@ -41,6 +41,10 @@ def test_a_stopped_merge_leaves_the_table_as_it_was_and_can_be_resumed(table, ba
 
     table.merge(batch("b"))
     assert_same_rows(table.read(), [("a", 1), ("b", 1)])
+
+    # Only a later batch shows that nothing is writing to that folder any more.
+    assert not any(folder.endswith("dead") for folder in table.obsolete_folders())
+    table.merge(batch("c"))
     assert any(folder.endswith("dead") for folder in table.obsolete_folders())
 
 
@@ -61,6 +65,25 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, table, batch):
     assert current.isdisjoint(Path(folder).name for folder in table.obsolete_folders())
 
 
+def test_folders_stay_few_and_rows_are_seldom_rewritten(spark, table):
+    for number in range(10):
+        ids = spark.range(3_000 * number, 3_000 * (number + 1), numPartitions=1)
+        table.merge(ids.selectExpr("sha1(string(id)) AS word", "1L AS n"))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
+    written = sum(spark.read.parquet(str(folder)).count() for folder in Path(table.path).iterdir())
+    assert table.read().count() == 30_000
+    assert 30_000 < written <= 60_000
+
+
+def test_a_folder_that_is_being_written_is_not_obsolete(table, batch):
+    table.merge(batch("a"))
+    table.merge(batch("b"))
+    # Made up to look like a rewrite and a batch that are still under way.
+    under_way = ["batches-00000000-00000001-aaaa", "batches-00000002-00000002-bbbb"]
+    text_folder(Path(table.path), {f"{name}/part-00000.parquet": "half" for name in under_way})
+    assert table.obsolete_folders() == []
+
+
 def test_a_stream_continues_the_numbering_and_then_owns_the_table(table, batch):
     table.merge(batch("a"))
     table.merge(batch("a"), table.reserve_for_stream())

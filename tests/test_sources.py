@@ -136,6 +136,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in lineage
 
 
+def test_the_setting_outranks_a_folder_that_was_chosen_earlier(spark, tmp_path, monkeypatch):
+    shared_folder(spark)
+    monkeypatch.setattr(spark.conf, "get", {CHECKPOINT_SETTING: str(tmp_path)}.get)
+    chosen = shared_folder(spark)
+    assert chosen.startswith(f"file:{tmp_path}/")
+    assert shared_folder(spark) == chosen
+
+
+def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(spark)
+
+
 @pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("64MB", 64 << 20), ("1g", 1 << 30)])
 def test_settings_are_read_and_then_restored(spark, setting, limit):
     before = broadcast_limit(spark)

@@ -118,5 +118,5 @@ def test_streamed_puts_beat_stored_writes_and_compete_by_seq(spark, deliver, tar
     table.load(spark.createDataFrame(arrow_table([put(900)], CELL_SCHEMA)))
     assert deliver("cell-puts", [put(20), put(21, "unknown")], CELL_SCHEMA) == 0
     assert deliver("cell-puts", [put(10)], CELL_SCHEMA) == 0
-    assert tuples(table.scan()) == [put(20)]
+    assert tuples(table.read()) == [put(20)]
     assert tuples(table.rejected()) == [(*put(21, "unknown"), "undeclared_family")]
