@@ -35,6 +35,8 @@ def add_commands(commands: Commands) -> None:
     command = commands.add("copy-cells", _copy, source=_ANY_CELLS, table=_TABLE)
     command.add_argument("columns", nargs="+", metavar="FAMILY:QUALIFIER")
 
+    commands.add("diff-cells", _diff, old=_ANY_CELLS, new=_ANY_CELLS, target=NEW_FOLDER)
+
     requests = f"Parquet files of ({REQUEST_SCHEMA})"
     commands.add("get-cells", _get, table=_TABLE, requests=requests, target=NEW_FOLDER)
 
@@ -68,6 +70,11 @@ def _copy(spark: SparkSession, source: str, table: str, columns: Sequence[str])
     _put_and_report(cells.cells_copy(scan_cells(spark, source), columns), table)
 
 
+def _diff(spark: SparkSession, old: str, new: str, target: str) -> None:
+    """Store the cells whose current value differs between two tables, as to verify a copy."""
+    store(cells.cells_diff(scan_cells(spark, old), scan_cells(spark, new)), target)
+
+
 def _get(spark: SparkSession, table: str, requests: str, target: str) -> None:
     """Answer a folder of read requests, and store the answers as Parquet."""
     store(CellTable(spark, table).get(spark.read.schema(REQUEST_SCHEMA).parquet(requests)), target)

@@ -14,6 +14,8 @@ from linemill.scratch import Materialized, materialize
 # Baskets up to this size are always narrow.
 NARROW_BASKET = 32
 
+_PAIR = ["item_a", "item_b"]
+
 
 def item_pairs(
     rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int = 2
@@ -29,35 +31,12 @@ def item_pairs(
     items = _basket_items(rows, basket, item)
     sizes = materialize(items.rows.groupBy("basket").count(), widest=F.max("count"))
     wide = _wide_baskets(sizes)
-    if wide is None:
-        marked = items.rows.withColumn("wide_id", F.lit(None).cast("long"))
-    else:
-        marked = lookup_join(items, wide, ["basket"], "left")
-
-    profiles = materialize(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list("wide_id")).alias("wide"))
-        .where(F.col("n") >= min_baskets)
-    )
-    narrow = marked.where(F.isnull("wide_id")).groupBy("basket").agg(_sorted_items().alias("items"))
-    candidates = _pairs(narrow, "items", "item_a", "item_b").select(
-        "item_a", "item_b", F.lit(1).alias("n")
-    )
-    if wide is not None:
-        shared = _pairs_in_two_wide_baskets(profiles.rows)
-        candidates = candidates.union(shared.withColumn("n", F.lit(0)))
-    pairs = candidates.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_narrow"))
+    counted = _narrow_pairs(items.rows) if wide is None else _mixed_pairs(items, wide)
 
-    for side in "ab":
-        profile = profiles.renamed(f"item_{side}", f"n_{side}", f"wide_{side}")
-        pairs = lookup_join(pairs, profile, [f"item_{side}"])
-    n_both = F.col("n_narrow") + F.size(F.array_intersect("wide_a", "wide_b"))
+    holders = items.rows.groupBy("item").count().where(F.col("count") >= min_baskets)
+    pairs = _describe_items(counted.where(F.col("n_both") >= min_baskets), holders, "n", "inner")
     lift = F.col("n_both") * float(sizes.count) / (F.col("n_a").cast("double") * F.col("n_b"))
-    return (
-        pairs.select("item_a", "item_b", n_both.alias("n_both"), "n_a", "n_b")
-        .where(F.col("n_both") >= min_baskets)
-        .withColumn("lift", lift)
-    )
+    return pairs.select(*_PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
 def frequent_sets(
@@ -77,14 +56,8 @@ def frequent_sets(
         items.rows.groupBy("item").agg(F.count("*").alias("n_baskets")).where(is_frequent)
     )
     found = [singles.rows.select(F.array("item").alias("items"), "n_baskets")]
-    baskets = (
-        lookup_join(items, singles, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(_sorted_items().alias("rest"))
-        .where(F.size("rest") > 1)
-        .groupBy("rest")
-        .agg(F.count("*").alias("copies"))
-    )
+    contents = _contents(lookup_join(items, singles, ["item"], "left_semi"))
+    baskets = contents.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("copies"))
     # A row of "growing" is a frequent set within a basket, and the later items that could join it.
     growing = _extend(baskets.withColumn("items", F.slice("rest", 1, 0)))
     while True:
@@ -104,8 +77,12 @@ def _basket_items(rows: DataFrame, basket: Sequence[str], item: str) -> Material
     return materialize(items.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")))
 
 
-def _sorted_items() -> Column:
-    return F.sort_array(F.collect_list("item"))
+def _contents(items: DataFrame) -> DataFrame:
+    """The sorted ``items`` of each basket that has several. No basket may be too wide for a row."""
+    # Collecting sorts the rows by their group, which is much faster with a number to go by.
+    baskets = items.groupBy(F.xxhash64("basket"), "basket")
+    contents = baskets.agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return contents.select("items").where(F.size("items") > 1)
 
 
 def _after(values: str, index: str) -> Column:
@@ -143,9 +120,43 @@ def _wide_baskets(sizes: Materialized) -> Materialized | None:
     return None
 
 
-def _pairs_in_two_wide_baskets(profiles: DataFrame) -> DataFrame:
+def _narrow_pairs(items: DataFrame) -> DataFrame:
+    """Each pair with the ``n_both`` baskets that hold it, where all baskets are narrow."""
+    pairs = _pairs(_contents(items), "items", *_PAIR)
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("n_both"))
+
+
+def _mixed_pairs(items: Materialized, wide: Materialized) -> DataFrame:
+    """Each pair with its ``n_both``, except those that occur only once and in a wide basket."""
+    marked = lookup_join(items, wide, ["basket"], "left")
+    in_wide = marked.where(F.isnotnull("wide_id")).groupBy("item")
+    lists = materialize(in_wide.agg(F.sort_array(F.collect_list("wide_id")).alias("wide")))
+    candidates = (
+        _pairs(_contents(marked.where(F.isnull("wide_id"))), "items", *_PAIR)
+        .select(*_PAIR, F.lit(1).alias("n"))
+        .union(_pairs_in_two_wide_baskets(lists.rows).withColumn("n", F.lit(0)))
+        .groupBy(*_PAIR)
+        .agg(F.sum("n").alias("n_narrow"))
+    )
+    n_wide = F.zeroifnull(F.array_size(F.array_intersect("wide_a", "wide_b")))
+    described = _describe_items(candidates, lists, "wide", "left")
+    return described.select(*_PAIR, (F.col("n_narrow") + n_wide).alias("n_both"))
+
+
+def _pairs_in_two_wide_baskets(lists: DataFrame) -> DataFrame:
     """Items that meet in this join share two baskets, so it makes no pair that occurs just once."""
-    links = _pairs(profiles, "wide", "one", "other").select("one", "other", "item")
+    links = _pairs(lists, "wide", "one", "other").select("one", "other", "item")
     salted = SaltedRows(links.toDF("one", "other", "item_a"), ["one", "other"])
     joined = salted.join(links.toDF("one", "other", "item_b"))
-    return joined.where("item_a < item_b").select("item_a", "item_b")
+    return joined.where("item_a < item_b").select(*_PAIR)
+
+
+def _describe_items(
+    pairs: DataFrame, facts: DataFrame | Materialized, name: str, how: str
+) -> DataFrame:
+    """Add to each pair, as ``<name>_a`` and ``<name>_b``, the value that its items have."""
+    measured = materialize(facts)
+    for side in "ab":
+        item = f"item_{side}"
+        pairs = lookup_join(pairs, measured.renamed(item, f"{name}_{side}"), [item], how)
+    return pairs

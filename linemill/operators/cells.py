@@ -259,6 +259,27 @@ def cells_from_lines(
     return cells_load(split, F.get("fields", 0), F.lit(ts).cast("long"), F.col("line_id"), values)
 
 
+def cells_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The cells whose current value differs between two tables.
+
+    Each has ``old_ts``, ``old_value``, ``new_ts`` and ``new_value``, null where a table lacks it.
+    """
+
+    def current(side: str) -> list[Column]:
+        recency = F.when(F.col("side") == side, F.struct("ts", "seq"))
+        return [F.max_by(name, recency).alias(f"{side}_{name}") for name in ("ts", "value")]
+
+    both = old.select(*WRITE, F.lit("old").alias("side")).union(new.select(*WRITE, F.lit("new")))
+    compared = both.groupBy(*CELL).agg(*current("old"), *current("new"))
+    return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def cells_put_preview(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ``cells_diff`` that applying ``accepted`` puts would make, without applying them."""
+    takes_effect = F.isnull("old_ts") | (F.col("new_ts") >= F.col("old_ts"))
+    return cells_diff(stored, accepted).where(takes_effect)
+
+
 def cells_change_feed(writes: DataFrame) -> DataFrame:
     """Each cell's first version and every one that changed its value, with the value before."""
     versions = distinct_versions(writes).select(*VERSION, F.col("value").alias("new_value"))

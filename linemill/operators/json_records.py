@@ -48,6 +48,12 @@ def json_extract(
     return parsed.select(*lines.columns, *values)
 
 
+def json_keys(lines: DataFrame) -> DataFrame:
+    """One row for each distinct top-level ``key`` of each line that is a JSON object."""
+    document = F.when(is_json_object(F.col("line")), F.col("line"))
+    return lines.withColumn("key", F.explode(F.array_distinct(F.json_object_keys(document))))
+
+
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one complete JSON object."""
     # The parser ignores whatever follows a first complete value, but inside a list it must read on.

@@ -16,7 +16,8 @@ from linemill.operators.ordering import Descending
 from linemill.operators.ranking import ordered_groups, top_n_per_group
 from linemill.operators.skew import lookup_join
 from linemill.scratch import materialize
-from linemill.session import shuffle_tasks
+from linemill.session import tasks_for
+from linemill.sources.filesystem import input_bytes
 
 # The grid spans the leading factors and grows with the users, up to 8 ** 4 cells.
 _GRID_FACTORS = 4
@@ -26,6 +27,9 @@ _USERS_PER_CELL = 256
 # The step, in rating points, to which an item's best possible score is rounded for joining.
 _SCORE_STEP = 0.125
 
+# Roughly how many rows a user or an item turns into, for choosing a number of tasks.
+_FAN_OUT = 256
+
 
 def recommend(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
     """Each ``user``'s ``n`` best items outside ``rated``, with ``place`` and ``predicted``.
@@ -33,7 +37,7 @@ def recommend(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
     ``rated`` is read several times, so it should be stored rather than computed.
     """
     rated = rated.select("user", "item")
-    users = materialize(_spread_out(_users_in_cells(model, rated), "user")).rows
+    users = materialize(_users_in_cells(model, rated).repartition(_tasks(model.users), "user")).rows
     offers = materialize(_offers_by_cell(model, users))
     score = model.score()
 
@@ -55,9 +59,10 @@ def recommend(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
     return best.select("user", "place", "item", model.rating(F.col("score")).alias("predicted"))
 
 
-def _spread_out(rows: DataFrame, key: str) -> DataFrame:
-    """Use all tasks for rows that are about to multiply, however small they are so far."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), key)
+def _tasks(profiles: DataFrame) -> int:
+    """The tasks for rows that are about to multiply. Spark would go by their size so far."""
+    spark = profiles.sparkSession
+    return tasks_for(spark, _FAN_OUT * input_bytes(profiles), spark.sparkContext.defaultParallelism)
 
 
 def _users_in_cells(model: RatingModel, rated: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def _offers_by_cell(model: RatingModel, users: DataFrame) -> DataFrame:
     )
     step = F.floor((F.col("item_bias") + best_product) / _SCORE_STEP)
     return (
-        _spread_out(model.items, "item")
+        model.items.repartition(_tasks(model.items), "item")
         .withColumn("cells", all_cells)
         .select(*model.items.columns, F.inline("cells"))
         .withColumns({"typical": model.score("middle"), "step": step})

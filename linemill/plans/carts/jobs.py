@@ -54,8 +54,9 @@ def export_carts(spark: SparkSession, table: str, target: str, strict: bool = Fa
     filesystem.require_absent(spark, target)
     columns, on_missing = cart_columns("oid", "proid"), "fail" if strict else "drop"
     exported = materialize(cells.cells_export(scan_cells(spark, table), columns, on_missing)).rows
-    # Values may hold tabs, so two carts can give the same line.
-    text_sink(exported.select("line").distinct(), target, ["line"], order=["line"])
+    # Values may hold tabs, so a few carts can give the same line. Those meet in the same range.
+    lines = exported.select("line").repartitionByRange("line").distinct()
+    text_sink(lines.sortWithinPartitions("line"), target, ["line"])
     return exported
 
 

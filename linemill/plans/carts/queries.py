@@ -64,6 +64,17 @@ def cells_put(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.apply_puts(_store(spark, data_dir), puts, families, new_folder(spark, "carts"))
 
 
+def cells_put_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current values that the valid puts would change, to check a batch before applying it.
+
+    A cell goes from ``old_ts`` and ``old_value``, null if it is new, to ``new_ts`` and
+    ``new_value``. Puts that add an older version or repeat the current bytes are not shown.
+    """
+    puts, families = read_table(spark, data_dir, "cell_puts"), _families(spark, data_dir)
+    accepted, _ = cells.check_puts(puts, families)
+    return cells.cells_put_preview(_store(spark, data_dir), accepted)
+
+
 def cells_retain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table anew with only the versions that each family keeps.
 

@@ -34,6 +34,13 @@ SELECT {_WRITE} FROM writes
 QUALIFY row_number() OVER (PARTITION BY {_CELL}, ts ORDER BY is_put DESC, seq DESC) = 1
 """
 
+CELLS_PUT_PREVIEW = f"""
+SELECT {_CELL}, o.ts AS old_ts, o.value AS old_value, n.ts AS new_ts, n.value AS new_value
+FROM (SELECT * FROM ({CELLS_PUT}) QUALIFY {_IS_NEWEST}) n
+LEFT JOIN (SELECT * FROM cell_store QUALIFY {_IS_NEWEST}) o USING ({_CELL})
+WHERE n.value IS DISTINCT FROM o.value
+"""
+
 KEPT_AFTER_PUTS = _kept(CELLS_PUT)
 
 CELLS_WRITE_AND_READ = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.operators import aggregates, sharding
-from linemill.operators.json_records import json_extract
+from linemill.operators.json_records import json_extract, json_keys
 from linemill.operators.user_code import scalar_udf
 from linemill.plans.ratings import records, tastes, warehouse
 from linemill.scratch import materialize, new_folder
@@ -71,6 +71,15 @@ def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_extract(lines, paths, records.USUAL_KEYS).select("line_id", *paths)
 
 
+def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-level keys of the raw lines, to notice new fields and misspelled ones.
+
+    Each ``key`` comes with the ``n_lines`` that have it and, as an example, the ``first_line_id``.
+    """
+    keys = aggregates.distinct_rows(json_keys(_lines(spark, data_dir)), ["key"], "line_id")
+    return keys.withColumnRenamed("copies", "n_lines")
+
+
 def ratings_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values of every line, read by a Python function that is called from SQL.
 

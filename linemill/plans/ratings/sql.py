@@ -38,6 +38,12 @@ SELECT line_id, movie, rate, time_stamp, {from_epoch("time_stamp", 1)} AS rated_
 FROM ({_TYPED})
 """
 
+JSON_KEY_PROFILE = f"""
+SELECT key, count(*) AS n_lines, min(line_id) AS first_line_id
+FROM (SELECT line_id, unnest(list_distinct(json_keys(document))) AS key FROM ({_DOCUMENTS}))
+GROUP BY key
+"""
+
 JSON_PATH_EXTRACT = f"""
 SELECT line_id, document ->> '$.uid' AS uid, document ->> '$.client.os' AS client_os,
        document ->> '$.client.build' AS client_build, document ->> '$.tags[0]' AS first_tag,

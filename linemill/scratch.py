@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,13 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linemill.session import broadcast_limit, shuffle_tasks
+from linemill.session import broadcast_limit, tasks_for
 from linemill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _WORD = 8
-_MIN_TASK_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -40,8 +38,7 @@ class Materialized:
     @property
     def tasks(self) -> int:
         """How many of the session's shuffle tasks the rows are worth."""
-        worth = max(math.ceil(self.n_bytes / _MIN_TASK_BYTES), 1)
-        return min(worth, shuffle_tasks(self.rows.sparkSession))
+        return tasks_for(self.rows.sparkSession, self.n_bytes)
 
     def renamed(self, *columns: str) -> Materialized:
         """The same rows under other column names."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 from collections.abc import Iterator, Mapping
@@ -17,6 +18,7 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_TASK_BYTES = 1024 * 1024
 
 
 def build_session(
@@ -54,9 +56,19 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_bytes: int, least: int = 1) -> int:
+    """How many of the ``shuffle_tasks`` to use where Spark cannot choose as the job runs."""
+    return min(max(math.ceil(n_bytes / _MIN_TASK_BYTES), least), shuffle_tasks(spark))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that this session allows in a broadcast join; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """The value of a size setting, such as ``128m``, in bytes."""
+    setting = spark.conf.get(key).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 

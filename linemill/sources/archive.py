@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators.ranking import number_rows
-from linemill.session import shuffle_tasks
+from linemill.session import tasks_for
 from linemill.sources import filesystem
 from linemill.sources.text import read_text, scan_with_offsets, text_sink
 
@@ -64,11 +64,13 @@ def restore_files(lines: DataFrame, folder: str) -> str:
 
     A file becomes a subfolder of ordered parts, so that many tasks can write a large one.
     """
-    order = [_RESTORED, "line_id"]
+    spark, order = lines.sparkSession, [_RESTORED, "line_id"]
+    # Creating a file takes time however short it is, so even a small table gets all cores.
+    tasks = tasks_for(spark, filesystem.input_bytes(lines), spark.sparkContext.defaultParallelism)
     arranged = (
         lines.where("line IS NOT NULL")
         .withColumn(_RESTORED, F.concat(F.lit("x"), F.hex("file_name")))
-        .repartitionByRange(shuffle_tasks(lines.sparkSession), *order)
+        .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
     )
     text_sink(arranged, folder, ["line"], folders=[_RESTORED])

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from linemill.functions.formats import NULL_MARKER
 from linemill.scratch import new_folder
-from linemill.session import session_settings
+from linemill.session import byte_setting, session_settings
 from linemill.sources import filesystem
 
 # For catalog tables Spark honours this only as a session setting, not as a write option.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 # So many files for each task, or for each partition and bucket, are not yet too small.
 _FEW_FILES = 8
@@ -195,24 +196,26 @@ def parameterized_query(spark: SparkSession, sql: str, /, **parameters: Any) ->
 
 
 def _arranged(rows: DataFrame, table: str, one_partition: bool = False) -> DataFrame:
-    """Cast to the table's columns, and gather the rows of each partition and bucket.
+    """Cast to the table's columns, and keep every task from writing a sliver of every partition.
 
-    Otherwise every task would write a sliver of every partition. Rows that go to only a few files
-    anyway are not shuffled at all. A large partition or bucket is dealt out to several writers,
-    and a rebalance, unlike a repartition, splits it further as it grows.
+    Nothing is shuffled if each task has only a few files to write, or if a few tasks can do all the
+    work. Otherwise the rows of each partition and bucket are gathered by a rebalance, which, unlike
+    a repartition, still spreads a large one over many tasks.
     """
     spark = rows.sparkSession
     target = spark.table(table).schema
     typed = rows.toDF(*target.names).select(*(F.col(f.name).cast(f.dataType) for f in target))
     described = _description(spark, table)
-    partitions = [] if one_partition else described.get("partition_columns", [])
+    files_by = [] if one_partition else described.get("partition_columns", [])
     buckets = described.get("num_buckets", 1)
-    if not partitions and buckets <= _FEW_FILES:
+    if not files_by and buckets <= _FEW_FILES:
         return typed
-    files = {"_writer": F.pmod(F.spark_partition_id(), F.lit(_FEW_FILES))}
+    if filesystem.input_bytes(rows) <= _FEW_FILES * byte_setting(spark, _SPLIT_SIZE):
+        return typed.coalesce(_FEW_FILES)
     if keys := described.get("bucket_columns"):
-        files["_bucket"] = F.pmod(F.hash(*keys), F.lit(buckets))
-    return typed.withColumns(files).hint("rebalance", *partitions, *files).drop(*files)
+        typed = typed.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(buckets)))
+        files_by.append("_bucket")
+    return typed.hint("rebalance", *files_by).drop("_bucket")
 
 
 def _description(spark: SparkSession, table: str) -> dict[str, Any]:

@@ -53,6 +53,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are read from. Spark takes an unknown size to be huge."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, location = _resolve(spark, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from linemill.scratch import materialize
 from linemill.session import quick_listing
 from linemill.sources import filesystem
 from linemill.streaming.runner import arriving_text, file_sink, run_streams
@@ -21,6 +23,9 @@ def land_sources(spark: SparkSession, sources: Mapping[str, str], raw_layer: str
 
     Each source is read as a file stream that stops when it has caught up. A rerun therefore opens
     only the files that are new, and finishes a stopped load without landing anything twice.
+
+    A file is known by its name below the source's folder. One whose name has been landed before is
+    skipped, even if it now comes from another folder.
     """
     if not all(name.isidentifier() and not name.startswith("_") for name in sources):
         raise ValueError("a source name is a letter followed by letters, digits and underscores")
@@ -55,8 +60,24 @@ def manifest(landed: DataFrame) -> DataFrame:
 def _landing(spark: SparkSession, source: str, folder: str, raw_layer: str) -> DataStreamWriter:
     target = f"{raw_layer}/{source}"
     lines = arriving_text(spark, folder)
-    if filesystem.exists(spark, target):
-        # The stream knows files by path; this also stops one that is sent again by another path.
-        known = spark.read.schema(_SCHEMA).parquet(target).select("file_name").distinct()
-        lines = lines.join(known, "file_name", "left_anti")
+    # The stream knows files by their full path, which is enough while a source stays in one folder.
+    if _note_origin(spark, folder, target) > 1:
+        lines = _not_yet_landed(lines, target)
     return file_sink(lines.select(F.lit(source).alias("source"), "file_name", "line"), target)
+
+
+def _note_origin(spark: SparkSession, folder: str, target: str) -> int:
+    """Record that ``target`` is fed from ``folder``, and return from how many it has been fed."""
+    origin, notes = filesystem.qualified(spark, folder), f"{target}/_origins"
+    note = f"{notes}/{hashlib.sha256(origin.encode()).hexdigest()}.json"
+    if not filesystem.exists(spark, note):
+        filesystem.write_json(spark, note, origin)
+    return sum(name.endswith(".json") for name in filesystem.child_names(spark, notes))
+
+
+def _not_yet_landed(lines: DataFrame, target: str) -> DataFrame:
+    landed = lines.sparkSession.read.schema(_SCHEMA).parquet(target)
+    known = materialize(landed.select("file_name").distinct())
+    # In the merge join both sides come straight from a shuffle, so Spark can split a huge file.
+    names = known.rows.hint("broadcast" if known.fits_broadcast else "merge")
+    return lines.join(names, "file_name", "left_anti")

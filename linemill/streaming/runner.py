@@ -6,13 +6,14 @@ therefore resumes it, and the two cannot be separated by accident.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from linemill.scratch import new_folder
 from linemill.session import quick_listing
@@ -21,6 +22,8 @@ from linemill.sources.archive import file_name
 _PROGRESS = "_progress"
 _POLL_SECONDS = 1
 
+_log = logging.getLogger(__name__)
+
 
 def arriving_text(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -70,20 +73,37 @@ def batch_sink(
 def run_streams(*writers: DataStreamWriter, every: str | None = None) -> None:
     """Run streams side by side until they have caught up, or without end at an interval.
 
-    ``every`` is an interval such as ``"5 minutes"``. If one stream fails, all are stopped.
+    ``every`` is an interval such as ``"5 minutes"``. If one stream fails, all are stopped. Each
+    batch is logged with its rows, its time and anything that the stream observes.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    running = []
+    last_logged: dict[StreamingQuery, int] = {}
     try:
         for writer in writers:
-            running.append(writer.trigger(**trigger).start())
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            last_logged[writer.trigger(**trigger).start()] = -1
+        while last_logged:
+            for query, batch in list(last_logged.items()):
+                has_ended = query.awaitTermination(_POLL_SECONDS)
+                last_logged[query] = _log_batches(query, after=batch)
+                if has_ended:
+                    del last_logged[query]
     finally:
-        for query in running:
+        for query in last_logged:
             query.stop()
 
 
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    """Log the finished batches with a number above ``after``, and return the highest so far."""
+    for progress in query.recentProgress if _log.isEnabledFor(logging.INFO) else ():
+        if progress.batchId > after and progress.numInputRows:
+            after = progress.batchId
+            figures = {"rows": progress.numInputRows, "milliseconds": progress.batchDuration}
+            for observed in progress.observedMetrics.values():
+                figures.update(observed.asDict())
+            _log.info("stream %s, batch %d: %s", query.id, after, figures)
+    return after
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest it has seen.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

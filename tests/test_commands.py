@@ -117,6 +117,9 @@ def test_cells_are_loaded_copied_read_and_split(spark, run, tmp_path):
     run("create-cells", copy, "a=2")
     run("copy-cells", table, copy, "a:x")
     assert tuples(CellTable(spark, str(copy)).read().drop("seq")) == [("k1", "a", "x", 2, b"new")]
+    run("diff-cells", table, copy, tmp_path / "diff")
+    left_behind = spark.read.parquet(str(tmp_path / "diff")).select("old_value", "new_value")
+    assert_same_rows(left_behind, [(b"1", None), (b"2", None)])
 
     assert json.loads(run("split-cells", table, tmp_path / "regions", "--regions", 2)) == ["k2"]
     regions = spark.read.parquet(str(tmp_path / "regions"))

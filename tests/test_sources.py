@@ -15,6 +15,7 @@ from linemill.sources import archive, columnar, raw_layer, text
 from linemill.sources.jdbc import jdbc_scan
 from linemill.sources.sequence_files import CODECS, read_sequence_files, write_sequence_files
 from linemill.sources.tables import read_table
+from tests.event_log import EventLog
 from tests.odd_tables import ODD_TEXT
 from tests.support import assert_same_rows, frame, text_folder, tuples, written_lines
 
@@ -58,6 +59,15 @@ def test_raw_layer_lands_each_file_once(spark, tmp_path):
     assert_same_rows(raw_layer.raw_ingest(spark, {"logs": resent}, raw), expected)
 
 
+def test_a_rerun_on_the_same_folder_reads_only_the_new_files(spark, tmp_path):
+    raw, inbox = str(tmp_path / "raw"), tmp_path / "inbox"
+    raw_layer.land_sources(spark, {"logs": text_folder(inbox, {"a": "a\n"})}, raw)
+    with EventLog(spark).recording() as activity:
+        raw_layer.land_sources(spark, {"logs": text_folder(inbox, {"b": "b\n"})}, raw)
+    assert {name.strip() for name in activity.operators if "Scan" in name} == {"Scan text"}
+    assert_same_rows(raw_layer.read_raw_layer(spark, raw), [("logs", "a", "a"), ("logs", "b", "b")])
+
+
 def test_a_stopped_landing_is_completed_by_the_next_run(spark, tmp_path):
     # The second file is made up to be unreadable until it is mended.
     inbox = text_folder(tmp_path / "inbox", {"a.log": "a\n", "b.log.deflate": "not compressed"})

@@ -73,6 +73,7 @@ def test_cleansing_resumes_and_reports_all_malformed_lines(spark, tmp_path, targ
         kept = jobs.clean_searches(arriving_text(spark, inbox), target)
     assert_same_rows(kept, [("first", line), ("second", line)])
     assert "2 lines have been malformed so far" in caplog.text
+    assert "batch 1: {'rows': 2," in caplog.text and caplog.text.count("'malformed': 1}") == 2
 
 
 def test_a_very_late_line_corrects_its_own_hour(spark, deliver, target):
