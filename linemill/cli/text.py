@@ -20,7 +20,7 @@ from linemill.plans.orders.rankings import write_top_orders
 from linemill.plans.searches.jobs import clean_log, count_searches
 from linemill.plans.staff.jobs import sort_staff
 from linemill.plans.words.jobs import count_words, index_words, route_words
-from linemill.sources.sequence_files import CODECS
+from linemill.sources.sequence_files import CODECS, RECORD_TYPES
 from linemill.sources.text import compact_files
 
 _TO_NEW_FOLDER = {"source": TEXT_FOLDER, "target": NEW_FOLDER}
@@ -72,7 +72,8 @@ def _add_file_commands(commands: Commands) -> None:
     command = commands.add("pack-lines", pack_lines, source=LINE_TABLE, target=NEW_FOLDER)
     command.add_argument("--codec", choices=CODECS)
 
-    commands.add("unpack-lines", unpack_lines, source="a packed folder", target=NEW_FOLDER)
+    command = commands.add("unpack-lines", unpack_lines, source="SequenceFiles", target=NEW_FOLDER)
+    command.add_argument("--types", nargs=2, choices=RECORD_TYPES, metavar=("KEY", "VALUE"))
 
 
 def _clean_log(spark: SparkSession, source: str, target: str) -> None:

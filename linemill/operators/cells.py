@@ -25,9 +25,8 @@ from linemill.operators import windows
 from linemill.operators.ordering import Descending
 from linemill.operators.ranking import dedup_by_key, top_n_per_group
 from linemill.operators.records import Parser, cast_fields, compute_once
-from linemill.operators.skew import SaltedRows, lookup_join
+from linemill.operators.skew import SaltedRows, likely_matches
 from linemill.operators.windows import Scan, over_groups
-from linemill.scratch import materialize
 
 CELL = ["row_key", "family", "qualifier"]
 VERSION = [*CELL, "ts"]
@@ -138,16 +137,9 @@ def cells_get(writes: DataFrame, requests: DataFrame, families: Families) -> Dat
         F.coalesce("versions", F.lit(1)).alias("_versions"),
     ).where(F.isnotnull("row_key") & (F.col("_versions") >= 1))
 
-    def offered(table: DataFrame) -> DataFrame:
-        selectors = F.explode(F.array(one_qualifier, any_qualifier))
-        return kept_versions(table, families).drop("seq").withColumn("_selector", selectors)
-
-    row_keys, keys = materialize(wanted.select("row_key").distinct()), ["row_key", "_selector"]
-    if row_keys.fits_broadcast:
-        asked_for = writes.join(F.broadcast(row_keys.rows), "row_key", "left_semi")
-        matched = lookup_join(wanted, offered(asked_for), keys)
-    else:
-        matched = SaltedRows(wanted, keys).join(offered(writes))
+    kept = kept_versions(likely_matches(writes, wanted, "row_key"), families).drop("seq")
+    offered = kept.withColumn("_selector", F.explode(F.array(one_qualifier, any_qualifier)))
+    matched = SaltedRows(wanted, ["row_key", "_selector"]).join(offered)
     in_family = F.isnull("_family") | (F.col("_family") == F.col("family"))
     answers = matched.where(in_family & (F.col("version") <= F.col("_versions")))
     return answers.select("get_id", *CELL, "version", "ts", "value")

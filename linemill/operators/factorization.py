@@ -103,6 +103,7 @@ def _biases_and_ids(residuals: DataFrame, side: str, prior: float, most_rows: in
 
 
 def _without_bias(residuals: DataFrame, biases: DataFrame, side: str, other: str) -> DataFrame:
+    """Take one side's bias out of each rating, and add the id of the part that it belongs to."""
     joined = lookup_join(residuals, biases.where("part = 0"), [side])
     part_id = F.col("id") + F.pmod(F.xxhash64(other), "parts")
     adjusted = joined.withColumn("rating", F.col("rating") - F.col("bias"))
@@ -110,6 +111,7 @@ def _without_bias(residuals: DataFrame, biases: DataFrame, side: str, other: str
 
 
 def _solve(solver: ALS, residuals: Materialized) -> dict[str, DataFrame]:
+    """For each side, the ``features`` of every ``id``."""
     spark = residuals.rows.sparkSession
     if not residuals.count:
         nothing = spark.createDataFrame([], "id int, features array<float>")
@@ -123,6 +125,7 @@ def _solve(solver: ALS, residuals: Materialized) -> dict[str, DataFrame]:
 
 
 def _profiles(biases: DataFrame, factors: DataFrame, side: str, rank: int) -> DataFrame:
+    """Each user or item once, with its bias and the mean factors of its parts."""
     averaged = F.array(*(F.avg(F.get("features", i)) for i in range(rank)))
     return (
         biases.join(factors, "id")

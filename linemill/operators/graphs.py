@@ -102,6 +102,7 @@ def _links_with_pool(members: Materialized, edges: Materialized) -> DataFrame:
 def _spread(
     scores: DataFrame, iterations: int, damping: float, join_links: Callable[[DataFrame], DataFrame]
 ) -> Materialized:
+    """The scores after so many steps, with that of the ``pool`` as a measure."""
     is_pool = F.col("id") == _POOL
     received = F.sum(F.col("score") * F.col("share")).alias("received")
     score = damping * F.col("received") + F.when(is_pool, 1 - damping).otherwise(0.0)
@@ -128,6 +129,7 @@ def _local_pieces(edges: Materialized, seed: int) -> DataFrame:
 
 
 def _connect_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a task's edges, a chunk at a time, into the rows that ``_local_pieces`` describes."""
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         edges = pa.Table.from_batches(chunk)
         ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()

@@ -41,6 +41,7 @@ def json_extract(
         if path != f"$.{key}":
             return F.when(F.isnotnull(slots[key]), _nested_value(line, path))
         if key in usual_keys:
+            # Each member adds four pieces: a brace or comma, the key, a colon and the value.
             return F.coalesce(F.get("_pieces", 4 * list(usual_keys).index(key) + 3), slots[key])
         return F.col(slots[key])
 

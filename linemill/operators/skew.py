@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.scratch import Materialized, cached, materialize
-from linemill.session import shuffle_tasks
+from linemill.session import broadcast_limit, shuffle_tasks
 
 # A table is thought of as cut into equal slices, and a key is hot if it fills more than one. The
 # number of slices therefore bounds the number of hot keys, and the sample that finds them.
@@ -26,6 +26,9 @@ SAMPLES_PER_SLICE = 32
 MIN_SLICE_ROWS_SETTING = "spark.linemill.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 2_000
 
+# A row of a key bitmap has a header, its number and 64 bits.
+_BITMAP_ROW_BYTES = 24
+
 
 def slice_rows(table: Materialized) -> int:
     """How many rows of one key a task should take at most."""
@@ -111,6 +114,24 @@ def lookup_join(
     return SaltedRows(rows, keys).join(measured.rows, how)
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and few others, found without shuffling ``rows``.
+
+    This thins a large table before a join. Each wanted key sets a bit in a bitmap that can never
+    outgrow the broadcast threshold; more keys only let more other rows through.
+    """
+    words = broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES
+    if words < 1:
+        return rows
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63))
+    # Equal numbers of different types have different hashes.
+    keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def bucketed_join(
     rows: DataFrame, lookup: DataFrame, key: str, buckets: int, small_bucket_rows: int = 500_000
 ) -> DataFrame:

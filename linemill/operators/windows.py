@@ -26,7 +26,12 @@ Carry = Callable[[str], Column]
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in four steps, so that it can be computed slice by slice."""
+    """A window function in four steps, so that it can be computed slice by slice.
+
+    Take a running sum. ``within_slice`` is the running sum over the rows of one slice, and
+    ``summarize_slice`` is that slice's total. ``across_slices`` adds up the totals of the earlier
+    slices, and ``correct`` adds this carry to each row. For a group that was not cut it is null.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summarize_slice: Callable[[Column], Column]
@@ -125,7 +130,11 @@ class Ranks:
         self._by, self._rank, self._dense_rank = by, rank, dense_rank
 
     def carries(self, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """For each slice, the rows and values before it, and the rank of its first value."""
+        """For each slice, the rows and distinct values before it.
+
+        If a slice opens with the value on which the one before ended, it also gets the rank that
+        this value was given where its run of ties began.
+        """
         value = sort_struct([self._by], sliced.schema)
         ties = sliced.groupBy(*keys, _SLICE, key_name(self._by)).agg(F.count("*").alias("_ties"))
         summaries = ties.groupBy(*keys, _SLICE).agg(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.sources import filesystem
 from linemill.sources.archive import archive_lines, file_name
 from linemill.sources.columnar import store
-from linemill.sources.sequence_files import read_sequence_files, write_sequence_files
+from linemill.sources.sequence_files import LINE_RECORD, read_sequence_files, write_sequence_files
 from linemill.sources.tables import read_lines
 from linemill.sources.text import scan_with_offsets, text_sink
 
@@ -31,6 +33,8 @@ def pack_lines(spark: SparkSession, source: str, target: str, codec: str = "snap
     write_sequence_files(read_lines(spark, source), target, "line_id", "line", codec)
 
 
-def unpack_lines(spark: SparkSession, source: str, target: str) -> None:
-    """Write the records of SequenceFiles with integer keys and text values as 'key TAB value'."""
-    text_sink(read_sequence_files(spark, source, "key", "value"), target, ["key", "value"])
+def unpack_lines(
+    spark: SparkSession, source: str, target: str, types: Sequence[str] = LINE_RECORD
+) -> None:
+    """Write the records of SequenceFiles as 'key TAB value' lines."""
+    text_sink(read_sequence_files(spark, source, "key", "value", types), target, ["key", "value"])

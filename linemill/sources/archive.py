@@ -62,7 +62,8 @@ def restore_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ())
 def restore_files(lines: DataFrame, folder: str) -> str:
     """Write each file of a line table, in order, below a new folder, and return the folder.
 
-    A file becomes a subfolder of ordered parts, so that many tasks can write a large one.
+    A file becomes a subfolder of ordered parts, so that many tasks can write a large one. Where the
+    file system limits a folder's name to 255 characters, a file's name may have up to 122 bytes.
     """
     spark, order = lines.sparkSession, [_RESTORED, "line_id"]
     # Creating a file takes time however short it is, so even a small table gets all cores.

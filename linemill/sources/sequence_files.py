@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linemill.sources import filesystem
 
@@ -15,18 +17,36 @@ CODECS = {
     "bzip2": "org.apache.hadoop.io.compress.BZip2Codec",
 }
 
+# For each column type that a record can hold: Spark's encoder and Hadoop's class for it.
+RECORD_TYPES = {
+    "boolean": ("BOOLEAN", "BooleanWritable"),
+    "tinyint": ("BYTE", "ByteWritable"),
+    "int": ("INT", "IntWritable"),
+    "bigint": ("LONG", "LongWritable"),
+    "float": ("FLOAT", "FloatWritable"),
+    "double": ("DOUBLE", "DoubleWritable"),
+    "string": ("STRING", "Text"),
+    "binary": ("BINARY", "BytesWritable"),
+}
+
+LINE_RECORD = ("bigint", "string")
+
 
 def write_sequence_files(
     rows: DataFrame, path: str, key: str, value: str, codec: str = "snappy"
 ) -> None:
-    """Write a record with a 64-bit ``key`` and a text ``value`` for each row that has both.
+    """Write a record for each row that has a ``key`` and a ``value``, both of ``RECORD_TYPES``.
 
-    The records stay in the JVM. Besides being faster, that keeps the keys 64-bit: on the way back
-    from a Python RDD small integers turn 32-bit, and the writer rejects them.
+    The records stay in the JVM. Besides being faster, that keeps their types: on the way back from
+    a Python RDD a small 64-bit integer turns 32-bit, and the writer rejects it.
     """
     if codec not in CODECS:
         raise ValueError(f"codec must be one of {sorted(CODECS)}, not {codec!r}")
-    spark = rows.sparkSession
+    spark, records = rows.sparkSession, rows.select(key, value)
+    kinds = [kind for _, kind in records.dtypes]
+    if not RECORD_TYPES.keys() >= set(kinds):
+        raise TypeError(f"key and value must be among {list(RECORD_TYPES)}, not {kinds}")
+    encoder_names, class_names = zip(*(RECORD_TYPES[kind] for kind in kinds))
     filesystem.require_absent(spark, path)
     hadoop, jvm_spark = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.spark
 
@@ -35,21 +55,25 @@ def write_sequence_files(
     settings.set("mapreduce.output.fileoutputformat.compress.type", "BLOCK")
     settings.set("mapreduce.output.fileoutputformat.compress.codec", CODECS[codec])
 
-    records = rows.select(F.col(key).cast("long"), F.col(value).cast("string")).dropna()
     encoders = jvm_spark.sql.Encoders
-    pairs = getattr(records._jdf, "as")(encoders.tuple(encoders.LONG(), encoders.STRING())).rdd()
+    as_pair = encoders.tuple(*(getattr(encoders, name)() for name in encoder_names))
+    complete = records.where(records[key].isNotNull() & records[value].isNotNull())
+    pairs = getattr(complete._jdf, "as")(as_pair).rdd()
     to_writable = jvm_spark.api.python.JavaToWritableConverter()
     writables = jvm_spark.api.python.PythonHadoopUtil.convertRDD(pairs, to_writable, to_writable)
     jvm_spark.api.java.JavaPairRDD.fromJavaRDD(writables.toJavaRDD()).saveAsNewAPIHadoopFile(
         path,
-        hadoop.io.LongWritable().getClass(),
-        hadoop.io.Text().getClass(),
+        *(getattr(hadoop.io, name)().getClass() for name in class_names),
         hadoop.mapreduce.lib.output.SequenceFileOutputFormat().getClass(),
         settings,
     )
 
 
-def read_sequence_files(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    """Read integer keys and text values as the columns ``key`` and ``value``."""
-    pairs = spark.sparkContext.sequenceFile(path)
-    return spark.createDataFrame(pairs, "k bigint, v string", verifySchema=False).toDF(key, value)
+def read_sequence_files(
+    spark: SparkSession, path: str, key: str, value: str, types: Sequence[str] = LINE_RECORD
+) -> DataFrame:
+    """Read the records as the columns ``key`` and ``value``, which are of the two ``types``."""
+    schema = T.StructType()
+    for name, kind in zip((key, value), types, strict=True):
+        schema.add(name, T.DataType.fromDDL(kind))
+    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), schema)

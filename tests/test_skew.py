@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linemill.operators import sharding
-from linemill.operators.skew import SaltedRows, bucketed_join, hot_keys, lookup_join
+from linemill.operators.skew import SaltedRows, bucketed_join, hot_keys, likely_matches, lookup_join
 from linemill.scratch import materialize
 from linemill.session import session_settings
 from linemill.sources import catalog
@@ -49,6 +49,16 @@ def test_few_but_long_rows_are_not_broadcast(spark):
     assert not materialize(long_rows).fits_broadcast
 
 
+@pytest.mark.parametrize(("limit", "most_rows"), [("10m", 510), ("24k", 1_000), ("24b", 20_000)])
+def test_likely_matches_lose_no_wanted_row_however_small_the_bitmap(spark, limit, most_rows):
+    rows = spark.range(20_000).selectExpr("concat('key', id) AS key", "id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        passed = likely_matches(rows, rows.where("id % 40 = 0"), "key")
+    ids = [row.id for row in passed.collect()]
+    assert set(ids) >= set(range(0, 20_000, 40))
+    assert len(set(ids)) == len(ids) <= most_rows
+
+
 def test_a_right_join_is_refused(rows, lookup):
     with pytest.raises(ValueError, match="cannot be salted"):
         SaltedRows(rows, ["key"]).join(lookup, "right")

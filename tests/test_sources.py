@@ -110,6 +110,31 @@ def test_sequence_files_are_block_compressed_with_64_bit_keys(spark, tmp_path, c
     assert b"io.Text\x01\x01" in header
 
 
+@pytest.mark.parametrize(
+    ("types", "record"),
+    [
+        (("string", "int"), ("a\tword", -(2**31))),
+        (("binary", "double"), (b"\xff\x00", 0.1)),
+        (("tinyint", "float"), (-128, 0.5)),
+        (("boolean", "binary"), (False, b"")),
+    ],
+)
+def test_sequence_files_keep_every_record_type(spark, tmp_path, types, record):
+    path, schema = str(tmp_path / "records"), "k {}, v {}".format(*types)
+    rows = frame(spark, [record, (record[0], None)], schema)
+    write_sequence_files(rows, path, "k", "v")
+    again = read_sequence_files(spark, path, "k", "v", types)
+    assert (again.dtypes, tuples(again)) == (rows.dtypes, [record])
+
+
+def test_sequence_files_of_another_type_fail_instead_of_giving_nulls(spark, tmp_path):
+    write_sequence_files(frame(spark, [("a", 1)], "k string, v int"), f"{tmp_path}/in", "k", "v")
+    arguments = ["unpack-lines", f"{tmp_path}/in"]
+    assert main([*arguments, f"{tmp_path}/wrong"]) == 1
+    assert main([*arguments, f"{tmp_path}/out", "--types", "string", "int"]) == 0
+    assert written_lines(tmp_path / "out") == ["a\t1"]
+
+
 @pytest.fixture(scope="module")
 def database(spark, tmp_path_factory):
     """An embedded database, which lives in the tests' own JVM, and the rows of its table."""
