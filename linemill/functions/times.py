@@ -36,10 +36,15 @@ def to_millisecond_time(text: Column) -> Column:
 
 def to_compact_time(text: Column) -> Column:
     """A real time written exactly ``yyyyMMddHHmmss``, otherwise null."""
-    date = F.concat_ws("-", F.left(text, F.lit(4)), *(F.substring(text, at, 2) for at in (5, 7)))
-    time = F.concat_ws(":", *(F.substring(text, at, 2) for at in (9, 11, 13)))
-    exact = text.rlike(rf"\A{_YEAR}[0-9]{{10}}\z")
-    return F.when(exact, F.concat_ws(" ", date, time).try_cast("timestamp_ntz"))
+
+    # Taking a number apart is much cheaper than cutting the text and parsing it again.
+    def digits(count: int, followed_by: int) -> Column:
+        leading = F.call_function("div", text.try_cast("long"), F.lit(10**followed_by))
+        return (leading % 10**count).cast("int")
+
+    time = F.try_make_timestamp_ntz(digits(4, 10), *(digits(2, rest) for rest in (8, 6, 4, 2, 0)))
+    # The pattern rules out second 60, which Spark would take for the next minute.
+    return F.when(text.rlike(rf"\A{_YEAR}[0-9]{{8}}[0-5][0-9]\z"), time)
 
 
 def epoch_to_timestamp(ticks: Column, unit: str = "ms") -> Column:

@@ -87,16 +87,22 @@ def kept_versions(
     """The versions that their family keeps, numbered from the newest in ``version``.
 
     Rewrites of a version are removed first, in a shuffle that ``ts`` spreads evenly. The ranking
-    can then cut every cell down inside each task.
+    can then cut every cell down inside each task. A family that keeps one version skips the first
+    step, since there a rewrite cannot take the place of an older version.
     """
-    versions = distinct_versions(writes.where(F.col("family").isin(*families)), precedence)
-    return newest_versions(versions, families)
+    keeps_one = F.col("family").isin([name for name, limit in families.items() if limit == 1])
+    keeps_more = F.col("family").isin([name for name, limit in families.items() if limit > 1])
+    versions = distinct_versions(writes.where(keeps_more), precedence)
+    return newest_versions(versions.union(writes.where(keeps_one)), families, precedence)
 
 
-def newest_versions(versions: DataFrame, families: Families) -> DataFrame:
+def newest_versions(
+    versions: DataFrame, families: Families, precedence: Sequence[str] = ()
+) -> DataFrame:
     """``kept_versions`` for writes that are already one for each version."""
     most = max(families.values(), default=1)
-    ranked = top_n_per_group(versions, CELL, [Descending("ts")], most, "version")
+    newest_first = [Descending(column) for column in ("ts", *precedence)]
+    ranked = top_n_per_group(versions, CELL, newest_first, most, "version")
     return ranked.where(F.col("version") <= look_up(F.col("family"), families))
 
 
@@ -221,22 +227,28 @@ def cells_sql_view(
 def cells_load(
     rows: DataFrame, row_key: Column, ts: Column, seq: Column, columns: Mapping[str, Column]
 ) -> DataFrame:
-    """Turn flat rows into versions, one for each column whose value is not null."""
+    """Turn flat rows into versions, one for each column whose value is not null.
+
+    Rows with the same key and ``ts`` are settled while they are still flat, so that the shuffle
+    carries each key once and not once for each column.
+    """
+    names = {column: f"value_{i}" for i, column in enumerate(columns)}
 
-    def cell(column: str, value: Column) -> Column:
+    def cell(column: str) -> Column:
         family, qualifier = _address(column)
+        written = F.when(F.isnotnull(names[column]), F.col("seq"))
         return F.struct(
             F.lit(family).alias("family"),
             F.lit(qualifier).alias("qualifier"),
-            value.cast("string").cast("binary").alias("value"),
+            F.max(written).alias("seq"),
+            F.max_by(names[column], written).alias("value"),
         )
 
-    cells = F.inline(F.array(*(cell(column, value) for column, value in columns.items())))
-    keyed = rows.withColumns({"_row_key": row_key, "_ts": ts, "_seq": seq})
-    writes = keyed.select(
-        *(F.col(f"_{name}").alias(name) for name in ("row_key", "ts", "seq")), cells
-    )
-    return distinct_versions(writes.where(F.isnotnull("value"))).select(*WRITE)
+    values = (columns[c].cast("string").cast("binary").alias(name) for c, name in names.items())
+    flat = rows.select(row_key.alias("row_key"), ts.alias("ts"), seq.alias("seq"), *values)
+    settled = flat.groupBy("row_key", "ts").agg(F.array(*map(cell, columns)).alias("cells"))
+    writes = settled.select("row_key", "ts", F.inline("cells"))
+    return writes.where(F.isnotnull("value")).select(*WRITE)
 
 
 def cells_from_lines(

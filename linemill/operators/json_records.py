@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from linemill.operators.records import compute_once
 
-_PLAIN_CHARACTERS = r'[^"\\\x00-\x1f]'
-
 # Spark's JSON functions also accept single quotes, and control characters inside strings.
-_STANDARD_QUOTING = rf"""\A(?:[^"']++|"(?:{_PLAIN_CHARACTERS}++|\\.)*+")*+\z"""
+_STANDARD_QUOTING = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z"""
 
 
 def json_extract(
@@ -24,14 +22,14 @@ def json_extract(
     Keys match by exact case. Strings come unquoted and other values as JSON. A missing path or a
     JSON null gives null, and so does any path of a line that is not one complete JSON object.
 
-    ``usual_keys`` only affects speed. A line that has just these keys, in this order, with plain
-    strings and no spaces between, is cut at its quotes, which is far cheaper than parsing it.
+    ``usual_keys`` only affects speed. A line that has just these keys, in this order, with quoted
+    letters or digits and no spaces, is cut at its quotes, which is far cheaper than parsing it.
     """
     line = F.col("line")
     first_keys = {name: _first_key(path) for name, path in paths.items()}
     slots = {key: f"_slot_{i}" for i, key in enumerate(dict.fromkeys(first_keys.values()))}
 
-    members = ",".join(f'"{re.escape(key)}":"{_PLAIN_CHARACTERS}*+"' for key in usual_keys)
+    members = ",".join(rf'"{re.escape(key)}":"\w*"' for key in usual_keys)
     pieces = F.when(line.rlike(rf"\A\{{{members}\}}\z"), F.split(line, '"'))
     unusual = F.when(F.isnull("_pieces") & is_json_object(line), line)
     top_level = F.json_tuple(unusual, *slots).alias(*slots.values())

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linemill.operators.ordering import Order, SortKey, key_name, sort_columns, sort_struct
-from linemill.operators.skew import SAMPLES_PER_SLICE, join_bounded, planning_sample, slice_rows
+from linemill.operators.skew import (
+    SAMPLES_PER_SLICE,
+    hot_keys,
+    join_bounded,
+    planning_sample,
+    slice_rows,
+)
 from linemill.scratch import Materialized, materialize
 
 _SLICE = "_slice"
@@ -177,26 +183,43 @@ def over_groups(
 ) -> DataFrame:
     """Add the columns of each pass, computed within the groups of ``keys``.
 
-    The input is computed once. Each pass shuffles it once; the cuts and carries, of which there is
-    at most one for each slice, are broadcast.
+    The input is computed once. Groups that stay whole are shuffled once, and hot ones once for each
+    pass. The cuts and carries, of which there is at most one for each slice, are broadcast.
     """
     if not keys:
         raise ValueError("groups need at least one key; number_rows orders a whole table")
     table = materialize(rows)
-    result = table.rows
+    if len(passes) == 1:
+        return _in_slices(table.rows, table, keys, passes[0])
+    hot = hot_keys(table, keys)
+    if hot is None:
+        return _in_whole_groups(table.rows, keys, *passes)
+    crowded = join_bounded(table.rows, hot, keys, "left_semi")
     for step in passes:
-        place = sort_struct(step.order, table.rows.schema)
-        cuts = _cut_points(table, keys, place)
-        if cuts is None:
-            whole_groups = Window.partitionBy(*keys)
-            result = result.withColumns(step.columns(whole_groups, lambda _: F.lit(None)))
-            continue
-        carries = step.carries(_with_slice(table.rows, cuts, keys, place, "inner"), keys)
-        sliced = _with_slice(result, cuts, keys, place, "left").repartition(*keys, _SLICE)
-        columns = step.columns(Window.partitionBy(*keys, _SLICE), F.col(_CARRY).getField)
-        carried = join_bounded(sliced, carries, [*keys, _SLICE], "left")
-        result = carried.withColumns(columns).drop(_SLICE, _CARRY)
-    return result
+        crowded = _in_slices(crowded, table, keys, step)
+    ordinary = join_bounded(table.rows, hot, keys, "left_anti")
+    return _in_whole_groups(ordinary, keys, *passes).unionByName(crowded)
+
+
+def _in_whole_groups(rows: DataFrame, keys: Sequence[str], *passes: Scan | Ranks) -> DataFrame:
+    for step in passes:
+        rows = rows.withColumns(step.columns(Window.partitionBy(*keys), lambda _: F.lit(None)))
+    return rows
+
+
+def _in_slices(
+    rows: DataFrame, table: Materialized, keys: Sequence[str], step: Scan | Ranks
+) -> DataFrame:
+    """One pass over ``rows``, which are some or all of the groups of ``table``."""
+    place = sort_struct(step.order, table.rows.schema)
+    cuts = _cut_points(table, keys, place)
+    if cuts is None:
+        return _in_whole_groups(rows, keys, step)
+    carries = step.carries(_with_slice(table.rows, cuts, keys, place, "inner"), keys)
+    sliced = _with_slice(rows, cuts, keys, place, "left").repartition(*keys, _SLICE)
+    columns = step.columns(Window.partitionBy(*keys, _SLICE), F.col(_CARRY).getField)
+    carried = join_bounded(sliced, carries, [*keys, _SLICE], "left")
+    return carried.withColumns(columns).drop(_SLICE, _CARRY)
 
 
 def _cut_points(table: Materialized, keys: Sequence[str], place: Column) -> Materialized | None:
