@@ -20,7 +20,7 @@ from linemill.sources import filesystem
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
-# So many files for each task, or for each partition and bucket, are not yet too small.
+# Up to this many files for each task, or for each partition and bucket, are not worth a shuffle.
 _FEW_FILES = 8
 
 

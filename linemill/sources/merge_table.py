@@ -32,6 +32,7 @@ class _Folder(NamedTuple):
 
     @property
     def precedence(self) -> tuple[int, int]:
+        """Rises in the order in which the folders of a table are written."""
         return self.last, -self.first
 
 
