@@ -1,0 +1,33 @@
+"""Column expressions over arrays that Spark lacks. All of them run inside the JVM."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if ``body`` uses it for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, for an associative ``combine``.
+
+    The reach doubles in each pass, so a long array takes n log n steps. Appending to an
+    accumulator would take n squared.
+    """
+
+    def widen(partial: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(
+            partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
+        )
+
+    def passes(array: Column) -> Column:
+        last = F.log2(F.greatest(F.size(array), F.lit(1))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last), array, widen)
+
+    return let(values, passes)
