@@ -41,6 +41,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that have these log-odds."""
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """One Arrow list for each run."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -9,14 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.llm import warc
 from linemill.llm.credentials import find_credentials
 from linemill.llm.curriculum import Curriculum, plan_curriculum
+from linemill.llm.near_duplicates import near_duplicate_classes
+from linemill.llm.packing import pack_documents
+from linemill.llm.quality import fit_quality_model, quality_score
 from linemill.llm.repetition import repetition_report
+from linemill.llm.search import build_index, search
+from linemill.llm.substrings import remove_repeated_passages
+from linemill.llm.tokenizing import tokenizer_file
+from linemill.llm.toxicity import fit_toxicity_model, toxicity_score
+from linemill.scratch import new_folder
 from linemill.sources.tables import table_path
 
 # Mean weights of 5, 2 and 1: the heaviest sources fade while the lightest are phased in.
 ANNEALED_MIX = Curriculum(rotation=((6, 5, 4), (2, 2, 2), (0, 1, 2)))
 
+TOKENIZER = "word_bpe_49k.json"
+
 
 def credential_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials as ``kind:start:end``, with counts and a digest of strong ones.
@@ -52,5 +63,68 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.withColumn("first_position", F.get("positions", 0)).drop("positions")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of 35 words that occur twice, as counts and a digest."""
+    cleaned = remove_repeated_passages(_read(spark, data_dir, "documents"), min_words=35)
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in sequences of 2,048 tokens."""
+    packing = pack_documents(_read(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
+    return packing.pieces.drop("row_id")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to be ``kept``."""
+    classes = near_duplicate_classes(_read(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality ``score``, ``predicted`` good from 0.7. A quarter is ``held_out``."""
+    documents, held_out = _read(spark, data_dir, "documents"), _fold(4) == 2
+    labels = _read(spark, data_dir, "labels").where(~held_out)
+    model = fit_quality_model(documents, labels.selectExpr("doc_id", "quality AS label"))
+    return _verdicts(documents, held_out, quality_score("text", model), threshold=0.7)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity ``score``, ``predicted`` toxic from 0.5. A fifth is ``held_out``.
+
+    Labels of 0 serve only to estimate the share of toxic documents.
+    """
+    documents, held_out = _read(spark, data_dir, "documents"), _fold(5) == 0
+    labels = _read(spark, data_dir, "labels").where(~held_out)
+    prior = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 3)").first()[0]
+    model = fit_toxicity_model(documents.where(~held_out), labels.where("toxic = 1"), prior)
+    return _verdicts(documents, held_out, toxicity_score("text", model), threshold=0.5)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives, and list what their indexes then lead to."""
+    folder = new_folder(spark, "warc")
+    warc.write_pages(_read(spark, data_dir, "pages"), f"{folder}/monolithic")
+    warc.normalise_archives(spark, f"{folder}/monolithic", f"{folder}/indexed")
+    return warc.page_manifest(warc.read_records(warc.read_index(spark, f"{folder}/indexed")))
+
+
+def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the whole text of each document whose id is divisible by 100, its ten best matches."""
+    documents = _read(spark, data_dir, "documents")
+    asked = documents.where("doc_id % 100 = 0").selectExpr("doc_id AS query_id", "text")
+    return search(build_index(documents), asked, k=10)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _verdicts(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from linemill.llm.arrays import as_lists, as_struct, run_heads, run_sums
+from linemill.llm.arrays import as_struct, run_sums
 from linemill.llm.suffix_array import repeat_lengths
 from linemill.llm.words import Words, text_function
 
@@ -110,16 +110,5 @@ def _profile(rules: RepetitionRules, texts: pa.Array) -> pa.StructArray:
         kept=~base_failed & within_limits,
         covered_fraction=fraction,
         longest_repeat=longest,
-        repeats=_spans(words, covered),
+        repeats=words.spans(covered),
     )
-
-
-def _spans(words: Words, marked: np.ndarray) -> pa.ListArray:
-    """The runs of marked words in each text."""
-    rows = words.rows
-    bounds = np.append(np.flatnonzero(run_heads(rows, marked)), len(rows))
-    is_marked = marked[bounds[:-1]]
-    starts, stops = bounds[:-1][is_marked], bounds[1:][is_marked]
-    first = words.offsets[rows[starts]]
-    spans = as_struct(start=starts - first, stop=stops - first)
-    return as_lists(spans, np.searchsorted(starts, words.offsets))

@@ -35,3 +35,8 @@ def save(rows: DataFrame, label: str) -> DataFrame:
 def join_side(table: Materialized) -> DataFrame:
     """The rows, to be broadcast if they measured small enough and to be shuffled otherwise."""
     return F.broadcast(table.rows) if table.fits_broadcast else table.rows.hint("merge")
+
+
+def draw(rows: DataFrame, limit: int) -> DataFrame:
+    """A repeatable random sample of at most ``limit`` distinct rows, which should be narrow."""
+    return rows.distinct().orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)

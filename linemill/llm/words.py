@@ -17,7 +17,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linemill.llm.arrays import offsets_of, ranges, run_sums, scramble
+from linemill.llm.arrays import (
+    as_lists,
+    as_struct,
+    offsets_of,
+    ranges,
+    run_heads,
+    run_sums,
+    scramble,
+)
 from linemill.session import ship_code_with_tasks
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -88,6 +96,24 @@ class Words:
         offsets = np.searchsorted(pairs, np.arange(len(self.offsets)) * size)
         return Words(pairs % size, offsets, self.vocabulary)
 
+    def spans(self, marked: np.ndarray) -> pa.ListArray:
+        """The ``start`` and ``stop`` of each run of marked words, within each text."""
+        rows = self.rows
+        bounds = np.append(np.flatnonzero(run_heads(rows, marked)), len(rows))
+        is_marked = marked[bounds[:-1]]
+        starts, stops = bounds[:-1][is_marked], bounds[1:][is_marked]
+        origins = self.offsets[rows[starts]]
+        spans = as_struct(start=starts - origins, stop=stops - origins)
+        return as_lists(spans, np.searchsorted(starts, self.offsets))
+
+    def as_arrow(self) -> pa.ListArray:
+        """Each text as a list of its words."""
+        return as_lists(self.vocabulary.take(self.ids), self.offsets)
+
+    def joined(self) -> pa.Array:
+        """Each text as its words with single spaces between them."""
+        return pc.binary_join(self.as_arrow(), pa.scalar(" ", self.vocabulary.type))
+
     def as_python(self) -> Iterator[list[bytes]]:
         """Each text as a list of its words in UTF-8. Equal words are one object."""
         entries = self._entries()
@@ -133,3 +159,12 @@ def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[.
         return pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
 
     return F.arrow_udf(on_batch, T.DataType.fromDDL(returns))
+
+
+def distinct_terms(text: Column | str) -> Column:
+    """The terms of a text as an array without repeats."""
+
+    def listed(texts: pa.Array) -> pa.ListArray:
+        return Words.of(texts).terms().distinct().as_arrow()
+
+    return text_function(listed, "array<string>")(text)
