@@ -73,7 +73,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     null id is classed by its text; a class with no other has a null ``class_id``.
     """
     sketches, classes = _classify(documents, similarity)
-    members = sketches.join(classes.hint("merge"), "digest")
+    members = sketches.join(classes.drop("doc_id").hint("merge"), "digest")
     return members.select("doc_id", F.col("leader.doc_id").alias("class_id"), "class_size")
 
 
