@@ -31,15 +31,25 @@ def to_double(text: Column) -> Column:
 def fixed_point(number_text: Column, places: int = 2) -> Column:
     """Rewrite a decimal number with exactly ``places`` decimals, halves rounded away from zero.
 
-    It rounds the digits as written, because the nearest double to 1.005 lies below the half. Only
-    numbers too long for a decimal go through a double.
+    It rounds the digits as written, however many there are: the nearest double to 1.005 lies below
+    the half. A result of zero has no sign, and text that is no decimal number gives null.
     """
-    return F.coalesce(
-        number_text.try_cast(f"decimal(38, {places})").cast("string"),
-        F.format_string(f"%.{places}f", number_text.try_cast("double")),
-    )
+    whole = F.regexp_extract(number_text, "[0-9]+", 0)
+    fraction = F.rpad(F.regexp_extract(number_text, r"\.([0-9]+)", 1), places + 1, "0")
+    kept = F.concat(F.lit("0"), whole, F.left(fraction, F.lit(places)))
+    digits = F.when(F.right(fraction, F.lit(1)) >= "5", _plus_one(kept)).otherwise(kept)
+    is_negative = number_text.startswith("-") & (F.ltrim(digits, F.lit("0")) != "")
+    pointed = F.regexp_replace(digits, rf"\A0*(.+)(.{{{places}}})\z", "$1.$2" if places else "$1")
+    return F.when(number_text.rlike(_DECIMAL), F.concat_ws("", F.when(is_negative, "-"), pointed))
 
 
 def order_total(unit_price: Column, quantity: Column) -> Column:
     """What an order line costs, as an unrounded double."""
     return unit_price.cast("double") * quantity
+
+
+def _plus_one(digits: Column) -> Column:
+    """The next number after a string of digits that are not all 9."""
+    stem = F.rtrim(digits, F.lit("9"))
+    raised = F.translate(F.right(stem, F.lit(1)), "012345678", "123456789")
+    return F.rpad(F.overlay(stem, raised, F.length(stem)), F.length(digits), F.lit("0"))

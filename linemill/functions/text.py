@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linemill.functions.arrays import let
+
 
 def split_fields(line: Column, separator: str = "\t") -> Column:
     """Split a line at every literal ``separator`` and drop the trailing empty fields.
@@ -60,3 +62,18 @@ def look_up(text: Column, numbers: Mapping[str, int]) -> Column:
     """The integer that a small dictionary has for ``text``; null if it has none."""
     table = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
     return F.try_element_at(table.cast("map<string, int>"), text)
+
+
+def occurrences(words: Column) -> Column:
+    """A map from each distinct word of an array to how often it is there, found by sorting."""
+
+    def counted(ordered: Column) -> Column:
+        # How many words have gone by at the end of each run of equal ones.
+        is_last = F.transform(ordered, lambda w, i: F.when(~w.eqNullSafe(F.get(ordered, i + 1)), i + 1))
+        return let(F.array_compact(is_last), lambda ends: as_map(ordered, ends))
+
+    def as_map(ordered: Column, ends: Column) -> Column:
+        counts = F.transform(ends, lambda end, i: end - F.zeroifnull(F.get(ends, i - 1)))
+        return F.map_from_arrays(F.transform(ends, lambda end: ordered[end - 1]), counts)
+
+    return let(F.sort_array(words), counted)

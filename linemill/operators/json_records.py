@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,12 @@ from linemill.operators.records import compute_once
 # Spark's JSON functions also accept single quotes, and control characters inside strings.
 _STANDARD_QUOTING = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z"""
 
+# All up to the next member that is a string or a number, then that string's inside or that number.
+_INSIDE = r'(?:[^"\\]++|\\.)*+'
+_NEXT_SCALAR = (
+    rf'\G((?:"{_INSIDE}"|[^":]++|:(?!\s*+["0-9-]))*+):\s*+(?:"({_INSIDE})"|([0-9eE.+-]++))'
+)
+
 
 def json_extract(
     lines: DataFrame, paths: Mapping[str, str], usual_keys: Sequence[str] = ()
@@ -27,26 +33,36 @@ def json_extract(
     """
     line = F.col("line")
     first_keys = {name: _first_key(path) for name, path in paths.items()}
-    slots = {key: f"_slot_{i}" for i, key in enumerate(dict.fromkeys(first_keys.values()))}
-
-    members = ",".join(rf'"{re.escape(key)}":"\w*"' for key in usual_keys)
-    pieces = F.when(line.rlike(rf"\A\{{{members}\}}\z"), F.split(line, '"'))
-    unusual = F.when(F.isnull("_pieces") & is_json_object(line), line)
-    top_level = F.json_tuple(unusual, *slots).alias(*slots.values())
-    parsed = compute_once(lines, {"_pieces": pieces}).select("*", top_level)
+    parsed, members = _members(lines, line, first_keys.values(), usual_keys)
 
     def value_at(path: str, key: str) -> Column:
         if path != f"$.{key}":
-            return F.when(F.isnotnull(slots[key]), _nested_value(line, path))
-        if key in usual_keys:
-            # Each member adds four pieces: a brace or comma, the key, a colon and the value.
-            return F.coalesce(F.get("_pieces", 4 * list(usual_keys).index(key) + 3), slots[key])
-        return F.col(slots[key])
+            return F.when(F.isnotnull(members[key]), _nested_value(line, path))
+        return F.coalesce(_usual_value(key, usual_keys), members[key])
 
     values = (value_at(paths[name], key).alias(name) for name, key in first_keys.items())
     return parsed.select(*lines.columns, *values)
 
 
+def json_scalars(
+    lines: DataFrame, keys: Mapping[str, str], usual_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add a text column for each top-level key: its string unescaped, or its number as written.
+
+    Any other kind of value gives null. All else is as in ``json_extract``.
+    """
+    # The parser would rewrite 1.50 as 1.5, and does not tell true from "true". So numbers are
+    # quoted first, and they and the strings are tagged with a sign that starts no other value.
+    tagged = F.regexp_replace("line", _NEXT_SCALAR, '$1:"=$2$3"')
+    parsed, members = _members(lines, tagged, keys.values(), usual_keys)
+
+    def value_of(key: str) -> Column:
+        untagged = F.when(members[key].startswith("="), F.substr(members[key], F.lit(2)))
+        return F.coalesce(_usual_value(key, usual_keys), untagged)
+
+    return parsed.select(*lines.columns, *(value_of(key).alias(name) for name, key in keys.items()))
+
+
 def json_keys(lines: DataFrame) -> DataFrame:
     """One row for each distinct top-level ``key`` of each line that is a JSON object."""
     document = F.when(is_json_object(F.col("line")), F.col("line"))
@@ -60,11 +76,24 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"(?s)\A\s*\{.*\}\s*\z") & text.rlike(_STANDARD_QUOTING) & is_one_value
 
 
-def string_or_number(text: Column, key: str) -> Column:
-    """The text extracted for a key of ``line``; null if it was a boolean, a list or an object."""
-    could_be_other = text.isin("true", "false") | text.startswith("[") | text.startswith("{")
-    is_unquoted = F.col("line").rlike(rf'"{re.escape(key)}"\s*:\s*[tf\[{{]')
-    return F.when(~(could_be_other & is_unquoted), text)
+def _members(
+    lines: DataFrame, document: Column, keys: Iterable[str], usual_keys: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Cut usual lines into ``_pieces``, and parse the ``document`` of the others for ``keys``."""
+    line, slots = F.col("line"), {key: f"_slot_{i}" for i, key in enumerate(dict.fromkeys(keys))}
+    usual = ",".join(rf'"{re.escape(key)}":"\w*"' for key in usual_keys)
+    pieces = F.when(line.rlike(rf"\A\{{{usual}\}}\z"), F.split(line, '"'))
+    unusual = F.when(F.isnull("_pieces") & is_json_object(line), document)
+    top_level = F.json_tuple(unusual, *slots).alias(*slots.values())
+    parsed = compute_once(lines, {"_pieces": pieces}).select("*", top_level)
+    return parsed, {key: F.col(slot) for key, slot in slots.items()}
+
+
+def _usual_value(key: str, usual_keys: Sequence[str]) -> Column:
+    if key not in usual_keys:
+        return F.lit(None)
+    # Each member adds four pieces: a brace or comma, the key, a colon and the value.
+    return F.get("_pieces", 4 * list(usual_keys).index(key) + 3)
 
 
 def _first_key(path: str) -> str:

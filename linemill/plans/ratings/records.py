@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import to_int, to_long
 from linemill.functions.times import epoch_to_timestamp
-from linemill.operators.json_records import json_extract, string_or_number
+from linemill.operators.json_records import json_scalars
 from linemill.operators.ordering import Descending
 from linemill.operators.ranking import dedup_by_key
 from linemill.operators.records import compute_once
@@ -27,19 +28,19 @@ def inspect_ratings(lines: DataFrame) -> DataFrame:
 
     Quoted and bare numbers both count. A valid rating has all four values and a rate on the scale.
     """
-    paths = {"_movie": "$.movie", "_rate": "$.rate", "_stamp": "$.timeStamp", "_uid": "$.uid"}
+    keys = {"_movie": "movie", "_rate": "rate", "_stamp": "timeStamp", "_uid": "uid"}
     typed = compute_once(
-        json_extract(lines, paths, USUAL_KEYS),
+        json_scalars(lines, keys, USUAL_KEYS),
         {
             "movie": to_int(F.col("_movie")),
             "rate": to_int(F.col("_rate")),
             "time_stamp": to_long(F.col("_stamp")),
-            "uid": string_or_number(F.col("_uid"), "uid"),
+            "uid": F.col("_uid"),
         },
     )
     on_scale = F.col("rate").between(LOWEST_RATE, HIGHEST_RATE).eqNullSafe(True)
     is_valid = on_scale & F.isnotnull("movie") & F.isnotnull("time_stamp") & F.isnotnull("uid")
-    return typed.drop(*paths).withColumn("is_valid", is_valid)
+    return typed.drop(*keys).withColumn("is_valid", is_valid)
 
 
 def typed_ratings(lines: DataFrame, stamp_unit: str = "ms") -> DataFrame:
@@ -71,7 +72,23 @@ class JsonField:
             value = self._decoder.decode(line)[key]
         except (KeyError, TypeError, ValueError, RecursionError):
             return None
-        if not isinstance(value, str):
-            return None
-        # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-        return value if value.isascii() else value.encode(errors="replace").decode()
+        return _encodable(value) if isinstance(value, str) else None
+
+
+def rating_tags(line: str | None) -> Iterator[tuple[int, str]]:
+    """A table function for SQL: each string in a line's list ``tags``, after its place from 1."""
+    # The key is either spelled out or has an escape in it. Most lines need no parsing.
+    if line is None or ("tags" not in line and "\\" not in line):
+        return
+    try:
+        tags = json.loads(line, parse_int=float, parse_constant=int)["tags"]
+    except (KeyError, TypeError, ValueError, RecursionError):
+        return
+    for position, tag in enumerate(tags if isinstance(tags, list) else (), start=1):
+        if isinstance(tag, str):
+            yield position, _encodable(tag)
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half a surrogate pair, which UTF-8 cannot hold."""
+    return text if text.isascii() else text.encode(errors="replace").decode()

@@ -125,3 +125,18 @@ def test_lines_are_parsed_once_in_the_jvm_without_a_shuffle(spark, odd_dir):
     for plan in (orders, ratings):
         assert "Exchange" not in plan and "Python" not in plan
         assert all("*(" in step for step in plan.splitlines() if "Generate" in step)
+
+
+def test_a_uid_is_its_top_level_string_or_its_number_as_written(spark):
+    cases = {
+        '{"uid":1.50}': "1.50",
+        '{"uid" : 1e3 }': "1e3",
+        '{"uid":-0}': "-0",
+        '{"uid":"true","client":{"uid":true}}': "true",
+        '{"client":{"uid":"inner"},"uid":true}': None,
+        r'{"note":"\"uid\":1 \\","\u0075id":"=a:\"1\" $1"}': '=a:"1" $1',
+        '{"uid":[1]}': None,
+        '{"uid":007}': None,
+    }
+    parsed = typed_ratings(line_table(spark, cases))
+    assert [row.uid for row in parsed.orderBy("line_id").collect()] == list(cases.values())
