@@ -6,10 +6,13 @@ tuples in the order of its output schema.
 
 from __future__ import annotations
 
+import pickle
 from collections import namedtuple
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from linemill.operators.ordering import Order, sort_columns
+from linemill.operators.windows import Measure, Scan, slice_groups
 from linemill.session import ship_code_with_tasks
 
 RecordFunction = Callable[[tuple], Iterable[tuple]]
@@ -26,6 +30,14 @@ GroupFunction = Callable[[Iterator[tuple]], Iterable[tuple]]
 _BATCH_ROWS = 10_000
 
 
+class Aggregate(NamedTuple):
+    """The state ``of_row`` for a row's values, how to ``merge`` two, and how to ``finish`` one."""
+
+    of_row: Callable[..., Any]
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[Any], Any]
+
+
 def map_records(rows: DataFrame, function: RecordFunction, schema: str) -> DataFrame:
     """Turn each record into the zero or more records that ``function`` yields for it."""
     output = T.StructType.fromDDL(schema)
@@ -39,28 +51,39 @@ def reduce_groups(
     function: GroupFunction,
     schema: str,
     combiner: GroupFunction | None = None,
+    carry: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
     """Turn each group into the records that ``function`` yields for it.
 
     The function gets the group as an iterator in ``order``, so no group is ever held in memory.
 
-    One task still has to walk a whole group. Where a key may be hot, pass a ``combiner``. It runs
-    before the shuffle on whatever ordered part of a group a task has, and yields fewer records of
-    the input's schema from which ``function`` reaches the same result.
+    One task still has to walk a whole group. Where a key may be hot, there are two remedies.
+
+    A ``combiner`` runs before the shuffle on whatever ordered part of a group a task has, and
+    yields fewer records of the input's schema from which ``function`` reaches the same result.
+
+    With ``carry``, a hot group is cut into consecutive slices and ``function`` is called for each.
+    Records get a field for each named measure, such as ``running_max``, with its value over the
+    earlier slices, or None in the first. ``order`` must then leave no ties.
     """
-    key_of = itemgetter(*(rows.columns.index(key) for key in keys))
-    arrangement = sort_columns([*keys, *order])
 
-    def by_group(records: DataFrame, apply: GroupFunction, output: T.StructType) -> DataFrame:
+    def by_group(
+        records: DataFrame, names: Sequence[str], apply: GroupFunction, output: T.StructType
+    ) -> DataFrame:
+        key_of = itemgetter(*map(records.columns.index, names))
+
         def run(sorted_records: Iterator[tuple]) -> Iterator[tuple]:
             for _, group in groupby(sorted_records, key_of):
                 yield from apply(group)
 
-        return _map_tasks(records.sortWithinPartitions(*arrangement), run, output)
+        return _map_tasks(records.sortWithinPartitions(*sort_columns([*names, *order])), run, output)
 
     if combiner is not None:
-        rows = by_group(rows, combiner, rows.schema)
-    return by_group(rows.repartition(*keys), function, T.StructType.fromDDL(schema))
+        rows = by_group(rows, keys, combiner, rows.schema)
+    if not carry:
+        return by_group(rows.repartition(*keys), keys, function, T.StructType.fromDDL(schema))
+    slices = slice_groups(rows, keys, Scan(order, **carry)).select(*rows.columns, "slice", "carried.*")
+    return by_group(slices, [*keys, "slice"], function, T.StructType.fromDDL(schema))
 
 
 def scalar_udf(spark: SparkSession, name: str, function: Callable, return_type: str) -> None:
@@ -75,6 +98,50 @@ def scalar_udf(spark: SparkSession, name: str, function: Callable, return_type:
     spark.udf.register(name, F.arrow_udf(on_batch, data_type))
 
 
+def table_udf(
+    spark: SparkSession, name: str, function: Callable, parameters: str, schema: str
+) -> None:
+    """Make a Python function that yields rows of ``schema`` a table function of SQL.
+
+    ``parameters`` declares its arguments, as in ``"line string"``. Call it as ``LATERAL name(...)``.
+    Its rows travel as one list for each input row, so that whole batches can go through Arrow.
+    """
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} cannot be the name of a function")
+    lists = f"array<{T.StructType.fromDDL(schema).simpleString()}>"
+    scalar_udf(spark, f"{name}_rows", lambda *values: list(function(*values)), lists)
+    arguments = ", ".join(f"`{own}`" for own in T.StructType.fromDDL(parameters).names)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS TABLE ({schema}) "
+        f"RETURN SELECT inline({name}_rows({arguments}))"
+    )
+
+
+def aggregate_udf(spark: SparkSession, name: str, aggregate: Aggregate, return_type: str) -> None:
+    """Make an ``Aggregate`` callable from SQL as ``name``, which takes each group to one task.
+
+    Where a group may be large, call ``name_partial`` on parts of it, and ``name_merge`` on those
+    results. That gives the same value.
+    """
+    ship_code_with_tasks()
+
+    def state_of(columns: Sequence[pa.Array]) -> Any:
+        return reduce(aggregate.merge, map(aggregate.of_row, *map(_python_values, columns)))
+
+    def whole(*columns: pa.Array) -> Any:
+        return aggregate.finish(state_of(columns))
+
+    def partial(*columns: pa.Array) -> bytes:
+        return pickle.dumps(state_of(columns))
+
+    def merge(states: pa.Array) -> Any:
+        return aggregate.finish(reduce(aggregate.merge, map(pickle.loads, states.to_pylist())))
+
+    spark.udf.register(name, F.arrow_udf(whole, return_type))
+    spark.udf.register(f"{name}_partial", F.arrow_udf(partial, "binary"))
+    spark.udf.register(f"{name}_merge", F.arrow_udf(merge, return_type))
+
+
 def _map_tasks(rows: DataFrame, transform: GroupFunction, schema: T.StructType) -> DataFrame:
     """Stream each task's records through ``transform``."""
     ship_code_with_tasks()

@@ -15,13 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linemill.operators.ordering import Order, SortKey, key_name, sort_columns, sort_struct
-from linemill.operators.skew import (
-    SAMPLES_PER_SLICE,
-    hot_keys,
-    join_bounded,
-    planning_sample,
-    slice_rows,
-)
+from linemill.operators.skew import SAMPLES_PER_SLICE, join_bounded, planning_sample, slice_rows
 from linemill.scratch import Materialized, materialize
 
 _SLICE = "_slice"
@@ -75,6 +69,16 @@ def running_sum(column: Column | str) -> Measure:
     )
 
 
+def running_max(column: Column | str) -> Measure:
+    """The greatest value of ``column`` up to and including the row."""
+    return Measure(
+        within_slice=lambda rows: F.max(column).over(_so_far(rows)),
+        summarize_slice=lambda _: F.max(column),
+        across_slices=lambda greatest, slices: F.max(greatest).over(_earlier(slices)),
+        correct=F.greatest,
+    )
+
+
 def group_sum(column: Column | str) -> Measure:
     """The sum of ``column`` over the row's whole group."""
     return Measure(
@@ -189,64 +193,91 @@ def over_groups(
     if not keys:
         raise ValueError("groups need at least one key; number_rows orders a whole table")
     table = materialize(rows)
-    if len(passes) == 1:
-        return _in_slices(table.rows, table, keys, passes[0])
-    hot = hot_keys(table, keys)
-    if hot is None:
+    cuts = _cut_points(table, keys, passes)
+    if not cuts:
         return _in_whole_groups(table.rows, keys, *passes)
-    crowded = join_bounded(table.rows, hot, keys, "left_semi")
-    for step in passes:
-        crowded = _in_slices(crowded, table, keys, step)
+    if len(passes) == 1:
+        return _in_slices(table.rows, table.rows, cuts[0], passes[0])
+    hot = cuts[0].points.select(*keys)
+    crowded = saved = materialize(join_bounded(table.rows, hot, keys, "left_semi")).rows
+    for own_cuts, step in zip(cuts, passes):
+        crowded = _in_slices(crowded, saved, own_cuts, step)
     ordinary = join_bounded(table.rows, hot, keys, "left_anti")
     return _in_whole_groups(ordinary, keys, *passes).unionByName(crowded)
 
 
+def slice_groups(rows: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
+    """Cut hot groups as ``over_groups`` does, for a caller that walks the slices itself.
+
+    Adds each row's ``slice``, and as the struct ``carried`` what the other slices contribute to
+    each measure. That is null for a group that stays whole. A slice lies within one partition.
+    """
+    table = materialize(rows)
+    if cuts := _cut_points(table, keys, [scan]):
+        sliced = cuts[0].dealt(table.rows, table.rows, scan)
+    else:
+        whole = table.rows.withColumn(_SLICE, F.lit(0))
+        nothing = F.lit(None).cast(scan.carries(whole, keys).schema[_CARRY].dataType)
+        sliced = whole.repartition(*keys).withColumn(_CARRY, nothing)
+    return sliced.withColumnsRenamed({_SLICE: "slice", _CARRY: "carried"})
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """For each hot key, the sorted values of ``place`` at which a new slice begins."""
+
+    keys: Sequence[str]
+    place: Column
+    points: DataFrame
+    longest: int
+
+    def dealt(self, rows: DataFrame, saved: DataFrame, step: Scan | Ranks) -> DataFrame:
+        """``rows`` partitioned by slice, with carries taken from a ``saved`` copy of the hot ones."""
+        carries = step.carries(self._numbered(saved, "inner"), self.keys)
+        sliced = self._numbered(rows, "left").repartition(*self.keys, _SLICE)
+        return join_bounded(sliced, carries, [*self.keys, _SLICE], "left")
+
+    def _numbered(self, rows: DataFrame, how: str) -> DataFrame:
+        """Find each row's slice by a binary search, unrolled so that it stays in generated code."""
+        sliced = join_bounded(rows, self.points, self.keys, how).withColumn(_SLICE, F.lit(0))
+        for bit in reversed(range(self.longest.bit_length())):
+            reached = F.get("_cuts", F.col(_SLICE) + (2**bit - 1)) <= self.place
+            sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + F.when(reached, 2**bit).otherwise(0))
+        return sliced.drop("_cuts")
+
+
 def _in_whole_groups(rows: DataFrame, keys: Sequence[str], *passes: Scan | Ranks) -> DataFrame:
     for step in passes:
         rows = rows.withColumns(step.columns(Window.partitionBy(*keys), lambda _: F.lit(None)))
     return rows
 
 
-def _in_slices(
-    rows: DataFrame, table: Materialized, keys: Sequence[str], step: Scan | Ranks
-) -> DataFrame:
-    """One pass over ``rows``, which are some or all of the groups of ``table``."""
-    place = sort_struct(step.order, table.rows.schema)
-    cuts = _cut_points(table, keys, place)
-    if cuts is None:
-        return _in_whole_groups(rows, keys, step)
-    carries = step.carries(_with_slice(table.rows, cuts, keys, place, "inner"), keys)
-    sliced = _with_slice(rows, cuts, keys, place, "left").repartition(*keys, _SLICE)
-    columns = step.columns(Window.partitionBy(*keys, _SLICE), F.col(_CARRY).getField)
-    carried = join_bounded(sliced, carries, [*keys, _SLICE], "left")
-    return carried.withColumns(columns).drop(_SLICE, _CARRY)
-
-
-def _cut_points(table: Materialized, keys: Sequence[str], place: Column) -> Materialized | None:
-    """For each hot key, the sorted places at which a new slice begins; None if no key is hot."""
-    if table.count <= slice_rows(table):
-        return None
-    sample = planning_sample(table).select(*keys, place.alias("_place"))
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
-    cuts = materialize(
-        sample.withColumn("_is_cut", number % SAMPLES_PER_SLICE == 0)
-        .where("_is_cut")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts")),
-        longest=F.max(F.size("_cuts")),
-    )
-    return cuts if cuts.count else None
+def _in_slices(rows: DataFrame, saved: DataFrame, cuts: _Cuts, step: Scan | Ranks) -> DataFrame:
+    columns = step.columns(Window.partitionBy(*cuts.keys, _SLICE), F.col(_CARRY).getField)
+    return cuts.dealt(rows, saved, step).withColumns(columns).drop(_SLICE, _CARRY)
 
 
-def _with_slice(
-    rows: DataFrame, cuts: Materialized, keys: Sequence[str], place: Column, how: str
-) -> DataFrame:
-    """Number each row's slice by a binary search, unrolled so that it stays in generated code."""
-    sliced = join_bounded(rows, cuts.rows, keys, how).withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(cuts.measures["longest"].bit_length())):
-        reached = F.get("_cuts", F.col(_SLICE) + (2**bit - 1)) <= place
-        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + F.when(reached, 2**bit).otherwise(0))
-    return sliced.drop("_cuts")
+def _cut_points(
+    table: Materialized, keys: Sequence[str], passes: Sequence[Scan | Ranks]
+) -> list[_Cuts]:
+    """The cuts for each pass, all from one sample of bounded size; none if no key is hot."""
+    if table.count <= slice_rows(table):
+        return []
+
+    def points(place: Column) -> Column:
+        sampled = F.sort_array(F.collect_list(place))
+        return F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+
+    places = {f"_cuts_{i}": sort_struct(s.order, table.rows.schema) for i, s in enumerate(passes)}
+    groups = planning_sample(table).groupBy(*keys)
+    found = groups.agg(*(points(place).alias(name) for name, place in places.items()))
+    hot = materialize(found.where(F.size("_cuts_0") > 0), longest=F.max(F.size("_cuts_0")))
+    longest = hot.measures["longest"]
+    return [
+        _Cuts(keys, place, hot.rows.select(*keys, F.col(name).alias("_cuts")), longest)
+        for name, place in places.items()
+        if hot.count
+    ]
 
 
 def _neighbour(column: str, shift: Callable, edge: Callable) -> Measure:

@@ -35,6 +35,14 @@ class Materialized:
         """Whether the measured size is within the session's broadcast threshold."""
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, to be broadcast if they fit, and otherwise merged, whatever Spark estimates.
+
+        In the merge join both sides come straight from a shuffle, so Spark can split a hot key.
+        """
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
     @property
     def tasks(self) -> int:
         """How many of the session's shuffle tasks the rows are worth."""

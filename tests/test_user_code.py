@@ -3,7 +3,15 @@
 from itertools import islice
 
 from linemill.operators.ordering import Descending
-from linemill.operators.user_code import map_records, reduce_groups, scalar_udf
+from linemill.operators.user_code import (
+    Aggregate,
+    aggregate_udf,
+    map_records,
+    reduce_groups,
+    scalar_udf,
+    table_udf,
+)
+from linemill.operators.windows import running_sum
 from linemill.session import session_settings
 from tests.support import assert_same_rows, frame, tuples
 
@@ -47,3 +55,32 @@ def test_a_scalar_function_is_called_from_sql(spark):
     scalar_udf(spark, "scaled", lambda n, text: None if n is None else n * len(text), "bigint")
     called = spark.sql("SELECT scaled(n, 'abc') FROM VALUES (3000000000000000001), (NULL) t(n)")
     assert tuples(called) == [(9000000000000000003,), (None,)]
+
+
+def test_a_carry_lets_a_hot_group_be_walked_in_slices(spark, as_if_large):
+    def totals(part):
+        total = 0
+        for record in part:
+            total += record.id
+            yield record.id, (record.earlier or 0) + total, record.earlier
+
+    rows, schema = spark.range(2_000).selectExpr("id", "'hot' AS key"), "id long, sum long, start long"
+    found = tuples(reduce_groups(rows, ["key"], ["id"], totals, schema, carry={"earlier": running_sum("id")}))
+    assert_same_rows([row[:2] for row in found], [(n, n * (n + 1) // 2) for n in range(2_000)])
+    assert len({row[2] for row in found}) > 16
+
+
+def test_a_table_function_is_called_from_sql(spark):
+    def numbered(text, first):
+        return enumerate(text or "", first)
+
+    table_udf(spark, "letters", numbered, "text string, first int", "n int, letter string")
+    called = spark.sql("SELECT * FROM VALUES ('ab'), (''), (NULL) t(word), LATERAL letters(word, 5)")
+    assert tuples(called) == [("ab", 5, "a"), ("ab", 6, "b")]
+
+
+def test_an_aggregate_gives_the_same_whole_and_in_parts(spark):
+    aggregate_udf(spark, "variety", Aggregate(lambda value: {value}, set.union, len), "int")
+    parts = "SELECT variety_partial(id % 7) AS part FROM range(100) GROUP BY id % 14"
+    assert tuples(spark.sql("SELECT variety(id % 7) FROM range(100)")) == [(7,)]
+    assert tuples(spark.sql(f"SELECT variety_merge(part) FROM ({parts})")) == [(7,)]
