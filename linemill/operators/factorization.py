@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators.ranking import number_rows
-from linemill.operators.skew import lookup_join, slice_rows
+from linemill.operators.skew import lookup_join, repeated_lookup
 from linemill.scratch import Materialized, materialize
 from linemill.sources import filesystem
 from linemill.sources.columnar import store
 
-_RATINGS_PER_BLOCK = (25_000, 5_000_000)
-
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -43,18 +39,23 @@ class RatingModel:
         """Fit the biases, then alternating least squares on what they leave unexplained.
 
         Each bias is shrunk as if it had ``prior_ratings`` more ratings that were just as expected.
+        The model depends on the ratings alone, not on how they are partitioned or how skewed.
         """
         table = materialize(ratings, mean=F.avg("rating"))
         mean = table.measures["mean"] if table.count else sum(scale) / 2
         residuals = table.rows.withColumn("rating", F.col("rating") - mean)
-        sides = {}
-        for side, other in (("item", "user"), ("user", "item")):
-            sides[side] = _biases_and_ids(residuals, side, prior_ratings, slice_rows(table))
-            residuals = _without_bias(residuals, sides[side], side, other)
-
-        solver = ALS(rank=rank, maxIter=iterations, regParam=regularization, seed=0)
-        factors = _solve(solver, materialize(residuals.select("user_id", "item_id", "rating")))
-        users, items = (_profiles(sides[s], factors[s], s, rank) for s in ("user", "item"))
+        biases = {}
+        for side in ("item", "user"):
+            bias = (F.sum("rating") / (F.count("*") + prior_ratings)).alias(f"{side}_bias")
+            biases[side] = materialize(residuals.groupBy(side).agg(bias))
+            joined = lookup_join(residuals, biases[side], [side])
+            residuals = joined.selectExpr("user", "item", f"rating - {side}_bias AS rating")
+
+        factors = _alternate(materialize(residuals), rank, regularization, iterations)
+        users, items = (
+            biases[side].rows.join(factors[side].renamed(side, f"{side}_factors").for_join, side)
+            for side in ("user", "item")
+        )
         return cls(users, items, rank, mean, scale)
 
     @classmethod
@@ -77,9 +78,9 @@ class RatingModel:
         joined = lookup_join(joined, self.items, ["item"], "left")
         return joined.select(*pairs.columns, self.rating(self.score()).alias("predicted"))
 
-    def score(self, taste: str = "user_factors") -> Column:
-        """The part of a prediction that differs between items, for the factors in ``taste``."""
-        product = sum(F.get(taste, i) * F.get("item_factors", i) for i in range(self.rank))
+    def score(self) -> Column:
+        """The part of a prediction that differs between items."""
+        product = sum(F.get("user_factors", i) * F.get("item_factors", i) for i in range(self.rank))
         return F.zeroifnull("item_bias") + F.zeroifnull(product)
 
     def rating(self, score: Column) -> Column:
@@ -88,47 +89,39 @@ class RatingModel:
         return F.least(F.greatest(self.mean + F.zeroifnull("user_bias") + score, low), high)
 
 
-def _biases_and_ids(residuals: DataFrame, side: str, prior: float, most_rows: int) -> DataFrame:
-    """Each user's or item's bias, under consecutive integer ids for its ``parts``.
+def _alternate(
+    residuals: Materialized, rank: int, regularization: float, iterations: int
+) -> dict[str, Materialized]:
+    """For each side, the ``factors`` of every id. Items start from a hash of their own id."""
+    start = F.array(*(F.xxhash64("item", F.lit(i)) / 2.0**63 for i in range(rank))).alias("factors")
+    factors = {"item": materialize(residuals.rows.select("item").distinct().select("item", start))}
+    with_factors = {side: repeated_lookup(residuals, [side]) for side in ("user", "item")}
+    for _ in range(iterations):
+        for side, other in (("user", "item"), ("item", "user")):
+            known = with_factors[other](factors[other])
+            factors[side] = materialize(_least_squares(known, side, rank, regularization))
+    return factors
+
 
-    The solver keeps all ratings of one id in one task. A hot user or item is therefore fitted as
-    several parts, each on a share of its ratings, and their factors are averaged afterwards.
+def _least_squares(ratings: DataFrame, side: str, rank: int, regularization: float) -> DataFrame:
+    """For each id of ``side``, the ridge regression of its ratings on the other side's factors.
+
+    The normal equations are plain sums, so every task adds up its own share of a hot id's. They are
+    positive definite, and so can be solved by elimination without choosing pivots.
     """
-    biases = residuals.groupBy(side).agg(
-        (F.sum("rating") / (F.count("*") + prior)).alias("bias"),
-        F.ceil(F.count("*") / most_rows).alias("parts"),
-    )
-    parts = biases.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return number_rows(parts, position="id")
-
-
-def _without_bias(residuals: DataFrame, biases: DataFrame, side: str, other: str) -> DataFrame:
-    """Take one side's bias out of each rating, and add the id of the part that it belongs to."""
-    joined = lookup_join(residuals, biases.where("part = 0"), [side])
-    part_id = F.col("id") + F.pmod(F.xxhash64(other), "parts")
-    adjusted = joined.withColumn("rating", F.col("rating") - F.col("bias"))
-    return adjusted.select(*residuals.columns, part_id.alias(f"{side}_id"))
-
-
-def _solve(solver: ALS, residuals: Materialized) -> dict[str, DataFrame]:
-    """For each side, the ``features`` of every ``id``."""
-    spark = residuals.rows.sparkSession
-    if not residuals.count:
-        nothing = spark.createDataFrame([], "id int, features array<float>")
-        return {"user": nothing, "item": nothing}
-    # A block for each core, unless that makes them too small to be worth it or too large to hold.
-    most, fewest = (residuals.count // size + 1 for size in _RATINGS_PER_BLOCK)
-    blocks = max(fewest, min(spark.sparkContext.defaultParallelism, most))
-    solver.setUserCol("user_id").setItemCol("item_id").setNumBlocks(blocks)
-    fitted = solver.fit(residuals.rows)
-    return {"user": fitted.userFactors, "item": fitted.itemFactors}
-
-
-def _profiles(biases: DataFrame, factors: DataFrame, side: str, rank: int) -> DataFrame:
-    """Each user or item once, with its bias and the mean factors of its parts."""
-    averaged = F.array(*(F.avg(F.get("features", i)) for i in range(rank)))
-    return (
-        biases.join(factors, "id")
-        .groupBy(side)
-        .agg(F.max("bias").alias(f"{side}_bias"), averaged.alias(f"{side}_factors"))
+    values = [*(f"factors[{i}]" for i in range(rank)), "rating"]
+    cells = [(i, j) for i in range(rank) for j in range(rank + 1)]
+    sums = (
+        f"sum({values[i]} * {values[j]} + {float(regularization) * (i == j)}D) AS a_{i}_{j}"
+        for i, j in cells
     )
+    system = ratings.groupBy(side).agg(*map(F.expr, sums))
+    for p in range(rank):
+        scaled = {j: f"(a_{p}_{j} / a_{p}_{p})" for j in range(p + 1, rank + 1)}
+        reduced = {
+            f"a_{i}_{j}": scaled[j] if i == p else f"a_{i}_{j} - a_{i}_{p} * {scaled[j]}"
+            for i, j in cells
+            if j > p
+        }
+        system = system.selectExpr(side, *(f"{value} AS {name}" for name, value in reduced.items()))
+    return system.select(side, F.array(*system.columns[1:]).alias("factors"))

@@ -1,101 +1,121 @@
 """Each user's best new items under a ``RatingModel``, without scoring every user with every item.
 
-Users of like taste share a cell of a grid. A user first tries the cell's favourites, enough of them
-to find ``n`` that are new, which sets a score to beat. After that only those items are tried that
-could beat it for some taste within the cell. No other item can be among the best, so the result is
-exact.
+Items with a like bias and like factors form a block, and blocks nest into a tree. A block knows the
+range of each of its coordinates, which bounds the score that any user can give its items. All users
+go down the tree together, a level at a time. They score one item of each block that they meet, and
+open only the blocks whose bound reaches their n-th best score so far. The result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linemill.operators.factorization import RatingModel
 from linemill.operators.ordering import Descending
-from linemill.operators.ranking import ordered_groups, top_n_per_group
+from linemill.operators.ranking import top_n_per_group
 from linemill.operators.skew import lookup_join
 from linemill.scratch import materialize
-from linemill.session import tasks_for
-from linemill.sources.filesystem import input_bytes
 
-# The grid spans the leading factors and grows with the users, up to 8 ** 4 cells.
-_GRID_FACTORS = 4
-_MAX_GRID_SIDE = 8
-_USERS_PER_CELL = 256
+# Each level of the tree halves this many coordinates.
+_BITS_PER_LEVEL = 3
+_MAX_LEVELS = 20
 
-# The step, in rating points, to which an item's best possible score is rounded for joining.
-_SCORE_STEP = 0.125
+_ROUNDING = 1e-9
+_USER = ["user", "user_bias", "user_factors"]
 
-# Roughly how many rows a user or an item turns into, for choosing a number of tasks.
-_FAN_OUT = 256
+_log = logging.getLogger(__name__)
 
 
 def recommend(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
     """Each ``user``'s ``n`` best items outside ``rated``, with ``place`` and ``predicted``.
 
-    ``rated`` is read several times, so it should be stored rather than computed.
+    ``rated`` is read at every level, so it should be stored rather than computed. The number of
+    pairs of a user and a block that had to be scored is logged.
     """
-    rated = rated.select("user", "item")
-    users = materialize(_users_in_cells(model, rated).repartition(_tasks(model.users), "user")).rows
-    offers = materialize(_offers_by_cell(model, users))
-    score = model.score()
-
-    def best_new(candidates: DataFrame) -> DataFrame:
-        scored = candidates.select("user", "item", "user_bias", score.alias("score"))
-        unrated = scored.join(rated, ["user", "item"], "left_anti")
-        return top_n_per_group(unrated, ["user"], [Descending("score"), "item"], n)
-
-    favourites = ordered_groups(offers, ["cell"], [Descending("typical"), "item"])
-    places = F.explode(F.sequence(F.lit(1), F.col("n_rated") + n))
-    tried = lookup_join(users.withColumn("position", places), favourites, ["cell", "position"])
-    to_beat = best_new(tried).groupBy("user").agg(F.min("score").alias("to_beat"))
-
-    top_steps = offers.rows.groupBy("cell").agg(F.max("step").alias("top_step"))
-    searching = lookup_join(users.join(to_beat, "user"), top_steps, ["cell"])
-    steps = F.explode(F.sequence(F.floor(F.col("to_beat") / _SCORE_STEP), "top_step"))
-    contenders = lookup_join(searching.withColumn("step", steps), offers, ["cell", "step"])
-    best = best_new(contenders.where(score >= F.col("to_beat")))
+    blocks, depth = _tree(model)
+    nothing = F.lit(None).cast(model.items.schema["item"].dataType)
+    at_root = {"parent": F.lit(0).cast("long"), "tried": nothing, "to_beat": F.lit(-math.inf)}
+    opened, best, n_scored = model.users.select(*_USER).withColumns(at_root), None, 0
+    for level in range(1, depth + 1):
+        pairs = lookup_join(opened, blocks.where(F.col("level") == level), ["parent"])
+        met, n_pairs = _promising(model, pairs)
+        n_scored += n_pairs
+
+        offers = met.where("is_offer").select("user", "user_bias", "item", "score")
+        unrated = offers.join(rated.select("user", "item").hint("merge"), ["user", "item"], "left_anti")
+        known = unrated if best is None else unrated.unionByName(best.drop("place"))
+        best = materialize(top_n_per_group(known, ["user"], [Descending("score"), "item"], n)).rows
+
+        last = best.where(F.col("place") == n).selectExpr("user", "score AS to_beat")
+        onward = met.where("size > 1").selectExpr(*_USER, "bound", "block AS parent", "item AS tried")
+        judged = onward.join(last.hint("merge"), "user", "left").fillna({"to_beat": -math.inf})
+        opened = judged.where("bound >= to_beat").drop("bound")
+    _log.info("%d pairs were scored", n_scored)
     return best.select("user", "place", "item", model.rating(F.col("score")).alias("predicted"))
 
 
-def _tasks(profiles: DataFrame) -> int:
-    """The tasks for rows that are about to multiply. Spark would go by their size so far."""
-    spark = profiles.sparkSession
-    return tasks_for(spark, _FAN_OUT * input_bytes(profiles), spark.sparkContext.defaultParallelism)
+def _promising(model: RatingModel, pairs: DataFrame) -> tuple[DataFrame, int]:
+    """The pairs of a user and a block that can still matter, saved, and how many there were in all.
 
+    A block's own item ``is_offer`` if it is good enough and was not ``tried`` a level higher.
+    """
+    reach = (
+        F.greatest(*(F.get("user_factors", i) * F.get(end, i) for end in ("low", "high")))
+        for i in range(model.rank)
+    )
+    counter = Observation()
+    scored = pairs.observe(counter, F.count("*").alias("n")).withColumns(
+        {"score": model.score(), "bound": F.col("item_bias") + sum(reach) + _ROUNDING}
+    )
+    is_offer = F.expr("score >= to_beat AND item IS DISTINCT FROM tried").alias("is_offer")
+    kept = scored.where(is_offer | F.expr("size > 1 AND bound >= to_beat"))
+    saved = materialize(kept.select(*_USER, "block", "size", "item", "score", "bound", is_offer))
+    return saved.rows, counter.get["n"]
 
-def _users_in_cells(model: RatingModel, rated: DataFrame) -> DataFrame:
-    """Users with ``n_rated`` and their ``cell``; the grid spans two deviations each way."""
-    leading = [F.get("user_factors", i) for i in range(min(model.rank, _GRID_FACTORS))]
-    count, *spreads = model.users.agg(F.count("*"), *map(F.stddev_pop, leading)).first()
-    side = min(round((count / _USERS_PER_CELL) ** (1 / len(leading))) or 1, _MAX_GRID_SIDE)
-    cell = F.lit(0)
-    for factor, spread in zip(leading, spreads):
-        index = F.floor((factor / (4 * (spread or 1.0)) + 0.5) * side)
-        cell = cell * side + F.least(F.greatest(index, F.lit(0)), F.lit(side - 1))
-    counts = rated.groupBy("user").agg(F.count("*").alias("n_rated"))
-    return model.users.withColumn("cell", cell).join(counts, "user", "left").fillna({"n_rated": 0})
 
+def _tree(model: RatingModel) -> tuple[DataFrame, int]:
+    """The blocks of all levels, and the number of levels. Those of the last are single items.
 
-def _offers_by_cell(model: RatingModel, users: DataFrame) -> DataFrame:
-    """For each cell, every item's ``typical`` score and the ``step`` of its best possible one."""
-    factors = [F.get("user_factors", i) for i in range(model.rank)]
-    extents = {"low": F.min, "middle": F.avg, "high": F.max}
-    cells = users.groupBy("cell").agg(
-        *(F.array(*map(extent, factors)).alias(name) for name, extent in extents.items())
-    )
-    # The grid bounds this list, whatever the number of users.
-    all_cells = cells.agg(F.collect_list(F.struct(*cells.columns))).scalar()
-    best_product = sum(
-        F.greatest(*(F.get(end, i) * F.get("item_factors", i) for end in ("low", "high")))
-        for i in range(model.rank)
+    A ``block`` has its ``level``, ``parent`` and ``size``, the ``low`` and ``high`` ends of its
+    factors, and the columns of its item with the highest bias.
+    """
+    factors = [F.get("item_factors", i) for i in range(model.rank)]
+    path, levels = _path(model.items, [F.col("item_bias"), *factors])
+    level = F.explode(F.sequence(F.lit(1), F.lit(levels + 1))).alias("level")
+    placed = model.items.select("*", path.alias("path"), level).selectExpr(
+        "*",
+        f"shiftright(path, {_BITS_PER_LEVEL} * ({levels} + 1 - level)) AS parent",
+        f"shiftright(path, {_BITS_PER_LEVEL} * greatest({levels} - level, 0)) AS block",
+        f"if(level > {levels}, item, NULL) AS single",
     )
-    step = F.floor((F.col("item_bias") + best_product) / _SCORE_STEP)
-    return (
-        model.items.repartition(_tasks(model.items), "item")
-        .withColumn("cells", all_cells)
-        .select(*model.items.columns, F.inline("cells"))
-        .withColumns({"typical": model.score("middle"), "step": step})
-        .drop(*extents)
+    blocks = placed.groupBy("level", "parent", "block", "single").agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.min, factors)).alias("low"),
+        F.array(*map(F.max, factors)).alias("high"),
+        F.max(F.struct("item_bias", "item", "item_factors")).alias("own"),
     )
+    return materialize(blocks.select("*", "own.*").drop("own", "single")).rows, levels + 1
+
+
+def _path(items: DataFrame, coordinates: list[Column]) -> tuple[Column, int]:
+    """Each item's way down the tree as the bits of a number, and how many levels those cover.
+
+    Each bit halves the coordinate in which blocks are widest, at about its median there.
+    """
+    count, *moments = items.agg(
+        F.count("*"), *(F.struct(F.avg(own), F.stddev_pop(own)) for own in coordinates)
+    ).first()
+    levels = min(max(math.ceil(count.bit_length() / _BITS_PER_LEVEL), 1), _MAX_LEVELS)
+    means, spreads = ([value or 0.0 for value in column] for column in zip(*moments))
+    path, halvings = F.lit(0).cast("long"), [0] * len(coordinates)
+    for _ in range(levels * _BITS_PER_LEVEL):
+        widest = max(range(len(coordinates)), key=lambda i: spreads[i] / 2 ** halvings[i])
+        halvings[widest] += 1
+        # Close to the share of a normal distribution that lies below the value.
+        share = (1 + F.tanh(0.85 * (coordinates[widest] - means[widest]) / (spreads[widest] or 1))) / 2
+        path = path * 2 + F.floor(share * 2 ** halvings[widest] * (1 - _ROUNDING)) % 2
+    return path, levels

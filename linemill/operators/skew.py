@@ -8,8 +8,9 @@ keys themselves.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,6 +115,20 @@ def lookup_join(
     return SaltedRows(rows, keys).join(measured.rows, how)
 
 
+def repeated_lookup(
+    rows: Materialized, keys: Sequence[str]
+) -> Callable[[Materialized], DataFrame]:
+    """An inner ``lookup_join`` of the same rows with one table after another, salted only once."""
+    salted = cache(lambda: SaltedRows(rows, keys))
+
+    def join(lookup: Materialized) -> DataFrame:
+        if lookup.fits_broadcast:
+            return rows.rows.join(lookup.for_join, list(keys))
+        return salted().join(lookup.rows)
+
+    return join
+
+
 def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key`` is in ``wanted``, and few others, found without shuffling ``rows``.
 
@@ -130,19 +145,3 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
-def bucketed_join(
-    rows: DataFrame, lookup: DataFrame, key: str, buckets: int, small_bucket_rows: int = 500_000
-) -> DataFrame:
-    """Join scans of two tables that have the same number of buckets by ``key``.
-
-    Spark can then join bucket with bucket and shuffle nothing, but each bucket is one task. That is
-    done if every bucket is small or close to a task's fair share. If there are too few buckets for
-    the data, or one is hot, they are ignored in favour of ``lookup_join``.
-    """
-    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
-    fullest, total = (n or 0 for n in sizes.agg(F.max("count"), F.sum("count")).first())
-    if fullest <= max(small_bucket_rows, 2 * total / shuffle_tasks(rows.sparkSession)):
-        return rows.join(lookup.hint("merge"), key)
-    return lookup_join(rows, lookup, [key])

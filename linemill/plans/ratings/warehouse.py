@@ -11,7 +11,7 @@ from linemill.functions.formats import escape_field, unescape_field
 from linemill.functions.numbers import to_int
 from linemill.functions.times import to_time, year_label
 from linemill.operators.records import Layout
-from linemill.operators.skew import bucketed_join
+from linemill.operators.skew import lookup_join
 from linemill.plans.ratings.records import current_ratings, typed_ratings, valid_ratings
 from linemill.sources import catalog, filesystem
 from linemill.sources.archive import restore_lines
@@ -108,7 +108,8 @@ def relative_ratings(ratings: DataFrame, database: str, buckets: int = USER_BUCK
     )
     profiles = catalog.bucketed_table(means, f"{database}.user_profiles", "uid", buckets)
     deviation = (F.col("rate") - F.col("user_mean")).alias("deviation")
-    joined = bucketed_join(stored, profiles, "uid", buckets)
+    # Joining bucket with bucket would leave each of these few buckets, and any hot user, to one task.
+    joined = lookup_join(stored, profiles, ["uid"])
     return joined.select(*ratings.columns, "user_ratings", "user_mean", deviation)
 
 

@@ -16,6 +16,7 @@ from linemill.plans.orders.queries import buyer_segments
 from linemill.plans.orders.sql import ORDERS
 from linemill.plans.ratings import queries, tastes
 from linemill.plans.ratings.sql import RATINGS_UPSERT
+from linemill.session import session_settings
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
 SPLIT_RATINGS = f"""
@@ -55,7 +56,7 @@ def test_predictions_beat_movie_means_on_held_out_ratings(spark, data_root):
 
 
 def test_held_out_rates_do_not_reach_the_saved_model(spark, as_if_large, tmp_path):
-    # The first user rates ten times as much as any other, and is trained in several parts.
+    # The first user rates ten times as much as any other.
     def ratings(latest: int):
         rows = [
             (f"u{user}", movie, latest if movie >= 0.8 * n else 1 + (user + movie) % 5, movie, 0)
@@ -103,6 +104,37 @@ def test_recommendations_equal_scoring_everything(spark, rank):
     assert_same_rows(recommend(model, rated, n=5), expected)
 
 
+def test_the_model_does_not_depend_on_partitions_or_hot_keys(spark, request):
+    rng = np.random.default_rng(3)
+    pairs = {(int(user), int(item)) for user, item in rng.integers(0, [40, 300], (900, 2))}
+    rows = [(*pair, int(rng.integers(1, 6))) for pair in pairs | {(0, item) for item in range(450)}]
+    ratings = frame(spark, rows, "user int, item int, rating int")
+
+    def predictions(tasks: int) -> list[tuple]:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            model = RatingModel.train(ratings.repartition(tasks), (1, 5), iterations=2)
+            return tuples(model.predict(ratings))
+
+    with_few_tasks = predictions(2)
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(predictions(16), with_few_tasks)
+
+
+def test_ten_times_the_items_are_far_from_ten_times_the_work(spark, caplog):
+    caplog.set_level("INFO", "linemill.operators.recommendation")
+    rng = np.random.default_rng(5)
+
+    def side(name: str, count: int):
+        rows = [(n, rng.normal(0, 0.3), rng.normal(0, 0.4, 4).tolist()) for n in range(count)]
+        return frame(spark, rows, f"{name} int, {name}_bias double, {name}_factors array<double>")
+
+    users, nothing = side("user", 100), frame(spark, [], "user int, item int")
+    for n_items in (3_000, 30_000):
+        recommend(RatingModel(users, side("item", n_items), 4, 3.0, (1, 5)), nothing)
+    few, many = (record.args[0] for record in caplog.records)
+    assert many < 4 * few and many < 0.1 * 100 * 30_000
+
+
 def test_every_user_gets_ten_unrated_movies_or_all_that_are_left(spark, odd_dir):
     rated, offered = defaultdict(set), defaultdict(list)
     for uid, movie, *_ in tuples(run_sql(odd_dir, RATINGS_UPSERT)):

@@ -4,10 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from linemill.operators import sharding
-from linemill.operators.skew import SaltedRows, bucketed_join, hot_keys, likely_matches, lookup_join
+from linemill.operators.skew import (
+    MIN_SLICE_ROWS_SETTING,
+    SaltedRows,
+    hot_keys,
+    likely_matches,
+    lookup_join,
+    repeated_lookup,
+)
 from linemill.scratch import materialize
 from linemill.session import session_settings
-from linemill.sources import catalog
 from tests.support import assert_same_rows, frame, largest_task_share, plan_of, tuples
 
 
@@ -64,15 +70,13 @@ def test_a_right_join_is_refused(rows, lookup):
         SaltedRows(rows, ["key"]).join(lookup, "right")
 
 
-def test_buckets_are_joined_in_place_unless_they_are_too_full(spark, rows, lookup):
-    database = catalog.scratch_database(spark, "test")
-    left = catalog.bucketed_table(rows, f"{database}.facts", "key", 3)
-    right = catalog.bucketed_table(lookup, f"{database}.tags", "key", 3)
-    in_place = bucketed_join(left, right, "key", 3)
-    split = bucketed_join(left, right, "key", 3, small_bucket_rows=100)
-    assert "Exchange" not in plan_of(in_place) and "Bucketed: true" not in plan_of(split)
-    for joined in (in_place, split):
-        assert_same_rows(joined, tuples(rows.join(lookup, "key")))
+@pytest.mark.parametrize("limit", [-1, "10m"])
+def test_rows_are_joined_with_one_lookup_after_another(spark, rows, lookup, limit):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": limit, MIN_SLICE_ROWS_SETTING: 1}
+    with session_settings(spark, settings):
+        join = repeated_lookup(materialize(rows), ["key"])
+        for table in (lookup, lookup.where("tag != 'a'")):
+            assert_same_rows(join(materialize(table)), tuples(rows.join(table, "key")))
 
 
 def test_a_key_on_a_split_point_opens_the_higher_shard(spark):
