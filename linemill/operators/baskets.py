@@ -29,12 +29,11 @@ def item_pairs(
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2")
     items = _basket_items(rows, basket, item)
-    sizes = materialize(items.rows.groupBy("basket").count(), widest=F.max("count"))
-    wide = _wide_baskets(sizes)
-    counted = _narrow_pairs(items.rows) if wide is None else _mixed_pairs(items, wide)
+    sizes = _basket_sizes(items)
+    counted = _pair_counts(items, sizes, min_baskets)
 
     holders = items.rows.groupBy("item").count().where(F.col("count") >= min_baskets)
-    pairs = _describe_items(counted.where(F.col("n_both") >= min_baskets), holders, "n", "inner")
+    pairs = _describe_items(counted, holders, "n", "inner")
     lift = F.col("n_both") * float(sizes.count) / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select(*_PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
 
@@ -45,21 +44,22 @@ def frequent_sets(
     """Every set of ``items``, of any size, with its ``n_baskets``, if that is high enough.
 
     A set is frequent if it is in at least ``min_baskets`` and one in ``one_in`` of all baskets.
-    Sets grow by one item at a time, and only frequent sets grow. Rare items are removed before
-    baskets are put together, so none holds more than ``one_in`` times the mean number of items.
+    Frequent pairs are found as in ``item_pairs``. From there sets grow by one item at a time, only
+    if they are frequent, and only by items that make a frequent pair with their first. The work
+    on a wide basket therefore follows the frequent pairs, and not the square of its width.
     """
     items = _basket_items(rows, basket, item)
     n_baskets = items.rows.select("basket").distinct().count()
-    is_frequent = F.col("n_baskets") >= max(min_baskets, -(-n_baskets // one_in))
+    needed = max(min_baskets, -(-n_baskets // one_in))
+    is_frequent = F.col("n_baskets") >= needed
 
     singles = materialize(
         items.rows.groupBy("item").agg(F.count("*").alias("n_baskets")).where(is_frequent)
     )
     found = [singles.rows.select(F.array("item").alias("items"), "n_baskets")]
-    contents = _contents(lookup_join(items, singles, ["item"], "left_semi"))
-    baskets = contents.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("copies"))
+    items = materialize(lookup_join(items, singles, ["item"], "left_semi"))
     # A row of "growing" is a frequent set within a basket, and the later items that could join it.
-    growing = _extend(baskets.withColumn("items", F.slice("rest", 1, 0)))
+    growing = _with_partners(items, materialize(_pair_counts(items, _basket_sizes(items), needed)))
     while True:
         growing = materialize(growing.where(F.size("rest") > 0))
         extended = _extend(growing.rows)
@@ -67,11 +67,40 @@ def frequent_sets(
             extended.groupBy("items").agg(F.sum("copies").alias("n_baskets")).where(is_frequent)
         )
         if not larger.count:
-            return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, found).withColumn("items", F.sort_array("items"))
         found.append(larger.rows)
         growing = lookup_join(extended, larger, ["items"], "left_semi")
 
 
+def _with_partners(items: Materialized, pairs: Materialized) -> DataFrame:
+    """Each item as a set of one, with the ``rest`` of its partners that so many ``copies`` hold.
+
+    A pair belongs to its item with fewer partners. No item then keeps more of them than the square
+    root of twice the number of pairs, and one that goes with everything keeps hardly any.
+    """
+    degrees = pairs.rows.select(F.explode(F.array(*_PAIR)).alias("item")).groupBy("item").count()
+    described = _describe_items(pairs.rows, degrees, "degree", "inner")
+    partners = described.selectExpr(
+        "if(degree_a <= degree_b, item_a, item_b) AS item",
+        "if(degree_a <= degree_b, item_b, item_a) AS partner",
+    )
+    held = items.rows.select("basket", F.col("item").alias("partner")).hint("merge")
+    together = lookup_join(items, partners, ["item"]).join(held, ["basket", "partner"], "left_semi")
+    lists = together.groupBy("basket", "item").agg(F.sort_array(F.collect_list("partner")).alias("rest"))
+    return lists.groupBy(F.array("item").alias("items"), "rest").agg(F.count("*").alias("copies"))
+
+
+def _basket_sizes(items: Materialized) -> Materialized:
+    return materialize(items.rows.groupBy("basket").count(), widest=F.max("count"))
+
+
+def _pair_counts(items: Materialized, sizes: Materialized, least: int) -> DataFrame:
+    """The pairs whose ``n_both`` is at least ``least``."""
+    wide = _wide_baskets(sizes) if least > 1 else None
+    counted = _narrow_pairs(items.rows) if wide is None else _mixed_pairs(items, wide)
+    return counted.where(F.col("n_both") >= least)
+
+
 def _basket_items(rows: DataFrame, basket: Sequence[str], item: str) -> Materialized:
     items = rows.select(*basket, item).where(F.isnotnull(item)).distinct()
     return materialize(items.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")))

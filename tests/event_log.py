@@ -14,17 +14,22 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Activity:
-    """The operators of all plans, and by stage the rows that each task fetched from a shuffle."""
+    """The operators of all plans, and by stage the rows that each task fetched from a shuffle.
+
+    ``bytes_read`` is what all tasks read from files, checkpoints and shuffles.
+    """
 
     operators: set[str] = field(default_factory=set)
     fetched: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
+    bytes_read: int = 0
 
     def add(self, event: dict) -> None:
         if "sparkPlanInfo" in event:
             self._add_plan(event["sparkPlanInfo"])
         elif "Task Metrics" in event:
-            rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            self.fetched[event["Stage ID"]].append(rows)
+            files, shuffle = (event["Task Metrics"][f"{kind} Metrics"] for kind in ("Input", "Shuffle Read"))
+            self.fetched[event["Stage ID"]].append(shuffle["Total Records Read"])
+            self.bytes_read += files["Bytes Read"] + shuffle["Local Bytes Read"]
 
     def _add_plan(self, node: dict) -> None:
         self.operators.add(node["nodeName"])

@@ -11,6 +11,7 @@ from linemill.plans.orders.queries import product_pagerank
 from linemill.plans.orders.sql import ORDERS
 from linemill.plans.searches.queries import query_click_components
 from linemill.plans.searches.sql import PARSE_SEARCHES
+from tests.event_log import EventLog
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
 
@@ -142,3 +143,15 @@ def test_frequent_sets_with_wide_baskets(basket_rows, contents):
     assert max(len(items) for items, _ in expected) >= 3
     found = baskets.frequent_sets(basket_rows, ["checkout"], "product", min_baskets=3, one_in=100)
     assert_same_rows(found, expected)
+
+
+def test_a_wide_basket_of_frequent_items_is_never_taken_apart_into_pairs(spark):
+    alone = [(2 * item + copy, item) for item in range(5_000) for copy in (0, 1)]
+    triples = [(basket, item) for basket in (-2, -3) for item in (7, 8, 9)]
+    rows = frame(spark, [*alone, *triples, *((-1, item) for item in range(5_000))], "b int, item int")
+    with EventLog(spark).recording() as activity:
+        found = tuples(baskets.frequent_sets(rows, ["b"], "item", min_baskets=3, one_in=10**6))
+    singles = [([item], 5 if item in (7, 8, 9) else 3) for item in range(5_000)]
+    assert_same_rows(found, [*singles, ([7, 8], 3), ([7, 9], 3), ([8, 9], 3), ([7, 8, 9], 3)])
+    # Every suffix of the wide basket would be 50 MB.
+    assert activity.bytes_read < 20_000_000
