@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.operators import windows
@@ -65,6 +65,11 @@ def analytic_functions(rows: DataFrame, keys: Sequence[str], order: Order, value
     )
 
 
+def index_in_task(row_id: Column) -> Column:
+    """A row's place in its task, from 0, given its ``monotonically_increasing_id``."""
+    return row_id.bitwiseAND(2**_ROW_INDEX_BITS - 1)
+
+
 def number_rows(rows: DataFrame, order: Order = (), position: str = "position") -> DataFrame:
     """Number a whole table from 1, by ``order`` or as it comes, without bringing it into one task.
 
@@ -74,7 +79,7 @@ def number_rows(rows: DataFrame, order: Order = (), position: str = "position")
     ordered = rows.orderBy(*sort_columns(order)) if order else rows
     saved = materialize(ordered.withColumn("_id", F.monotonically_increasing_id())).rows
     part = F.shiftright("_id", _ROW_INDEX_BITS).cast("int")
-    index = F.col("_id").bitwiseAND(2**_ROW_INDEX_BITS - 1)
+    index = index_in_task(F.col("_id"))
     # One count for each partition, however many rows there are.
     sizes = dict(saved.groupBy(part).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)

@@ -7,19 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.sources import filesystem
-from linemill.sources.archive import archive_lines, file_name
+from linemill.sources.archive import archive_lines, scan_with_offsets
 from linemill.sources.columnar import store
 from linemill.sources.sequence_files import LINE_RECORD, read_sequence_files, write_sequence_files
 from linemill.sources.tables import read_lines
-from linemill.sources.text import scan_with_offsets, text_sink
+from linemill.sources.text import text_sink
 
 
 def sort_by_offset(spark: SparkSession, source: str, target: str) -> None:
     """Write every line as 'byte offset TAB line', in offset order, so that files interleave."""
     filesystem.require_absent(spark, target)
-    lines = scan_with_offsets(spark, source, file_name(spark, source))
-    # Many files have a line at the same offset, and all have one at 0; the file spreads those ties.
-    text_sink(lines, target, ["byte_offset", "line"], order=["byte_offset", "file"])
+    lines = scan_with_offsets(spark, source)
+    # Many files have a line at the same offset, and all have one at 0; its number spreads those ties.
+    text_sink(lines, target, ["byte_offset", "line"], order=["byte_offset", "line_no"])
 
 
 def archive_folder(spark: SparkSession, source: str, target: str, first_id: int = 1) -> DataFrame:

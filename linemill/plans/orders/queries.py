@@ -61,15 +61,14 @@ def format_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_orders_per_user_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each user's two dearest orders of every month to shards, and return what those hold.
+    """Write each user's two dearest orders of every month to shards, and return those orders.
 
     The rows are ``user_id``, ``year_month``, ``place`` and ``total_price``. An order is one line of
     the log: lines are not added up, and two with the same total fill both places.
     """
     work = new_folder(spark, "top-orders")
     source = restore_lines(_lines(spark, data_dir), f"{work}/orders")
-    rankings.write_top_orders(spark, source, f"{work}/top")
-    return rankings.read_top_orders(spark, f"{work}/top")
+    return rankings.write_top_orders(spark, source, f"{work}/top").drop("line_id")
 
 
 def ordered_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +212,25 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(reports.price_history(parse_orders(spark, data_dir)), table)
 
 
+def order_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every order together with the facts about its buyer and product that reports need.
+
+    Those are the buyer's ``first_order_date``, the product's ``current_title``, and its
+    ``opening_price``: the price in force when the order's day began, null on its first day.
+    """
+    table = f"{scratch_database(spark, 'orders')}.sales"
+    return save_table(reports.wide_orders(parse_orders(spark, data_dir)), table)
+
+
+def sql_aggregate_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's mean price weighted by units sold, from a Python aggregate called in SQL.
+
+    ``n_orders`` counts all orders of a ``product_id``. Only those with a positive quantity go into
+    ``mean_price``, which is null if there are none.
+    """
+    return reports.mean_prices(parse_orders(spark, data_dir))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least two checkouts, with their counts and lift.
 

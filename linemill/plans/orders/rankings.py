@@ -7,15 +7,15 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.text import after_last, before_last
 from linemill.operators.ordering import Descending
-from linemill.operators.ranking import analytic_functions, top_n_per_group
+from linemill.operators.ranking import analytic_functions, ordered_groups, top_n_per_group
 from linemill.operators.sharding import SHARD, shard_by_subkey
 from linemill.operators.user_code import reduce_groups
+from linemill.operators.windows import running_max
 from linemill.plans.orders.records import typed_orders
 from linemill.scratch import materialize
 from linemill.sources.columnar import store
-from linemill.sources.text import read_shards, sorted_shards, text_scan
+from linemill.sources.text import sorted_shards, text_scan
 
 USER_MONTH = ["user_id", "year_month"]
 DEAREST_FIRST = [Descending("total_price"), "line_id"]
@@ -36,25 +36,16 @@ def write_top_orders(
     n: int = 2,
     shards: int = USER_SHARDS,
     strict: bool = False,
-) -> None:
+) -> DataFrame:
     """Write each user's most expensive orders of every month as 'user month TAB total' lines.
 
     All lines of a user are in one shard, sorted by user and month as text, then by falling total.
+    Returns the ``top_orders`` that were written.
     """
     top = top_orders(typed_orders(text_scan(spark, source, with_ids=True), strict), n)
     fields = [F.concat_ws(" ", *USER_MONTH), "total_price"]
-    sorted_shards(shard_by_subkey(top, "user_id", shards), target, fields, [*USER_MONTH, "place"])
-
-
-def read_top_orders(spark: SparkSession, path: str, n: int = 2) -> DataFrame:
-    """Read the output of ``write_top_orders`` as typed rows."""
-    totals = read_shards(spark, path).select(
-        before_last(F.col("key"), " ").alias("user_id"),
-        after_last(F.col("key"), " ").alias("year_month"),
-        F.col("value").cast("double").alias("total_price"),
-    )
-    placed = top_n_per_group(totals, USER_MONTH, [Descending("total_price")], n)
-    return placed.select(*USER_MONTH, "place", "total_price")
+    sharded = shard_by_subkey(top, "user_id", shards)
+    return sorted_shards(sharded, target, fields, [*USER_MONTH, "place"]).select(*top.columns)
 
 
 def store_by_user(orders: DataFrame, path: str, shards: int = USER_SHARDS) -> DataFrame:
@@ -83,28 +74,25 @@ def purchase_history(orders: DataFrame) -> DataFrame:
 def spending_records(orders: DataFrame) -> DataFrame:
     """Each buyer's first order and every one dearer than all before it, numbered in ``record_no``.
 
-    An order that is no record within part of the history is none in the whole. The same rule
-    therefore serves as the combiner, and leaves little of even the busiest buyer to shuffle.
+    A long history is walked in slices, each of which starts from the highest total before it.
     """
-    return reduce_groups(
-        orders.select("user_id", "line_id", "order_time", "total_price"),
+    columns = ["line_id", "order_time", "total_price"]
+    records = reduce_groups(
+        orders.select("user_id", *columns),
         keys=["user_id"],
         order=["order_time", "line_id"],
-        function=_numbered_records,
-        schema="user_id string, record_no int, line_id bigint, order_time timestamp_ntz, "
-        "total_price double",
-        combiner=_records,
+        function=_records,
+        schema="user_id string, line_id bigint, order_time timestamp_ntz, total_price double",
+        carry={"highest_before": running_max("total_price")},
     )
+    numbered = ordered_groups(records, ["user_id"], ["order_time", "line_id"], "record_no")
+    return numbered.select("user_id", F.col("record_no").cast("int"), *columns)
 
 
-def _records(history: Iterable) -> Iterator:
+def _records(history: Iterable) -> Iterator[tuple]:
     highest = None
     for order in history:
-        if highest is None or order.total_price > highest:
+        to_beat = order.highest_before if highest is None else highest
+        if to_beat is None or order.total_price > to_beat:
             highest = order.total_price
-            yield order
-
-
-def _numbered_records(history: Iterable) -> Iterator[tuple]:
-    for number, order in enumerate(_records(history), start=1):
-        yield order.user_id, number, order.line_id, order.order_time, order.total_price
+            yield order.user_id, order.line_id, order.order_time, order.total_price

@@ -12,7 +12,9 @@ from linemill.functions.times import month_label, month_number, year_label
 from linemill.operators.ordering import Descending
 from linemill.operators.ranking import dedup_by_key, top_n_per_group
 from linemill.operators.sketches import approx_quantiles
-from linemill.operators.skew import lookup_join
+from linemill.operators.skew import lookup_join, slice_rows
+from linemill.operators.user_code import Aggregate, aggregate_udf
+from linemill.scratch import materialize
 
 _SALES_MEASURES = {
     "n_orders": "count(*)",
@@ -22,6 +24,23 @@ _SALES_MEASURES = {
     "revenue": "sum(total_price)",
 }
 
+WEIGHTED_MEAN = Aggregate(
+    of_row=lambda value, weight: (value * weight, weight) if weight > 0 else (0.0, 0),
+    merge=lambda one, other: (one[0] + other[0], one[1] + other[1]),
+    finish=lambda sums: sums[0] / sums[1] if sums[1] else None,
+)
+
+_MEAN_PRICES = """
+SELECT product_id, n_orders, weighted_mean_merge(part) AS mean_price
+FROM (
+    SELECT product_id, n_orders, weighted_mean_partial(unit_price, purchase_num) AS part
+    FROM {orders}
+    GROUP BY product_id, n_orders, part_no
+)
+GROUP BY product_id, n_orders
+"""
+_MAX_PART_ROWS = 1_000_000
+
 
 def order_date() -> Column:
     """The calendar date of an order."""
@@ -142,3 +161,36 @@ def price_history(orders: DataFrame) -> DataFrame:
     )
     valid_to = F.lead("valid_from").over(days).alias("valid_to")
     return changes.select("product_id", "valid_from", valid_to, "unit_price")
+
+
+def wide_orders(orders: DataFrame) -> DataFrame:
+    """Each order with its ``first_order_date``, ``current_title`` and ``opening_price``.
+
+    A day opens at the closing price of the product's last earlier day with orders. Working that
+    out for each product and day turns the search through ``price_history`` into a join on keys.
+    """
+    columns = ["line_id", "user_id", "product_id", "order_time", "unit_price", "purchase_num"]
+    facts = materialize(orders.select(*columns, "title", order_date().alias("day")))
+    buyers = facts.rows.groupBy("user_id").agg(F.min("day").alias("first_order_date"))
+    latest = [Descending("order_time"), Descending("line_id")]
+    backwards = Window.partitionBy("product_id").orderBy(F.desc("day"))
+    product_days = dedup_by_key(facts.rows, ["product_id", "day"], latest).select(
+        "product_id",
+        "day",
+        F.first("title").over(backwards).alias("current_title"),
+        F.lead("unit_price").over(backwards).alias("opening_price"),
+    )
+    with_buyers = lookup_join(facts, buyers, ["user_id"]).drop("title")
+    joined = lookup_join(with_buyers, product_days, ["product_id", "day"])
+    return joined.select(*columns, "first_order_date", "current_title", "opening_price")
+
+
+def mean_prices(orders: DataFrame) -> DataFrame:
+    """Each product's orders and ``WEIGHTED_MEAN`` price. A best-seller is summed in many parts."""
+    aggregate_udf(orders.sparkSession, "weighted_mean", WEIGHTED_MEAN, "double")
+    sales = materialize(orders.select("line_id", "product_id", "unit_price", "purchase_num"))
+    counts = sales.rows.groupBy("product_id").agg(*sales_measures("n_orders"))
+    parts = F.ceil(F.col("n_orders") / min(slice_rows(sales), _MAX_PART_ROWS))
+    counted = lookup_join(sales, counts, ["product_id"])
+    parted = counted.withColumn("part_no", F.pmod(F.xxhash64("line_id"), parts))
+    return orders.sparkSession.sql(_MEAN_PRICES, orders=parted)

@@ -205,6 +205,25 @@ SELECT product_id, order_date AS valid_from,
 FROM changes
 """
 
+ORDER_WIDE_TABLE = f"""
+SELECT line_id, user_id, o.product_id, order_time, o.unit_price, purchase_num,
+       min(order_date) OVER (PARTITION BY user_id) AS first_order_date,
+       first(title) OVER (PARTITION BY o.product_id ORDER BY order_time DESC, line_id DESC)
+           AS current_title,
+       h.unit_price AS opening_price
+FROM ({ORDERS}) o
+ASOF LEFT JOIN ({PRODUCT_PRICE_HISTORY}) h
+    ON o.product_id = h.product_id AND o.order_date > h.valid_from
+"""
+
+SQL_AGGREGATE_FUNCTION = f"""
+SELECT product_id, count(*) AS n_orders,
+       sum(total_price) FILTER (purchase_num > 0) / sum(purchase_num) FILTER (purchase_num > 0)
+           AS mean_price
+FROM ({ORDERS})
+GROUP BY product_id
+"""
+
 PRODUCTS_BOUGHT_TOGETHER = f"""
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM ({_BASKET_ITEMS})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.formats import NULL_MARKER
 from linemill.functions.numbers import to_int
-from linemill.operators.records import Layout, cast_fields, parse_delimited
+from linemill.operators.records import Layout, cast_fields, compute_once, parse_delimited
 from linemill.sources import catalog
 
 
@@ -28,16 +28,18 @@ def complete_scores(lines: DataFrame) -> DataFrame:
 def declare_score_table(spark: SparkSession, table: str, location: str) -> None:
     """Declare an external table over ``exam_month=...`` folders. It is empty until repaired.
 
-    The score is declared as text, since the files also hold marks such as ``absent``.
+    Its rows are whole lines, since Spark's delimited reader would drop or alter some odd ones.
     """
-    schema = "student_id string, course_id string, score string, exam_month string"
-    storage = catalog.delimited_text(SCORE_LAYOUT.separator, partition_by=["exam_month"])
-    catalog.external_table(spark, table, schema, location, storage)
+    storage = catalog.Storage("text", partition_by=["exam_month"])
+    catalog.external_table(spark, table, "line string, exam_month string", location, storage)
 
 
 def register_scores(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Declare the score table if need be, register its month folders, and return its typed rows."""
     declare_score_table(spark, table, location)
     catalog.repair_partitions(spark, table)
-    typed = cast_fields(spark.table(table), SCORE_LAYOUT.fields)
-    return typed.select("exam_month", *SCORE_LAYOUT.fields)
+    lines = spark.table(table).where(F.btrim("line", F.lit(" \t")) != "")
+    fields = F.split("line", SCORE_LAYOUT.separator, len(SCORE_LAYOUT.fields) + 1)
+    written = (SCORE_LAYOUT.written(name).alias(name) for name in SCORE_LAYOUT.fields)
+    texts = compute_once(lines, {"fields": fields}).select("exam_month", *written)
+    return cast_fields(texts, SCORE_LAYOUT.fields)

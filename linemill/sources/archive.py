@@ -6,48 +6,93 @@ from the archive, for a backfill or after the original files have expired.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators.ranking import number_rows
-from linemill.session import tasks_for
+from linemill.functions.text import before_last
+from linemill.operators.skew import lookup_join
+from linemill.operators.windows import Scan, over_groups, running_sum
+from linemill.scratch import materialize
+from linemill.session import ship_code_with_tasks, tasks_for
 from linemill.sources import filesystem
-from linemill.sources.text import read_text, scan_with_offsets, text_sink
+from linemill.sources.text import BYTE_ORDER_MARK, read_text, write_lines
 
-# A restored file is the folder "restored=x<hex of its name>". Hex makes any name a legal one.
+# A restored file is the folder "restored=x<hex of its name>". Hex makes any name a legal one. A name
+# that is too long for that gives "restored=d<its digest>", and is listed in a table beside it.
 _RESTORED = "restored"
-_RESTORED_START = f"{_RESTORED}=x"
+_MAX_SPELLED_BYTES = 100
+_LONG_NAMES = "_long_names"
 
 
-def file_name(spark: SparkSession, folder: str) -> Column:
-    """In a scan of ``folder``, the name of each line's file: its path below that folder.
+def with_file_names(scan: DataFrame, folder: str, path: str = "_metadata.file_path") -> DataFrame:
+    """Add to a scan or stream of ``folder`` the ``file_name``: each ``path`` below that folder.
 
     The parts written by ``restore_files`` give the name of the file that they restore.
     """
-    prefix, path = filesystem.uri_path(spark, folder) + "/", "_metadata.file_path"
+    spark, spelled = scan.sparkSession, f"{_RESTORED}=x"
+    prefix = filesystem.uri_path(spark, folder) + "/"
     below = F.substr(path, F.locate(prefix, path) + len(prefix))
-    restored = F.unhex(F.substr(F.substring_index(below, "/", 1), F.lit(len(_RESTORED_START) + 1)))
-    return F.when(below.startswith(_RESTORED_START), restored.cast("string")).otherwise(
-        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
-    )
+    top = F.substring_index(below, "/", 1)
+    restored = F.unhex(F.substr(top, F.lit(len(spelled) + 1))).cast("string")
+    plain = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    name = F.when(top.startswith(spelled), restored).otherwise(plain)
+    if not filesystem.exists(spark, f"{folder}/{_LONG_NAMES}"):
+        return scan.withColumn("file_name", name)
+    long_names = materialize(spark.read.parquet(f"{folder}/{_LONG_NAMES}/table"))
+    named = scan.withColumns({"file_name": name, "_top": top})
+    joined = named.join(long_names.renamed("_top", "_name").for_join, "_top", "left")
+    return joined.select(*scan.columns, F.coalesce("_name", "file_name").alias("file_name"))
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``line`` of every line below ``folder``."""
-    name = file_name(spark, folder).alias("file_name")
-    return read_text(spark, folder).select(name, F.col("value").alias("line"))
+    return with_file_names(read_text(spark, folder), folder).selectExpr("file_name", "value AS line")
+
+
+def scan_with_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """``scan_files`` with each line's ``byte_offset`` in its file, and a ``line_no`` from 0.
+
+    Lines are numbered through the files in name order. They end in LF or CRLF, and a byte-order
+    mark is not counted. A first pass totals each split of the scan, and a second counts on from
+    the totals of the splits before it, so the lines themselves need not be sorted.
+    """
+    ship_code_with_tasks()
+    raw = read_text(spark, folder, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "1L AS lines",
+        "octet_length(value) + 1L AS bytes",
+        "value",
+    )
+    totals = raw.groupBy("path", "start", "split").agg(*(F.sum(n).alias(n) for n in ("lines", "bytes")))
+    in_order = Scan(
+        ["file_name", "path", "start"], last_line=running_sum("lines"), end=running_sum("bytes")
+    )
+    splits = with_file_names(totals, folder, "path").withColumn("all", F.lit(0))
+    placed = over_groups(splits, ["all"], in_order).selectExpr(
+        "split",
+        "file_name",
+        "last_line - lines AS first_line",
+        "end - bytes - min(end - bytes) OVER (PARTITION BY file_name) AS first_byte",
+    )
+    sized, value = raw.select("split", "lines", "bytes", "value"), F.col("value")
+    return lookup_join(sized.mapInArrow(_sum_earlier, sized.schema), placed, ["split"]).select(
+        "file_name",
+        (F.col("first_line") + F.col("lines")).alias("line_no"),
+        (F.col("first_byte") + F.col("bytes")).alias("byte_offset"),
+        F.when(value.endswith("\r"), before_last(value, "\r")).otherwise(value).alias("line"),
+    )
 
 
 def archive_lines(spark: SparkSession, folder: str, first_id: int = 1) -> DataFrame:
     """The files below ``folder`` as a line table, with ids counting up from ``first_id``."""
-    lines = scan_with_offsets(spark, folder, file_name(spark, folder))
-    return number_rows(lines, ["file", "byte_offset"]).select(
-        (F.col("position") + (first_id - 1)).alias("line_id"),
-        F.col("file").alias("file_name"),
-        "line",
-    )
+    line_id = (F.col("line_no") + first_id).alias("line_id")
+    return scan_with_offsets(spark, folder).select(line_id, "file_name", "line")
 
 
 def restore_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> str:
@@ -55,26 +100,36 @@ def restore_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ())
 
     This needs no shuffle, and suits every job that does not care which file a line is in.
     """
-    text_sink(lines.where("line IS NOT NULL"), folder, ["line"], folders=subfolders)
+    has_marks = not subfolders or not lines.where(_is_marked()).isEmpty()
+    write_lines(lines.where("line IS NOT NULL").select(*subfolders, "line"), folder, has_marks)
     return folder
 
 
 def restore_files(lines: DataFrame, folder: str) -> str:
     """Write each file of a line table, in order, below a new folder, and return the folder.
 
-    A file becomes a subfolder of ordered parts, so that many tasks can write a large one. Where the
-    file system limits a folder's name to 255 characters, a file's name may have up to 122 bytes.
+    A file becomes a subfolder of ordered parts, so that many tasks can write a large one. Its name
+    may be any text of any length.
     """
     spark, order = lines.sparkSession, [_RESTORED, "line_id"]
+    filesystem.require_absent(spark, folder)
+    is_long = F.octet_length("file_name") > _MAX_SPELLED_BYTES
+    has_marks, has_long_names = lines.agg(F.bool_or(_is_marked()), F.bool_or(is_long)).first()
+    digest = F.concat(F.lit("d"), F.sha2("file_name", 256))
+    label = F.when(is_long, digest).otherwise(F.concat(F.lit("x"), F.hex("file_name")))
     # Creating a file takes time however short it is, so even a small table gets all cores.
     tasks = tasks_for(spark, filesystem.input_bytes(lines), spark.sparkContext.defaultParallelism)
     arranged = (
         lines.where("line IS NOT NULL")
-        .withColumn(_RESTORED, F.concat(F.lit("x"), F.hex("file_name")))
+        .withColumn(_RESTORED, label)
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
     )
-    text_sink(arranged, folder, ["line"], folders=[_RESTORED])
+    write_lines(arranged.select(_RESTORED, "line"), folder, has_marks)
+    if has_long_names:
+        top = F.concat(F.lit(f"{_RESTORED}="), digest).alias("folder")
+        names = lines.where(is_long).select(top, "file_name").distinct()
+        names.write.parquet(f"{folder}/{_LONG_NAMES}/table")
     return folder
 
 
@@ -82,3 +137,20 @@ def file_batches(lines: DataFrame, batches: int) -> list[DataFrame]:
     """Divide a line table into batches of whole files, which together hold every line once."""
     batch = F.pmod(F.xxhash64("file_name"), F.lit(batches))
     return [lines.where(batch == number) for number in range(batches)]
+
+
+def _is_marked() -> Column:
+    return F.col("line").startswith(BYTE_ORDER_MARK)
+
+
+def _sum_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``lines`` and ``bytes`` with those of the rows before it in its split."""
+    last_split, carried = None, 0
+    for batch in batches:
+        split, sizes = batch["split"].to_numpy(), np.column_stack([batch["lines"], batch["bytes"]])
+        opens = np.append(True, split[1:] != split[:-1])
+        earlier = sizes.cumsum(axis=0) - sizes
+        earlier -= earlier[opens][opens.cumsum() - 1]
+        earlier[split == last_split] += carried
+        last_split, carried = split[-1], earlier[-1] + sizes[-1]
+        yield pa.record_batch([split, *earlier.T, batch["value"]], schema=batch.schema)

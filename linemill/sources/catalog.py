@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from linemill.functions.formats import NULL_MARKER
 from linemill.scratch import new_folder
-from linemill.session import byte_setting, session_settings
+from linemill.session import session_settings
 from linemill.sources import filesystem
 
 # For catalog tables Spark honours this only as a session setting, not as a write option.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
-# Up to this many files for each task, or for each partition and bucket, are not worth a shuffle.
+# Up to this many files for each task are not worth a shuffle.
 _FEW_FILES = 8
 
 
@@ -198,9 +197,9 @@ def parameterized_query(spark: SparkSession, sql: str, /, **parameters: Any) ->
 def _arranged(rows: DataFrame, table: str, one_partition: bool = False) -> DataFrame:
     """Cast to the table's columns, and keep every task from writing a sliver of every partition.
 
-    Nothing is shuffled if each task has only a few files to write, or if a few tasks can do all the
-    work. Otherwise the rows of each partition and bucket are gathered by a rebalance, which, unlike
-    a repartition, still spreads a large one over many tasks.
+    Nothing is shuffled if the table's layout leaves each task only a few files to write. Otherwise
+    the rows of each partition and bucket are gathered by a rebalance, which, unlike a repartition,
+    still spreads a large one over many tasks.
     """
     spark = rows.sparkSession
     target = spark.table(table).schema
@@ -210,8 +209,6 @@ def _arranged(rows: DataFrame, table: str, one_partition: bool = False) -> DataF
     buckets = described.get("num_buckets", 1)
     if not files_by and buckets <= _FEW_FILES:
         return typed
-    if filesystem.input_bytes(rows) <= _FEW_FILES * byte_setting(spark, _SPLIT_SIZE):
-        return typed.coalesce(_FEW_FILES)
     if keys := described.get("bucket_columns"):
         typed = typed.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(buckets)))
         files_by.append("_bucket")

@@ -78,6 +78,4 @@ def _note_origin(spark: SparkSession, folder: str, target: str) -> int:
 def _not_yet_landed(lines: DataFrame, target: str) -> DataFrame:
     landed = lines.sparkSession.read.schema(_SCHEMA).parquet(target)
     known = materialize(landed.select("file_name").distinct())
-    # In the merge join both sides come straight from a shuffle, so Spark can split a huge file.
-    names = known.rows.hint("broadcast" if known.fits_broadcast else "merge")
-    return lines.join(names, "file_name", "left_anti")
+    return lines.join(known.for_join, "file_name", "left_anti")

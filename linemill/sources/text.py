@@ -1,25 +1,34 @@
-"""Folders of text files."""
+"""Folders of text files.
+
+Readers take U+FEFF at the start of a file for a byte-order mark, and drop it. Where a file's first
+line really begins with that character, the writers here therefore put a byte-order mark before it.
+Every line then comes back unchanged, also to a stream, a catalog table or another Hadoop program.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.formats import NULL_MARKER, format_record
 from linemill.functions.text import after_last, before_last, split_fields
-from linemill.operators import windows
 from linemill.operators.ordering import Order, sort_columns
+from linemill.operators.ranking import index_in_task
 from linemill.operators.records import Layout, compute_once
 from linemill.operators.sharding import SHARD
-from linemill.operators.windows import Scan, over_groups
-from linemill.session import quick_listing
+from linemill.scratch import materialize
+from linemill.session import quick_listing, ship_code_with_tasks
 from linemill.sources import filesystem
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Spark's text reader over all files below ``path``, whatever their subfolders are called."""
@@ -37,28 +46,6 @@ def text_scan(spark: SparkSession, path: str, with_ids: bool = False) -> DataFra
     return lines.withColumn("line_id", F.monotonically_increasing_id()) if with_ids else lines
 
 
-def scan_with_offsets(spark: SparkSession, path: str, file: Column | None = None) -> DataFrame:
-    """Every ``line`` below ``path`` with its ``file`` and its ``byte_offset`` in that file.
-
-    Lines end in LF or CRLF. A byte-order mark is not counted. ``file`` defaults to the full path;
-    physical files for which it gives one value count as the parts, in name order, of one file.
-    """
-    raw = read_text(spark, path, lineSep="\n").select(
-        (F.col("_metadata.file_path") if file is None else file).alias("file"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-        "value",
-    )
-    width = F.octet_length("value") + 1
-    measured = over_groups(
-        raw, ["file"], Scan(["part", "split", "read_order"], end=windows.running_sum(width))
-    )
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), before_last(value, "\r")).otherwise(value)
-    return measured.select("file", (F.col("end") - width).alias("byte_offset"), line.alias("line"))
-
-
 def text_sink(
     rows: DataFrame,
     path: str,
@@ -68,29 +55,47 @@ def text_sink(
     order: Order = (),
     folders: Sequence[str] = (),
     replace: bool = False,
-) -> None:
-    """Write one unquoted line of ``fields`` for each row.
+) -> DataFrame:
+    """Write one unquoted line of ``fields`` for each row, and return the rows.
 
     With ``order``, the files read in name order are sorted as a whole. With ``folders``, there is
-    a subfolder ``column=value`` for each value, and the order holds within each. An existing
-    ``path`` is an error unless ``replace`` is set. ``_SUCCESS`` is written last.
+    a subfolder ``column=value`` for each value, and the order holds within each; the rows are then
+    saved first. An existing ``path`` is an error unless ``replace`` is set. ``_SUCCESS`` is written
+    last.
     """
     if replace:
         filesystem.require_not_input(rows, path)
     else:
         filesystem.require_absent(rows.sparkSession, path)
-    if order:
-        rows = rows.orderBy(*sort_columns([*folders, *order]))
-    lines = rows.select(*folders, format_record(fields, separator).alias("_line"))
+    line, has_marks = format_record(fields, separator).alias("_line"), True
+    if folders:
+        saved = materialize(rows, has_marks=F.bool_or(line.startswith(BYTE_ORDER_MARK)))
+        rows, has_marks = saved.rows, saved.measures["has_marks"]
+    arranged = rows.orderBy(*sort_columns([*folders, *order])) if order else rows
+    write_lines(arranged.select(*folders, line), path, has_marks, replace)
+    return rows
+
+
+def write_lines(lines: DataFrame, path: str, has_marks: bool = True, replace: bool = False) -> None:
+    """Write the last column as it is arranged, in a subfolder for each value of the others.
+
+    ``has_marks`` may be false if no line starts with U+FEFF. That spares subfolders a Python step.
+    """
+    *folders, name = lines.columns
+    if has_marks:
+        line = F.col(name)
+        needs_mark = F.col("_opens") & line.startswith(BYTE_ORDER_MARK)
+        marked = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+        lines = _with_file_openings(lines, folders).select(*folders, marked.alias(name))
     writer = lines.write.mode("overwrite" if replace else "errorifexists").partitionBy(*folders)
-    writer.option("partitionOverwriteMode", "static").text(path)
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path)
 
 
 def sorted_shards(
     rows: DataFrame, path: str, fields: Sequence[Column | str], order: Order, replace: bool = False
-) -> None:
-    """Write tab-separated lines to a folder ``shard=N`` for each ``shard``, each sorted."""
-    text_sink(rows, path, fields, order=order, folders=[SHARD], replace=replace)
+) -> DataFrame:
+    """``text_sink`` with tabs, to a sorted folder ``shard=N`` for each ``shard``."""
+    return text_sink(rows, path, fields, order=order, folders=[SHARD], replace=replace)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -137,10 +142,40 @@ def compact_files(
     """Merge the text files below ``source`` into a new folder and return its lines.
 
     It writes ``min_files`` files, or more if they would grow past about ``file_bytes``. Each is
-    written by a task that reads its own share of the small files, so nothing is shuffled.
+    written by a task that reads its own share of the scan's splits. Only if there are too few of
+    those to share out evenly are the lines shuffled.
     """
     if min_files < 1 or file_bytes < 1:
         raise ValueError("min_files and file_bytes must be positive")
     files = max(min_files, math.ceil(filesystem.total_bytes(spark, source) / file_bytes))
-    text_sink(text_scan(spark, source).coalesce(files), target, ["line"])
+    lines = text_scan(spark, source)
+    splits = lines.rdd.getNumPartitions()
+    dealt = lines.coalesce(files) if splits >= 2 * files else lines.repartition(files)
+    text_sink(dealt, target, ["line"])
     return text_scan(spark, target)
+
+
+def _with_file_openings(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Add ``_opens``: whether a row is the first that its task writes to its subfolder."""
+    if not folders:
+        return lines.withColumn("_opens", index_in_task(F.monotonically_increasing_id()) == 0)
+
+    def by_folder(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+        return numbered.sortWithinPartitions(*folders, "_place")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            folder = batch["_folder"]
+            before = pa.concat_arrays([pa.array([last], folder.type), folder[:-1]])
+            opens, last = pc.not_equal(folder, before).fill_null(True), folder[-1].as_py()
+            yield batch.set_column(batch.column_names.index("_opens"), "_opens", opens)
+
+    ship_code_with_tasks()
+    # A null and an empty value share a subfolder.
+    values = {name: F.nullif(F.col(name).cast("string"), F.lit("")) for name in folders}
+    flags = {"_folder": F.to_json(F.array(*folders)), "_opens": F.lit(True)}
+    grouped = by_folder(lines.withColumns(values).withColumns(flags))
+    # Spark cannot see that the order survives, and its own sort for writing need not keep it.
+    return by_folder(grouped.mapInArrow(compare, grouped.schema))

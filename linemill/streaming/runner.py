@@ -11,13 +11,12 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from linemill.scratch import new_folder
 from linemill.session import quick_listing
-from linemill.sources.archive import file_name
+from linemill.sources.archive import with_file_names
 
 _PROGRESS = "_progress"
 _POLL_SECONDS = 1
@@ -31,7 +30,7 @@ def arriving_text(
     """The ``file_name`` and ``line`` of text files, as they appear below ``folder``."""
     with quick_listing(spark):
         lines = _reader(spark, files_per_batch).text(folder)
-    return lines.select(file_name(spark, folder).alias("file_name"), F.col("value").alias("line"))
+    return with_file_names(lines, folder).selectExpr("file_name", "value AS line")
 
 
 def arriving_parquet(

@@ -7,7 +7,8 @@ import pytest
 
 from linemill.cli import main
 from linemill.session import session_settings
-from tests.support import text_folder, written_lines, written_shards
+from linemill.sources.text import text_scan, text_sink
+from tests.support import assert_same_rows, frame, text_folder, written_lines, written_shards
 
 STAFF = "ann\t22\t8000\r\nzed\t19\t10000\r\ntim\t20\t8000\r\nbea\t19\t10000\r\nmax\t29\t40000"
 
@@ -120,7 +121,11 @@ def test_offsets_count_bytes_and_line_ends_of_each_file(run, out):
 
 def test_offsets_continue_across_the_splits_of_a_file(spark, run, out, as_if_large, many_tasks):
     lines = ["x" * (i % 7) + str(i) for i in range(2000)]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": 1000,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+    }
+    with session_settings(spark, small_pieces):
         assert run("offset-sort", {"a": "\n".join(lines)}) == 0
     text = "\n" + "\n".join(lines) + "\n"
     offsets = [text.index("\n" + line + "\n") for line in lines]
@@ -141,6 +146,27 @@ def test_compaction_by_size(run, out):
     assert len(list(out.glob("part-*"))) == 3
 
 
+@pytest.mark.parametrize("option", [("--min-files", "20"), ("--file-bytes", "5000")])
+def test_compaction_can_write_more_files_than_the_scan_has_splits(run, out, option):
+    assert run("compact-files", {f"small-{i}": "123456789\n" * 100 for i in range(100)}, *option) == 0
+    assert [part.stat().st_size for part in out.glob("part-*")] == [pytest.approx(5_000, 0.1)] * 20
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+@pytest.mark.parametrize("folders", [[], ["folder"]])
+def test_a_line_that_starts_like_a_byte_order_mark_survives(spark, out, tasks, folders):
+    lines = [("\ufeff" * (1 + i % 2) + str(i), [None, "", "a"][i % 3]) for i in range(60)]
+    rows = frame(spark, lines, "line string, folder string").repartition(tasks)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        text_sink(rows, str(out), ["line"], folders=folders)
+    assert_same_rows(text_scan(spark, str(out)), [line[:1] for line in lines])
+
+
+def test_the_byte_order_mark_of_an_input_file_is_not_text(run, out):
+    assert run("offset-sort", {"a": "\ufeffa\n\ufeffb\n"}) == 0
+    assert written_lines(out) == ["0\ta", "2\t\ufeffb"]
+
+
 # The faulty lines are made up for the test.
 @pytest.mark.parametrize(
     ("command", "text", "options"),
