@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.text import occurrences
 from linemill.plans.files import jobs
 from linemill.scratch import new_folder
 from linemill.sources import raw_layer, text
 from linemill.sources.archive import restore_files
-from linemill.sources.sequence_files import read_sequence_files
+from linemill.sources.sequence_files import read_sequence_files, write_sequence_files
 from linemill.sources.tables import read_table, table_path
 
 RAW_SOURCES = ("order_log", "search_log", "rating_json")
@@ -74,3 +75,24 @@ def sequence_file_io(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_folder(spark, 'sequence-files')}/lines"
     jobs.pack_lines(spark, table_path(data_dir, "text_lines"), path)
     return read_sequence_files(spark, path, "line_id", "line")
+
+
+def sequence_file_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each tag line's words as a list and as a map of counts in SequenceFiles; read both.
+
+    A ``line_id`` comes back with its non-empty ``words`` in order, and with the ``map_keys`` in
+    byte order beside their ``map_values``.
+    """
+    folder, lines = new_folder(spark, "sequence-files"), read_table(spark, data_dir, "tag_lines")
+
+    def round_trip(name: str, value: Column, kind: str) -> DataFrame:
+        write_sequence_files(lines.withColumn(name, value), f"{folder}/{name}", "line_id", name)
+        return read_sequence_files(spark, f"{folder}/{name}", "line_id", name, ("bigint", kind))
+
+    words = F.array_remove(F.split("line", "#"), "")
+    lists = round_trip("words", words, "array<string>")
+    maps = round_trip("counts", occurrences(words), "map<string, int>")
+    entries = maps.select("line_id", F.sort_array(F.map_entries("counts")).alias("entries"))
+    return lists.join(entries, "line_id").selectExpr(
+        "line_id", "words", "entries.key AS map_keys", "entries.value AS map_values"
+    )

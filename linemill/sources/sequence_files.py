@@ -1,10 +1,16 @@
-"""Block-compressed key/value SequenceFiles, which stay splittable with any codec."""
+"""Block-compressed key/value SequenceFiles, which stay splittable with any codec.
+
+Records stay in the JVM in both directions. A key is one of ``RECORD_TYPES``. A value may also be a
+map of them, stored as a ``MapWritable``, or a list, stored as one from places to elements. Hadoop's
+own list class would not do: it can be read only with a compiled subclass for each element type.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linemill.sources import filesystem
@@ -35,18 +41,15 @@ LINE_RECORD = ("bigint", "string")
 def write_sequence_files(
     rows: DataFrame, path: str, key: str, value: str, codec: str = "snappy"
 ) -> None:
-    """Write a record for each row that has a ``key`` and a ``value``, both of ``RECORD_TYPES``.
-
-    The records stay in the JVM. Besides being faster, that keeps their types: on the way back from
-    a Python RDD a small 64-bit integer turns 32-bit, and the writer rejects it.
-    """
+    """Write a record for each row that has a ``key`` and a ``value``."""
     if codec not in CODECS:
         raise ValueError(f"codec must be one of {sorted(CODECS)}, not {codec!r}")
-    spark, records = rows.sparkSession, rows.select(key, value)
-    kinds = [kind for _, kind in records.dtypes]
-    if not RECORD_TYPES.keys() >= set(kinds):
-        raise TypeError(f"key and value must be among {list(RECORD_TYPES)}, not {kinds}")
-    encoder_names, class_names = zip(*(RECORD_TYPES[kind] for kind in kinds))
+    spark, records = rows.sparkSession, rows.select(key, value).toDF("key", "value")
+    kinds = [_stored_type(field.dataType) for field in records.schema]
+    as_pair = _pair_encoder(spark, *kinds)
+    if isinstance(records.schema["value"].dataType, T.ArrayType):
+        places = F.transform("value", lambda _, place: place)
+        records = records.withColumn("value", F.map_from_arrays(places, "value"))
     filesystem.require_absent(spark, path)
     hadoop, jvm_spark = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.spark
 
@@ -55,15 +58,13 @@ def write_sequence_files(
     settings.set("mapreduce.output.fileoutputformat.compress.type", "BLOCK")
     settings.set("mapreduce.output.fileoutputformat.compress.codec", CODECS[codec])
 
-    encoders = jvm_spark.sql.Encoders
-    as_pair = encoders.tuple(*(getattr(encoders, name)() for name in encoder_names))
-    complete = records.where(records[key].isNotNull() & records[value].isNotNull())
+    complete = records.where("key IS NOT NULL AND value IS NOT NULL")
     pairs = getattr(complete._jdf, "as")(as_pair).rdd()
     to_writable = jvm_spark.api.python.JavaToWritableConverter()
     writables = jvm_spark.api.python.PythonHadoopUtil.convertRDD(pairs, to_writable, to_writable)
     jvm_spark.api.java.JavaPairRDD.fromJavaRDD(writables.toJavaRDD()).saveAsNewAPIHadoopFile(
         path,
-        *(getattr(hadoop.io, name)().getClass() for name in class_names),
+        *(_writable_class(spark, kind) for kind in kinds),
         hadoop.mapreduce.lib.output.SequenceFileOutputFormat().getClass(),
         settings,
     )
@@ -73,7 +74,42 @@ def read_sequence_files(
     spark: SparkSession, path: str, key: str, value: str, types: Sequence[str] = LINE_RECORD
 ) -> DataFrame:
     """Read the records as the columns ``key`` and ``value``, which are of the two ``types``."""
-    schema = T.StructType()
-    for name, kind in zip((key, value), types, strict=True):
-        schema.add(name, T.DataType.fromDDL(kind))
-    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), schema)
+    declared = [T.DataType.fromDDL(kind) for kind in types]
+    kinds = list(map(_stored_type, declared))
+    as_pair, context, jvm_spark = _pair_encoder(spark, *kinds), spark._jsc, spark._jvm.org.apache.spark
+
+    writables = context.sequenceFile(path, *(_writable_class(spark, kind) for kind in kinds))
+    settings = jvm_spark.util.SerializableConfiguration(context.hadoopConfiguration())
+    to_value = jvm_spark.api.python.WritableToJavaConverter(context.broadcast(settings))
+    pairs = jvm_spark.api.python.PythonHadoopUtil.convertRDD(writables.rdd(), to_value, to_value)
+    records = DataFrame(spark._jsparkSession.createDataset(pairs, as_pair).toDF(), spark)
+    stored = records[1]
+    if isinstance(declared[1], T.ArrayType):
+        stored = F.sort_array(F.map_entries(stored))["value"]
+    return records.select(records[0].alias(key), stored.alias(value))
+
+
+def _stored_type(kind: T.DataType) -> T.DataType:
+    return T.MapType(T.IntegerType(), kind.elementType) if isinstance(kind, T.ArrayType) else kind
+
+
+def _pair_encoder(spark: SparkSession, key: T.DataType, value: T.DataType):
+    """Spark's converter between rows and pairs of Java objects."""
+    sql = spark._jvm.org.apache.spark.sql
+
+    def plain(kind: T.DataType):
+        if kind.simpleString() not in RECORD_TYPES:
+            raise TypeError(f"{kind.simpleString()} is not among {list(RECORD_TYPES)}")
+        return getattr(sql.Encoders, RECORD_TYPES[kind.simpleString()][0])()
+
+    if not isinstance(value, T.MapType):
+        return sql.Encoders.tuple(plain(key), plain(value))
+    java_map = spark._jvm.scala.reflect.ClassTag.apply(spark._jvm.Class.forName("java.util.Map"))
+    map_encoder = getattr(sql.catalyst.encoders, "AgnosticEncoders$MapEncoder")
+    entries = map_encoder(java_map, plain(value.keyType), plain(value.valueType), True)
+    return sql.Encoders.tuple(plain(key), entries)
+
+
+def _writable_class(spark: SparkSession, kind: T.DataType):
+    name = "MapWritable" if isinstance(kind, T.MapType) else RECORD_TYPES[kind.simpleString()][1]
+    return getattr(spark._jvm.org.apache.hadoop.io, name)().getClass()

@@ -104,7 +104,9 @@ def test_sequence_files_are_block_compressed_with_64_bit_keys(spark, tmp_path, c
     rows = frame(spark, [*pairs, (99, None)], "id bigint, text string")
     path = tmp_path / "pairs"
     write_sequence_files(rows, str(path), "id", "text", codec)
-    assert_same_rows(read_sequence_files(spark, str(path), "id", "text"), pairs)
+    again = read_sequence_files(spark, str(path), "id", "text")
+    assert_same_rows(again, pairs)
+    assert "PythonRDD" not in again._jdf.rdd().toDebugString()
     header = min(path.glob("part-*")).read_bytes()
     assert b"io.LongWritable" in header and CODECS[codec].encode() in header
     assert b"io.Text\x01\x01" in header
@@ -117,6 +119,8 @@ def test_sequence_files_are_block_compressed_with_64_bit_keys(spark, tmp_path, c
         (("binary", "double"), (b"\xff\x00", 0.1)),
         (("tinyint", "float"), (-128, 0.5)),
         (("boolean", "binary"), (False, b"")),
+        (("int", "array<bigint>"), (1, [*range(40, 0, -1), None, 2**40])),
+        (("int", "map<string,binary>"), (1, [("é", b"\xff")])),
     ],
 )
 def test_sequence_files_keep_every_record_type(spark, tmp_path, types, record):
