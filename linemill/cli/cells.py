@@ -13,7 +13,7 @@ from linemill.operators.sketches import split_points
 from linemill.plans.carts.jobs import export_carts, store_in_regions
 from linemill.sources.cell_table import CellTable, scan_cells
 from linemill.sources.columnar import store
-from linemill.sources.tables import CELL_SCHEMA, REQUEST_SCHEMA
+from linemill.sources.tables import CELL_SCHEMA, MARKER_SCHEMA, REQUEST_SCHEMA
 from linemill.sources.text import text_scan
 
 _TABLE = "the folder of a table made by create-cells"
@@ -24,9 +24,17 @@ def add_commands(commands: Commands) -> None:
     """Add the commands that create, fill, read and rearrange a wide-column table."""
     command = commands.add("create-cells", _create, table="the folder of the new table")
     command.add_argument("families", nargs="+", action=Pairs, const=int, metavar="FAMILY=VERSIONS")
+    command.add_argument("--at", nargs="+", metavar="ROW_KEY", help="the keys that open a region")
 
     commands.add("put-cells", _put, source=f"Parquet files of ({CELL_SCHEMA})", table=_TABLE)
 
+    markers = f"Parquet files of ({MARKER_SCHEMA})"
+    commands.add("delete-cells", _delete, source=markers, table=_TABLE)
+
+    command = commands.add("scan-cells", _scan, table=_TABLE, target=NEW_FOLDER)
+    command.add_argument("--start", metavar="ROW_KEY", help="the first key to take")
+    command.add_argument("--stop", metavar="ROW_KEY", help="the first key to leave out")
+
     command = commands.add("load-cells", _load, source=TEXT_FOLDER, table=_TABLE)
     command.add_argument("columns", nargs="+", metavar="FAMILY:QUALIFIER")
     command.add_argument("--ts", type=int, required=True, help="the version of all loaded values")
@@ -49,9 +57,22 @@ def add_commands(commands: Commands) -> None:
     cuts.add_argument("--at", nargs="+", metavar="ROW_KEY", help="the keys that open a region")
 
 
-def _create(spark: SparkSession, table: str, families: Mapping[str, int]) -> None:
+def _create(
+    spark: SparkSession, table: str, families: Mapping[str, int], at: Sequence[str] = ()
+) -> None:
     """Create an empty wide-column table."""
-    CellTable.create(spark, table, families)
+    CellTable.create(spark, table, families, at)
+
+
+def _delete(spark: SparkSession, source: str, table: str) -> None:
+    """Apply a folder of delete markers, and print how many were invalid and set aside."""
+    markers = spark.read.schema(MARKER_SCHEMA).parquet(source)
+    print(json.dumps({"rejected": CellTable(spark, table).delete(markers)}))
+
+
+def _scan(spark: SparkSession, table: str, target: str, **key_range: str) -> None:
+    """Store the kept versions of a range of row keys as Parquet."""
+    store(CellTable(spark, table).scan(**key_range), target)
 
 
 def _put(spark: SparkSession, source: str, table: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linemill.functions.numbers import to_int
 from linemill.functions.text import decode_utf8
 from linemill.functions.times import epoch_millis
-from linemill.operators import cells
+from linemill.operators import cell_deletes, cells
 from linemill.operators.ordering import Descending
 from linemill.operators.records import parse_delimited
 from linemill.operators.sharding import SHARD, range_shard
@@ -72,6 +72,15 @@ def apply_puts(
     return store_cells(cells.cells_put(stored, accepted), f"{target}/cells")
 
 
+def apply_deletes(
+    stored: DataFrame, markers: DataFrame, families: cells.Families, target: str
+) -> DataFrame:
+    """As ``apply_puts``, but write the history without the versions that the valid markers name."""
+    accepted, rejected = cell_deletes.check_markers(markers, families)
+    store(rejected, f"{target}/rejected")
+    return store_cells(cell_deletes.cells_delete(stored, accepted), f"{target}/cells")
+
+
 def orders_as_cells(lines: DataFrame) -> DataFrame:
     """Order lines as versions under the row key ``user_product``, with values as written."""
     return cells.cells_load(

@@ -15,6 +15,7 @@ from linemill.plans.orders.records import typed_orders
 from linemill.scratch import new_folder
 from linemill.sources.cell_table import CellTable, store_cells
 from linemill.sources.tables import read_table, table_path
+from linemill.streaming.runner import batch_sink, replay, run_streams
 
 SPLIT_POINTS = ("d", "j", "mk", "ms", "s", "w")
 START_OF_APRIL_2024 = 1_711_929_600_000
@@ -64,6 +65,30 @@ def cells_put(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.apply_puts(_store(spark, data_dir), puts, families, new_folder(spark, "carts"))
 
 
+def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the full version history without what the valid delete markers name.
+
+    A marker removes one version, or all up to its ``ts`` from a cell, a family or a row. One that
+    lacks a field which its kind needs, or names an undeclared family, is set aside.
+    """
+    markers, families = read_table(spark, data_dir, "cell_deletes"), _families(spark, data_dir)
+    return jobs.apply_deletes(_store(spark, data_dir), markers, families, new_folder(spark, "carts"))
+
+
+def cells_region_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all writes into a table of seven regions, apply the puts, and scan a range of it.
+
+    Each kept version with a ``row_key`` from ``ek`` up to ``pa`` comes with its ``region``. Only
+    the folders of the regions that can hold such keys are read.
+    """
+    families = _families(spark, data_dir)
+    table = CellTable.create(spark, new_folder(spark, "carts"), families, SPLIT_POINTS)
+    run_streams(batch_sink(replay(_store(spark, data_dir)), table.path, table.put_stream_batch))
+    table.put(read_table(spark, data_dir, "cell_puts"))
+    table.compact()
+    return table.scan(start="ek", stop="pa")
+
+
 def cells_put_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current values that the valid puts would change, to check a batch before applying it.
 

@@ -49,6 +49,25 @@ FROM ({KEPT_AFTER_PUTS})
 WHERE family = 'col1' AND qualifier = 'oid' AND version <= 2
 """
 
+CELLS_DELETE = f"""
+SELECT * FROM ({_VERSIONS}) v
+WHERE NOT EXISTS (
+    FROM cell_deletes d LEFT JOIN cell_families f USING (family)
+    WHERE d.row_key = v.row_key AND d.row_key <> '' AND v.ts <= d.ts AND CASE d.kind
+        WHEN 'row' THEN true
+        WHEN 'family' THEN f.family = v.family
+        WHEN 'cell' THEN f.family = v.family AND d.qualifier = v.qualifier
+        WHEN 'version' THEN f.family = v.family AND d.qualifier = v.qualifier AND d.ts = v.ts END
+)
+"""
+
+CELLS_REGION_SCAN = f"""
+SELECT len([p FOR p IN ['d', 'j', 'mk', 'ms', 's', 'w'] IF p <= row_key])::INTEGER AS region,
+       {_WRITE}
+FROM ({KEPT_AFTER_PUTS})
+WHERE row_key >= 'ek' AND row_key < 'pa'
+"""
+
 CELLS_RETAIN = f"SELECT {_WRITE} FROM ({_kept(_VERSIONS)})"
 
 CELLS_GET = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.operators import aggregates, sharding
 from linemill.operators.json_records import json_extract, json_keys
-from linemill.operators.user_code import scalar_udf
+from linemill.operators.user_code import scalar_udf, table_udf
 from linemill.plans.ratings import records, tastes, warehouse
 from linemill.scratch import materialize, new_folder
 from linemill.sources import text
@@ -24,6 +24,8 @@ SELECT line_id,
 FROM {ratings}
 """
 
+_CALL_RATING_TAGS = "SELECT line_id, position, tag FROM {ratings}, LATERAL rating_tags(line)"
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_json")
@@ -90,6 +92,16 @@ def ratings_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(_CALL_JSON_FIELD, ratings=_lines(spark, data_dir))
 
 
+def sql_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each tag of each line, from a Python table function that is called from SQL.
+
+    Each string in the list ``tags`` of a ``line_id`` is a ``tag``, with its ``position`` in the
+    list from 1. Other elements keep their places but give no row.
+    """
+    table_udf(spark, "rating_tags", records.rating_tags, "line string", "position int, tag string")
+    return spark.sql(_CALL_RATING_TAGS, ratings=_lines(spark, data_dir))
+
+
 def export_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the typed ratings as comma-delimited text, and return the lines of the folder.
 
@@ -137,6 +149,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = warehouse.current_ratings_table(spark, new_folder(spark, "current-ratings"))
     warehouse.upsert_batches(table, file_batches(_lines(spark, data_dir), 3))
+    table.compact()
     return table.read()
 
 

@@ -54,6 +54,15 @@ WHERE line IS NOT NULL
 
 RATINGS_SQL_FUNCTION = f"SELECT line_id, {_texts(_STRING_OR_INTEGER)} FROM ({_DOCUMENTS})"
 
+SQL_TABLE_FUNCTION = f"""
+SELECT line_id, CAST(position AS INTEGER) AS position, element ->> '$' AS tag
+FROM (
+    SELECT line_id, unnest(tags) AS element, generate_subscripts(tags, 1) AS position
+    FROM (SELECT line_id, json_extract(document, '$.tags[*]') AS tags FROM ({_DOCUMENTS}))
+)
+WHERE json_type(element) = 'VARCHAR'
+"""
+
 _EXPORTED = ", ".join(
     rf"coalesce(CAST({column} AS VARCHAR), '\N')" for column in ("movie", "rate", "rated_at", "uid")
 )

@@ -2,72 +2,113 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators import cells
-from linemill.operators.cells import WRITE, Families
+from linemill.operators import cell_deletes, cells
+from linemill.operators.cells import CELL, WRITE, Families
+from linemill.operators.ordering import Descending
+from linemill.operators.sharding import SHARD, range_shard
 from linemill.sources import filesystem
 from linemill.sources.columnar import store
 from linemill.sources.merge_table import MergeTable
-from linemill.sources.tables import CELL_SCHEMA
+from linemill.sources.tables import CELL_SCHEMA, MARKER_SCHEMA
 
-_FAMILIES_FILE = "families.json"
+REGION = "region"
+
+_SETTINGS_FILE = "table.json"
 
 
 class CellTable:
-    """Opens the table at ``path``. Each family is stored in folders of its own.
+    """Opens the table at ``path``.
+
+    A table with split points has a folder for each *region*, sorted by row key. A row's region is
+    the number of split points at or below its key. Any other table has a folder for each family.
 
     Of two writes to one version, that of the later ``load`` or ``put`` wins, and within one of them
-    the greater ``seq``. A stream counts as one long ``put``, so its batch boundaries do not matter.
+    the greater ``seq``. What a stream brings between two of those counts as one long ``put``, so
+    its batch boundaries do not matter.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        settings = filesystem.read_json(spark, f"{path}/{_SETTINGS_FILE}")
         self.path = path
-        self.families: dict[str, int] = filesystem.read_json(spark, f"{path}/{_FAMILIES_FILE}")
-        self._cells = MergeTable(
-            spark, f"{path}/cells", f"{CELL_SCHEMA}, generation int", self._keep, ["family"]
-        )
-        self._rejected = MergeTable(
-            spark, f"{path}/rejected", f"{CELL_SCHEMA}, reason string", lambda rows: rows.distinct()
-        )
+        self.families: dict[str, int] = settings["families"]
+        self.split_points: list[str] = settings["split_points"]
+
+        def set_aside(name: str, schema: str) -> MergeTable:
+            reasoned = f"{schema}, reason string"
+            return MergeTable(spark, f"{path}/{name}", reasoned, lambda rows: rows.distinct())
+
+        layout = ([REGION], [*CELL, Descending("ts")]) if self.split_points else (["family"], [])
+        schema = f"{CELL_SCHEMA}, generation int, {REGION} int"
+        self._cells = MergeTable(spark, f"{path}/cells", schema, self._keep, *layout)
+        self._rejected = set_aside("rejected", CELL_SCHEMA)
+        self._rejected_markers = set_aside("rejected-markers", MARKER_SCHEMA)
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, families: Families) -> CellTable:
+    def create(
+        cls, spark: SparkSession, path: str, families: Families, split_points: Sequence[str] = ()
+    ) -> CellTable:
         """Create an empty table with the number of versions that each family keeps."""
         if not all(name and versions >= 1 for name, versions in families.items()):
             raise ValueError("every family needs a name and must keep at least one version")
-        filesystem.write_json(spark, f"{path}/{_FAMILIES_FILE}", dict(families))
+        settings = {"families": dict(families), "split_points": sorted(set(split_points))}
+        filesystem.write_json(spark, f"{path}/{_SETTINGS_FILE}", settings)
         return cls(spark, path)
 
     def load(self, writes: DataFrame) -> None:
         """Merge writes that are known to be valid."""
-        self._cells.merge(self._as_batch(writes, self._cells.next_batch()))
+        # Odd generations leave the even ones between them for what is streamed.
+        self._cells.merge(self._as_batch(writes, 2 * self._cells.unstreamed_batches() + 1))
 
     def put(self, puts: DataFrame) -> int:
         """Merge the valid puts, set the others aside, and return how many distinct ones were."""
         accepted, rejected = cells.check_puts(puts, self.families)
-        set_aside = Observation()
-        self._rejected.merge(rejected.distinct().observe(set_aside, F.count("*").alias("n")))
+        n_rejected = _merge_distinct(self._rejected, rejected)
         self.load(accepted)
-        return set_aside.get["n"]
+        return n_rejected
 
     def put_stream_batch(self, puts: DataFrame, batch: int) -> None:
         """``put`` for the batch of a stream, which may be repeated after a restart."""
         accepted, rejected = cells.check_puts(puts, self.families)
-        self._rejected.merge(rejected.distinct(), self._rejected.reserve_for_stream() + batch)
-        first = self._cells.reserve_for_stream()
-        self._cells.merge(self._as_batch(accepted, first), first + batch)
+        self._rejected.merge(rejected.distinct(), batch)
+        self._cells.merge(self._as_batch(accepted, 2 * self._cells.unstreamed_batches()), batch)
+
+    def delete(self, markers: DataFrame) -> int:
+        """Rewrite the table without what the valid markers name; return as ``put`` does.
+
+        Markers do not affect later puts, and never bring back a version beyond a family's limit.
+        """
+        accepted, rejected = cell_deletes.check_markers(markers, self.families)
+        n_rejected = _merge_distinct(self._rejected_markers, rejected)
+        self._cells.replace(cell_deletes.cells_delete(self._cells.read(), accepted))
+        return n_rejected
 
     def read(self) -> DataFrame:
         """Every kept version."""
         return self._cells.read().select(*WRITE)
 
+    def scan(self, start: str | None = None, stop: str | None = None) -> DataFrame:
+        """The kept versions, with their ``region``, of the row keys from ``start`` up to ``stop``.
+
+        Either end may be left open. Only the regions that can hold such keys are read.
+        """
+        key, region, within = F.col("row_key"), F.col(REGION), F.lit(True)
+        if start is not None:
+            within &= (key >= start) & (region >= bisect_right(self.split_points, start))
+        if stop is not None:
+            within &= (key < stop) & (region <= bisect_left(self.split_points, stop))
+        return self._cells.read(within).select(REGION, *WRITE)
+
     def get(self, requests: DataFrame) -> DataFrame:
-        """The answers to read requests, as ``cells_get`` describes them."""
-        return cells.cells_get(self.read(), requests, self.families)
+        """The answers that ``cells_get`` describes, read only from the regions asked for."""
+        asked = self._in_regions(requests).select(REGION).dropna().distinct().collect()
+        stored = self._cells.read(F.col(REGION).isin([region for (region,) in asked]))
+        return cells.cells_get(stored.select(*WRITE), requests, self.families)
 
     def newest(self, columns: Sequence[str], versions: int = 1) -> DataFrame:
         """Up to ``versions`` versions of the columns in every row, numbered in ``version``."""
@@ -78,18 +119,28 @@ class CellTable:
         """Every distinct put that was refused, with its ``reason``."""
         return self._rejected.read()
 
+    def rejected_markers(self) -> DataFrame:
+        """Every distinct delete marker that was refused, with its ``reason``."""
+        return self._rejected_markers.read()
+
     def compact(self) -> None:
         """Rewrite the table without its superseded versions, so that reading is a plain scan."""
-        self._cells.compact()
-        self._rejected.compact()
+        for part in self._parts():
+            part.compact()
 
     def obsolete_folders(self) -> list[str]:
         """The folders that may be removed once earlier readers are done."""
-        return self._cells.obsolete_folders() + self._rejected.obsolete_folders()
+        return [folder for part in self._parts() for folder in part.obsolete_folders()]
+
+    def _parts(self) -> list[MergeTable]:
+        return [self._cells, self._rejected, self._rejected_markers]
+
+    def _in_regions(self, rows: DataFrame) -> DataFrame:
+        return range_shard(rows, "row_key", self.split_points).withColumnRenamed(SHARD, REGION)
 
     def _as_batch(self, writes: DataFrame, generation: int) -> DataFrame:
         kept = cells.kept_versions(writes.select(*WRITE), self.families)
-        return kept.withColumn("generation", F.lit(generation))
+        return self._in_regions(kept).withColumn("generation", F.lit(generation))
 
     def _keep(self, batches: DataFrame) -> DataFrame:
         return cells.merge_kept_versions(batches, self.families, ["generation", "seq"])
@@ -103,6 +154,12 @@ def store_cells(writes: DataFrame, path: str) -> DataFrame:
 
 def scan_cells(spark: SparkSession, path: str) -> DataFrame:
     """The writes at ``path``, which holds either a ``CellTable`` or plain Parquet."""
-    if filesystem.exists(spark, f"{path}/{_FAMILIES_FILE}"):
+    if filesystem.exists(spark, f"{path}/{_SETTINGS_FILE}"):
         return CellTable(spark, path).read()
     return spark.read.schema(CELL_SCHEMA).parquet(path).select(*WRITE)
+
+
+def _merge_distinct(table: MergeTable, rows: DataFrame) -> int:
+    counter = Observation()
+    table.merge(rows.distinct().observe(counter, F.count("*").alias("n")))
+    return counter.get["n"]

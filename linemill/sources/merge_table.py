@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linemill.operators.ordering import Order, sort_columns
 from linemill.sources import filesystem
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -20,14 +21,18 @@ Combine = Callable[[DataFrame], DataFrame]
 # row is then rewritten only as often as the table grows by this factor.
 GROWTH = 4
 
-_FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-[0-9a-f]+(?:-streamed-(\d+))?")
 
 
 class _Folder(NamedTuple):
-    """A folder with the combined rows of the batches ``first`` to ``last``."""
+    """A folder with the combined rows of the batches ``first`` to ``last``.
+
+    Of all the table's batches up to ``last``, so many were ``streamed``.
+    """
 
     first: int
     last: int
+    streamed: int
     path: str
 
     @property
@@ -49,7 +54,9 @@ class MergeTable:
     only when several of about the same size have gathered, so the cost of merging follows the size
     of the batches and not that of the table.
 
-    There may be one writer at a time, and any number of readers.
+    With an ``order``, each folder's files are sorted as a whole within each partition.
+
+    There may be one writer at a time, be it a stream or a batch job, and any number of readers.
     """
 
     def __init__(
@@ -59,46 +66,48 @@ class MergeTable:
         schema: str,
         combine: Combine,
         partition_by: Sequence[str] = (),
+        order: Order = (),
     ):
         self.spark, self.path = spark, path
         self._schema = T.StructType.fromDDL(schema)
-        self._combine, self._partition_by = combine, list(partition_by)
-        self._stream_file = f"{path}/_stream.json"
+        self._combine, self._partition_by, self._order = combine, list(partition_by), list(order)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        folders = self._current_folders()
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self.spark.range(0).select(*nulls)
-        return self._scan(folders) if len(folders) == 1 else self._combined(folders)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table's current rows.
 
-    def next_batch(self) -> int:
-        """The number after that of the last batch merged."""
+        ``where`` reaches the scans, and so must keep or drop together all rows that combine.
+        """
         folders = self._current_folders()
-        return folders[0].last + 1 if folders else 0
-
-    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge a batch. One whose ``batch`` number has been merged already is ignored."""
-        if batch is None:
-            if filesystem.exists(self.spark, self._stream_file):
-                raise RuntimeError(f"{self.path} is fed by a stream and takes no other batches")
-            batch = self.next_batch()
-        elif batch < self.next_batch():
-            return
-        self._write(rows, batch, batch)
+        rows = self._scan(folders) if where is None else self._scan(folders).where(where)
+        return rows if len(folders) <= 1 else self._combine(rows).select(*self._schema.names)
+
+    def unstreamed_batches(self) -> int:
+        """How many of the batches so far did not come from the stream."""
+        batches, streamed = self._progress()
+        return batches - streamed
+
+    def merge(self, rows: DataFrame, stream_batch: int | None = None) -> None:
+        """Merge a batch.
+
+        A table's stream passes its own batch numbers, and one that comes again is ignored. While
+        the stream is stopped other batches may be merged, and it can be resumed after them.
+        """
+        batch, streamed = self._progress()
+        if stream_batch is not None:
+            if stream_batch < streamed:
+                return
+            streamed = stream_batch + 1
+        self._write(rows, batch, batch, streamed)
         self._rewrite(self._folders_due())
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the table hold just ``rows``, which may be computed from it, in one step."""
+        self._write(rows, 0, *self._progress())
+
     def compact(self) -> None:
         """Combine everything now, so that reading is a plain scan."""
         self._rewrite(self._current_folders())
 
-    def reserve_for_stream(self) -> int:
-        """Hand the table over to a stream, and return the number that its first batch takes."""
-        if not filesystem.exists(self.spark, self._stream_file):
-            filesystem.write_json(self.spark, self._stream_file, {"first_batch": self.next_batch()})
-        return filesystem.read_json(self.spark, self._stream_file)["first_batch"]
-
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, which may be removed once earlier readers are done.
 
@@ -112,9 +121,14 @@ class MergeTable:
         passed = (folder for folder in listed if folder.precedence <= current[0].precedence)
         return [folder.path for folder in passed if folder not in current]
 
+    def _progress(self) -> tuple[int, int]:
+        """How many batches have been merged, and how many of them were streamed."""
+        folders = self._current_folders()
+        return (folders[0].last + 1, folders[0].streamed) if folders else (0, 0)
+
     def _all_folders(self) -> list[_Folder]:
         names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-        return [_Folder(int(m[1]), int(m[2]), f"{self.path}/{m[0]}") for m in names if m]
+        return [_Folder(*map(int, m.groups(0)), f"{self.path}/{m[0]}") for m in names if m]
 
     def _current_folders(self) -> list[_Folder]:
         return self._complete_cover(self._all_folders())
@@ -140,17 +154,22 @@ class MergeTable:
 
     def _rewrite(self, folders: Sequence[_Folder]) -> None:
         if len(folders) > 1:
-            self._write(self._combined(folders), folders[-1].first, folders[0].last)
+            combined, newest = self._combine(self._scan(folders)), folders[0]
+            self._write(combined, folders[-1].first, newest.last, newest.streamed)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int, streamed: int) -> None:
         path = f"{self.path}/batches-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
+        if streamed:
+            path += f"-streamed-{streamed}"
+        if self._order:
+            rows = rows.orderBy(*sort_columns([*self._partition_by, *self._order]))
         rows.select(*self._schema.names).write.partitionBy(*self._partition_by).parquet(path)
         if not filesystem.is_complete(self.spark, path):
             raise RuntimeError("merge tables need success markers, which this session turns off")
 
-    def _combined(self, folders: Sequence[_Folder]) -> DataFrame:
-        return self._combine(self._scan(folders)).select(*self._schema.names)
-
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self.spark.range(0).select(*nulls)
         scans = (self.spark.read.schema(self._schema).parquet(folder.path) for folder in folders)
         return reduce(DataFrame.unionByName, scans).select(*self._schema.names)

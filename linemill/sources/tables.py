@@ -14,6 +14,9 @@ CELL_SCHEMA = "row_key string, family string, qualifier string, ts bigint, seq b
 # A request to read a row of such a table. A null family or qualifier stands for any.
 REQUEST_SCHEMA = "get_id bigint, row_key string, family string, qualifier string, versions int"
 
+# A marker that deletes a version, or the versions up to ts of a cell, a family or a row.
+MARKER_SCHEMA = "seq bigint, kind string, row_key string, family string, qualifier string, ts bigint"
+
 SCHEMAS = {
     "order_log": LINE_SCHEMA,
     "search_log": LINE_SCHEMA,
@@ -25,6 +28,7 @@ SCHEMAS = {
     "cell_store": CELL_SCHEMA,
     "cell_puts": CELL_SCHEMA,
     "cell_gets": REQUEST_SCHEMA,
+    "cell_deletes": MARKER_SCHEMA,
     "cell_families": "family string, max_versions int",
 }
 

@@ -5,6 +5,7 @@ then holds. With ``every``, an interval such as ``"5 minutes"``, it keeps runnin
 
 Lines may be any amount late, so no watermark can close a result. Aggregates therefore live in the
 target table, where they cost storage but no executor memory, and each batch is merged into it.
+Once a job has caught up it compacts the table, whose current files then hold no superseded row.
 """
 
 from __future__ import annotations
@@ -82,28 +83,36 @@ def track_top_orders(lines: DataFrame, target: str, every: str | None = None) ->
 def ingest_ratings(
     lines: DataFrame, target: str, every: str | None = None, state_tasks: int | None = None
 ) -> DataFrame:
-    """Append each distinct valid rating to ``ratings``, by year, and other lines to ``quarantine``.
+    """Append each distinct valid rating to ``verdict=valid``, by year, and return those.
+
+    Every other line goes whole to ``verdict=quarantined``. Both are partitions of one sink, so a
+    line is parsed once and a batch is committed to both or to neither.
 
     A copy may come at any later time, so the ratings seen are remembered for good, on disk and over
     ``state_tasks`` tasks. Checking a batch then does not mean reading the table.
     """
-    inspected = inspect_ratings(lines)
-    year = year_label(epoch_to_timestamp(F.col("time_stamp"), "s"))
-    fresh = first_arrivals(inspected.where("is_valid").select(*RATING)).withColumn("year", year)
-    invalid = inspected.where("NOT is_valid").select(*lines.columns)
+    is_valid = F.col("is_valid")
+    judged = inspect_ratings(lines).select(
+        *(F.when(is_valid, F.col(name)).alias(name) for name in RATING),
+        *(F.when(~is_valid, F.col(name)).alias(name) for name in lines.columns),
+        # This keeps an invalid line from being taken for a copy of another.
+        F.when(~is_valid, F.expr("uuid()")).alias("ticket"),
+    )
+    folders = {
+        "verdict": F.when(F.isnull("ticket"), "valid").otherwise("quarantined"),
+        "year": year_label(epoch_to_timestamp(F.col("time_stamp"), "s")),
+    }
+    fresh = first_arrivals(judged, [*RATING, "ticket"]).withColumns(folders).drop("ticket")
     with state_on_disk(lines.sparkSession, state_tasks):
-        run_streams(
-            file_sink(fresh, f"{target}/ratings", "year"),
-            file_sink(invalid, f"{target}/quarantine"),
-            every=every,
-        )
-    return read_sink(fresh, f"{target}/ratings")
+        run_streams(file_sink(fresh, target, *folders), every=every)
+    return read_sink(fresh, target).where("verdict = 'valid'").select(*RATING, "year")
 
 
 def apply_cell_puts(puts: DataFrame, target: str, every: str | None = None) -> DataFrame:
     """Apply puts to the existing ``CellTable`` at ``target``, which sets invalid ones aside."""
     table = CellTable(puts.sparkSession, target)
     run_streams(batch_sink(puts, target, table.put_stream_batch), every=every)
+    table.compact()
     return table.read()
 
 
@@ -113,10 +122,9 @@ def _maintain(
     summarize: Callable[[DataFrame], DataFrame],
     every: str | None,
 ) -> DataFrame:
-    first = table.reserve_for_stream()
-
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(summarize(batch), first + number)
+        table.merge(summarize(batch), number)
 
     run_streams(batch_sink(stream, table.path, merge), every=every)
+    table.compact()
     return table.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
@@ -28,14 +28,14 @@ def state_on_disk(spark: SparkSession, tasks: int | None = None) -> AbstractCont
     return session_settings(spark, settings)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of ``keys``, however far apart its copies arrive.
 
     A stream's de-duplication shuffles every row as it is, so a flood of copies of one row would
     land in one task. Each task therefore thins out its own copies first.
     """
     ship_code_with_tasks()
-    return stream.mapInArrow(_distinct_in_batches, stream.schema).dropDuplicates()
+    return stream.mapInArrow(_distinct_in_batches, stream.schema).dropDuplicates(list(keys))
 
 
 def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,8 @@ ODD_TEXT = [
     "100%+",
     "null",
     "true",
+    "\ufeffmarked",
+    "\ufeff\ufeff",
     "Éclair",
     "Éclair",
     "美瞳\U0001f600",
@@ -94,12 +96,18 @@ ODD_JSON = [
     '{"uid":"a","client":"not an object","tags":[]}',
     '{"uid":"a","client":{"os":null,"build":7},"tags":[null,"x"]}',
     '{"uid":"a","client":{"os":" \\u00e9 "},"tags":["null"]}',
+    '{"uid":"true","client":{"uid":true},"t\\u0061gs":["",1,["x"]," Y ","Y","Y"]}',
+    '{"uid":["a"],"tags":"no list","client":{"tags":["inner"]}}',
+    '{"uid":"{}","tags":{"not":"a list"}}',
+    '{"tags":["cut off"]',
 ]
 
 # Around the ends of the years 1 to 9999, in seconds and in milliseconds, and of 64 bits.
 ODD_STAMPS = [0, -1, 500, 1678588200, -62135596800, -62135596801, 253402300799, 253402300800]
 ODD_STAMPS += [-62135596800000, -62135596800001, 253402300799999, 253402300800000, 2**63 - 1, 2**63]
 
+ODD_SCORES = ["\f", "\v", "\0a\t01\t7", "wide\t01\t7" + "\tx" * 21_000]
+
 ODD_VALUES = [b"", b"\xff", b"ab\xe4\xb8", b"\xed\xa0\x80", b"a\tb", b"a\nb", b" 3", b"+3", b"\\N"]
 
 COLUMNS = [("col1", "oid"), ("col1", "status"), ("col2", "proid"), ("col2", "qty")]
@@ -124,10 +132,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         "tag_lines": make.line_rows(lambda: make.words("#"), ["#", "##", "#a", "a##b##"]),
         "text_lines": make.line_rows(lambda: make.words(" "), ["  ", " a", "a  b  "]),
         "salary_lines": make.line_rows(make.person),
-        "score_lines": [(*row, make.choice(months)) for row in make.line_rows(make.score)],
+        "score_lines": [(*row, make.choice(months)) for row in make.line_rows(make.score, ODD_SCORES)],
         "cell_store": make.writes(checked=True),
         "cell_puts": make.writes(checked=False),
         "cell_gets": [make.request(get_id) for get_id in range(ROWS // 3)],
+        "cell_deletes": [make.marker(seq) for seq in range(ROWS // 6)] * 2,
         "cell_families": [("col1", 3), ("col2", 1)],
     }
 
@@ -158,9 +167,13 @@ class _Maker(random.Random):
     def line_rows(self, make_line, extra: Sequence[str] = ()) -> list[tuple]:
         lines = [make_line() for _ in range(ROWS)]
         lines += [None, "", " ", "\t", "\t\t\t\t\t", *extra, *lines[:3] * 50]
+        marked = "\ufeff" + lines[0]
         self.shuffle(lines)
         files = ["big.txt"] * 4 + ["a b+%41.txt", "_hidden", "sub/é.txt", "BIG.txt", "007", ""]
-        return [(3 * i - 5, self.choice(files), line) for i, line in enumerate(lines)]
+        files += ["n" * 250, "n" * 250 + "é" * 3_000]
+        # Every file, and the table, opens with what a reader would take for a byte-order mark.
+        placed = [(file, marked) for file in files] + [(self.choice(files), own) for own in lines]
+        return [(3 * i - 5, *row) for i, row in enumerate(placed)]
 
     def order(self) -> str:
         price = self.sometimes(ODD_PRICES, self.choice(["9.9", "19.8", "25", "0.1", "59.8"]))
@@ -216,3 +229,10 @@ class _Maker(random.Random):
         row_key = self.sometimes([None, "unknown"], self.row_key())
         wanted = self.choice([None, family]), self.choice([None, qualifier])
         return get_id, row_key, *wanted, self.choice([None, -1, 0, 1, 2, 9])
+
+    def marker(self, seq: int) -> tuple:
+        kind = self.sometimes(["ROW", "", "column"], self.choice(["version", "cell", "family", "row"]))
+        ts = 1_711_929_600_000 + self.randint(-70, 60 if kind == "version" else -10)
+        column = self.sometimes(ODD_COLUMNS, self.choice(COLUMNS))
+        fields = [kind, self.row_key(), *column, self.sometimes([-(2**63), 0], ts)]
+        return seq, *(self.sometimes([None], field) for field in fields)

@@ -29,6 +29,7 @@ def skewed_tables() -> dict[str, list[tuple]]:
         "cell_store": make.with_copies(make.write),
         "cell_puts": make.with_copies(make.write),
         "cell_gets": [(i, *row) for i, row in enumerate(make.with_copies(make.request))],
+        "cell_deletes": make.with_copies(make.marker),
         "cell_families": [("col1", 3), ("col2", 1)],
     }
 
@@ -80,3 +81,7 @@ class _Maker(random.Random):
 
     def request(self) -> tuple:
         return f"k{self.key(2000)}", None, None, 2
+
+    def marker(self) -> tuple:
+        *cell, ts, seq, _ = self.write()
+        return seq, self.choice(["version", "cell", "family", "row"]), *cell, ts // 2

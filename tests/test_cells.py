@@ -1,5 +1,7 @@
 """Stored wide-column tables and their exports."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,7 +9,7 @@ from linemill.cli import main
 from linemill.operators import cells
 from linemill.plans.carts import jobs
 from linemill.sources.cell_table import CellTable
-from linemill.sources.tables import CELL_SCHEMA, read_table
+from linemill.sources.tables import CELL_SCHEMA, MARKER_SCHEMA, REQUEST_SCHEMA, read_table
 from tests.support import assert_same_rows, frame, plan_of, tuples, written_lines
 
 FAMILIES = {"col1": 3, "col2": 1}
@@ -114,3 +116,46 @@ def test_column_and_time_filters_reach_the_scan(spark, odd_dir):
     store = read_table(spark, str(odd_dir), "cell_store")
     assert "EqualTo(qualifier,oid)" in plan_of(cells.cells_copy(store, ["col1:oid"]))
     assert "LessThanOrEqual(ts,5)" in plan_of(cells.cells_as_of(store, 5))
+
+
+def test_markers_delete_up_to_their_time_and_invalid_ones_are_set_aside(spark, table, writes, tmp_path):
+    table.put(writes(*((row, "col1:a", ts, "v") for row in "vcfr" for ts in (1, 2, 3))))
+    markers = [
+        ("version", "v", "col1", "a", 2),
+        ("cell", "c", "col1", "a", 2),
+        ("cell", "c", "col1", "", 9),
+        ("family", "f", "col1", "ignored", 1),
+        ("row", "r", "ignored", None, 2**63 - 1),
+        ("Row", "v", None, None, 9),
+        ("family", "v", None, None, 9),
+        ("cell", "v", "col1", None, 9),
+    ]
+    path = str(tmp_path / "markers")
+    frame(spark, [(seq, *marker) for seq, marker in enumerate(markers)], MARKER_SCHEMA).write.parquet(path)
+    for _ in range(2):
+        assert main(["delete-cells", path, table.path]) == 0
+    left = [("v", 1), ("v", 3), ("c", 3), ("f", 2), ("f", 3)]
+    assert_same_rows(table.read().select("row_key", "ts"), left)
+    reasons = [(5, "unknown_kind"), (6, "undeclared_family"), (7, "no_qualifier")]
+    assert_same_rows(table.rejected_markers().select("seq", "reason"), reasons)
+
+
+def test_scans_and_gets_open_only_their_own_regions(spark, writes, tmp_path):
+    path = str(tmp_path / "table")
+    assert main(["create-cells", path, "col1=1", "--at", "m", "d"]) == 0
+    table = CellTable(spark, path)
+    for keys in ("zeam", "ldc"):
+        table.put(writes(*((key, "col1:a", 1, key) for key in keys)))
+    assert_same_rows(table.scan(stop="e").select("region", "row_key"), [(0, "a"), (0, "c"), (1, "d")])
+    assert_same_rows(table.scan(start="m").select("region", "row_key"), [(2, "m"), (2, "z")])
+
+    table.compact()
+    files = [Path(file.removeprefix("file://")) for file in sorted(table.read().inputFiles())]
+    assert [row[0] for file in files for row in tuples(pq.ParquetFile(file).read())] == list("acdelmz")
+    # The other regions are damaged on purpose, so that opening them would fail.
+    for file in (file for file in files if file.parent.name != "region=1"):
+        file.write_text("damaged")
+    assert main(["scan-cells", path, str(tmp_path / "out"), "--start", "d", "--stop", "m"]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+    request = frame(spark, [(1, "e", None, None, None)], REQUEST_SCHEMA)
+    assert tuples(table.get(request).select("value")) == [(b"e",)]

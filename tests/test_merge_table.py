@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from linemill.named_queries import named_queries
 from linemill.streaming.tables import word_counts
-from tests.support import assert_same_rows, frame, plan_of, text_folder, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, text_folder, tuples
 
 
 @pytest.fixture
@@ -84,10 +85,26 @@ def test_a_folder_that_is_being_written_is_not_obsolete(table, batch):
     assert table.obsolete_folders() == []
 
 
-def test_a_stream_continues_the_numbering_and_then_owns_the_table(table, batch):
-    table.merge(batch("a"))
-    table.merge(batch("a"), table.reserve_for_stream())
-    assert table.reserve_for_stream() == 1
-    with pytest.raises(RuntimeError, match="fed by a stream"):
-        table.merge(batch("a"))
-    assert tuples(table.read()) == [("a", 2)]
+def test_a_stream_and_batch_jobs_take_turns(table, batch):
+    for stream_batch in (None, 0, None, 0, 1):
+        table.merge(batch("a"), stream_batch)
+    table.compact()
+    table.merge(batch("a"), 1)
+    assert tuples(table.read()) == [("a", 4)]
+    assert table.unstreamed_batches() == 2
+
+
+def test_a_table_is_replaced_whole_or_not_at_all(table, batch):
+    table.merge(batch("a", "b"))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(table.read().withColumn("n", F.raise_error("stopped").cast("long")))
+    table.replace(table.read().where("word = 'b'"))
+    table.merge(batch("b"))
+    assert tuples(table.read()) == [("b", 2)]
+
+
+@pytest.mark.parametrize("name", ["ratings_upsert", "stream_top_orders"])
+def test_finished_jobs_leave_no_superseded_row_in_the_current_files(spark, odd_dir, name):
+    query = named_queries()[name]
+    (folder,) = {file.rpartition("/")[0] for file in query.run(spark, str(odd_dir)).inputFiles()}
+    assert_matches_sql(spark.read.parquet(folder), odd_dir, query.sql)

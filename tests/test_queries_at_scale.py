@@ -8,24 +8,25 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linemill.named_queries import named_queries
+from linemill.plans.files import jobs as file_jobs
+from linemill.plans.orders.rankings import spending_records
 from linemill.session import session_settings
 from linemill.sources.catalog import Storage, save_table, scratch_database
 from linemill.sources.tables import read_table
 from tests.event_log import Activity, EventLog
 from tests.odd_tables import write_tables
 from tests.skewed_tables import ROWS, skewed_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, text_folder
 
 pytestmark = pytest.mark.usefixtures("as_if_large", "many_tasks", "many_splits")
 
 CROSS_JOINS = {"CartesianProduct", "BroadcastNestedLoopJoin"}
-PYTHON_STEPS = {"MapInArrow", "ArrowEvalPython", "BatchEvalPython"}
+PYTHON_STEPS = {"MapInArrow", "ArrowEvalPython", "ArrowAggregatePython", "BatchEvalPython"}
 
 WITHOUT_SHUFFLE = {
     "bucket_sample",
     "clean_search_log",
     "convert_format",
-    "dynamic_partition_insert",
     "export_directory",
     "format_orders",
     "json_path_extract",
@@ -38,13 +39,18 @@ WITHOUT_SHUFFLE = {
     "ratings_sql_function",
     "score_partition_repair",
     "sequence_file_io",
+    "sql_table_function",
 }
 
 WITH_PYTHON_STEPS = {
+    "archive_text_files",
     "map_records",
+    "offset_sorted_lines",
     "query_click_components",
     "ratings_sql_function",
     "reduce_groups",
+    "sql_aggregate_function",
+    "sql_table_function",
     "stream_ratings_ingest",
 }
 
@@ -91,6 +97,30 @@ def test_a_large_insert_gathers_small_partitions_and_splits_a_hot_one(spark):
     assert not overloaded(activity)
 
 
+def test_a_hot_buyer_whose_every_order_is_a_record_is_spread(spark):
+    orders = spark.range(ROWS).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS user_id",
+        "id AS line_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS order_time",
+        "double(id) AS total_price",
+    )
+    with EventLog(spark).recording() as activity:
+        records = {row.line_id: row.record_no for row in spending_records(orders).collect()}
+    assert records == {n: 1 if n % 3 else n // 3 + 1 for n in range(ROWS)}
+    assert not overloaded(activity)
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"), [(file_jobs.archive_folder, 0), (file_jobs.sort_by_offset, 1)]
+)
+def test_lines_are_shuffled_only_to_be_sorted(spark, tmp_path, job, shuffles):
+    source = text_folder(tmp_path / "in", {"large": "line\n" * ROWS, "small": "line\n"})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        with EventLog(spark).recording() as activity:
+            job(spark, source, str(tmp_path / "out"))
+    assert sum(map(sum, activity.fetched.values())) // ROWS == shuffles
+
+
 @pytest.mark.parametrize("name", named_queries())
 def test_work_is_spread(spark, skewed_dir, name):
     query = named_queries()[name]

@@ -105,10 +105,12 @@ def test_a_late_order_displaces_a_cheaper_one(spark, deliver, target):
 
 def test_a_rating_sent_again_in_another_layout_is_stored_once(spark, deliver, target, tmp_path):
     assert deliver("ingest-ratings", ['{"movie":"1","rate":"5","timeStamp":"0","uid":"7"}']) == 0
-    assert deliver("ingest-ratings", ['{"uid":7, "timeStamp":0, "rate":5, "movie":1}', "{"]) == 0
-    assert tuples(spark.read.parquet(f"{target}/ratings")) == [("7", 1, 5, 0, 1970)]
-    assert (tmp_path / "target" / "ratings" / "year=1970").is_dir()
-    assert tuples(spark.read.parquet(f"{target}/quarantine")) == [("file-1", "{")]
+    again = '{"uid":7, "timeStamp":0, "rate":5, "movie":1}'
+    assert deliver("ingest-ratings", [again, "{", "{"]) == 0
+    valid, invalid = (spark.read.parquet(target).where(f"verdict {op} 'valid'") for op in ("=", "!="))
+    assert tuples(valid.select("uid", "movie", "rate", "time_stamp")) == [("7", 1, 5, 0)]
+    assert (tmp_path / "target" / "verdict=valid" / "year=1970").is_dir()
+    assert tuples(invalid.select("file_name", "line")) == [("file-1", "{")] * 2
 
 
 def test_streamed_puts_beat_stored_writes_and_compete_by_seq(spark, deliver, target):
@@ -121,3 +123,8 @@ def test_streamed_puts_beat_stored_writes_and_compete_by_seq(spark, deliver, tar
     assert deliver("cell-puts", [put(10)], CELL_SCHEMA) == 0
     assert tuples(table.read()) == [put(20)]
     assert tuples(table.rejected()) == [(*put(21, "unknown"), "undeclared_family")]
+
+    table.put(spark.createDataFrame(arrow_table([put(2)], CELL_SCHEMA)))
+    assert tuples(table.read()) == [put(2)]
+    assert deliver("cell-puts", [put(1)], CELL_SCHEMA) == 0
+    assert tuples(table.read()) == [put(1)]
