@@ -15,7 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.expressions import let, running
+from linemill.functions.arrays import let, running
 from linemill.llm.tables import document_key, keyed_rows
 from linemill.scratch import materialize
 

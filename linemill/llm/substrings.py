@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from linemill.llm.arrays import as_lists, as_struct, offsets_of, ranges, run_heads, run_sums
 from linemill.llm.repeat_candidates import repeated_windows, with_texts
 from linemill.llm.suffix_automaton import SuffixAutomaton
-from linemill.llm.tables import document_key, join_side, save
+from linemill.llm.tables import document_key, save
 from linemill.llm.words import Words, chunks, text_function
 from linemill.scratch import materialize
 from linemill.session import ship_code_with_tasks
@@ -77,7 +77,7 @@ def remove_repeated_passages(
         return _remove_by_broadcast(documents, reference, min_words)
     matches = _match_at_shards(excerpts, reference, min_words, sharding)
     spans = matches.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    marked = texts.join(join_side(materialize(spans)), "key", "left")
+    marked = texts.join(materialize(spans).for_join, "key", "left")
     return _results(marked, "key.doc_id", text_function(_without, _RESULT)("text", "spans"))
 
 
@@ -125,7 +125,7 @@ def _match_at_shards(
     several *lanes* that share them out.
     """
     load = F.sum(F.octet_length("text")) / (_VISITS_PER_TASK * sharding.shard_bytes)
-    lanes = join_side(materialize(excerpts.groupBy("shard").agg(F.ceil(load).alias("lanes"))))
+    lanes = materialize(excerpts.groupBy("shard").agg(F.ceil(load).alias("lanes"))).for_join
     own_lane = F.pmod(F.xxhash64("key"), "lanes").alias("lane")
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     visitors = excerpts.join(lanes, "shard").select("shard", own_lane, "key", "start", "text")

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from linemill.llm.tables import join_side
 from linemill.llm.warc_format import RECORD_END, parse_member, rewrite_records
 from linemill.operators.skew import lookup_join
 from linemill.scratch import materialize
@@ -63,7 +62,7 @@ def write_pages(
     candidates = materialize(large.dropna().distinct())
     payloads = candidates.rows.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
     copies = lookup_join(candidates, payloads.where("pages > 1").drop("pages"), ["digest"])
-    revisits = join_side(materialize(copies.where("page_id != original")))
+    revisits = materialize(copies.where("page_id != original")).for_join
 
     records = digested.join(revisits, ["page_id", "digest"], "left").select(_record(captured_at))
     options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
