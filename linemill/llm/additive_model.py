@@ -113,7 +113,8 @@ def _grow_across(sums: np.ndarray, boosting: Boosting) -> tuple[float, np.ndarra
     second. With so many trees to choose from, it must gain enough for all three of its splits.
     """
     below = sums.cumsum(axis=1)
-    sides = (_split_gains(side, boosting.ridge).max(axis=-1) for side in (below, below[:, -1:] - below))
+    above = below[:, -1:] - below
+    sides = (_split_gains(side, boosting.ridge).max(axis=-1) for side in (below, above))
     gains = (_split_gains(sums.sum(axis=2), boosting.ridge) + sum(sides))[:-1]
     if gains.max(initial=0) <= 3 * boosting.min_gain:
         return gains.max(initial=0), _leaf(sums, boosting.ridge)

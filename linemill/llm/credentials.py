@@ -174,8 +174,8 @@ def _matches(text: Column, kind: PartKind, order: int) -> Column:
 
     def located(found: Column) -> Column:
         def ends(size) -> Column:
-            steps = F.transform(found["whole"], lambda whole, i: size(found["gap"][i]) + size(whole))
-            return running(steps, add)
+            gaps = found["gap"]
+            return running(F.transform(found["whole"], lambda m, i: size(gaps[i]) + size(m)), add)
 
         return F.arrays_zip(
             F.transform(found["whole"], lambda whole: F.length(whole)).alias("length"),

@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 MAX_WIDTHS = 256
 
-# Column generation stops once it is provably within this share, or so many sequences, of the optimum.
+# Column generation stops once provably within this share, or so many sequences, of the optimum.
 _GAP, _SLACK = 1e-3, 0.01
 _SMOOTHING = 0.8
 _EPSILON = 1e-9
@@ -77,7 +77,7 @@ def solve_relaxation(
 
 
 def best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each width, the most valuable patterns that hold it: of two pieces, three, and any number.
+    """For each width, the most valuable patterns that hold it: of two pieces, three, or any number.
 
     The last kind proves optimality. The others vary far more, and so save most of the pricings.
     """
@@ -113,7 +113,7 @@ def _short_knapsack(
 
 
 def _completed(widths: np.ndarray, capacity: int, choices: Iterable[np.ndarray]) -> np.ndarray:
-    """A pattern for each width: one such piece, then what each of ``choices`` puts in the room left."""
+    """For each width, one such piece and then what each of ``choices`` puts in the room left."""
     patterns, room = np.eye(len(widths), dtype=np.int64), capacity - widths
     for choice in choices:
         filling = np.flatnonzero(choice[room] >= 0)

@@ -47,10 +47,11 @@ class Shard:
 
     @classmethod
     def of(cls, doc_ids: np.ndarray, texts: pa.Array) -> Shard:
-        """Index the terms of some texts. Those of like length share a block, which bounds it well."""
+        """Index some texts. Those of like length share a block, which keeps its bounds tight."""
         terms = Words.of(texts).terms()
         order = np.argsort(terms.lengths, kind="stable")
-        pairs = terms.ids.astype(np.int64) * len(order) + np.repeat(np.argsort(order), terms.lengths)
+        numbers = np.repeat(np.argsort(order), terms.lengths)
+        pairs = terms.ids.astype(np.int64) * len(order) + numbers
         pairs, counts = np.unique(pairs, return_counts=True)
         holders = np.bincount(pairs // len(order), minlength=len(terms.vocabulary))
         lists = (each.astype(np.int32) for each in (holders, pairs % len(order), counts))

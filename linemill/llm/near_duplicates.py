@@ -65,7 +65,9 @@ class Similarity:
         return self.registers * self.threshold - _SCREEN_ERRORS * math.sqrt(variance)
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """A row for each document: ``doc_id``, ``class_id`` (its class's least id), ``class_size``.
 
     Every link is verified on the whole texts. A text shorter than a shingle is like only those with

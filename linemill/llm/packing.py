@@ -137,7 +137,7 @@ def _piece_ids() -> Column:
 
 
 def _lookup_tables(spark: SparkSession, plan: CuttingPlan) -> tuple[DataFrame, DataFrame]:
-    """Each ``length``'s ``width``, and for each width the ``runs`` of ranks that a pattern takes."""
+    """Each ``length``'s ``width``, and each width's ``runs`` of ranks that one pattern takes."""
     lengths = np.arange(plan.widths.max(initial=0)) + 1
     widths = {"length": lengths, "width": plan.widths[np.searchsorted(plan.widths, lengths)]}
 

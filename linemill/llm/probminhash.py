@@ -102,7 +102,7 @@ class Shingles:
 def arrivals(
     seeds: np.ndarray, draws: np.ndarray, registers: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For arrival number ``draws`` of each process: the wait for it at rate 1, its register, a byte."""
+    """For arrival number ``draws`` of each process: its wait at rate 1, its register, a byte."""
     bits = scramble(seeds + draws * _STREAM_STEP).view(np.int64)
     gaps = -np.log((bits >> 32) * 2.0**-32 + (0.5 + 2.0**-33))
     return gaps, (bits & 0xFFFFFF00) * registers >> 32, bits.astype(np.uint8)

@@ -61,8 +61,8 @@ def fit_quality_model(
     chosen = draw(labels.select("doc_id", "label").dropna(), max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = texts.withColumn("features", text_function(_feature_lists, "array<double>")("text"))
-    examples = measured.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    once = measured.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
+    examples = once.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(features, examples["label"].to_numpy(), boosting)
 

@@ -48,7 +48,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def with_texts(wanted: DataFrame, texts: DataFrame, once: bool = False) -> DataFrame:
-    """Join on ``key``, taking repeated rows ``once`` if asked. Most other texts are not shuffled."""
+    """Join on ``key``, taking repeated rows ``once`` if asked. Few other texts are shuffled."""
     wanted = save(wanted, "wanted")
     likely = likely_matches(texts, wanted, "key")
     return (likely.dropDuplicates(["key"]) if once else likely).join(wanted.hint("merge"), "key")

@@ -84,7 +84,7 @@ def search(
 ) -> DataFrame:
     """For each ``query_id`` and ``text``, the best ``k`` hits: ``rank``, ``doc_id`` and ``score``.
 
-    Each distinct term of a query counts once, with a weight of ``ln(1 + (N - n + 0.5) / (n + 0.5))``
+    Each distinct term of a query counts once, with the weight ``ln(1 + (N - n + 0.5) / (n + 0.5))``
     if ``n`` of the ``N`` documents have it. A hit shares a term with its query, so a null or empty
     query has none. Equal scores rank by id. Rows with one id are one query; a null id is none.
 

@@ -49,7 +49,7 @@ class SuffixAutomaton(NamedTuple):
             clone = len(depth)
             depth.append(depth[state] + 1)
             link.append(link[known])
-            edges.append({symbols[known]: known + 1} if edges[known] is None else edges[known].copy())
+            edges.append(dict(edges[known] or {symbols[known]: known + 1}))
             while state >= 0 and edges[state][symbol] == known:
                 edges[state][symbol] = clone
                 state = link[state]

@@ -44,7 +44,12 @@ _WORDWISE = {
                 "behavior": "Removed",
                 "invert": True,
             },
-            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
         ],
     },
 }

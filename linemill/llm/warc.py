@@ -1,8 +1,8 @@
 """Web archives: writing pages as WARC, making gzipped archives splittable, and reading them.
 
 A *monolithic* archive is one gzip stream, so it can only be read from its start, by one task. A
-*normalised* one has a gzip member for each record, and a sidecar index of where they lie. Any number
-of tasks can then share the file, and a single record can be fetched alone.
+*normalised* one has a gzip member for each record, and a sidecar index of where they lie. Any
+number of tasks can then share the file, and a single record can be fetched alone.
 
 Tasks open archives through PyArrow's file systems, so folders must be ones that it can reach.
 """
@@ -51,16 +51,18 @@ def write_pages(
     """Write a record for each ``page_id``, ``url`` and ``html`` to monolithic archives.
 
     The payload is the html in UTF-8, and empty if that is null. Of the pages with one payload of
-    ``min_revisit_bytes`` or more, that of the least id is a ``response``. The others are ``revisit``
-    records, which refer to it and hold no payload. Repeats of that page, and pages with a null id,
-    are responses too. A null address becomes ``about:blank``. ``folder`` must be new.
+    ``min_revisit_bytes`` or more, that of the least id is a ``response``. Each other one is a
+    ``revisit``, which refers to it and holds no payload. Repeats of that page, and pages with a
+    null id, are responses too. A null address becomes ``about:blank``. ``folder`` must be new.
     """
     filesystem.require_absent(pages.sparkSession, folder)
     html = F.coalesce("html", F.lit(""))
     digested = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     large = digested.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", "digest")
     candidates = materialize(large.dropna().distinct())
-    payloads = candidates.rows.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
+    payloads = candidates.rows.groupBy("digest").agg(
+        F.min("page_id").alias("original"), F.count("*").alias("pages")
+    )
     copies = lookup_join(candidates, payloads.where("pages > 1").drop("pages"), ["digest"])
     revisits = materialize(copies.where("page_id != original")).for_join
 
@@ -126,7 +128,8 @@ def page_manifest(records: DataFrame) -> DataFrame:
         F.sha2("payload", 256).alias("payload_digest"),
     )
     pages, payload = materialize(measured).rows, ("payload_bytes", "payload_digest")
-    responses, revisits = (pages.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    is_revisit = F.col("record_type") == "revisit"
+    responses, revisits = pages.where(~is_revisit), pages.where(is_revisit)
     held = responses.select("holder", F.col("page_id").alias("refers_to"), *payload).distinct()
     resolved = lookup_join(revisits.drop(*payload), held, ["holder"], "left")
     both = responses.unionByName(resolved, allowMissingColumns=True)
@@ -138,7 +141,8 @@ def _record(captured_at: str) -> Column:
 
     def record_id(page_id: str) -> Column:
         digits = F.md5(F.concat_ws(":", page_id, "digest"))
-        return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+        return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     is_revisit, size = F.isnotnull("original"), F.octet_length("html")
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -176,7 +180,8 @@ def _normalise(
                 n_records, n_bytes = _normalise_file(source, target, level)
             except (ValueError, OSError) as damage:
                 raise ValueError(f"cannot normalise {source}: {damage}") from damage
-            yield pa.record_batch({"file": [target], "n_records": [n_records], "n_bytes": [n_bytes]})
+            summary = {"file": target, "n_records": n_records, "n_bytes": n_bytes}
+            yield pa.RecordBatch.from_pylist([summary])
 
 
 def _normalise_file(source: str, target: str, level: int) -> tuple[int, int]:

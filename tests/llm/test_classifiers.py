@@ -40,7 +40,8 @@ def test_additive_probabilities_are_close_to_the_true_ones():
     chance = np.random.default_rng(1)
     features = chance.random((10_000, 3))
     truth = 1 / (1 + np.exp(-2 * np.sin(6 * features[:, 0]) - (features[:, 1] > 0.7)))
-    model = fit_additive_model(features[:8_000], (chance.random(10_000) < truth)[:8_000].astype(int))
+    labels = (chance.random(10_000) < truth).astype(int)
+    model = fit_additive_model(features[:8_000], labels[:8_000])
     assert np.abs(model.probabilities(features) - truth)[8_000:].mean() < 0.03
 
 
@@ -51,7 +52,8 @@ def test_quality_is_learned_from_a_bounded_sample(spark):
 
     table = documents(spark, [*((n, text(n)) for n in range(300)), (0, text(0)), (None, None)])
     rows = [*((n, int(n % 6 > 2)) for n in range(310)), (1, None), (None, 1), (3, 1)]
-    model = fit_quality_model(table, frame(spark, rows, "doc_id bigint, label int"), max_examples=200)
+    labels = frame(spark, rows, "doc_id bigint, label int")
+    model = fit_quality_model(table, labels, max_examples=200)
     unseen = [*map(text, range(600, 660)), *ODD_TEXTS, prose(0, 300_000)]
     found = scores(spark, unseen, quality_score("text", model))
     assert [score >= 0.7 for score in found[:60]] == [n % 6 > 2 for n in range(60)]
@@ -83,10 +85,11 @@ def test_toxicity_is_learned_though_most_toxic_documents_are_unlabelled(spark):
         return f"{prose(n, 80)} {insults[n % 3] if n % 5 == 0 else ''}"
 
     table = documents(spark, [*((n, text(n)) for n in range(1_000)), (0, text(0)), (None, None)])
-    confirmed = frame(spark, [*((n,) for n in range(0, 300, 5)), (0,), (None,), (-1,)], "doc_id bigint")
+    confirmed = frame(spark, [(n,) for n in (*range(0, 300, 5), 0, None, -1)], "doc_id bigint")
     model = fit_toxicity_model(table, confirmed, 0.2, Sampling(max_unlabelled=800))
     unseen = [*map(text, range(2_000, 2_100)), f"{prose(0, 300_000)} snark", *ODD_TEXTS]
-    flagged = [n for n, s in enumerate(scores(spark, unseen, toxicity_score("text", model))) if s >= 0.5]
+    found = scores(spark, unseen, toxicity_score("text", model))
+    flagged = [n for n, score in enumerate(found) if score >= 0.5]
     assert flagged == list(range(0, 101, 5))
 
 

@@ -6,7 +6,13 @@ import random
 import re
 from collections import Counter
 
-from linemill.llm.credentials import KINDS, SCOPE_BREAK, SECRET, find_credentials, redact_credentials
+from linemill.llm.credentials import (
+    KINDS,
+    SCOPE_BREAK,
+    SECRET,
+    find_credentials,
+    redact_credentials,
+)
 from tests.llm.corpus import ODD_TEXTS, documents
 
 # Made up for the tests.
@@ -21,7 +27,11 @@ FRAGMENTS = [
 
 def strong_spans(text: str) -> set[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = {"assign": (f"(?ai){assign}", 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+    rules = {
+        "assign": (f"(?ai){assign}", 2, 8),
+        "access": ("AKIA[A-Z0-9]+", 0, 16),
+        "hex": ("[0-9a-f]+", 0, 32),
+    }
     return {
         (kind, *match.span())
         for kind, (pattern, group, least) in rules.items()

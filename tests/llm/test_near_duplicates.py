@@ -76,12 +76,14 @@ def test_classes_equal_brute_force_even_if_buckets_span_many_blocks(spark, as_if
     # These share most of their text, but only the twins among them share enough.
     template = [f"{prose(3, 100)} {prose(100 + n // 2, 18)} t{n}" for n in range(50)]
     at_threshold = [prose(4, 104), prose(4, 84), prose(5, 104), prose(5, 83)]
-    weighted = [prose(6, 100), "a b " * 60 + prose(6, 100), "a b " * 500 + prose(7, 9), "a b " * 300]
+    weighted = [prose(6, 100), "a b " * 60 + prose(6, 100)]
+    weighted += ["a b " * 500 + prose(7, 9), "a b " * 300]
     texts = [*chain, *crowd, *template, *at_threshold, *weighted, *[prose(8, 30)] * 60, *ODD_TEXTS]
 
     classes = brute_force_classes(texts)
     found = near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(block_size=4))
-    assert sorted(found.collect()) == [(n, own, classes.count(own)) for n, own in enumerate(classes)]
+    expected = [(n, own, classes.count(own)) for n, own in enumerate(classes)]
+    assert sorted(found.collect()) == expected
 
 
 def test_one_row_of_each_class_stays(spark):

@@ -40,7 +40,8 @@ def test_encoders_give_the_ids_of_the_tokenizer(name, texts):
     encode = loaded(name)[1]
     ids, offsets = encode(pa.array(texts))
     assert isinstance(encode, WordEncoder) == (name == WORDWISE)
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(t, name) for t in texts]
+    found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
+    assert found == [ids_of(text, name) for text in texts]
 
 
 @given(st.dictionaries(st.integers(3, 20), st.floats(-1, 1), min_size=1, max_size=4))
@@ -49,7 +50,8 @@ def test_pricing_finds_the_most_valuable_pattern(items):
     every = np.array(list(itertools.product(*(range(20 // width + 1) for width in widths))))[1:]
     found = best_patterns(widths, prices, 20)
     assert (found @ widths <= 20).all()
-    assert (found @ prices).max() == pytest.approx((every[every @ widths <= 20] @ prices).max(), abs=1e-7)
+    feasible = every[every @ widths <= 20]
+    assert (found @ prices).max() == pytest.approx((feasible @ prices).max(), abs=1e-7)
 
 
 def test_the_relaxation_of_a_textbook_problem():
@@ -86,7 +88,8 @@ def test_documents_come_back_out_of_the_sequences(spark, as_if_large):
         assert piece.offset == used[piece.sequence_id]
         used[piece.sequence_id] += piece.length
     assert sorted(used) == list(range(len(used))) and used.total() >= 0.97 * 96 * len(used)
-    assert all(len(sequences[n]) == 4 * (size if size.bit_count() == 1 else 96) for n, size in used.items())
+    for number, size in used.items():
+        assert len(sequences[number]) == 4 * (size if size.bit_count() == 1 else 96)
 
 
 def test_tails_are_cut_if_they_would_leave_sequences_half_empty(spark):
@@ -97,4 +100,5 @@ def test_tails_are_cut_if_they_would_leave_sequences_half_empty(spark):
 
 
 def test_no_documents(spark):
-    assert pack_documents(documents(spark, []), tokenizer_file(WORDWISE)).sequences().collect() == []
+    packing = pack_documents(documents(spark, []), tokenizer_file(WORDWISE))
+    assert packing.sequences().collect() == []

@@ -31,7 +31,7 @@ def base_measures(text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     phrases = list(zip(words, words[1:], words[2:]))
     seen = Counter(phrases)
-    covered = {i + step for i, phrase in enumerate(phrases) if seen[phrase] > 1 for step in range(3)}
+    covered = {i + step for i, own in enumerate(phrases) if seen[own] > 1 for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -52,7 +52,7 @@ def test_suffixes_are_sorted(values):
 @given(st.lists(st.text("ab", max_size=30), min_size=1, max_size=4))
 def test_repeat_lengths_equal_a_comparison_of_all_suffixes(texts):
     expected = [
-        max((len(commonprefix([text[i:], text[j:]])) for j in range(len(text)) if j != i), default=0)
+        max(len(commonprefix([text[i:], text[j:]])) for j in range(len(text) + 1) if j != i)
         for text in texts
         for i in range(len(text))
     ]

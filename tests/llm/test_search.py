@@ -26,13 +26,15 @@ class BruteForce:
         self.mean_length = sum(own.total() for _, own in self.counts) / len(rows)
 
     def weight(self, term: str) -> float:
-        return math.log(1 + (len(self.counts) - self.holders[term] + 0.5) / (self.holders[term] + 0.5))
+        holders = self.holders[term]
+        return math.log(1 + (len(self.counts) - holders + 0.5) / (holders + 0.5))
 
     def top(self, query: str | None, k: int) -> list[tuple]:
         asked, scored = sorted(terms_of(query)), []
         for doc_id, own in self.counts:
             damping = 1.2 * (0.25 + 0.75 * own.total() / self.mean_length)
-            score = sum(self.weight(t) * own[t] * 2.2 / (own[t] + damping) for t in asked if t in own)
+            shared = (term for term in asked if term in own)
+            score = sum(self.weight(t) * own[t] * 2.2 / (own[t] + damping) for t in shared)
             scored.append((-score, doc_id))
         return [(doc_id, pytest.approx(-score)) for score, doc_id in sorted(scored)[:k] if score]
 
@@ -45,7 +47,8 @@ def test_pruning_skips_most_postings_and_changes_no_hit():
         terms, expected = list(terms_of(query)), truth.top(query, 5)
         searcher = ShardSearcher(shard, pa.array(terms), truth.mean_length, k1=1.2, b=0.75)
         hits = TopHits(5, threshold=0.9 * expected[-1][1].expected / SCORE_UNIT)
-        searcher.search(np.arange(len(terms)), np.array([*map(truth.weight, terms)]) / SCORE_UNIT, hits)
+        weights = np.array([*map(truth.weight, terms)]) / SCORE_UNIT
+        searcher.search(np.arange(len(terms)), weights, hits)
         assert list(zip(hits.doc_ids, hits.scores * SCORE_UNIT)) == expected
         read, listed = read + searcher.postings_read, listed + sum(truth.holders[t] for t in terms)
     assert read < listed / 2

@@ -31,7 +31,11 @@ def brute_force(rows: list[tuple], size: int) -> Counter:
     return results
 
 
-@given(st.lists(st.text("abc", max_size=20), max_size=3), st.text("abcd", max_size=20), st.integers(1, 4))
+@given(
+    st.lists(st.text("abc", max_size=20), max_size=3),
+    st.text("abcd", max_size=20),
+    st.integers(1, 4),
+)
 def test_an_automaton_finds_exactly_the_maximal_matches(passages, text, least):
     def held(start: int, stop: int) -> bool:
         return start >= 0 and stop <= len(text) and any(text[start:stop] in own for own in passages)
@@ -48,9 +52,9 @@ def test_an_automaton_finds_exactly_the_maximal_matches(passages, text, least):
 @pytest.mark.parametrize("sharding", SHARDINGS)
 def test_repeats_equal_brute_force(spark, as_if_large, sharding):
     chance, passage = random.Random(0), words_of(prose(1, 90))
-    excerpts = (" ".join(passage[chance.randrange(40) :][: chance.randint(30, 50)]) for _ in range(60))
+    cuts = (passage[chance.randrange(40) :][: chance.randint(30, 50)] for _ in range(60))
     texts = [
-        *(f"{prose(100 + n, n)} {excerpt}\n{prose(200 + n, 9)}" for n, excerpt in enumerate(excerpts)),
+        *(f"{prose(100 + n, n)} {' '.join(c)}\n{prose(200 + n, 9)}" for n, c in enumerate(cuts)),
         *(f"{side} {prose(size, size)} {side}" for size in (34, 35) for side in "xy"),
         *(" ".join(chance.choices("ab", (30, 1), k=70)) for _ in range(20)),
         *("z " * 35, "q " * 36, f"{prose(2, 40)} between {prose(2, 40)}"),

@@ -35,7 +35,8 @@ def test_each_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
     source, target = tmp_path / "in put", tmp_path / "out+put 1%"
     (source / "é").mkdir(parents=True)
     (source / "é" / "a.warc.gz").write_bytes(gzip.compress(b"".join(records)))
-    (source / "a.warc.gz").write_bytes(gzip.compress(records[0][:9]) + gzip.compress(records[0][9:]))
+    two_members = gzip.compress(records[0][:9]) + gzip.compress(records[0][9:])
+    (source / "a.warc.gz").write_bytes(two_members)
 
     written = warc.normalise_archives(spark, str(source), str(target)).collect()
     assert sorted(row.n_records for row in written) == [1, 5]
@@ -59,7 +60,8 @@ def test_damage_is_an_error(data):
 
 
 def test_copies_of_large_payloads_are_revisits(spark, tmp_path, as_if_large):
-    payloads = [*["é" * 50] * 80, *["x" * 99] * 2, "\r\n\r\nWARC/1.1\r\n", prose(1, 300_000), *ODD_TEXTS]
+    payloads = [*["é" * 50] * 80, *["x" * 99] * 2, "\r\n\r\nWARC/1.1\r\n"]
+    payloads += [prose(1, 300_000), *ODD_TEXTS]
     rows = [(n, html, f"http://example.org/{n}\r\nWARC-Type: x") for n, html in enumerate(payloads)]
     rows += [(0, payloads[0], None), (None, payloads[0], None)]
 
@@ -68,7 +70,8 @@ def test_copies_of_large_payloads_are_revisits(spark, tmp_path, as_if_large):
         kind = ("revisit", 0) if page_id in range(1, 80) else ("response", None)
         return page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
 
-    assert Counter(map(tuple, round_trip(spark, tmp_path, rows))) == Counter(expected(*r) for r in rows)
+    found = round_trip(spark, tmp_path, rows)
+    assert Counter(map(tuple, found)) == Counter(expected(*row) for row in rows)
 
 
 def test_no_pages(spark, tmp_path):
