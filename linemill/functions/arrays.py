@@ -20,10 +20,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     accumulator would take n squared.
     """
 
-    def widen(partial: Column, step: Column) -> Column:
+    def widen(done: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
-            partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
+            done, lambda own, i: F.when(i < reach, own).otherwise(combine(done[i - reach], own))
         )
 
     def passes(array: Column) -> Column:

@@ -68,9 +68,11 @@ def occurrences(words: Column) -> Column:
     """A map from each distinct word of an array to how often it is there, found by sorting."""
 
     def counted(ordered: Column) -> Column:
-        # How many words have gone by at the end of each run of equal ones.
-        is_last = F.transform(ordered, lambda w, i: F.when(~w.eqNullSafe(F.get(ordered, i + 1)), i + 1))
-        return let(F.array_compact(is_last), lambda ends: as_map(ordered, ends))
+        def end_of_run(word: Column, i: Column) -> Column:
+            return F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i + 1)
+
+        run_ends = F.array_compact(F.transform(ordered, end_of_run))
+        return let(run_ends, lambda ends: as_map(ordered, ends))
 
     def as_map(ordered: Column, ends: Column) -> Column:
         counts = F.transform(ends, lambda end, i: end - F.zeroifnull(F.get(ends, i - 1)))

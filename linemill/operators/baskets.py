@@ -86,7 +86,8 @@ def _with_partners(items: Materialized, pairs: Materialized) -> DataFrame:
     )
     held = items.rows.select("basket", F.col("item").alias("partner")).hint("merge")
     together = lookup_join(items, partners, ["item"]).join(held, ["basket", "partner"], "left_semi")
-    lists = together.groupBy("basket", "item").agg(F.sort_array(F.collect_list("partner")).alias("rest"))
+    rest = F.sort_array(F.collect_list("partner")).alias("rest")
+    lists = together.groupBy("basket", "item").agg(rest)
     return lists.groupBy(F.array("item").alias("items"), "rest").agg(F.count("*").alias("copies"))
 
 

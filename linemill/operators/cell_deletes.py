@@ -1,8 +1,8 @@
 """Deleting from versioned wide-column data by markers.
 
-A marker of the ``kind`` *version* names one version of a cell by its ``ts``. One of the kind *cell*,
-*family* or *row* names every version up to its ``ts`` in a cell, in a row's family or in a row.
-Fields that a kind does not need are ignored.
+A marker of the ``kind`` *version* names one version of a cell by its ``ts``. One of the kind
+*cell*, *family* or *row* names every version up to its ``ts`` in a cell, in a row's family or in a
+row. Fields that a kind does not need are ignored.
 """
 
 from __future__ import annotations

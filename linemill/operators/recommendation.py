@@ -46,12 +46,13 @@ def recommend(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
         n_scored += n_pairs
 
         offers = met.where("is_offer").select("user", "user_bias", "item", "score")
-        unrated = offers.join(rated.select("user", "item").hint("merge"), ["user", "item"], "left_anti")
+        unrated = offers.join(rated.hint("merge"), ["user", "item"], "left_anti")
         known = unrated if best is None else unrated.unionByName(best.drop("place"))
         best = materialize(top_n_per_group(known, ["user"], [Descending("score"), "item"], n)).rows
 
         last = best.where(F.col("place") == n).selectExpr("user", "score AS to_beat")
-        onward = met.where("size > 1").selectExpr(*_USER, "bound", "block AS parent", "item AS tried")
+        inner = met.where("size > 1")
+        onward = inner.selectExpr(*_USER, "bound", "block AS parent", "item AS tried")
         judged = onward.join(last.hint("merge"), "user", "left").fillna({"to_beat": -math.inf})
         opened = judged.where("bound >= to_beat").drop("bound")
     _log.info("%d pairs were scored", n_scored)
@@ -115,7 +116,8 @@ def _path(items: DataFrame, coordinates: list[Column]) -> tuple[Column, int]:
     for _ in range(levels * _BITS_PER_LEVEL):
         widest = max(range(len(coordinates)), key=lambda i: spreads[i] / 2 ** halvings[i])
         halvings[widest] += 1
+        deviations = (coordinates[widest] - means[widest]) / (spreads[widest] or 1)
         # Close to the share of a normal distribution that lies below the value.
-        share = (1 + F.tanh(0.85 * (coordinates[widest] - means[widest]) / (spreads[widest] or 1))) / 2
+        share = (1 + F.tanh(0.85 * deviations)) / 2
         path = path * 2 + F.floor(share * 2 ** halvings[widest] * (1 - _ROUNDING)) % 2
     return path, levels

@@ -76,13 +76,15 @@ def reduce_groups(
             for _, group in groupby(sorted_records, key_of):
                 yield from apply(group)
 
-        return _map_tasks(records.sortWithinPartitions(*sort_columns([*names, *order])), run, output)
+        arranged = records.sortWithinPartitions(*sort_columns([*names, *order]))
+        return _map_tasks(arranged, run, output)
 
     if combiner is not None:
         rows = by_group(rows, keys, combiner, rows.schema)
     if not carry:
         return by_group(rows.repartition(*keys), keys, function, T.StructType.fromDDL(schema))
-    slices = slice_groups(rows, keys, Scan(order, **carry)).select(*rows.columns, "slice", "carried.*")
+    carried = slice_groups(rows, keys, Scan(order, **carry))
+    slices = carried.select(*rows.columns, "slice", "carried.*")
     return by_group(slices, [*keys, "slice"], function, T.StructType.fromDDL(schema))
 
 
@@ -103,7 +105,7 @@ def table_udf(
 ) -> None:
     """Make a Python function that yields rows of ``schema`` a table function of SQL.
 
-    ``parameters`` declares its arguments, as in ``"line string"``. Call it as ``LATERAL name(...)``.
+    ``parameters`` declares its arguments, as in ``"line string"``. Call it with ``LATERAL``.
     Its rows travel as one list for each input row, so that whole batches can go through Arrow.
     """
     if not name.isidentifier():

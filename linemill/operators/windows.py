@@ -232,7 +232,7 @@ class _Cuts:
     longest: int
 
     def dealt(self, rows: DataFrame, saved: DataFrame, step: Scan | Ranks) -> DataFrame:
-        """``rows`` partitioned by slice, with carries taken from a ``saved`` copy of the hot ones."""
+        """``rows`` partitioned by slice, with carries from a ``saved`` copy of the hot ones."""
         carries = step.carries(self._numbered(saved, "inner"), self.keys)
         sliced = self._numbered(rows, "left").repartition(*self.keys, _SLICE)
         return join_bounded(sliced, carries, [*self.keys, _SLICE], "left")

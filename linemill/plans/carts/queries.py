@@ -72,7 +72,8 @@ def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     lacks a field which its kind needs, or names an undeclared family, is set aside.
     """
     markers, families = read_table(spark, data_dir, "cell_deletes"), _families(spark, data_dir)
-    return jobs.apply_deletes(_store(spark, data_dir), markers, families, new_folder(spark, "carts"))
+    target = new_folder(spark, "carts")
+    return jobs.apply_deletes(_store(spark, data_dir), markers, families, target)
 
 
 def cells_region_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def sort_by_offset(spark: SparkSession, source: str, target: str) -> None:
     """Write every line as 'byte offset TAB line', in offset order, so that files interleave."""
     filesystem.require_absent(spark, target)
     lines = scan_with_offsets(spark, source)
-    # Many files have a line at the same offset, and all have one at 0; its number spreads those ties.
+    # Many files have a line at the same offset, and all have one at 0; numbers spread those ties.
     text_sink(lines, target, ["byte_offset", "line"], order=["byte_offset", "line_no"])
 
 

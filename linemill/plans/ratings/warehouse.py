@@ -108,7 +108,7 @@ def relative_ratings(ratings: DataFrame, database: str, buckets: int = USER_BUCK
     )
     profiles = catalog.bucketed_table(means, f"{database}.user_profiles", "uid", buckets)
     deviation = (F.col("rate") - F.col("user_mean")).alias("deviation")
-    # Joining bucket with bucket would leave each of these few buckets, and any hot user, to one task.
+    # Joining bucket with bucket would leave each of these few, and any hot user, to one task.
     joined = lookup_join(stored, profiles, ["uid"])
     return joined.select(*ratings.columns, "user_ratings", "user_mean", deviation)
 

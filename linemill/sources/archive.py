@@ -21,7 +21,7 @@ from linemill.session import ship_code_with_tasks, tasks_for
 from linemill.sources import filesystem
 from linemill.sources.text import BYTE_ORDER_MARK, read_text, write_lines
 
-# A restored file is the folder "restored=x<hex of its name>". Hex makes any name a legal one. A name
+# A restored file is the folder "restored=x<hex of its name>". Hex makes any name a legal one. One
 # that is too long for that gives "restored=d<its digest>", and is listed in a table beside it.
 _RESTORED = "restored"
 _MAX_SPELLED_BYTES = 100
@@ -50,7 +50,8 @@ def with_file_names(scan: DataFrame, folder: str, path: str = "_metadata.file_pa
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``line`` of every line below ``folder``."""
-    return with_file_names(read_text(spark, folder), folder).selectExpr("file_name", "value AS line")
+    named = with_file_names(read_text(spark, folder), folder)
+    return named.selectExpr("file_name", "value AS line")
 
 
 def scan_with_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,8 @@ def scan_with_offsets(spark: SparkSession, folder: str) -> DataFrame:
         "octet_length(value) + 1L AS bytes",
         "value",
     )
-    totals = raw.groupBy("path", "start", "split").agg(*(F.sum(n).alias(n) for n in ("lines", "bytes")))
+    sums = (F.sum(name).alias(name) for name in ("lines", "bytes"))
+    totals = raw.groupBy("path", "start", "split").agg(*sums)
     in_order = Scan(
         ["file_name", "path", "start"], last_line=running_sum("lines"), end=running_sum("bytes")
     )

@@ -76,7 +76,8 @@ def read_sequence_files(
     """Read the records as the columns ``key`` and ``value``, which are of the two ``types``."""
     declared = [T.DataType.fromDDL(kind) for kind in types]
     kinds = list(map(_stored_type, declared))
-    as_pair, context, jvm_spark = _pair_encoder(spark, *kinds), spark._jsc, spark._jvm.org.apache.spark
+    as_pair = _pair_encoder(spark, *kinds)
+    context, jvm_spark = spark._jsc, spark._jvm.org.apache.spark
 
     writables = context.sequenceFile(path, *(_writable_class(spark, kind) for kind in kinds))
     settings = jvm_spark.util.SerializableConfiguration(context.hadoopConfiguration())

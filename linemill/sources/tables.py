@@ -15,7 +15,9 @@ CELL_SCHEMA = "row_key string, family string, qualifier string, ts bigint, seq b
 REQUEST_SCHEMA = "get_id bigint, row_key string, family string, qualifier string, versions int"
 
 # A marker that deletes a version, or the versions up to ts of a cell, a family or a row.
-MARKER_SCHEMA = "seq bigint, kind string, row_key string, family string, qualifier string, ts bigint"
+MARKER_SCHEMA = (
+    "seq bigint, kind string, row_key string, family string, qualifier string, ts bigint"
+)
 
 SCHEMAS = {
     "order_log": LINE_SCHEMA,

@@ -27,7 +27,8 @@ class Activity:
         if "sparkPlanInfo" in event:
             self._add_plan(event["sparkPlanInfo"])
         elif "Task Metrics" in event:
-            files, shuffle = (event["Task Metrics"][f"{kind} Metrics"] for kind in ("Input", "Shuffle Read"))
+            metrics = event["Task Metrics"]
+            files, shuffle = metrics["Input Metrics"], metrics["Shuffle Read Metrics"]
             self.fetched[event["Stage ID"]].append(shuffle["Total Records Read"])
             self.bytes_read += files["Bytes Read"] + shuffle["Local Bytes Read"]
 

@@ -132,7 +132,9 @@ def odd_tables() -> dict[str, list[tuple]]:
         "tag_lines": make.line_rows(lambda: make.words("#"), ["#", "##", "#a", "a##b##"]),
         "text_lines": make.line_rows(lambda: make.words(" "), ["  ", " a", "a  b  "]),
         "salary_lines": make.line_rows(make.person),
-        "score_lines": [(*row, make.choice(months)) for row in make.line_rows(make.score, ODD_SCORES)],
+        "score_lines": [
+            (*row, make.choice(months)) for row in make.line_rows(make.score, ODD_SCORES)
+        ],
         "cell_store": make.writes(checked=True),
         "cell_puts": make.writes(checked=False),
         "cell_gets": [make.request(get_id) for get_id in range(ROWS // 3)],
@@ -231,7 +233,8 @@ class _Maker(random.Random):
         return get_id, row_key, *wanted, self.choice([None, -1, 0, 1, 2, 9])
 
     def marker(self, seq: int) -> tuple:
-        kind = self.sometimes(["ROW", "", "column"], self.choice(["version", "cell", "family", "row"]))
+        usual = self.choice(["version", "cell", "family", "row"])
+        kind = self.sometimes(["ROW", "", "column"], usual)
         ts = 1_711_929_600_000 + self.randint(-70, 60 if kind == "version" else -10)
         column = self.sometimes(ODD_COLUMNS, self.choice(COLUMNS))
         fields = [kind, self.row_key(), *column, self.sometimes([-(2**63), 0], ts)]

@@ -118,7 +118,7 @@ def test_column_and_time_filters_reach_the_scan(spark, odd_dir):
     assert "LessThanOrEqual(ts,5)" in plan_of(cells.cells_as_of(store, 5))
 
 
-def test_markers_delete_up_to_their_time_and_invalid_ones_are_set_aside(spark, table, writes, tmp_path):
+def test_markers_delete_up_to_their_time_or_are_set_aside(spark, table, writes, tmp_path):
     table.put(writes(*((row, "col1:a", ts, "v") for row in "vcfr" for ts in (1, 2, 3))))
     markers = [
         ("version", "v", "col1", "a", 2),
@@ -131,7 +131,8 @@ def test_markers_delete_up_to_their_time_and_invalid_ones_are_set_aside(spark, t
         ("cell", "v", "col1", None, 9),
     ]
     path = str(tmp_path / "markers")
-    frame(spark, [(seq, *marker) for seq, marker in enumerate(markers)], MARKER_SCHEMA).write.parquet(path)
+    numbered = [(seq, *marker) for seq, marker in enumerate(markers)]
+    frame(spark, numbered, MARKER_SCHEMA).write.parquet(path)
     for _ in range(2):
         assert main(["delete-cells", path, table.path]) == 0
     left = [("v", 1), ("v", 3), ("c", 3), ("f", 2), ("f", 3)]
@@ -146,12 +147,14 @@ def test_scans_and_gets_open_only_their_own_regions(spark, writes, tmp_path):
     table = CellTable(spark, path)
     for keys in ("zeam", "ldc"):
         table.put(writes(*((key, "col1:a", 1, key) for key in keys)))
-    assert_same_rows(table.scan(stop="e").select("region", "row_key"), [(0, "a"), (0, "c"), (1, "d")])
+    early = table.scan(stop="e").select("region", "row_key")
+    assert_same_rows(early, [(0, "a"), (0, "c"), (1, "d")])
     assert_same_rows(table.scan(start="m").select("region", "row_key"), [(2, "m"), (2, "z")])
 
     table.compact()
     files = [Path(file.removeprefix("file://")) for file in sorted(table.read().inputFiles())]
-    assert [row[0] for file in files for row in tuples(pq.ParquetFile(file).read())] == list("acdelmz")
+    stored = [row[0] for file in files for row in tuples(pq.ParquetFile(file).read())]
+    assert stored == list("acdelmz")
     # The other regions are damaged on purpose, so that opening them would fail.
     for file in (file for file in files if file.parent.name != "region=1"):
         file.write_text("damaged")

@@ -72,7 +72,8 @@ def test_fixed_point_rounds_the_written_digits(check):
 def test_fixed_point_is_exact_at_any_length(check):
     digits = "1234567890" * 4
     carried = {f"-{'9' * 400}.995": f"-1{'0' * 400}.00", "0.995": "1.00", "19.0949": "19.09"}
-    check(numbers.fixed_point, {f"{digits}.005": f"{digits}.01", "-0.004": "0.00", "1e2": None, **carried})
+    cases = {f"{digits}.005": f"{digits}.01", "-0.004": "0.00", "1e2": None}
+    check(numbers.fixed_point, cases | carried)
 
 
 def test_millisecond_time_must_be_real_and_exact(check):

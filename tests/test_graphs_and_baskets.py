@@ -148,7 +148,8 @@ def test_frequent_sets_with_wide_baskets(basket_rows, contents):
 def test_a_wide_basket_of_frequent_items_is_never_taken_apart_into_pairs(spark):
     alone = [(2 * item + copy, item) for item in range(5_000) for copy in (0, 1)]
     triples = [(basket, item) for basket in (-2, -3) for item in (7, 8, 9)]
-    rows = frame(spark, [*alone, *triples, *((-1, item) for item in range(5_000))], "b int, item int")
+    wide = [(-1, item) for item in range(5_000)]
+    rows = frame(spark, [*alone, *triples, *wide], "b int, item int")
     with EventLog(spark).recording() as activity:
         found = tuples(baskets.frequent_sets(rows, ["b"], "item", min_baskets=3, one_in=10**6))
     singles = [([item], 5 if item in (7, 8, 9) else 3) for item in range(5_000)]

@@ -105,13 +105,18 @@ def test_equal_best_scores_share_a_rank(scores):
 
 def test_report_cards_average_all_courses_but_miss_only_core_ones(scores):
     columns = ("student_id", "score_01", "score_02", "n_missing", "n_courses", "mean_score")
-    expected = [("a", 90, None, 2, 2, 60.0), ("b", 90, None, 2, 1, 90.0), ("c", 60, None, 2, 1, 60.0)]
+    expected = [
+        ("a", 90, None, 2, 2, 60.0),
+        ("b", 90, None, 2, 1, 90.0),
+        ("c", 60, None, 2, 1, 60.0),
+    ]
     assert_same_rows(report_cards(scores).select(*columns), expected)
 
 
 def test_a_preview_shows_only_the_puts_that_change_a_current_value(spark):
     def writes(**cells):
-        return frame(spark, [("r", "f", q, ts, 0, value) for q, (ts, value) in cells.items()], CELL_SCHEMA)
+        rows = [("r", "f", qualifier, ts, 0, value) for qualifier, (ts, value) in cells.items()]
+        return frame(spark, rows, CELL_SCHEMA)
 
     stored = writes(older=(5, b"x"), same=(5, b"x"), rewritten=(5, b"x"), untouched=(5, b"x"))
     puts = writes(older=(4, b"y"), same=(6, b"x"), rewritten=(5, b"y"), new=(1, b"y"))

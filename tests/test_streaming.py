@@ -107,7 +107,8 @@ def test_a_rating_sent_again_in_another_layout_is_stored_once(spark, deliver, ta
     assert deliver("ingest-ratings", ['{"movie":"1","rate":"5","timeStamp":"0","uid":"7"}']) == 0
     again = '{"uid":7, "timeStamp":0, "rate":5, "movie":1}'
     assert deliver("ingest-ratings", [again, "{", "{"]) == 0
-    valid, invalid = (spark.read.parquet(target).where(f"verdict {op} 'valid'") for op in ("=", "!="))
+    stored = spark.read.parquet(target)
+    valid, invalid = stored.where("verdict = 'valid'"), stored.where("verdict = 'quarantined'")
     assert tuples(valid.select("uid", "movie", "rate", "time_stamp")) == [("7", 1, 5, 0)]
     assert (tmp_path / "target" / "verdict=valid" / "year=1970").is_dir()
     assert tuples(invalid.select("file_name", "line")) == [("file-1", "{")] * 2

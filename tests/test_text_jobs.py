@@ -148,7 +148,8 @@ def test_compaction_by_size(run, out):
 
 @pytest.mark.parametrize("option", [("--min-files", "20"), ("--file-bytes", "5000")])
 def test_compaction_can_write_more_files_than_the_scan_has_splits(run, out, option):
-    assert run("compact-files", {f"small-{i}": "123456789\n" * 100 for i in range(100)}, *option) == 0
+    files = {f"small-{i}": "123456789\n" * 100 for i in range(100)}
+    assert run("compact-files", files, *option) == 0
     assert [part.stat().st_size for part in out.glob("part-*")] == [pytest.approx(5_000, 0.1)] * 20
 
 

@@ -64,8 +64,9 @@ def test_a_carry_lets_a_hot_group_be_walked_in_slices(spark, as_if_large):
             total += record.id
             yield record.id, (record.earlier or 0) + total, record.earlier
 
-    rows, schema = spark.range(2_000).selectExpr("id", "'hot' AS key"), "id long, sum long, start long"
-    found = tuples(reduce_groups(rows, ["key"], ["id"], totals, schema, carry={"earlier": running_sum("id")}))
+    rows = spark.range(2_000).selectExpr("id", "'hot' AS key")
+    schema, carry = "id long, sum long, start long", {"earlier": running_sum("id")}
+    found = tuples(reduce_groups(rows, ["key"], ["id"], totals, schema, carry=carry))
     assert_same_rows([row[:2] for row in found], [(n, n * (n + 1) // 2) for n in range(2_000)])
     assert len({row[2] for row in found}) > 16
 
@@ -75,7 +76,7 @@ def test_a_table_function_is_called_from_sql(spark):
         return enumerate(text or "", first)
 
     table_udf(spark, "letters", numbered, "text string, first int", "n int, letter string")
-    called = spark.sql("SELECT * FROM VALUES ('ab'), (''), (NULL) t(word), LATERAL letters(word, 5)")
+    called = spark.sql("SELECT * FROM VALUES ('ab'), (''), (NULL) t(s), LATERAL letters(s, 5)")
     assert tuples(called) == [("ab", 5, "a"), ("ab", 6, "b")]
 
 
