@@ -5,17 +5,20 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from types import ModuleType
 
 from linemill.cli import cells, models, queries, streams, text, warehouse
 from linemill.cli.arguments import Commands, Pairs
 from linemill.session import build_session
 
+_GROUPS = (text, warehouse, cells, models, streams, queries)
+
 _log = logging.getLogger("linemill")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, groups: Sequence[ModuleType] = _GROUPS) -> int:
+    """Run one of the commands that the modules in ``groups`` add, and return its exit status."""
+    arguments = vars(_parser(groups).parse_args(argv))
     command, job = arguments.pop("command"), arguments.pop("run")
     settings = arguments.pop("conf", None)
     if job is queries.list_queries:
@@ -31,10 +34,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(groups: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linemill", argument_default=argparse.SUPPRESS)
     parser.add_argument("--conf", action=Pairs, const=str, metavar="KEY=VALUE", help="for Spark")
     commands = Commands(parser)
-    for group in (text, warehouse, cells, models, streams, queries):
+    for group in groups:
         group.add_commands(commands)
     return parser
