@@ -4,6 +4,9 @@ Unlabelled examples are a mixture: a share ``prior`` of positives, and negatives
 negatives can therefore be estimated without seeing any, as the loss of calling all unlabelled
 examples negative, less ``prior`` times that of calling the positives so. A flexible model drives
 this estimate below zero by memorising the positives. The *non-negative* estimator forbids that.
+
+The loss is the sigmoid one, a smooth count of errors. Being bounded, it keeps a few examples with
+huge margins from swamping the difference of the two means.
 """
 
 from __future__ import annotations
@@ -19,9 +22,9 @@ from linemill.llm.arrays import sigmoid
 class Descent:
     """How to fit. A feature must pull as hard as ``sparsity`` positives to get any weight."""
 
-    steps: int = 400
+    steps: int = 1_000
     learning_rate: float = 0.2
-    sparsity: float = 0.5
+    sparsity: float = 0.03
 
 
 @dataclass(frozen=True)
@@ -37,11 +40,11 @@ class Examples:
         return np.bincount(self.rows, weights[self.columns], self.count) + weights[-1]
 
     def mean_loss(self, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-        """The mean logistic loss if all examples had this label, and its gradient."""
-        margins = self.margins(weights)
-        errors = (sigmoid(margins) - label) / self.count
-        gradient = np.append(np.bincount(self.columns, errors[self.rows], len(weights) - 1), errors.sum())
-        return np.mean(np.logaddexp(0, margins) - label * margins), gradient
+        """The mean sigmoid loss if all examples had this label, and its gradient."""
+        chances = sigmoid(self.margins(weights))
+        slopes = (1 - 2 * label) * chances * (1 - chances) / self.count
+        gradient = np.bincount(self.columns, slopes[self.rows], len(weights) - 1)
+        return np.abs(chances - label).mean(), np.append(gradient, slopes.sum())
 
 
 def non_negative_risk(
@@ -55,7 +58,8 @@ def non_negative_risk(
     (mixed, mixed_gradient), (excess, excess_gradient) = (
         examples.mean_loss(weights, 0) for examples in (unlabelled, positives)
     )
-    on_negatives, negative_gradient = mixed - prior * excess, mixed_gradient - prior * excess_gradient
+    on_negatives = mixed - prior * excess
+    negative_gradient = mixed_gradient - prior * excess_gradient
     if on_negatives < 0:
         return prior * on_positives, -negative_gradient
     return prior * on_positives + on_negatives, prior * positive_gradient + negative_gradient
@@ -70,7 +74,7 @@ def fit_positive_unlabelled(
 ) -> np.ndarray:
     """A weight of 0 or more for each feature, then the bias, by projected Adam steps.
 
-    Without examples of both kinds, the model gives everything the probability ``prior``.
+    Without examples of both kinds, the model gives everything the score ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError(f"the class prior must lie between 0 and 1, not at {prior}")
@@ -78,9 +82,10 @@ def fit_positive_unlabelled(
     if not positives.count or not unlabelled.count:
         return weights
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
+    # In these units an undecided positive pulls at each of its features with a force of 1.
+    scale = 4 * positives.count / prior
     for step in range(1, descent.steps + 1):
-        # In these units a misclassified positive pulls at each of its features with a force of 1.
-        gradient = non_negative_risk(weights, positives, unlabelled, prior)[1] * positives.count / prior
+        gradient = scale * non_negative_risk(weights, positives, unlabelled, prior)[1]
         gradient[:-1] += descent.sparsity
         momentum += 0.1 * (gradient - momentum)
         energy += max(1 / step, 0.01) * (gradient**2 - energy)

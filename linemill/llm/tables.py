@@ -34,4 +34,7 @@ def save(rows: DataFrame, label: str) -> DataFrame:
 
 def draw(rows: DataFrame, limit: int) -> DataFrame:
     """A repeatable random sample of at most ``limit`` distinct rows, which should be narrow."""
-    return rows.distinct().orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Without this, every task would send its own ``limit`` rows to the one that picks the sample.
+    few = rows.where(lot * rows.count() <= 2 * limit)
+    return few.distinct().orderBy(lot, *rows.columns).limit(limit)

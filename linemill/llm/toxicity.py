@@ -41,8 +41,8 @@ class ToxicityModel:
     terms: list[str]
     weights: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> pa.Array:
-        """The chance that each text is toxic."""
+    def scores(self, texts: pa.Array) -> pa.Array:
+        """From 0 to 1 for each text, and above 0.5 if it is more likely toxic than not."""
         found = Words.of(texts).terms()
         known = pa.array(self.terms, found.vocabulary.type)
         columns = pc.index_in(found.vocabulary, known).fill_null(-1).to_numpy()[found.ids]
@@ -80,8 +80,8 @@ def fit_toxicity_model(
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The chance that a text is toxic. A null or empty one gets the least that the model gives."""
-    return text_function(model.probabilities, "double")(text)
+    """A text's score, from 0 to 1. A null or empty one gets the least that the model gives."""
+    return text_function(model.scores, "double")(text)
 
 
 def _examples(documents: DataFrame, confirmed: DataFrame, sampling: Sampling) -> DataFrame:
@@ -110,6 +110,6 @@ def _telling_terms(
         ((F.count_if("unlabelled") + 1) * (n_positives / n_unlabelled)).alias("expected"),
     )
     evidence = F.expr("seen * ln(seen / expected) - (seen - expected)")
-    telling = counts.where((F.col("seen") > F.col("expected")) & (evidence >= sampling.min_evidence))
+    telling = counts.where("seen > expected").where(evidence >= sampling.min_evidence)
     best = telling.orderBy(evidence.desc(), "term").limit(sampling.max_terms)
     return [row.term for row in best.collect()]

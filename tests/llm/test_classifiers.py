@@ -63,10 +63,15 @@ def test_quality_is_learned_from_a_bounded_sample(spark):
 def test_the_risk_is_the_supervised_one_if_the_mixture_is_exact():
     chance = np.random.default_rng(2)
     table, weights = chance.random((100, 6)) < 0.4, chance.normal(size=7)
-    margins, labels = table @ weights[:-1] + weights[-1], np.arange(100) < 30
+
+    def supervised(own: np.ndarray) -> float:
+        chances = 1 / (1 + np.exp(-table.dot(own[:-1]) - own[-1]))
+        return np.abs(chances - (np.arange(100) < 30)).mean()
+
     risk, gradient = non_negative_risk(weights, examples(table[:30]), examples(table), 0.3)
-    assert risk == pytest.approx(np.mean(np.log1p(np.exp(np.where(labels, -margins, margins)))))
-    assert gradient[:-1] == pytest.approx((1 / (1 + np.exp(-margins)) - labels) @ table / 100)
+    slopes = [(supervised(weights + nudge) - risk) / 1e-7 for nudge in 1e-7 * np.eye(7)]
+    assert risk == pytest.approx(supervised(weights))
+    assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
 def test_memorising_the_positives_cannot_make_the_risk_negative():
