@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.arrays import let
 from linemill.llm.arrays import as_lists, as_struct, offsets_of
 from linemill.llm.cutting_stock import CuttingPlan, plan_cutting
 from linemill.llm.tables import save
@@ -44,7 +45,8 @@ class Packing:
         is a power of two and so can be batched as it is.
         """
         filled = self.pieces.join(self.tokens.select("row_id", "ids").hint("merge"), "row_id")
-        piece = F.struct("offset", "doc_id", "length", _piece_ids().alias("ids"))
+        own_ids = _slice(F.col("ids"), F.col("start"), F.col("length"))
+        piece = F.struct("offset", "doc_id", "length", own_ids.alias("ids"))
         gathered = filled.groupBy("sequence_id").agg(
             F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("used")
         )
@@ -124,16 +126,19 @@ def _cut(tokens: DataFrame, capacity: int, cut: int) -> DataFrame:
     tail = size - size % capacity
     grid = F.sequence(F.lit(0).cast("long"), size - 1, F.lit(cut).cast("long"))
     starts = F.filter(grid, lambda start: (start >= tail) | (start % capacity == 0))
-    length = F.when(F.col("start") < tail, capacity).otherwise(
-        F.least(size - F.col("start"), F.lit(cut))
-    )
-    pieces = tokens.withColumn("start", F.explode(starts)).withColumn("length", length)
-    return pieces.withColumn("ids_crc32", F.crc32(_piece_ids())).drop("ids")
+
+    def piece(ids: Column, start: Column) -> Column:
+        length = F.when(start < tail, capacity).otherwise(F.least(size - start, F.lit(cut)))
+        checksum = F.crc32(_slice(ids, start, length))
+        return F.struct(start.alias("start"), length.alias("length"), checksum.alias("ids_crc32"))
+
+    # Exploding first would copy all of a long document's ids for each of its pieces.
+    pieces = let(F.col("ids"), lambda ids: F.transform(starts, lambda start: piece(ids, start)))
+    return tokens.select("doc_id", "row_id", "doc_tokens", F.inline(pieces))
 
 
-def _piece_ids() -> Column:
-    id_bytes = ID_TYPE.itemsize
-    return F.substring("ids", F.col("start") * id_bytes + 1, F.col("length") * id_bytes)
+def _slice(ids: Column, start: Column, length: Column) -> Column:
+    return F.substring(ids, start * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize)
 
 
 def _lookup_tables(spark: SparkSession, plan: CuttingPlan) -> tuple[DataFrame, DataFrame]:

@@ -33,7 +33,7 @@ from linemill.scratch import materialize
 from linemill.session import ship_code_with_tasks, shuffle_tasks
 from linemill.sources import filesystem
 
-INDEX_SUFFIX = ".index.jsonl"
+ARCHIVE_SUFFIX, INDEX_SUFFIX = ".warc.gz", ".index.jsonl"
 INDEX_SCHEMA = "offset bigint, length bigint, type string, record_id string, uri string"
 RECORD_SCHEMA = "file string, offset bigint, fields map<string, string>, payload binary"
 
@@ -74,9 +74,10 @@ def write_pages(
 def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 4) -> DataFrame:
     """Rewrite each ``*.gz`` archive below ``source`` to the same name below the new ``target``.
 
-    Each is inflated once, as a stream, whether it has one gzip member or many. Its index has its
-    name plus ``INDEX_SUFFIX`` and a line of JSON for each record. Both appear whole or not at all,
-    the index last, so a task can be lost at any point. A damaged archive fails the job by name.
+    Each is inflated once, as a stream, whether it has one gzip member or many. A name that lacks
+    ``ARCHIVE_SUFFIX`` gets it. The index has that name plus ``INDEX_SUFFIX``, and a line of JSON
+    for each record. Both appear whole or not at all, the index last, so a task can be lost at any
+    point. A damaged archive fails the job by name, and an empty folder gives an empty one.
 
     Returns the ``file``, ``n_records`` and ``n_bytes`` of each archive written.
     """
@@ -174,8 +175,8 @@ def _normalise(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for source in map(unquote, batch["file_path"].to_pylist()):
-            name = source.partition(f"{source_root}/")[2].removesuffix(".gz")
-            target = f"{target_root}/{name.removesuffix('.txt').removesuffix('.warc')}.warc.gz"
+            target = target_root + source.partition(source_root)[2]
+            target += "" if target.endswith(ARCHIVE_SUFFIX) else ARCHIVE_SUFFIX
             try:
                 n_records, n_bytes = _normalise_file(source, target, level)
             except (ValueError, OSError) as damage:
