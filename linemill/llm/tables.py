@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.scratch import new_folder
+from linemill.session import session_settings
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def document_key() -> Column:
@@ -24,11 +27,13 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 def save(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a compressed table on shared storage, and scan that.
 
-    Unlike a checkpoint, the table is small on disk and can be read column by column.
+    Unlike a checkpoint, the table is small on disk and can be read column by column. The shuffles
+    that led to it are released at once, so a chain of steps needs the disk of just its largest.
     """
     path = new_folder(rows.sparkSession, label)
     options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-    rows.write.options(**options).mode("append").parquet(path)
+    with session_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        rows.write.options(**options).mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
