@@ -1,5 +1,11 @@
 """Operators that prepare text for training language models.
 
-They take *documents*: a DataFrame with a ``doc_id`` and a ``text``, and any other columns. A null
-text counts as an empty one everywhere. Nothing else in the library depends on this package.
+They take *documents*: a DataFrame with a ``doc_id`` and a ``text``. In every operator:
+
+- A null text counts as an empty one, and a long text is processed whole.
+- An empty table gives an empty result with the usual columns.
+- Other columns may have any names. Filters pass them on unchanged, and reports leave them out.
+
+Each operator says what it makes of null ids, repeated rows and ties. Nothing else in the library
+depends on this package.
 """

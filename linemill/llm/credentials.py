@@ -91,7 +91,9 @@ def find_credentials(documents: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     the nearest complementary part at most ``max_gap`` characters away, or null. A secret
     complements an identifier or an endpoint, but those do not complement each other.
 
-    A null or empty text has no spans. Each row gets those of its own text, whatever its id is.
+    A null or empty text has no spans, and a long one is scanned whole. Each row gets those of its
+    own text, even if it is repeated or its id is null. Of two equally near partners the earlier
+    counts. Other columns are ignored, and an empty table gives no rows.
     """
     spans = _spans(documents.where(_may_hold_credentials()), max_gap)
     found = documents.select(document_key()).join(spans.hint("merge"), "key", "left")

@@ -74,7 +74,8 @@ def pack_documents(
     just over half a sequence. They are then cut at half the capacity, at a quarter, and so on.
 
     Every row is packed, also one that is repeated or has a null id. A null or empty text is just
-    its ``end_id``. The layout does not depend on how the input is partitioned.
+    its ``end_id``. Pieces of one width are ranked by a hash of their id and content, so the layout
+    does not depend on partitioning. Other columns are ignored, and an empty table gives no pieces.
     """
     numbered = tokenize(documents, tokenizer_path, end_id).select(
         "*",

@@ -56,7 +56,8 @@ def fit_quality_model(
     """Learn from at most ``max_examples`` rows of ``labels``: a ``doc_id`` and a ``label``, 0 or 1.
 
     Null labels and those of unknown documents are ignored, and a repeated id counts once for each
-    label that it has. The model's features are numbered as in ``FEATURES``.
+    label that it has. The model's features are numbered as in ``FEATURES``. Other columns are
+    ignored, and if no example is left every text scores 0.5.
     """
     chosen = draw(labels.select("doc_id", "label").dropna(), max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -47,7 +47,11 @@ class RepetitionRules:
 def repetition_report(
     documents: DataFrame, rules: RepetitionRules = RepetitionRules()
 ) -> DataFrame:
-    """A row for each document with its ``doc_id`` and the fields of ``repetition_profile``."""
+    """A row for each document with its ``doc_id`` and the fields of ``repetition_profile``.
+
+    That holds for repeated rows and null ids too, so an empty table gives none. A text of any
+    length is measured whole, one exactly at a limit keeps it, and other columns are ignored.
+    """
     profiled = documents.select("doc_id", repetition_profile("text", rules).alias("profile"))
     return profiled.select("doc_id", "profile.*")
 

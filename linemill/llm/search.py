@@ -60,7 +60,7 @@ def build_index(documents: DataFrame, shard_bytes: int = 32 << 20) -> SearchInde
 
     A shard covers at most about ``shard_bytes`` of text. A null or empty text counts as a document
     of length 0, and each repeated row as a document. A row with a null id cannot be a hit and is
-    left out.
+    left out. Other columns are ignored, and the index of an empty table gives no hits.
     """
     ship_code_with_tasks()
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text").dropna(subset="doc_id")

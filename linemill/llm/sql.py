@@ -16,18 +16,22 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM originals
 """
 
-SUBSTRING_DEDUP = r"""
+# The 35 words from here on, or null if fewer are left.
+_RUN = " || ' ' || ".join(f"lead(word, {step}) OVER onward" for step in range(35))
+
+SUBSTRING_DEDUP = rf"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS run
-    FROM placed
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    SELECT *, {_RUN} AS run FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
 ), judged AS (
-    SELECT doc_id, word, place, count(run) OVER (PARTITION BY run) > 1 AS repeats FROM windows
+    SELECT doc_id, word, place,
+           coalesce(run IN (SELECT run FROM windows GROUP BY run HAVING count(run) > 1), false)
+               AS repeats
+    FROM windows
 ), covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
     FROM judged

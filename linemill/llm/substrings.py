@@ -7,6 +7,7 @@ of ``min_words`` or more that the reference holds. Those spans are removed.
 Both operators return a row for each document: its ``doc_id``, ``n_words``, ``n_removed``, the
 ``removed`` spans as word numbers from 0 with exclusive stops, and as ``kept_text`` the other words
 joined by single spaces. A null or empty text has no words. Spans are judged on the input alone.
+A null id is passed on, other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations

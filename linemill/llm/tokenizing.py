@@ -22,7 +22,7 @@ from linemill.session import ship_code_with_tasks
 ID_TYPE = np.dtype("<u4")
 
 # Larger chunks repeat more of their words.
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 _MAX_REMEMBERED = 500_000
 
 # The settings of a lower-casing tokenizer that drops white space and parts letters from signs.

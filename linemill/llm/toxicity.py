@@ -60,7 +60,8 @@ def fit_toxicity_model(
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, and all others as unlabelled.
 
     ``prior`` is the share of toxic documents in the corpus. Null and unknown ids are ignored, and a
-    repeated one counts once. With nothing confirmed, every text scores ``prior``.
+    repeated one counts once. Terms of equal evidence are taken in byte order. Other columns are
+    ignored. With no documents, or nothing confirmed, every text scores ``prior``.
     """
     examples = _examples(documents, confirmed, sampling)
     sizes = examples.agg(F.count_if("positive"), F.count_if("unlabelled")).first()

@@ -54,6 +54,7 @@ def write_pages(
     ``min_revisit_bytes`` or more, that of the least id is a ``response``. Each other one is a
     ``revisit``, which refers to it and holds no payload. Repeats of that page, and pages with a
     null id, are responses too. A null address becomes ``about:blank``. ``folder`` must be new.
+    Other columns are ignored, and an empty table gives archives without records.
     """
     filesystem.require_absent(pages.sparkSession, folder)
     html = F.coalesce("html", F.lit(""))
