@@ -141,7 +141,7 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(words))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63))
     # Equal numbers of different types have different hashes.
-    keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    keys = wanted.select(F.col(key).try_cast(dict(rows.dtypes)[key]).alias(key))
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
