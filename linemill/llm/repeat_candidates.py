@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import as_lists, as_struct, offsets_of, ranges, run_heads
@@ -25,17 +25,19 @@ from linemill.llm.words import Words, text_function
 from linemill.operators.skew import likely_matches
 
 # The windows that start from word ``first`` up to, but not at, word ``beyond``.
-_STRETCHES = "array<struct<anchor bigint, content int, first int, beyond int>>"
+_STRETCHES = "array<struct<anchor bigint, content bigint, first int, beyond int>>"
 
 _ANCHOR_SHARE = 0.25
+_SECTION_WORDS = 16_384
 _LOW_BITS = np.uint64(2**32 - 1)
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """For rows of ``key`` and ``text``, the windows whose fingerprints occur more than once.
 
-    A row has the ``key``, a range of window starts from ``first`` to ``beyond``, and their
-    ``owner``: the least ``hash(key)`` of the texts that hold those windows.
+    A row has the ``key`` and a range of window starts from ``first`` to ``beyond``. Texts are
+    thought of as cut into *sections* of bounded length, each known by a hash. The least of those
+    that hold a window is its ``owner``, and that section's copy ``is_reference``.
     """
     stretches = text_function(partial(_stretches, window), _STRETCHES)
     coarse = _shared(texts.select("key", stretches("text").alias("found")))
@@ -44,7 +46,8 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     unclear = with_texts(coarse.where("NOT alike").groupBy("key").agg(starts), texts)
     windows = text_function(partial(_windows, window), _STRETCHES)
     fine = _shared(unclear.select("key", windows("text", "starts").alias("found")))
-    return coarse.where("alike").union(fine).drop("alike")
+    found = coarse.where("alike").union(fine).drop("alike")
+    return found.withColumn("is_reference", F.col("owner") == _section())
 
 
 def with_texts(wanted: DataFrame, texts: DataFrame, once: bool = False) -> DataFrame:
@@ -60,13 +63,17 @@ def _shared(found: DataFrame) -> DataFrame:
     anchors = stretches.groupBy("anchor").agg(
         F.count("*").alias("count"),
         (F.min("content") == F.max("content")).alias("alike"),
-        F.min(F.hash("key")).alias("owner"),
+        F.min(_section()).alias("owner"),
     )
     recurring = save(anchors.where("count > 1").drop("count"), "anchors")
     shared = stretches.join(recurring.hint("merge"), "anchor")
     return save(shared.select("key", "first", "beyond", "owner", "alike"), "shared")
 
 
+def _section() -> Column:
+    return F.hash("key", F.floor(F.col("first") / _SECTION_WORDS))
+
+
 def _stretches(window: int, texts: pa.Array) -> pa.ListArray:
     """Each text's runs of windows whose anchor stands at the same place."""
     words = Words.of(texts)
@@ -100,7 +107,7 @@ def _by_text(
     origins = np.repeat(words.offsets[:-1], counts)
     stretches = as_struct(
         anchor=anchors.view(np.int64),
-        content=contents.astype(np.int32),
+        content=contents.view(np.int64),
         first=(firsts - origins).astype(np.int32),
         beyond=(beyonds - origins).astype(np.int32),
     )

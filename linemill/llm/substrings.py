@@ -33,7 +33,7 @@ from linemill.session import ship_code_with_tasks
 
 _SPANS = "array<struct<start bigint, stop bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
-_EXCERPTS = "array<struct<shard int, is_reference boolean, start bigint, text string>>"
+_EXCERPTS = "array<struct<owner int, is_reference boolean, start bigint, text string>>"
 _RESULT = f"struct<n_words bigint, n_removed bigint, removed {_SPANS}, kept_text string>"
 
 _BYTES_PER_WORD = 7
@@ -59,22 +59,21 @@ def remove_repeated_passages(
 
     All copies go, also those within one document and those in repeated rows.
 
-    The reference is one copy of each passage that repeats. If it measures small enough, its
-    automata are broadcast and whole documents stream through them. Beyond that, each automaton
-    stays with its shard and is sent the excerpts that may match it.
+    The reference is one copy of each passage whose 64-bit fingerprints repeat. If it measures small
+    enough, its automata are broadcast and whole documents stream through them. Beyond that, each
+    automaton stays with its shard and is sent the excerpts that may match it.
     """
     texts = documents.select(document_key(), "text")
     windows = repeated_windows(texts, min_words)
-    windows = windows.withColumn("is_reference", F.col("owner") == F.hash("key"))
-    owned = windows.where("is_reference").agg(F.sum(F.col("beyond") - F.col("first"))).first()[0]
-    shard = F.pmod("owner", F.lit(_shards((owned or 0) * _BYTES_PER_WORD, sharding))).alias("shard")
-    starts = F.sort_array(F.collect_set(F.struct(shard, "is_reference", "first", "beyond")))
+    starts = F.sort_array(F.collect_set(F.struct("owner", "is_reference", "first", "beyond")))
     wanted = with_texts(windows.groupBy("key").agg(starts.alias("starts")), texts, once=True)
     cut = text_function(partial(_excerpts, min_words), _EXCERPTS)
     excerpts = save(wanted.select("key", F.inline(cut("text", "starts"))), "excerpts")
 
+    n_bytes = _text_bytes(excerpts.where("is_reference"))
+    excerpts = excerpts.withColumn("shard", _shard(F.xxhash64("owner"), n_bytes, sharding))
     reference = excerpts.where("is_reference").select("shard", "text")
-    if _text_bytes(reference) <= sharding.broadcast_bytes:
+    if n_bytes <= sharding.broadcast_bytes:
         return _remove_by_broadcast(documents, reference, min_words)
     matches = _match_at_shards(excerpts, reference, min_words, sharding)
     spans = matches.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
@@ -93,7 +92,7 @@ def remove_reference_passages(
     n_bytes = _text_bytes(reference)
     if n_bytes > sharding.broadcast_bytes:
         raise ValueError(f"the reference has {n_bytes} bytes, more than broadcast_bytes allows")
-    shard = F.pmod(F.hash("text"), F.lit(_shards(n_bytes, sharding))).alias("shard")
+    shard = _shard(F.hash("text"), n_bytes, sharding).alias("shard")
     return _remove_by_broadcast(documents, reference.select(shard, "text"), min_words)
 
 
@@ -155,8 +154,8 @@ def _text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _shards(n_bytes: int, sharding: Sharding) -> int:
-    return max(math.ceil(n_bytes / sharding.shard_bytes), 1)
+def _shard(hashed: Column, n_bytes: int, sharding: Sharding) -> Column:
+    return F.pmod(hashed, F.lit(max(math.ceil(n_bytes / sharding.shard_bytes), 1)))
 
 
 def _automaton(shard: pa.Table) -> SuffixAutomaton:
@@ -172,18 +171,18 @@ def _passages(rows: pa.Table) -> Iterator[list[bytes]]:
 def _excerpts(window: int, texts: pa.Array, starts: pa.ListArray) -> pa.ListArray:
     """The words of each text's sorted ranges of windows; like ranges that meet become one."""
     words = Words.of(texts)
-    shard, is_reference, first, beyond = (
+    owner, is_reference, first, beyond = (
         field.to_numpy(zero_copy_only=False) for field in starts.flatten().flatten()
     )
     rows = np.repeat(np.arange(len(texts)), starts.value_lengths().to_numpy())
-    is_head = run_heads(rows, shard, is_reference)
+    is_head = run_heads(rows, owner, is_reference)
     is_head[1:] |= first[1:] != beyond[:-1]
     heads = np.flatnonzero(is_head)
 
     lengths = run_sums(beyond - first, np.append(heads, len(rows))) + window - 1
     places = ranges(words.offsets[rows[heads]] + first[heads], lengths)
     excerpts = as_struct(
-        shard=shard[heads],
+        owner=owner[heads],
         is_reference=is_reference[heads],
         start=first[heads].astype(np.int64),
         text=Words(words.ids[places], offsets_of(lengths), words.vocabulary).joined(),

@@ -58,7 +58,7 @@ def test_repeats_equal_brute_force(spark, as_if_large, sharding):
         *(f"{side} {prose(size, size)} {side}" for size in (34, 35) for side in "xy"),
         *(" ".join(chance.choices("ab", (30, 1), k=70)) for _ in range(20)),
         *("z " * 35, "q " * 36, f"{prose(2, 40)} between {prose(2, 40)}"),
-        *(prose(3, 30_000), edited(prose(3, 400), 20, 100, 136, 171), *ODD_TEXTS),
+        *(prose(3, 30_000), edited(prose(3, 17_000), 20, 100, 136, 171), *ODD_TEXTS),
     ]
     rows = [*enumerate(texts), *[(-1, prose(4, 50))] * 2, (-1, prose(5, 50)), (None, prose(2, 60))]
     found = remove_repeated_passages(documents(spark, rows), 35, SHARDINGS[sharding])
