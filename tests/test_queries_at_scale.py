@@ -63,8 +63,12 @@ def skewed_dir(tmp_path_factory):
 
 @pytest.fixture
 def many_splits(spark):
-    """Scan each table with several tasks, as any table would be that is too large for one."""
-    settings = {"spark.sql.files.minPartitionNum": 8, "spark.sql.files.openCostInBytes": 2048}
+    """Scan and rebalance with several tasks, as for any table that is too large for one."""
+    settings = {
+        "spark.sql.files.minPartitionNum": 8,
+        "spark.sql.files.openCostInBytes": 2048,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2048,
+    }
     with session_settings(spark, settings):
         yield
 
