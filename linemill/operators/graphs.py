@@ -25,13 +25,14 @@ _ITERATIONS_PER_CHECKPOINT = 5
 _POOL = -1
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, min_task_edges: int = 1) -> DataFrame:
     """Each text ``node`` that has an edge, with a ``component`` shared by all it is connected to.
 
     The graph is contracted until no edge is left. Every task finds the connected pieces of its own
     share of the edges; each piece becomes one node, and pieces that share a node get an edge. A hub
     is spread over many tasks and comes out of each only once. Every contraction shrinks the graph
-    by a large factor, so long chains need only a few more of them.
+    by a large factor, so long chains need only a few more of them. Raising ``min_task_edges``
+    trades tasks for fewer contractions.
     """
     pieces_of_node = Window.partitionBy("node").orderBy("root_priority", "root")
     leader, nth = F.first("root").over(pieces_of_node), F.row_number().over(pieces_of_node)
@@ -39,10 +40,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(edges.select("src", "dst").dropna().distinct())
     contractions = []
     while remaining.count or not contractions:
-        pieces = _local_pieces(remaining, seed=len(contractions))
+        pieces = _local_pieces(remaining, min_task_edges, seed=len(contractions))
         members = materialize(pieces.withColumns({"leader": leader, "nth": nth}))
-        contractions.append(members.rows.where("nth = 1").select("node", "leader"))
-        overlaps = members.rows.where("root != leader").select("leader", "root")
+        contractions.append(members.packed.where("nth = 1").select("node", "leader"))
+        overlaps = members.packed.where("root != leader").select("leader", "root")
         remaining = materialize(overlaps.toDF("src", "dst").distinct())
 
     labels = contractions.pop()
@@ -114,14 +115,16 @@ def _spread(
     return materialize(scores, pool=F.sum(F.when(is_pool, F.col("score"))))
 
 
-def _local_pieces(edges: Materialized, seed: int) -> DataFrame:
+def _local_pieces(edges: Materialized, min_task_edges: int, seed: int) -> DataFrame:
     """Each node of each piece, with the piece's root: its node of least random priority.
 
     All tasks use the same priorities, so overlapping pieces tend to choose the same root.
     """
     ship_code_with_tasks()
-    tasks = max(1, math.ceil(edges.count / (SLICES_PER_TASK * slice_rows(edges))))
-    arranged = edges.rows.repartitionByRange(tasks, "src", "dst").sortWithinPartitions("src")
+    tasks = math.ceil(edges.count / max(SLICES_PER_TASK * slice_rows(edges), min_task_edges))
+    rows = edges.packed
+    dealt = rows.repartitionByRange(tasks, "src", "dst") if tasks > 1 else rows.coalesce(1)
+    arranged = dealt.sortWithinPartitions("src")
     priorities = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_priority") for end in ("src", "dst"))
     return arranged.select("src", "dst", *priorities).mapInArrow(
         _connect_chunks, "node string, root string, root_priority bigint"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linemill.session import broadcast_limit, tasks_for
+from linemill.session import MIN_TASK_BYTES, broadcast_limit, tasks_for
 from linemill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,13 +36,18 @@ class Materialized:
         """Whether the measured size is within the session's broadcast threshold."""
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def packed(self) -> DataFrame:
+        """The rows in no more partitions than their size is worth."""
+        return self.rows.coalesce(max(math.ceil(self.n_bytes / MIN_TASK_BYTES), 1))
+
     @property
     def for_join(self) -> DataFrame:
         """The rows, to be broadcast if they fit, and otherwise merged, whatever Spark estimates.
 
         In the merge join both sides come straight from a shuffle, so Spark can split a hot key.
         """
-        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+        return self.packed.hint("broadcast" if self.fits_broadcast else "merge")
 
     @property
     def tasks(self) -> int:

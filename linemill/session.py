@@ -18,7 +18,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_MIN_TASK_BYTES = 1024 * 1024
+
+MIN_TASK_BYTES = 1024 * 1024
 
 
 def build_session(
@@ -58,7 +59,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def tasks_for(spark: SparkSession, n_bytes: int, least: int = 1) -> int:
     """How many of the ``shuffle_tasks`` to use where Spark cannot choose as the job runs."""
-    return min(max(math.ceil(n_bytes / _MIN_TASK_BYTES), least), shuffle_tasks(spark))
+    return min(max(math.ceil(n_bytes / MIN_TASK_BYTES), least), shuffle_tasks(spark))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
