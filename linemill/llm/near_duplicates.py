@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from linemill.llm.arrays import as_lists, run_heads
 from linemill.llm.probminhash import Shingles
-from linemill.llm.tables import keyed_rows, save
+from linemill.llm.tables import save
 from linemill.llm.words import Words, chunks, text_function
 from linemill.operators.graphs import connected_components
 from linemill.operators.skew import likely_matches
-from linemill.scratch import materialize
+from linemill.scratch import Materialized, materialize
 
 # Registers hold a byte each, so that a band is one 64-bit number.
 BAND_REGISTERS = 8
@@ -38,6 +38,9 @@ BAND_REGISTERS = 8
 _SCREEN_ERRORS = 4.5
 _ROUNDING = 1e-9
 
+# A task connects this many links in well under a second.
+_MIN_TASK_LINKS = 100_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,7 +75,8 @@ def near_duplicate_classes(
 
     Every link is verified on the whole texts. A text shorter than a shingle is like only those with
     the same words, so null and empty texts form one class. Repeated rows all count. A row with a
-    null id is classed by its text; a class with no other has a null ``class_id``.
+    null id is classed by its text; a class with no other has a null ``class_id``. A pair exactly at
+    the threshold is linked. Other columns are ignored, and an empty table gives no rows.
     """
     sketches, classes = _classify(documents, similarity)
     members = sketches.join(classes.drop("doc_id").hint("merge"), "digest")
@@ -83,8 +87,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row of each class of ``near_duplicate_classes``: that of the least id, in all columns."""
     _, classes = _classify(documents, similarity)
     leaders = classes.where("digest = leader.digest").select(_identity("digest").alias("identity"))
-    identity = _identity(_digest("row.text"), "row.doc_id").alias("identity")
-    rows = keyed_rows(documents).select(identity, "row").dropDuplicates(["identity"])
+    identity = _identity(_digest("text")).alias("identity")
+    rows = documents.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
     return rows.join(leaders.hint("merge"), "identity", "left_semi").select("row.*")
 
 
@@ -100,32 +104,29 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     )
     nodes = save(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    labelled = materialize(_labelled(nodes.drop("signature"), _link(documents, nodes, similarity)))
+    labels = _link(documents, nodes, similarity)
+    labelled = save(_labelled(nodes.drop("signature"), labels), "labels")
     leader = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest"))
-    totals = labelled.rows.groupBy("label").agg(
-        leader.alias("leader"), F.sum("rows").alias("class_size")
-    )
-    return sketches, labelled.rows.join(materialize(totals).rows.hint("merge"), "label")
+    size = F.sum("rows").alias("class_size")
+    totals = labelled.groupBy("label").agg(leader.alias("leader"), size)
+    return sketches, labelled.join(materialize(totals).for_join, "label")
 
 
-def _link(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _link(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Materialized:
     """The ``label`` of the class of each ``node`` that has a near duplicate."""
     members = _bucket_members(nodes)
-    texts = _texts(documents, nodes.join(members.select("node").distinct(), "node", "left_semi"))
-    links_in = partial(_links_in_tiles, nodes, texts, similarity)
+    links_in = partial(_links_in_tiles, documents, nodes, similarity)
 
     block = _block(F.col("size"), similarity)
-    tiles = members.withColumns(
-        {"tile": F.xxhash64("bucket", block), "label": F.col("node"), "probes": F.lit(True)}
-    )
-    links = materialize(links_in(tiles)).rows
-    labels = _components(links)
+    own_tile = {"tile": F.xxhash64("bucket", block), "label": F.col("node"), "probes": F.lit(True)}
+    links = links_in(members.withColumns(own_tile))
+    labels = _components(links.packed)
 
     crowded = materialize(_labelled(members.where(F.col("size") > similarity.block_size), labels))
     if crowded.count:
-        late = materialize(links_in(_tiles_between_classes(crowded.rows, similarity)))
+        late = links_in(_tiles_between_classes(crowded.packed, similarity))
         if late.count:
-            return _components(links.union(late.rows))
+            return _components(links.packed.union(late.packed))
     return labels
 
 
@@ -134,17 +135,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     bands = nodes.select("node", F.posexplode("signature").alias("band", "value"))
     bands = bands.select("node", "band", F.xxhash64("band", "value").alias("bucket"))
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("size"))
-    shared = materialize(sizes.where("size > 1")).rows
-    members = likely_matches(bands, shared, "bucket").join(shared.hint("merge"), "bucket")
-    return save(members, "members")
-
-
-def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``text`` of each ``node``. Most other documents are dropped before the shuffle."""
-    wanted = materialize(nodes.select("node", _identity("digest").alias("identity"))).rows
-    texts = documents.select(_identity(_digest("text")).alias("identity"), "text")
-    once = likely_matches(texts, wanted, "identity").dropDuplicates(["identity"])
-    return save(once.join(wanted.hint("merge"), "identity").select("node", "text"), "texts")
+    return save(bands.join(materialize(sizes.where("size > 1")).for_join, "bucket"), "members")
 
 
 def _tiles_between_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,36 +148,42 @@ def _tiles_between_classes(members: DataFrame, similarity: Similarity) -> DataFr
         F.max_by("label", "count").alias("largest"),
         (F.sum("count") - F.max("count")).alias("strays"),
     )
-    mixed = members.join(materialize(buckets.where("strays > 0")).rows.hint("merge"), "bucket")
-
-    def dealt(rows: DataFrame, own: str, other: str, probes: bool) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), _blocks(F.col(other), similarity) - 1))
-        placed = rows.withColumn(own, _block(F.col(own), similarity)).withColumn(other, every)
-        tile = F.xxhash64("bucket", "strays", "size")
-        return placed.withColumns({"tile": tile, "probes": F.lit(probes)})
-
-    strays = dealt(mixed.where("label != largest"), "strays", "size", True)
-    return strays.unionByName(dealt(mixed, "size", "strays", False))
+    mixed = members.join(materialize(buckets.where("strays > 0")).for_join, "bucket")
+    roles = mixed.withColumn("probes", F.explode(F.lit([False, True])))
+    own, others = F.expr("if(probes, strays, size)"), F.expr("if(probes, size, strays)")
+    blocks = {
+        "own": _block(own, similarity),
+        "other": F.explode(F.sequence(F.lit(0), _blocks(others, similarity) - 1)),
+    }
+    tile = F.expr("xxhash64(bucket, if(probes, own, other), if(probes, other, own))")
+    dealt = roles.where("NOT probes OR label != largest").withColumns(blocks)
+    return dealt.withColumn("tile", tile)
 
 
 def _links_in_tiles(
-    nodes: DataFrame, texts: DataFrame, similarity: Similarity, tiles: DataFrame
-) -> DataFrame:
+    documents: DataFrame, nodes: DataFrame, similarity: Similarity, tiles: DataFrame
+) -> Materialized:
     """Verified links from ``src`` to ``dst`` that connect all that the tiles' pairs connect."""
+    known = nodes.select("node", "signature", _identity("digest").alias("identity"))
     members = tiles.select("tile", "node", "band", "label", "probes")
-    signed = members.join(nodes.select("node", "signature").hint("merge"), "node")
-    promising = _map_tiles(signed, partial(_screen, similarity), signed.schema)
-    filled = promising.join(texts.hint("merge"), "node")
-    return _map_tiles(filled, partial(_verify, similarity), "src bigint, dst bigint")
+    signed = members.join(known.hint("merge"), "node")
+    promising = save(_map_tiles(signed, partial(_screen, similarity), signed.schema), "promising")
+
+    # Most other documents are dropped before the shuffle.
+    texts = documents.select(_identity(_digest("text")).alias("identity"), "text")
+    once = likely_matches(texts, promising, "identity").dropDuplicates(["identity"])
+    filled = promising.join(once.hint("merge"), "identity").drop("identity")
+    return materialize(_map_tiles(filled, partial(_verify, similarity), "src bigint, dst bigint"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    found = connected_components(links.selectExpr("string(src) AS src", "string(dst) AS dst"))
-    return materialize(found.selectExpr("bigint(node) AS node", "bigint(component) AS label")).rows
+def _components(links: DataFrame) -> Materialized:
+    edges = links.selectExpr("string(src) AS src", "string(dst) AS dst")
+    found = connected_components(edges, _MIN_TASK_LINKS)
+    return materialize(found.selectExpr("bigint(node) AS node", "bigint(component) AS label"))
 
 
-def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.hint("merge"), "node", "left")
+def _labelled(rows: DataFrame, labels: Materialized) -> DataFrame:
+    joined = rows.join(labels.for_join, "node", "left")
     return joined.withColumn("label", F.coalesce("label", "node"))
 
 
@@ -202,9 +199,9 @@ def _digest(text: str) -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
 
 
-def _identity(digest: Column | str, doc_id: str = "doc_id") -> Column:
+def _identity(digest: Column | str) -> Column:
     """A join key for one id and text, under which a null id matches itself."""
-    return F.named_struct(F.lit("doc_id"), doc_id, F.lit("digest"), digest)
+    return F.named_struct(F.lit("doc_id"), "doc_id", F.lit("digest"), digest)
 
 
 def _map_tiles(members: DataFrame, work: Callable, schema) -> DataFrame:
