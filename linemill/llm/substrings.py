@@ -36,7 +36,6 @@ _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 _EXCERPTS = "array<struct<owner int, is_reference boolean, start bigint, text string>>"
 _RESULT = f"struct<n_words bigint, n_removed bigint, removed {_SPANS}, kept_text string>"
 
-_BYTES_PER_WORD = 7
 # One task streams about this many times a shard's size through it.
 _VISITS_PER_TASK = 8
 
