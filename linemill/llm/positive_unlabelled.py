@@ -29,21 +29,23 @@ class Descent:
 
 @dataclass(frozen=True)
 class Examples:
-    """A table of 0s and 1s with ``count`` rows, given by the ``rows`` and ``columns`` of its 1s."""
+    """A table with ``count`` rows that holds ``values`` at ``rows`` and ``columns``, else 0."""
 
     rows: np.ndarray
     columns: np.ndarray
     count: int
+    values: np.ndarray | int = 1
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The log-odds of each example. The last weight is the bias."""
-        return np.bincount(self.rows, weights[self.columns], self.count) + weights[-1]
+        products = weights[self.columns] * self.values
+        return np.bincount(self.rows, products, self.count) + weights[-1]
 
     def mean_loss(self, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
         """The mean sigmoid loss if all examples had this label, and its gradient."""
         chances = sigmoid(self.margins(weights))
         slopes = (1 - 2 * label) * chances * (1 - chances) / self.count
-        gradient = np.bincount(self.columns, slopes[self.rows], len(weights) - 1)
+        gradient = np.bincount(self.columns, slopes[self.rows] * self.values, len(weights) - 1)
         return np.abs(chances - label).mean(), np.append(gradient, slopes.sum())
 
 

@@ -1,8 +1,9 @@
 """A toxicity classifier that needs only confirmed toxic documents, and none confirmed clean.
 
-Spark finds the terms that are far commoner in the confirmed documents than in the corpus. A linear
-model over their presence is fitted by non-negative positive-unlabelled learning, on bounded samples
-of both, and then scores every document in one pass without a shuffle.
+Each distinct term of a text is a *clue*, and so is its stem, by which the rare forms of one word
+pool their evidence. Spark finds the clues that are far commoner in the confirmed documents than in
+the corpus. A linear model over them is fitted by non-negative positive-unlabelled learning, on
+bounded samples of both, and then scores every document in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,36 +19,48 @@ from pyspark.sql import functions as F
 from linemill.llm.arrays import sigmoid
 from linemill.llm.positive_unlabelled import Descent, Examples, fit_positive_unlabelled
 from linemill.llm.tables import draw, save
-from linemill.llm.words import Words, distinct_terms, text_function
+from linemill.llm.words import Words, text_function
+
+# A stem is so many first letters of a term and a star. Cutting words short suits any language.
+STEM_LETTERS = 5
 
 
 @dataclass(frozen=True)
 class Sampling:
-    """Bounds on what is fitted: the documents of each kind, and the terms.
+    """Bounds on what is fitted: the documents of each kind, and the clues.
 
-    A term needs ``min_evidence``, the log-likelihood ratio that it is commoner among positives.
+    A clue needs ``min_evidence``, the log-likelihood ratio that it is commoner among positives.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 20_000
-    max_terms: int = 500
+    max_clues: int = 500
     min_evidence: float = 5.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log-odds are the last of ``weights`` plus those of the ``terms`` that it has."""
+    """A text's log-odds are the last of ``weights`` plus those of the ``clues`` that it has.
+
+    A stem counts once for each of its forms in the text.
+    """
 
-    terms: list[str]
+    clues: list[str]
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """From 0 to 1 for each text, and above 0.5 if it is more likely toxic than not."""
         found = Words.of(texts).terms()
-        known = pa.array(self.terms, found.vocabulary.type)
-        columns = pc.index_in(found.vocabulary, known).fill_null(-1).to_numpy()[found.ids]
-        ones = np.unique([found.rows[columns >= 0], columns[columns >= 0]], axis=1)
-        return pa.array(sigmoid(Examples(*ones, len(texts)).margins(self.weights)))
+        weights = np.append(self._term_weights(found.vocabulary), self.weights[-1])
+        is_telling = weights[found.ids] > 0
+        ones = np.unique([found.rows[is_telling], found.ids[is_telling]], axis=1)
+        return pa.array(sigmoid(Examples(*ones, len(texts)).margins(weights)))
+
+    def _term_weights(self, terms: pa.Array) -> np.ndarray:
+        own = _term_clues(terms)
+        columns = pc.index_in(own.vocabulary, pa.array(self.clues, terms.type))
+        weights = pa.array(self.weights).take(columns).fill_null(0).to_numpy()
+        return np.bincount(own.rows, weights[own.ids], len(terms))
 
 
 def fit_toxicity_model(
@@ -60,24 +73,24 @@ def fit_toxicity_model(
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, and all others as unlabelled.
 
     ``prior`` is the share of toxic documents in the corpus. Null and unknown ids are ignored, and a
-    repeated one counts once. Terms of equal evidence are taken in byte order. Other columns are
+    repeated one counts once. Clues of equal evidence are taken in byte order. Other columns are
     ignored. With no documents, or nothing confirmed, every text scores ``prior``.
     """
     examples = _examples(documents, confirmed, sampling)
     sizes = examples.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
-    present = examples.select("doc_id", "positive", "unlabelled", F.explode("terms").alias("term"))
-    terms = _telling_terms(present, *sizes, sampling) if all(sizes) else []
-    ones = present.where(F.col("term").isin(terms)).toArrow()
-    ones = ones.sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    clues = _telling_clues(examples, *sizes, sampling) if all(sizes) else []
+    found = examples.withColumn("clue", F.explode("clues")).where(F.col("clue").isin(clues))
+    cells = found.groupBy("doc_id", "positive", "unlabelled", "clue").count().toArrow()
+    cells = cells.sort_by([("doc_id", "ascending"), ("clue", "ascending")])
 
     def table(kind: str, count: int) -> Examples:
-        own = ones.filter(ones[kind])
+        own = cells.filter(cells[kind])
         rows = np.unique(own["doc_id"].to_numpy(), return_inverse=True)[1]
-        columns = pc.index_in(own["term"], pa.array(terms, own["term"].type))
-        return Examples(rows, columns.to_numpy(), count)
+        columns = pc.index_in(own["clue"], pa.array(clues, own["clue"].type))
+        return Examples(rows, columns.to_numpy(), count, own["count"].to_numpy())
 
     tables = map(table, ("positive", "unlabelled"), sizes)
-    return ToxicityModel(terms, fit_positive_unlabelled(*tables, len(terms), prior, descent))
+    return ToxicityModel(clues, fit_positive_unlabelled(*tables, len(clues), prior, descent))
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -86,7 +99,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def _examples(documents: DataFrame, confirmed: DataFrame, sampling: Sampling) -> DataFrame:
-    """The distinct ``terms`` of the documents drawn as ``positive``, ``unlabelled`` or both."""
+    """The ``clues`` of the documents drawn as ``positive``, ``unlabelled`` or both."""
 
     def drawn(rows: DataFrame, limit: int, is_positive: bool) -> DataFrame:
         return draw(rows.select("doc_id").dropna(), limit).withColumn("kind", F.lit(is_positive))
@@ -99,18 +112,34 @@ def _examples(documents: DataFrame, confirmed: DataFrame, sampling: Sampling) ->
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     once = texts.groupBy(*chosen.columns).agg(F.min("text").alias("text"))
-    return save(once.select(*chosen.columns, distinct_terms("text").alias("terms")), "examples")
+    clues = text_function(_text_clues, "array<string>")("text").alias("clues")
+    return save(once.select(*chosen.columns, clues), "examples")
+
+
+def _text_clues(texts: pa.Array) -> pa.ListArray:
+    terms = Words.of(texts).terms().distinct()
+    own = _term_clues(terms.vocabulary)
+    return Words(*terms.expand(own.ids, own.offsets), own.vocabulary).as_arrow()
+
+
+def _term_clues(terms: pa.Array) -> Words:
+    """For each term, itself and its stem, unless it is too short to have one."""
+    nothing, space = (pa.scalar(text, terms.type) for text in ("", " "))
+    is_long = pc.greater_equal(pc.utf8_length(terms), STEM_LETTERS)
+    stems = pc.if_else(is_long, pc.utf8_replace_slice(terms, STEM_LETTERS, 2**31, "*"), nothing)
+    return Words.of(pc.binary_join_element_wise(terms, stems, space))
 
 
-def _telling_terms(
-    present: DataFrame, n_positives: int, n_unlabelled: int, sampling: Sampling
+def _telling_clues(
+    examples: DataFrame, n_positives: int, n_unlabelled: int, sampling: Sampling
 ) -> list[str]:
-    """The terms that most exceed, among positives, the rate that the unlabelled documents give."""
-    counts = present.groupBy("term").agg(
+    """The clues that most exceed, among positives, the rate that the unlabelled documents give."""
+    present = examples.withColumn("clue", F.explode(F.array_distinct("clues")))
+    counts = present.groupBy("clue").agg(
         F.count_if("positive").alias("seen"),
         ((F.count_if("unlabelled") + 1) * (n_positives / n_unlabelled)).alias("expected"),
     )
     evidence = F.expr("seen * ln(seen / expected) - (seen - expected)")
     telling = counts.where("seen > expected").where(evidence >= sampling.min_evidence)
-    best = telling.orderBy(evidence.desc(), "term").limit(sampling.max_terms)
-    return [row.term for row in best.collect()]
+    best = telling.orderBy(evidence.desc(), "clue").limit(sampling.max_clues)
+    return [row.clue for row in best.collect()]

@@ -98,6 +98,19 @@ def test_toxicity_is_learned_though_most_toxic_documents_are_unlabelled(spark):
     assert flagged == list(range(0, 101, 5))
 
 
+def test_a_new_form_of_a_toxic_word_is_known_by_its_stem(spark):
+    # A made-up insult, which no two documents spell alike.
+    def text(n: int) -> str:
+        return f"{prose(n, 40)} {f'grümk{n}' if n % 5 == 0 else 'grüm'}"
+
+    table = documents(spark, ((n, text(n)) for n in range(500)))
+    confirmed = frame(spark, [(n,) for n in range(0, 200, 5)], "doc_id bigint")
+    model = fit_toxicity_model(table, confirmed, 0.2)
+    unseen = ["you Grümkling", "grümk", "grüm", "ungrümkly", prose(900, 40)]
+    found = scores(spark, unseen, toxicity_score("text", model))
+    assert [score >= 0.5 for score in found] == [True, True, False, False, False]
+
+
 def test_models_of_no_examples(spark):
     nothing, no_labels = documents(spark, []), frame(spark, [], "doc_id bigint, label int")
     quality = quality_score("text", fit_quality_model(nothing, no_labels))
