@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ LOWEST_RATE, HIGHEST_RATE = 1, 5
 RATING = ["uid", "movie", "rate", "time_stamp"]
 LATEST_FIRST = [Descending("time_stamp"), Descending("line_id")]
 
+# How many decoded lines a worker remembers, and how long each may be. No result depends on them.
+_MAX_RECENT_LINES, _MAX_RECENT_CHARS = 32_768, 512
+
 
 def inspect_ratings(lines: DataFrame) -> DataFrame:
     """Add to every line its typed values, null where unreadable, and whether it ``is_valid``.
@@ -62,18 +66,31 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 class JsonField:
     """A scalar function for SQL: the text of a line's top-level string or integer, or None."""
 
+    # Each call in a statement gets its own copy of the function, and they take a batch in turns.
+    _recent: ClassVar[dict[str, dict]] = {}
+
     @cached_property
     def _decoder(self) -> json.JSONDecoder:
         # Integers stay digits, and int refuses the non-standard constants such as NaN.
         return json.JSONDecoder(parse_int=str, parse_constant=int)
 
     def __call__(self, line: str | None, key: str) -> str | None:
-        try:
-            value = self._decoder.decode(line)[key]
-        except (KeyError, TypeError, ValueError, RecursionError):
-            return None
+        value = (self._recent.get(line) or self._decode(line)).get(key)
         return _encodable(value) if isinstance(value, str) else None
 
+    def _decode(self, line: str | None) -> dict:
+        try:
+            fields = self._decoder.decode(line)
+        except (TypeError, ValueError, RecursionError):
+            return {}
+        if not isinstance(fields, dict):
+            return {}
+        if len(self._recent) >= _MAX_RECENT_LINES:
+            self._recent.clear()
+        if len(line) <= _MAX_RECENT_CHARS:
+            self._recent[line] = fields
+        return fields
+
 
 def rating_tags(line: str | None) -> Iterator[tuple[int, str]]:
     """A table function for SQL: each string in a line's list ``tags``, after its place from 1."""

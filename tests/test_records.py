@@ -1,5 +1,6 @@
 """Cleansing and parsing. The damaged lines are made up for the tests."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -118,6 +119,16 @@ def test_json_field_never_fails(line, value):
     assert JsonField()(line, "k") == value
 
 
+def test_json_field_decodes_a_line_once_for_all_keys(monkeypatch):
+    decoded, decode = [], json.JSONDecoder.decode
+    monkeypatch.setattr(JsonField, "_recent", {})
+    monkeypatch.setattr(json.JSONDecoder, "decode", lambda *own: decoded.append(1) or decode(*own))
+    lines = [f'{{"a": {n}, "b": "{-n}"}}' for n in range(100)]
+    for key, sign in (("a", 1), ("b", -1)):
+        assert [JsonField()(line, key) for line in lines] == [str(sign * n) for n in range(100)]
+    assert len(decoded) == len(lines)
+
+
 def test_lines_are_parsed_once_in_the_jvm_without_a_shuffle(spark, odd_dir):
     orders = plan_of(typed_orders(read_table(spark, str(odd_dir), "order_log")))
     ratings = plan_of(valid_ratings(read_table(spark, str(odd_dir), "rating_json")))
