@@ -58,7 +58,10 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words ``ANNEALED_MIX`` takes from each document, and where it first reads it."""
+    """How many words ``ANNEALED_MIX`` takes from each document, and where in training it reads it.
+
+    ``steps`` and ``offsets`` place every reading in the training order, by documents and by words.
+    """
     plan = plan_curriculum(_read(spark, data_dir, "documents"), ANNEALED_MIX)
     return plan.withColumn("first_position", F.get("positions", 0)).drop("positions")
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
 from linemill.llm.curriculum import Curriculum, mix_documents, plan_curriculum
+from linemill.llm.queries import ANNEALED_MIX, curriculum_mix
+from linemill.session import session_settings
+from tests.event_log import EventLog
 from tests.llm.corpus import ODD_TEXTS, documents, words_of
 
 MIX = Curriculum(rotation=((6, 5, 4), (2, 2), (0, 2)))
@@ -77,6 +81,36 @@ def test_the_mix_is_the_planned_rows_in_order(spark):
     assert Counter(found) == Counter(due)
 
 
+def test_the_plan_merges_all_readings_into_one_order(spark, as_if_large):
+    plan = plan_curriculum(documents(spark, ROWS + ODD_ROWS), MIX).collect()
+    readings = sorted(
+        (*reading, row.size)
+        for row in plan
+        for reading in zip(row.steps, row.offsets, row.positions, strict=True)
+    )
+    steps, offsets, positions, sizes = map(list, zip(*readings))
+    assert steps == list(range(1, len(readings) + 1))
+    assert positions == sorted(positions)
+    assert [*offsets, sum(row.taken for row in plan)] == list(accumulate(sizes, initial=0))
+
+
+def test_the_named_query_numbers_the_rows_of_the_mix(spark, tmp_path):
+    table = documents(spark, ROWS + ODD_ROWS)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    plan = curriculum_mix(spark, str(tmp_path)).collect()
+    mixed = (row.doc_id for row in mix_documents(table, ANNEALED_MIX).collect())
+    assert {step: row.doc_id for row in plan for step in row.steps} == dict(enumerate(mixed, 1))
+
+
+def test_no_task_sorts_the_whole_order(spark, as_if_large, many_tasks):
+    table = documents(spark, [(n, "word", "a") for n in range(4_000)], partitions=8)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        with EventLog(spark).recording() as activity:
+            plan = plan_curriculum(table, MIX).collect()
+    assert max(step for row in plan for step in row.steps) == 4_000
+    assert max(map(max, activity.fetched.values())) < 2_000
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "a")]])
 def test_a_corpus_without_words(spark, rows):
     plan = plan_curriculum(documents(spark, rows), MIX).collect()
