@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators.skew import lookup_join, repeated_lookup
+from linemill.operators.colocation import shards_for
+from linemill.operators.skew import lookup_join
 from linemill.scratch import Materialized, materialize
 from linemill.sources import filesystem
 from linemill.sources.columnar import store
@@ -51,7 +52,8 @@ class RatingModel:
             joined = lookup_join(residuals, biases[side], [side])
             residuals = joined.selectExpr("user", "item", f"rating - {side}_bias AS rating")
 
-        factors = _alternate(materialize(residuals), rank, regularization, iterations)
+        larger = max(biases, key=lambda side: biases[side].count)
+        factors = _alternate(materialize(residuals), larger, rank, regularization, iterations)
         users, items = (
             biases[side].rows.join(factors[side].renamed(side, f"{side}_factors").for_join, side)
             for side in ("user", "item")
@@ -90,16 +92,21 @@ class RatingModel:
 
 
 def _alternate(
-    residuals: Materialized, rank: int, regularization: float, iterations: int
+    residuals: Materialized, larger: str, rank: int, regularization: float, iterations: int
 ) -> dict[str, Materialized]:
-    """For each side, the ``factors`` of every id. Items start from a hash of their own id."""
+    """For each side, the ``factors`` of every id. Items start from a hash of their own id.
+
+    The ratings are shuffled once, by the ``larger`` side. After that only factors and sums move.
+    """
     start = F.array(*(F.xxhash64("item", F.lit(i)) / 2.0**63 for i in range(rank))).alias("factors")
     factors = {"item": materialize(residuals.rows.select("item").distinct().select("item", start))}
-    with_factors = {side: repeated_lookup(residuals, [side]) for side in ("user", "item")}
-    for _ in range(iterations):
-        for side, other in (("user", "item"), ("item", "user")):
-            known = with_factors[other](factors[other])
-            factors[side] = materialize(_least_squares(known, side, rank, regularization))
+    with shards_for(residuals) as shards:
+        ratings = shards.deal(residuals, larger)
+        with_factors = {side: shards.lookup(ratings, side) for side in ("user", "item")}
+        for _ in range(iterations):
+            for side, other in (("user", "item"), ("item", "user")):
+                known = with_factors[other](factors[other])
+                factors[side] = materialize(_least_squares(known, side, rank, regularization))
     return factors
 
 

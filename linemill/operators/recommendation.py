@@ -4,6 +4,10 @@ Items with a like bias and like factors form a block, and blocks nest into a tre
 range of each of its coordinates, which bounds the score that any user can give its items. All users
 go down the tree together, a level at a time. They score one item of each block that they meet, and
 open only the blocks whose bound reaches their n-th best score so far. The result is exact.
+
+Users of like taste share a shard, which is sent the blocks that they open. The pairs of a user and
+a block never leave its task: a user keeps only the score to beat, and finds the open blocks again
+from the root. So what is shuffled and saved follows the users and the blocks, not their pairs.
 """
 
 from __future__ import annotations
@@ -11,21 +15,25 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.operators.colocation import Shards, join_method, shards_for
 from linemill.operators.factorization import RatingModel
 from linemill.operators.ordering import Descending
 from linemill.operators.ranking import top_n_per_group
-from linemill.operators.skew import lookup_join
-from linemill.scratch import materialize
+from linemill.operators.skew import lookup_join, slice_rows
+from linemill.scratch import Materialized, materialize
 
 # Each level of the tree halves this many coordinates.
 _BITS_PER_LEVEL = 3
 _MAX_LEVELS = 20
 
+_USERS_PER_SHARD = 25_000
+
 _ROUNDING = 1e-9
-_USER = ["user", "user_bias", "user_factors"]
+_SEARCH = ["shard", "user", "part"]
+_BEST_FIRST = [Descending("score"), "item"]
 
 _log = logging.getLogger(__name__)
 
@@ -33,55 +41,108 @@ _log = logging.getLogger(__name__)
 def recommend(model: RatingModel, rated: DataFrame, n: int = 10) -> DataFrame:
     """Each ``user``'s ``n`` best items outside ``rated``, with ``place`` and ``predicted``.
 
-    ``rated`` is read at every level, so it should be stored rather than computed. The number of
-    pairs of a user and a block that had to be scored is logged.
+    The number of different pairs of a user and a block that had to be scored is logged.
     """
     blocks, depth = _tree(model)
-    nothing = F.lit(None).cast(model.items.schema["item"].dataType)
-    at_root = {"parent": F.lit(0).cast("long"), "tried": nothing, "to_beat": F.lit(-math.inf)}
-    opened, best, n_scored = model.users.select(*_USER).withColumns(at_root), None, 0
-    for level in range(1, depth + 1):
-        pairs = lookup_join(opened, blocks.where(F.col("level") == level), ["parent"])
-        met, n_pairs = _promising(model, pairs)
-        n_scored += n_pairs
-
-        offers = met.where("is_offer").select("user", "user_bias", "item", "score")
-        unrated = offers.join(rated.hint("merge"), ["user", "item"], "left_anti")
-        known = unrated if best is None else unrated.unionByName(best.drop("place"))
-        best = materialize(top_n_per_group(known, ["user"], [Descending("score"), "item"], n)).rows
-
-        last = best.where(F.col("place") == n).selectExpr("user", "score AS to_beat")
-        inner = met.where("size > 1")
-        onward = inner.selectExpr(*_USER, "bound", "block AS parent", "item AS tried")
-        judged = onward.join(last.hint("merge"), "user", "left").fillna({"to_beat": -math.inf})
-        opened = judged.where("bound >= to_beat").drop("bound")
+    users, known = materialize(model.users), materialize(rated.select("user", "item"))
+    with shards_for(known, least=math.ceil(users.count / _USERS_PER_SHARD)) as shards:
+        searches, seen = _searches(model, users, known, shards)
+        levels, n_scored = [], 0
+        for level in range(1, depth + 1):
+            placed = shards.place(searches)
+            opened = _opened(model, placed, levels)
+            below = _flat(model, blocks.where(f"level = {level}"), "item_factors", "low", "high")
+            children, n_pairs = _fetch(opened, below, shards)
+            levels.append(children)
+            n_scored += n_pairs
+
+            met = opened.join(children, ["shard", "parent"]).withColumn("score", _score(model))
+            offers = met.where(F.expr("score >= to_beat") & (_part(model) == F.col("part")))
+            unrated = offers.select(*_SEARCH, "user_bias", "item", "score").join(
+                seen.hint("merge"), ["shard", "user", "item"], "left_anti"
+            )
+            best = top_n_per_group(unrated, _SEARCH, _BEST_FIRST, n)
+            if level < depth:
+                # A block's own item is also that of one of its children, so the best are met again.
+                last = best.where(F.col("place") == n).selectExpr(*_SEARCH, "score AS to_beat")
+                judged = placed.drop("to_beat").join(last.hint("merge"), _SEARCH, "left")
+                searches = materialize(judged.fillna({"to_beat": -math.inf})).rows
+        best = materialize(top_n_per_group(best.drop("shard", "part"), ["user"], _BEST_FIRST, n))
     _log.info("%d pairs were scored", n_scored)
-    return best.select("user", "place", "item", model.rating(F.col("score")).alias("predicted"))
+    predicted = model.rating(F.col("score")).alias("predicted")
+    return best.rows.select("user", "place", "item", predicted)
 
 
-def _promising(model: RatingModel, pairs: DataFrame) -> tuple[DataFrame, int]:
-    """The pairs of a user and a block that can still matter, saved, and how many there were in all.
+def _searches(
+    model: RatingModel, users: Materialized, rated: Materialized, shards: Shards
+) -> tuple[DataFrame, DataFrame]:
+    """A search for each user with its ``shard``, and the ratings, pinned to the same shards.
 
-    A block's own item ``is_offer`` if it is good enough and was not ``tried`` a level higher.
+    A user with too many ratings for one task gets a search for each ``part`` of the items.
     """
+    needed = F.ceil(F.count("*") / slice_rows(rated)).cast("int").alias("parts")
+    counted = users.rows.join(rated.rows.groupBy("user").agg(needed).hint("merge"), "user", "left")
+    taste, _ = _path(users.rows, [F.get("user_factors", i) for i in range(model.rank)])
+    ranged = counted.withColumn("taste", taste).repartitionByRange(shards.count, "taste", "user")
+    homes = materialize(ranged.fillna({"parts": 1}).withColumn("home", F.spark_partition_id())).rows
+
+    shard = F.expr(f"int((home + part) % {shards.count})").alias("shard")
+    searches = homes.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).select(
+        shard, "user", "part", "parts", "user_bias", "user_factors"
+    )
+    searches = _flat(model, searches, "user_factors")
+    seen = lookup_join(rated, homes.select("user", "home", "parts"), ["user"])
+    seen = seen.withColumn("part", _part(model)).select(shard, "user", "item")
+    return searches.withColumn("to_beat", F.lit(-math.inf)), shards.pin(seen, "user", "item")
+
+
+def _flat(model: RatingModel, rows: DataFrame, *arrays: str) -> DataFrame:
+    """Replace arrays of factors by a column for each element, which is quicker to read."""
+    elements = {f"{name}_{i}": F.get(name, i) for name in arrays for i in range(model.rank)}
+    return rows.withColumns(elements).drop(*arrays)
+
+
+def _score(model: RatingModel) -> Column:
+    """``RatingModel.score`` over flat factors."""
+    product = sum(F.expr(f"user_factors_{i} * item_factors_{i}") for i in range(model.rank))
+    return F.zeroifnull("item_bias") + F.zeroifnull(product)
+
+
+def _part(model: RatingModel) -> Column:
+    """Which of a user's ``parts`` holds the ``item``."""
+    # Equal numbers of different types have different hashes.
+    item = F.col("item").try_cast(model.items.schema["item"].dataType)
+    return F.pmod(F.hash(item), F.col("parts"))
+
+
+def _opened(model: RatingModel, searches: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Each search with every block of the last of ``levels`` that it opens, as ``parent``."""
     reach = (
-        F.greatest(*(F.get("user_factors", i) * F.get(end, i) for end in ("low", "high")))
+        f"greatest(user_factors_{i} * low_{i}, user_factors_{i} * high_{i})"
         for i in range(model.rank)
     )
-    counter = Observation()
-    scored = pairs.observe(counter, F.count("*").alias("n")).withColumns(
-        {"score": model.score(), "bound": F.col("item_bias") + sum(reach) + _ROUNDING}
-    )
-    is_offer = F.expr("score >= to_beat AND item IS DISTINCT FROM tried").alias("is_offer")
-    kept = scored.where(is_offer | F.expr("size > 1 AND bound >= to_beat"))
-    saved = materialize(kept.select(*_USER, "block", "size", "item", "score", "bound", is_offer))
-    return saved.rows, counter.get["n"]
+    promising = f"item_bias + {' + '.join(reach)} + {_ROUNDING} >= to_beat"
+    opened = searches.withColumn("parent", F.lit(0).cast("long"))
+    for blocks in levels:
+        met = opened.join(blocks, ["shard", "parent"])
+        opened = met.where(promising).selectExpr(*searches.columns, "block AS parent")
+    return opened
+
+
+def _fetch(opened: DataFrame, blocks: DataFrame, shards: Shards) -> tuple[DataFrame, int]:
+    """The ``blocks`` that each shard's searches meet, pinned there, and the number of meetings."""
+    wanted = opened.groupBy("shard", "parent").agg(F.count("*").alias("visits"))
+    copies = materialize(lookup_join(blocks, wanted, ["parent"]), pairs=F.sum("visits"))
+    pinned = shards.pin(copies.rows.drop("level", "visits"))
+    most = pinned.groupBy("shard").count().agg(F.max("count")).first()[0] or 0
+    method = join_method(copies.n_bytes * most / max(copies.count, 1))
+    return pinned.hint(method), copies.measures["pairs"] or 0
 
 
 def _tree(model: RatingModel) -> tuple[DataFrame, int]:
     """The blocks of all levels, and the number of levels. Those of the last are single items.
 
-    A ``block`` has its ``level``, ``parent`` and ``size``, the ``low`` and ``high`` ends of its
+    A ``block`` has its ``level`` and ``parent``, the ``low`` and ``high`` ends of its
     factors, and the columns of its item with the highest bias.
     """
     factors = [F.get("item_factors", i) for i in range(model.rank)]
@@ -94,7 +155,6 @@ def _tree(model: RatingModel) -> tuple[DataFrame, int]:
         f"if(level > {levels}, item, NULL) AS single",
     )
     blocks = placed.groupBy("level", "parent", "block", "single").agg(
-        F.count("*").alias("size"),
         F.array(*map(F.min, factors)).alias("low"),
         F.array(*map(F.max, factors)).alias("high"),
         F.max(F.struct("item_bias", "item", "item_factors")).alias("own"),

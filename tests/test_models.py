@@ -17,6 +17,7 @@ from linemill.plans.orders.sql import ORDERS
 from linemill.plans.ratings import queries, tastes
 from linemill.plans.ratings.sql import RATINGS_UPSERT
 from linemill.session import session_settings
+from tests.event_log import EventLog
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
 SPLIT_RATINGS = f"""
@@ -135,6 +136,47 @@ def test_ten_times_the_items_are_far_from_ten_times_the_work(spark, caplog):
     assert many < 4 * few and many < 0.1 * 100 * 30_000
 
 
+def test_scored_pairs_are_not_shuffled(spark, as_if_large):
+    rng = np.random.default_rng(6)
+
+    def side(name: str, count: int):
+        rows = [(n, rng.normal(0, 0.3), rng.normal(0, 0.4, 4).tolist()) for n in range(count)]
+        return frame(spark, rows, f"{name} int, {name}_bias double, {name}_factors array<double>")
+
+    model = RatingModel(side("user", 2_000), side("item", 500), 4, 3.0, (1, 5))
+    with EventLog(spark).recording() as activity:
+        assert recommend(model, frame(spark, [], "user int, item int")).count() == 10 * 2_000
+    # Every user meets well over a hundred blocks.
+    assert sum(map(sum, activity.fetched.values())) < 40 * 2_000
+
+
+def test_further_iterations_do_not_shuffle_the_ratings_again(spark, as_if_large):
+    ratings = spark.range(20_000).selectExpr("id % 200 user", "id DIV 200 item", "id % 7 rating")
+
+    def shuffled(iterations: int) -> int:
+        with EventLog(spark).recording() as activity:
+            RatingModel.train(ratings, (0, 6), iterations=iterations)
+        return sum(map(sum, activity.fetched.values()))
+
+    assert shuffled(2) - shuffled(1) < 20_000 / 2
+
+
+def test_a_heavy_rater_is_offered_the_best_of_all_parts(spark, as_if_large):
+    users = [(user, 0.0, [sign]) for user, sign in enumerate([1.0, -1.0])]
+    items = [(item, 0.0, [item / 1_000]) for item in range(400)]
+    model = RatingModel(
+        frame(spark, users, "user int, user_bias double, user_factors array<double>"),
+        frame(spark, items, "item int, item_bias double, item_factors array<double>"),
+        rank=1,
+        mean=3.0,
+        scale=(1, 5),
+    )
+    seen = [(0, item) for item in range(400) if item % 50] + [(1, 0), (1, 0), (1, None), (None, 1)]
+    found = recommend(model, frame(spark, seen, "user long, item long"), n=3).drop("predicted")
+    expected = [(0, 1, 350), (0, 2, 300), (0, 3, 250), (1, 1, 1), (1, 2, 2), (1, 3, 3)]
+    assert_same_rows(found, expected)
+
+
 def test_every_user_gets_ten_unrated_movies_or_all_that_are_left(spark, odd_dir):
     rated, offered = defaultdict(set), defaultdict(list)
     for uid, movie, *_ in tuples(run_sql(odd_dir, RATINGS_UPSERT)):
