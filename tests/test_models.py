@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linemill.operators.colocation import shards_for
 from linemill.operators.factorization import RatingModel
 from linemill.operators.recommendation import recommend
 from linemill.plans.orders import behaviour
@@ -16,6 +17,7 @@ from linemill.plans.orders.queries import buyer_segments
 from linemill.plans.orders.sql import ORDERS
 from linemill.plans.ratings import queries, tastes
 from linemill.plans.ratings.sql import RATINGS_UPSERT
+from linemill.scratch import materialize
 from linemill.session import session_settings
 from tests.event_log import EventLog
 from tests.support import assert_same_rows, frame, run_sql, tuples
@@ -150,6 +152,16 @@ def test_scored_pairs_are_not_shuffled(spark, as_if_large):
     assert sum(map(sum, activity.fetched.values())) < 40 * 2_000
 
 
+def test_pinned_rows_stay_in_place_from_their_first_join_on(spark, as_if_large, capsys):
+    table = materialize(spark.range(1_000).selectExpr("int(id % 2) AS shard", "id"))
+    wanted = frame(spark, [(0, 4), (1, 7)], "shard int, id long")
+    with shards_for(table, least=2) as shards:
+        joined = shards.pin(table.rows, "id").join(shards.place(wanted), ["shard", "id"])
+        joined.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert_same_rows(joined, [(0, 4), (1, 7)])
+
+
 def test_further_iterations_do_not_shuffle_the_ratings_again(spark, as_if_large):
     ratings = spark.range(20_000).selectExpr("id % 200 user", "id DIV 200 item", "id % 7 rating")
 
