Stop copying unmarked rows in the cells_delete marker join

Symptom: cells_delete shuffled more for each write as the table and its batch of markers grew: 19.0 MB for 200,000 writes, 212 MB for ten times as many.
Evidence: The key bitmap has a fixed size and passes more unmarked rows as it fills. Each was copied for four scopes, saved and shuffled: 3.4 million rows and 124 of the 212 MB.
Fix: Copy a version only for the kinds of marker that reach its time in its row, found by a join on the row key when the batch is too large to broadcast. Version markers are tombstones as they stand and skip the joins.
Effect: at 1 GB of input CPU 664 -> 402 s, shuffle 2.02 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.95 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2418 -> 1496 s, shuffle 13.72 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 5.77 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 552 -> 422 s, shuffle 2.20 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.92 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 447 -> 436 MB.

@@ -17,6 +17,8 @@ from linemill.scratch import materialize
 # The fields by which each kind of marker says what it covers.
 NEEDED = {"row": VERSION[:1], "family": VERSION[:2], "cell": VERSION[:3], "version": VERSION}
 
+_RANGE_KINDS = ["row", "family", "cell"]
+
 
 def check_markers(markers: DataFrame, families: Families) -> tuple[DataFrame, DataFrame]:
     """Split unchecked markers into the accepted ones and the rejected ones, with a ``reason``."""
@@ -36,21 +38,57 @@ def check_markers(markers: DataFrame, families: Families) -> tuple[DataFrame, Da
 def cells_delete(writes: DataFrame, accepted: DataFrame) -> DataFrame:
     """One write for each version that no ``accepted`` marker covers.
 
-    Markers are first reduced to the latest of each scope, so a version meets at most four however
-    many name its row. They are matched on keys alone; values cross the network only once.
+    Every covered version gets a tombstone, which beats its writes. A version marker is one as it
+    stands; the others are matched on keys alone, so values cross the network only once.
     """
-    scope = F.coalesce(*(F.when(F.col("kind") == kind, _scope(kind)) for kind in NEEDED))
-    horizons = materialize(accepted.groupBy(scope.alias("scope")).agg(F.max("ts").alias("horizon")))
-    suspects = likely_matches(writes, horizons.rows.select("scope.row_key"), "row_key")
-    scoped = suspects.select(*VERSION, F.explode(F.array(*map(_scope, NEEDED))).alias("scope"))
-    covered = lookup_join(scoped, horizons, ["scope"]).where("ts <= horizon")
+    is_exact = F.col("kind") == "version"
+    named = accepted.where(is_exact).select(*VERSION)
+    covered = _covered(writes.select(*VERSION), accepted.where(~is_exact))
 
-    tombstones = covered.select(*VERSION, F.lit(True).alias("_deleted"))
+    tombstones = named.union(covered).withColumn("_deleted", F.lit(True))
     both = writes.unionByName(tombstones, allowMissingColumns=True)
     return distinct_versions(both, ["_deleted", "seq"]).where(F.isnull("_deleted")).drop("_deleted")
 
 
-def _scope(kind: str) -> Column:
-    """The address of a version, with nulls for the fields that ``kind`` does not need."""
-    fields = (F.when(F.lit(name in NEEDED[kind]), F.col(name)).alias(name) for name in VERSION)
-    return F.struct(*fields)
+def _covered(versions: DataFrame, markers: DataFrame) -> DataFrame:
+    """The ``versions`` that row, family or cell ``markers`` cover, possibly repeated.
+
+    Markers are first reduced to the latest of each scope, so a version meets at most three however
+    many name its row.
+    """
+    scope = {"_family": _scope("family"), "_qualifier": _scope("qualifier")}
+    keys = ["row_key", "kind", *scope]
+    latest = markers.withColumns(scope).groupBy(*keys).agg(F.max("ts").alias("horizon"))
+    horizons = materialize(latest)
+    suspects = likely_matches(versions, horizons.rows, "row_key")
+    if horizons.fits_broadcast:
+        by_kind = suspects.withColumn("kind", F.explode(F.lit(_RANGE_KINDS)))
+    else:
+        # The larger the batch, the more unmarked rows are suspects. They must be dropped before
+        # they are copied for each kind, since every copy would be saved and shuffled.
+        by_kind = _within_reach(suspects, horizons.rows)
+    matched = lookup_join(by_kind.withColumns(scope), horizons, keys)
+    return matched.where("ts <= horizon").select(*VERSION)
+
+
+def _within_reach(versions: DataFrame, horizons: DataFrame) -> DataFrame:
+    """Each version with every ``kind`` of marker that reaches its ``ts`` somewhere in its row."""
+
+    def reach(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("horizon"))).alias(f"{kind}_reach")
+
+    def if_reached(kind: str) -> Column:
+        return F.when(F.col("ts") <= F.col(f"{kind}_reach"), kind)
+
+    reaches = horizons.groupBy("row_key").agg(*map(reach, _RANGE_KINDS))
+    marked = lookup_join(versions, reaches, ["row_key"])
+    # What a row marker covers need not be looked up by family or cell as well.
+    narrower = F.array(if_reached("family"), if_reached("cell"))
+    kinds = F.when(F.col("ts") <= F.col("row_reach"), F.array(F.lit("row"))).otherwise(narrower)
+    return marked.select(*VERSION, F.explode(kinds).alias("kind")).where(F.isnotnull("kind"))
+
+
+def _scope(field: str) -> Column:
+    """``field`` as a join key, which is empty where the ``kind`` does not need it."""
+    kinds = [kind for kind, needed in NEEDED.items() if field in needed]
+    return F.when(F.col("kind").isin(kinds), F.col(field)).otherwise("")

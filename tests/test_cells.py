@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from linemill.cli import main
-from linemill.operators import cells
+from linemill.operators import cell_deletes, cells
 from linemill.plans.carts import jobs
+from linemill.session import session_settings
 from linemill.sources.cell_table import CellTable
 from linemill.sources.tables import CELL_SCHEMA, MARKER_SCHEMA, REQUEST_SCHEMA, read_table
+from tests.event_log import EventLog
 from tests.support import assert_same_rows, frame, plan_of, tuples, written_lines
 
 FAMILIES = {"col1": 3, "col2": 1}
@@ -141,6 +143,59 @@ def test_markers_delete_up_to_their_time_or_are_set_aside(spark, table, writes,
     assert_same_rows(table.rejected_markers().select("seq", "reason"), reasons)
 
 
+@pytest.mark.parametrize("limit", [-1, "10m"])
+def test_deletes_keep_nulls_and_empty_names_apart_and_ignore_replays(spark, limit):
+    # The writes with null fields are made up for the test.
+    kept = [
+        (None, "col1", "a", 1, 0, b"no row key"),
+        ("r", "col1", "a", None, 1, b"no time"),
+        ("r", "col1", "a", 3, 2, b"after the row marker"),
+        ("f", None, "a", 1, 3, b"no family"),
+        ("f", "", "", 1, 4, b"empty family"),
+        ("c", "col1", None, 1, 5, b"no qualifier"),
+        ("c", "col1", "a", 1, 6, None),
+        ("v", "col1", None, 2, 7, b"no qualifier"),
+        ("v", "col1", "", 1, 9, b"rewrite"),
+    ]
+    gone = [
+        ("v", "col1", "", 1, 8, b"rewritten"),
+        ("v", "col1", "", 2, 10, b""),
+        ("r", None, None, 2, 11, b""),
+        ("r", "undeclared", "a", -(2**63), 12, b""),
+        ("r", "col1", "b", 3, 13, b""),
+        ("r", "col2", "a", 4, 14, b""),
+        ("f", "col1", None, 2, 15, b""),
+        ("c", "col1", "", 2, 16, b""),
+    ]
+    markers = [
+        (0, "row", "r", "ignored", "ignored", 2),
+        (1, "cell", "r", "col1", "b", 3),
+        (2, "family", "r", "col2", None, 4),
+        (3, "family", "f", "col1", "ignored", 2),
+        (4, "cell", "c", "col1", "", 2),
+        (5, "version", "v", "col1", "", 2),
+        (6, "version", "unmatched", "col1", "a", 1),
+        (7, "row", None, None, None, 9),
+    ]
+    stored = frame(spark, 2 * (kept + gone), CELL_SCHEMA)
+    accepted, _ = cell_deletes.check_markers(frame(spark, 2 * markers, MARKER_SCHEMA), FAMILIES)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert_same_rows(cell_deletes.cells_delete(stored, accepted), kept)
+        only_versions = accepted.where("kind = 'version'")
+        assert_same_rows(cell_deletes.cells_delete(stored, only_versions), kept + gone[2:])
+
+
+def test_a_large_batch_of_markers_shuffles_the_keys_of_unmarked_rows_once(spark, as_if_large):
+    count = 2_000
+    stored = frame(spark, [(f"r{i}", "col1", "a", 1, i, b"v") for i in range(count)], CELL_SCHEMA)
+    markers = [(i, kind, f"r{i}", "col1", "a", 1) for i, kind in enumerate(cell_deletes.NEEDED)]
+    with EventLog(spark).recording() as activity:
+        left = tuples(cell_deletes.cells_delete(stored, frame(spark, markers, MARKER_SCHEMA)))
+    assert len(left) == count - len(markers)
+    # Once as keys to meet the markers, and once whole to settle rewrites.
+    assert sum(map(sum, activity.fetched.values())) // count == 2
+
+
 def test_scans_and_gets_open_only_their_own_regions(spark, writes, tmp_path):
     path = str(tmp_path / "table")
     assert main(["create-cells", path, "col1=1", "--at", "m", "d"]) == 0
